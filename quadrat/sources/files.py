@@ -1,0 +1,52 @@
+"""Small metadata files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
+    """The paths that match a glob, in order of name; with ``last``, only so many from the end."""
+    system, path = _locate(spark, pattern)
+    found = system.globStatus(path) or []
+    first = 0 if last is None else max(len(found) - last, 0)
+    return [found[i].getPath().toString() for i in range(first, len(found))]
+
+
+def read_json(spark: SparkSession, file: str) -> Any:
+    """The content of a JSON file."""
+    system, path = _locate(spark, file)
+    stream = system.open(path)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, file: str, content: Any) -> None:
+    """Write a JSON file, replacing an earlier one."""
+    system, path = _locate(spark, file)
+    stream = system.create(path)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+
+
+def publish_json(spark: SparkSession, file: str, content: Any) -> None:
+    """Create a new JSON file that readers see whole or not at all."""
+    system, path = _locate(spark, file)
+    draft = f"{file}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, content)
+    if system.exists(path) or not system.rename(_locate(spark, draft)[1], path):
+        raise FileExistsError(f"Another writer has created {file}")
+
+
+def _locate(spark: SparkSession, name: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path for a name."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
