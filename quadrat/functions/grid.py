@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Value, as_column
 
+PACKED_BITS = 21
 CURVE_HALF_SIDE = 1024.0
 CURVE_BITS = 30
 BITS_PER_LOOKUP = 3
@@ -19,11 +21,33 @@ def grid_index(coordinate: Value, step: Column | float) -> Column:
     return F.floor(as_column(coordinate) / step)
 
 
+def scatter(cells: DataFrame, indices: Sequence[str], reach: int | str) -> DataFrame:
+    """Copy each row to every cell at most ``reach`` steps away along each of the ``indices``."""
+    for index in indices:
+        around = f"explode(sequence({index} - ({reach}), {index} + ({reach})))"
+        cells = cells.withColumn(index, F.expr(around))
+    return cells
+
+
 def clamped_sql(coordinate: str, limit: float) -> str:
     """SQL for a coordinate moved into ``-limit..limit``, which keeps the order of points."""
     return f"least(greatest({coordinate}, {-limit!r}D), {limit!r}D)"
 
 
+def packed_sql(*indices: str) -> str:
+    """SQL for one long that holds the low bits of up to three indices.
+
+    Spark sorts and hashes one long several times faster than separate columns. Two cells get the
+    same key only if they are over two million cells apart.
+    """
+    mask = 2**PACKED_BITS - 1
+    parts = (
+        f"shiftleft(bigint({index}) & {mask}, {PACKED_BITS * place})"
+        for place, index in enumerate(reversed(indices))
+    )
+    return f"({' | '.join(parts)})"
+
+
 def with_curve_key(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Add ``curve_key``, the position of the SQL expressions ``x``, ``y`` on a Hilbert curve.
 

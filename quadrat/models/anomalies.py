@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quadrat.functions.grid import clamped_sql
+from quadrat.functions.grid import clamped_sql, scatter
 from quadrat.operators.box_grid import COORDINATE_LIMIT
 from quadrat.operators.skew import balanced_join
 from quadrat.workspace import materialise
@@ -13,14 +13,14 @@ from quadrat.workspace import materialise
 CELL_SIZE = 0.01
 SURROUNDING_CELLS = 2
 DISTRICT_BITS = 3
-REGION_BITS = 8
+REGION_BITS = 7
 HOUR_PRIOR = 100
 
 
 def score_pickups(pickups: DataFrame, key: str) -> DataFrame:
     """Each ``key`` with its surprise in bits, by cause and in total as ``anomaly_score``.
 
-    * ``place_bits``: how few pickups lie in the same region and in the cells around this one. Its
+    * ``place_bits``: how few pickups lie in the wider region and in the cells around this one. Its
       own cell is left out, so a placeholder such as (0,0) cannot vouch for itself.
     * ``date_bits``: how few pickups share the year and the date.
     * ``hour_bits``: how rare the hour is in this district, leaning on the overall daily rhythm
@@ -55,19 +55,13 @@ def score_pickups(pickups: DataFrame, key: str) -> DataFrame:
 
 
 def _place_shares(counts: DataFrame, total: int) -> DataFrame:
-    region = ["region_x", "region_y"]
-    cells = counts.where("cx IS NOT NULL").groupBy("cx", "cy", *region).agg(F.sum("n").alias("n"))
-    regions = cells.groupBy(*region).agg(F.sum("n").alias("in_region"))
-    around = cells
-    for index in ("cx", "cy"):
-        steps = f"sequence({index} - {SURROUNDING_CELLS}, {index} + {SURROUNDING_CELLS})"
-        around = around.withColumn(index, F.expr(f"explode({steps})"))
-    blocks = around.groupBy("cx", "cy").agg(F.sum("n").alias("in_block"))
-    return (
-        cells.join(blocks, ["cx", "cy"])
-        .join(regions, region)
-        .selectExpr("cx", "cy", f"in_region / {total} * (in_block - n + 1) / {total} AS place_share")
-    )
+    cell, region = ["cx", "cy"], ["region_x", "region_y"]
+    cells = counts.where("cx IS NOT NULL").groupBy(*cell, *region).agg(F.sum("n").alias("n"))
+    regions = cells.groupBy(*region).agg(F.sum("n").alias("n"))
+    nearby = scatter(cells, cell, SURROUNDING_CELLS).groupBy(*cell).agg(F.sum("n").alias("nearby"))
+    wider = scatter(regions, region, 1).groupBy(*region).agg(F.sum("n").alias("wider"))
+    share = f"wider / {total} * (nearby - n + 1) / {total}"
+    return cells.join(nearby, cell).join(wider, region).selectExpr(*cell, f"{share} AS place_share")
 
 
 def _date_shares(counts: DataFrame, total: int) -> DataFrame:

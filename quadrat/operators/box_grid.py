@@ -15,11 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quadrat.functions.grid import clamped_sql
-from quadrat.operators.skew import balanced_join, key_loads, row_bytes
+from quadrat.functions.grid import clamped_sql, packed_sql
+from quadrat.operators.skew import balanced_join, row_bytes
 
-CELL_KEY = ("layer", "cell_x", "cell_y")
-CELL_KEY_BYTES = 24
+CELL_KEY = ("cell",)
+CELL_KEY_BYTES = 8
+ENTRY_COLUMNS = ("home_layer", "layer", "cell_x", "cell_y", "cell")
 
 # Farther coordinates share the outermost cells, which keeps every index within a long.
 COORDINATE_LIMIT = 1e9
@@ -32,9 +33,6 @@ CLASSES_BELOW = 6
 CLASSES_ABOVE = 7
 COMMON_SHARE = 0.05
 
-CROWDED_SETTING = "spark.quadrat.crowdedPairsPerRow"
-DEFAULT_CROWDED_PAIRS_PER_ROW = 500
-
 
 class Layer(NamedTuple):
     """A uniform grid for the boxes up to one size class."""
@@ -84,16 +82,15 @@ class BoxGrid:
         for axis in "xy":
             cells = f"sequence({self.cell_sql(f'min_{axis}')}, {self.cell_sql(f'max_{axis}')})"
             listed = listed.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-        return listed
+        return listed.selectExpr("*", f"{packed_sql('layer', 'cell_x', 'cell_y')} AS cell")
 
     def locate(
         self, points: DataFrame, layer: int | None = None, x: str = "x", y: str = "y"
     ) -> DataFrame:
         """Each point with its cell: on ``layer``, or else once for every layer."""
-        layers = range(len(self.layers)) if layer is None else [layer]
-        return points.selectExpr(
-            "*", f"explode(array({', '.join(map(str, layers))})) AS layer"
-        ).selectExpr("*", f"{self.cell_sql(x)} AS cell_x", f"{self.cell_sql(y)} AS cell_y")
+        keys = self.point_keys_sql(x, y)
+        cells = keys if layer is None else [keys[layer]]
+        return points.selectExpr("*", f"explode(array({', '.join(cells)})) AS cell")
 
     def candidates(self, points: DataFrame, entries: DataFrame | None = None) -> DataFrame:
         """Each point with the boxes listed in its cell, for the caller to test exactly.
@@ -101,7 +98,7 @@ class BoxGrid:
         ``entries`` may be a thinned-out version of this grid's entries.
         """
         entries = self.entries() if entries is None else entries
-        return self.join(self.locate(points), entries).drop("home_layer", *CELL_KEY)
+        return self.join(self.locate(points), entries).drop(*ENTRY_COLUMNS)
 
     def join(self, located: DataFrame, entries: DataFrame) -> DataFrame:
         """Join on cells with all or some of this grid's entries."""
@@ -122,20 +119,17 @@ class BoxGrid:
         marked = balanced_join(entries, fillers, CELL_KEY, "left", self.entry_bytes)
         return marked.where("filler_id IS NULL OR filler_id = shape_id").drop("filler_id")
 
-    def is_crowded(self, points: DataFrame) -> bool:
-        """Whether joining ``points`` would test far more pairs than the join has input rows."""
-        conf = points.sparkSession.conf
-        limit = float(conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_PAIRS_PER_ROW)))
-        if self.box_count <= limit:
-            return False
-        loads = key_loads(self.locate(points), self.entries(), CELL_KEY)
-        pairs_per_row = loads.selectExpr("sum(left_rows * right_rows) / sum(left_rows + right_rows)")
-        return (pairs_per_row.collect()[0][0] or 0) >= limit
-
-    def cell_sql(self, coordinate: str) -> str:
-        """SQL for the index of a coordinate on the row's ``layer``; it never falls as that rises."""
+    def cell_sql(self, coordinate: str, layer: int | str = "layer") -> str:
+        """SQL for the index of a coordinate on a layer; it never falls as the coordinate rises."""
         sizes = ", ".join(f"{layer.cell_size!r}D" for layer in self.layers)
-        return f"floor({clamped_sql(coordinate, COORDINATE_LIMIT)} / array({sizes})[layer])"
+        return f"floor({clamped_sql(coordinate, COORDINATE_LIMIT)} / array({sizes})[{layer}])"
+
+    def point_keys_sql(self, x: str = "x", y: str = "y") -> list[str]:
+        """SQL for the key of a point's cell on each layer."""
+        return [
+            packed_sql(str(layer), self.cell_sql(x, layer), self.cell_sql(y, layer))
+            for layer in range(len(self.layers))
+        ]
 
     def fills_cell_sql(self) -> str:
         """SQL that is true for the entries whose box extends beyond the cell on all sides."""

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quadrat.functions.grid import scatter
 from quadrat.operators.cube import Cube, time_series
 from quadrat.operators.skew import spread
 from quadrat.workspace import materialise, small_frame
@@ -97,9 +98,7 @@ def _candidates(counts: DataFrame, cube: Cube, sides: Sequence[int], longest: in
 def _square_totals(counts: DataFrame, cube: Cube, sides: Sequence[int]) -> DataFrame:
     """Each square with ``running``: its events before each time step, and then all of them."""
     series = time_series(counts, cube).withColumn("side", F.explode(F.lit(list(sides))))
-    for index in ("cx", "cy"):
-        centres = f"explode(sequence({index} - side DIV 2, {index} + side DIV 2))"
-        series = series.withColumn(index, F.expr(centres))
+    series = scatter(series, ["cx", "cy"], "side DIV 2")
     summed = (
         f"aggregate(collect_list(series), array_repeat(0L, {cube.z.length}), "
         "(sums, cell) -> zip_with(sums, cell, (a, b) -> a + b))"

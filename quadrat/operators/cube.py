@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import days_since
-from quadrat.functions.grid import grid_index
+from quadrat.functions.grid import grid_index, packed_sql
 
 CELL = ("cx", "cy", "cz")
 BRICK_BITS = 2
@@ -145,23 +145,24 @@ def block_sums(
     """
     if by and empty_cells_too:
         raise ValueError("Empty cells can only be listed for a single cube")
-    bricks = [f"brick_{index}" for index in CELL]
     cells = cube.cells(counts.sparkSession) if empty_cells_too else counts
-    centres = cells.selectExpr(
-        *by, *CELL, *(f"{index} >> {BRICK_BITS} AS brick_{index}" for index in CELL)
-    )
-    around = counts.selectExpr(*by, *(f"{name} AS near_{name}" for name in (*CELL, "n")))
+    own_brick = packed_sql(*(f"shiftright({index}, {BRICK_BITS})" for index in CELL))
+    centres = cells.selectExpr(*by, *CELL, f"{own_brick} AS brick")
+    near = [f"near_{name}" for name in (*CELL, "n")]
+    around = counts.select(*by, *CELL, "n").toDF(*by, *near)
     for index in CELL:
-        ends = f"(near_{index} - 1) >> {BRICK_BITS}, (near_{index} + 1) >> {BRICK_BITS}"
-        around = around.selectExpr("*", f"explode(sequence({ends})) AS brick_{index}")
+        ends = (f"shiftright(near_{index} + {step}, {BRICK_BITS})" for step in (-1, 1))
+        around = around.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS brick_{index}")
+    brick = packed_sql(*(f"brick_{index}" for index in CELL))
+    around = around.selectExpr(*by, *near, f"{brick} AS brick").hint("merge")
 
     steps = f"greatest({', '.join(f'abs({index} - near_{index})' for index in CELL)})"
     if empty_cells_too:
-        neighbours = centres.join(around.hint("merge"), bricks, "left")
+        neighbours = centres.join(around, "brick", "left")
     else:
-        neighbours = centres.join(around.hint("merge"), [*by, *bricks]).where(f"{steps} <= 1")
+        neighbours = centres.join(around, ["brick", *by]).where(f"{steps} <= 1")
     return (
-        neighbours.groupBy(*by, *bricks, *CELL)
+        neighbours.groupBy("brick", *by, *CELL)
         .agg(
             F.expr(f"sum(if({steps} = 0, near_n, 0)) AS n"),
             F.expr(f"sum(if({steps} <= 1, near_n, 0)) AS block_sum"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.clock import clock_seconds
 from quadrat.functions.geometry import Point, distance
-from quadrat.functions.grid import clamped_sql
+from quadrat.functions.grid import clamped_sql, packed_sql
 from quadrat.operators.box_grid import COORDINATE_LIMIT, SMALLEST_SIDE
 from quadrat.operators.skew import salted_join
 from quadrat.workspace import as_table, materialise
@@ -41,12 +41,8 @@ def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -
         position = f"int(least({second}, last) - first)"
         return f"if({second} < first, 0, coalesce(running[{position}], 1))"
 
-    visitors = events.selectExpr(
-        "*",
-        f"{place_cell('x')} AS cell_x",
-        f"{place_cell('y')} AS cell_y",
-        f"{time_cell('second')} AS cell_t",
-    )
+    own_cell = packed_sql(place_cell("x"), place_cell("y"), time_cell("second"))
+    visitors = events.selectExpr("*", f"{own_cell} AS cell")
     hosts = _timelines(events, time_cell("second"))
     for cell, low, high in (
         ("cell_x", place_cell(f"near_x - {margin}"), place_cell(f"near_x + {margin}")),
@@ -54,12 +50,13 @@ def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -
         ("cell_t", time_cell(f"first - {seconds}"), time_cell(f"last + {seconds}")),
     ):
         hosts = hosts.selectExpr("*", f"explode(sequence({low}, {high})) AS {cell}")
+    hosts = hosts.withColumn("cell", F.expr(packed_sql(*CELL))).drop(*CELL)
 
     in_time = f"{events_until(f'second + {seconds}')} - {events_until(f'second - {seconds + 1}')}"
     return (
-        salted_join(visitors, hosts, CELL)
+        salted_join(visitors, hosts, ["cell"])
         .where(distance(Point.of(), Point.of("near_x", "near_y")) <= radius)
-        .groupBy(*CELL, key)
+        .groupBy("cell", key)
         .agg(F.expr(f"sum({in_time}) - 1 AS neighbours"))
         .select(key, "neighbours")
     )

@@ -8,16 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import Point
-from quadrat.operators.box_grid import CELL_KEY
 from quadrat.operators.joins import SpatialJoin
-from quadrat.operators.skew import counted_join, spread
+from quadrat.operators.skew import counted_join
 from quadrat.operators.zones import Zones
 from quadrat.workspace import materialise
 
 STANDARD_ERRORS = 6
 EXPECTED_HITS = 200
-GUESSED_MATCH_RATE = 0.1
+SAMPLE_HEADROOM = 10
 
 
 class Sample(NamedTuple):
@@ -81,37 +79,18 @@ def frequent_places(
     return counts.where(F.col("x").isNotNull() & (F.col("n") >= share * (1 - 1e-12) * total))
 
 
-def estimate_pairs(join: SpatialJoin, relative_error: float, seed: int = 0) -> int:
+def estimate_pairs(join: SpatialJoin, relative_error: float) -> int:
     """About how many pairs ``join`` has, in time that grows with its inputs and not its output.
 
-    Each point is drawn with a probability proportional to the shapes listed in its grid cell, and
-    its true matches are weighted back (Horvitz and Thompson, 1952). With U candidate pairs, C true
-    ones and M expected draws, no point adds more than U / M, so the relative standard error is at
-    most sqrt(U / (C * M)) however skewed the data is. M grows until that bound is met.
+    Any two pairs are sampled independently of each other, so a sample of m pairs has a relative
+    standard error of at most 1 / sqrt(m), however skewed the data is. The rate rises until m is
+    large enough, or until every pair is counted.
     """
-    grid = join.grid
-    located = grid.locate(join.points)
-    listed = grid.entries().selectExpr(*CELL_KEY, "0 AS points", "1 AS shapes")
-    loads = materialise(
-        located.selectExpr(*CELL_KEY, "1 AS points", "0 AS shapes")
-        .unionByName(listed)
-        .groupBy(*CELL_KEY)
-        .agg(F.sum("points").alias("points"), F.sum("shapes").alias("shapes"))
-        .where("points > 0 AND shapes > 0")
-    )
-    cells, candidates = loads.selectExpr("count(*)", "sum(double(points) * shapes)").collect()[0]
-    if cells == 0:
-        return 0
-
-    loaded = counted_join(spread(located, "point_id"), loads.drop("points"), CELL_KEY, cells)
-    lot = f"pmod(xxhash64({seed}, point_id, layer), {2**53}) / {2**53}"
-    draws_if_all_match = (STANDARD_ERRORS / relative_error) ** 2
-    draws = draws_if_all_match / GUESSED_MATCH_RATE
+    needed = (STANDARD_ERRORS / relative_error) ** 2
+    guess = join.grid.box_count + sum(cell.pairs for cell in join.hot_cells)
     while True:
-        drawn = loaded.selectExpr("*", f"least(shapes * {draws / candidates!r}D, 1) AS chance")
-        matches = grid.join(drawn.where(f"{lot} < chance"), grid.entries())
-        weights = matches.where(join.shapes.holds(Point.of())).selectExpr("sum(1 / chance)")
-        estimate = weights.collect()[0][0] or 0.0
-        if draws >= candidates or draws * estimate / candidates >= draws_if_all_match:
-            return int(estimate + 0.5)
-        draws *= 8
+        one_in = max(1, int(guess / (SAMPLE_HEADROOM * needed)))
+        found = join.pairs(one_in).count()
+        if found >= needed or one_in == 1:
+            return found * one_in
+        guess = max(found, 1) * one_in

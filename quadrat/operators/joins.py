@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Point, distance
-from quadrat.operators.box_grid import BoxGrid
+from quadrat.operators.box_grid import CELL_KEY, ENTRY_COLUMNS, BoxGrid
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles, Shapes, places
-from quadrat.operators.skew import balanced_join, spread
+from quadrat.operators.skew import (
+    HotKey,
+    balanced_join,
+    fits_broadcast,
+    hot_keys,
+    is_small,
+    salted_join,
+    spread,
+)
 from quadrat.workspace import materialise
 
+# A cell is crowded if it has this many points and this many shapes.
+CROWD_SIZE = 1000
+
 
 class SpatialJoin:
     """The points held by each shape of a table."""
@@ -33,30 +46,79 @@ class SpatialJoin:
         """Join ``centres``, whose ids become ``shape_id``, to the points at most ``limit`` away."""
         return cls(Circles.around(centres, limit), points.select("point_id", "x", "y"))
 
-    def is_crowded(self) -> bool:
-        """Whether so many shapes and points share cells that testing all their pairs is wasteful."""
-        return self.grid.is_crowded(self.points)
+    def pairs(self, one_in: int = 1) -> DataFrame:
+        """One row per shape and point within it, with the columns of both.
 
-    def pairs(self) -> DataFrame:
-        """One row per shape and point within it, with the columns of both."""
-        candidates = self.grid.candidates(spread(self.points, "point_id"))
-        return candidates.where(self.shapes.holds(Point.of()))
+        With ``one_in``, a random sample of them, drawn without forming the others.
+        """
+        return self._candidates(one_in).where(self.shapes.holds(Point.of())).drop(*ENTRY_COLUMNS)
 
     def counts(self) -> DataFrame:
-        """``shape_id`` and its number of points ``n``, for the shapes that hold any.
-
-        In crowded data whole regions are counted at once and the pairs are never formed.
-        """
-        if self.is_crowded():
-            return Regions.build(self.points).counts(self.shapes)
-        return self.pairs().groupBy("shape_id").agg(F.count("*").alias("n"))
+        """``shape_id`` and its number of points ``n``, for the shapes that hold any."""
+        return self._partial_counts().groupBy("shape_id").agg(F.sum("n").alias("n"))
 
     def total(self) -> int:
         """The number of pairs."""
-        if self.is_crowded():
-            counts = Regions.build(self.points).counts(self.shapes)
-            return counts.agg(F.sum("n")).collect()[0][0] or 0
-        return self.pairs().count()
+        return self._partial_counts().agg(F.sum("n")).collect()[0][0] or 0
+
+    def split_off_crowds(self) -> tuple[DataFrame, DataFrame | None]:
+        """The pairs of the points outside crowded cells, and the points inside, if there are any.
+
+        Those pairs are few compared with the inputs. The pairs of a crowd grow with its square, so
+        a caller that only counts or links them should take another way for it.
+        """
+        if self.grid.box_count < CROWD_SIZE:
+            return self.pairs(), None
+        crowded = ", ".join(
+            f"{cell.key_hash}L"
+            for cell in self.hot_cells
+            if min(cell.left_rows, cell.right_rows) >= CROWD_SIZE
+        )
+        if not crowded:
+            return self.pairs(), None
+        in_crowd = " OR ".join(f"xxhash64({key}) IN ({crowded})" for key in self.grid.point_keys_sql())
+        return self.pairs().where(f"NOT ({in_crowd})"), self.points.where(in_crowd)
+
+    def _partial_counts(self) -> DataFrame:
+        """In a crowd whole regions are counted at once, and the pairs are never formed."""
+        pairs, crowd = self.split_off_crowds()
+        ones = pairs.selectExpr("shape_id", "1L AS n")
+        return ones if crowd is None else ones.union(Regions.build(crowd).counts(self.shapes))
+
+    @cached_property
+    def hot_cells(self) -> list[HotKey]:
+        """The grid cells with too many candidate pairs for one task."""
+        return hot_keys(self.grid.locate(self.points), self.grid.entries(), CELL_KEY)
+
+    @cached_property
+    def _has_few_points(self) -> bool:
+        return is_small(self.grid.locate(self.points))
+
+    def _candidates(self, lots: int) -> DataFrame:
+        """Broadcast a side if one is provably small. Otherwise shuffle, splitting the hot cells."""
+
+        def located(points: DataFrame) -> DataFrame:
+            return _drawing_lots(self.grid.locate(points), "point_id", lots)
+
+        def listed(boxes: DataFrame) -> DataFrame:
+            return _drawing_lots(replace(self.grid, boxes=boxes).entries(), "shape_id", lots)
+
+        points, boxes = self.points, self.grid.boxes
+        if fits_broadcast(points.sparkSession, self.grid.entry_bytes):
+            return located(spread(points, "point_id")).join(F.broadcast(listed(boxes)), "cell")
+        entries = listed(spread(boxes, "shape_id"))
+        if self._has_few_points:
+            return entries.join(F.broadcast(located(points)), "cell")
+        hot = self.hot_cells if lots == 1 else None
+        return salted_join(located(points), entries, CELL_KEY, hot=hot)
+
+
+def _drawing_lots(rows: DataFrame, key: str, lots: int) -> DataFrame:
+    """Split each cell at random, so that two rows of a cell meet with probability ``1 / lots``."""
+    if lots == 1:
+        return rows
+    lot = f"pmod(xxhash64('{key}', {key}, cell), {lots})"
+    return rows.withColumn("cell", F.expr(f"xxhash64(cell, {lot})"))
 
 
 def range_join(boxes: DataFrame, points: DataFrame, strict: bool = False) -> DataFrame:
@@ -114,9 +176,12 @@ def ring_counts(centres: DataFrame, points: DataFrame, rings: dict[str, float])
 def close_pair_counts(points: DataFrame, radii: Sequence[float]) -> list[int]:
     """For each radius, the ordered pairs of points within it, each point with itself included."""
     join = SpatialJoin.within(points, points, max(radii))
-    if join.is_crowded():
-        regions = Regions.build(points)
-        counts = (regions.counts(Circles.around(regions.points, radius)) for radius in radii)
-        return [found.agg(F.sum("n")).collect()[0][0] or 0 for found in counts]
-    within = (F.count_if(F.col("distance") <= radius) for radius in radii)
-    return list(measured_pairs(join).agg(*within).collect()[0])
+    pairs, crowd = join.split_off_crowds()
+    lengths = pairs.select(distance(join.shapes.centre, Point.of()).alias("distance"))
+    totals = lengths.selectExpr(*(f"count_if(distance <= {radius!r}D)" for radius in radii))
+    counts = list(totals.collect()[0])
+    if crowd is not None:
+        rings = Circles.around(points.withColumn("ring", F.explode(F.lit(list(radii)))), "ring")
+        in_crowd = dict(Regions.build(crowd).counts(rings, by="radius").collect())
+        counts = [count + in_crowd.get(radius, 0) for count, radius in zip(counts, radii)]
+    return counts

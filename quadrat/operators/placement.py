@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrat.functions.grid import scatter
 from quadrat.workspace import materialise, small_frame
 
 PICK_SCHEMA = "pick_no int, gx long, gy long, gained long, covered long"
@@ -26,10 +27,8 @@ def greedy_cover(counts: DataFrame, picks: int, reach: int) -> DataFrame:
     scores every candidate, and only this shortlist, whose size the arguments fix, is collected.
     """
     counts = materialise(counts)
-    covering = counts.selectExpr("struct(gx, gy, n) AS cell", "gx", "gy")
-    for index in ("gx", "gy"):
-        centres = F.expr(f"explode(sequence({index} - {reach}, {index} + {reach}))")
-        covering = covering.withColumn(index, centres)
+    cells = counts.selectExpr("struct(gx, gy, n) AS cell", "gx", "gy")
+    covering = scatter(cells, ["gx", "gy"], reach)
     best = (
         covering.groupBy("gx", "gy")
         .agg(

@@ -7,21 +7,20 @@ plane is cut into patches so small that all points of a patch are near each othe
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Box, Point, distance, extent, least_distance, reach
-from quadrat.operators.box_grid import BoxGrid
 from quadrat.operators.components import with_component
 from quadrat.operators.joins import SpatialJoin
 from quadrat.operators.ordering import top_per_group
-from quadrat.operators.shapes import Circles, places
-from quadrat.operators.skew import balanced_join, spread
+from quadrat.operators.shapes import Circles, Rectangles, places
+from quadrat.operators.skew import balanced_join
 from quadrat.workspace import as_table, materialise
 
 PATCH = ("patch_x", "patch_y")
-WITNESSES = 2
 
 
 def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -39,7 +38,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     patches = materialise(cores.groupBy(*PATCH).agg(F.min("point_id").alias("group")))
     cores = materialise(balanced_join(cores, patches, PATCH).select("point_id", "x", "y", "group"))
 
-    links = near_groups(cores, cores, radius)
+    links = near_groups(cores, ["group"], cores.withColumnRenamed("group", "other"), "other", radius)
     clusters = materialise(with_component(patches.select("group"), "group", links))
     clustered = balanced_join(cores, clusters, ["group"])
     borders = (
@@ -74,67 +73,65 @@ def colocation(points: DataFrame, label: str, radius: float) -> DataFrame:
     )
     # A spot asks under its lowest id and answers under its highest, so it finds itself only if it
     # holds two points.
-    asking = spots.selectExpr(
-        "first_id AS point_id", "x", "y", "struct(first_id, label, copies) AS group"
-    )
-    answering = spots.selectExpr("last_id AS point_id", "x", "y", "label AS group")
+    asking = spots.selectExpr("first_id AS point_id", "x", "y", "label", "copies")
+    answering = spots.selectExpr("last_id AS point_id", "x", "y", "label AS near_label")
     totals = spots.groupBy("label").agg(F.sum("copies").alias("total"))
     return (
-        near_groups(asking, answering, radius)
-        .groupBy(F.col("group.label").alias("label"), F.col("near_group").alias("near_label"))
-        .agg(F.sum("group.copies").alias("n"))
+        near_groups(asking, ["point_id", "label", "copies"], answering, "near_label", radius)
+        .groupBy("label", "near_label")
+        .agg(F.sum("copies").alias("n"))
         .join(totals, "label")
         .selectExpr("label", "near_label", "n", "n / total AS share")
     )
 
 
-def near_groups(left: DataFrame, right: DataFrame, radius: float) -> DataFrame:
-    """Each left ``group`` with each right one, ``near_group``, that comes within ``radius`` of it.
+def near_groups(
+    left: DataFrame, left_by: Sequence[str], right: DataFrame, right_by: str, radius: float
+) -> DataFrame:
+    """Each group of ``left`` with each group of ``right`` that comes within ``radius`` of it.
 
-    A row is not near a row with its own ``point_id``. In crowded data, a few witnesses stand for
-    each group in a patch. The other points are only visited for pairs of groups that the witnesses
-    left unlinked although their bounding box is in reach, so the result is exact.
+    A row is not near a row with its own ``point_id``.
     """
-    join = _join_groups(left, right, radius)
-    if not join.is_crowded():
-        return _linked(join.pairs())
+    link = [*left_by, right_by]
+    pairs, crowd = SpatialJoin(Circles.around(right, radius, right_by), left).split_off_crowds()
+    links = pairs.where("point_id != shape_id").select(*link)
+    if crowd is not None:
+        links = links.union(_link_crowd(materialise(crowd), right, link, radius))
+    return links.distinct()
+
+
+def _link_crowd(crowd: DataFrame, right: DataFrame, link: list[str], radius: float) -> DataFrame:
+    """Link a crowd to heaps, which are the points of one group in one patch.
 
-    heap = ["group", *PATCH]
+    Two witnesses stand for each heap. Its other points are only visited for groups that no witness
+    linked although the heap's bounding box is in reach, so the result is exact.
+    """
+    heap = [link[-1], *PATCH]
     members = _with_patch(right, radius)
-    witnesses = materialise(top_per_group(members, heap, WITNESSES, [F.xxhash64("point_id")]))
-    certain = as_table(_linked(_join_groups(left, witnesses, radius).pairs()))
 
+    def is_near(name: str) -> Column:
+        close = distance(Point.of(), Point.of(f"{name}_x", f"{name}_y")) <= radius
+        return close & F.expr(f"point_id != {name}_point_id")
+
+    witnesses = (
+        F.expr(f"{end}_by({column}, xxhash64(point_id)) AS {name}_{column}")
+        for end, name in (("min", "first"), ("max", "second"))
+        for column in ("point_id", "x", "y")
+    )
     heaps = materialise(
         members.groupBy(*heap)
-        .agg(F.count("*").alias("size"), *extent(Point.of().box).named("heap_"))
-        .where(f"size > {WITNESSES}")
-        .select("*", *reach(Box.of("heap_"), radius).named())
-        .withColumnRenamed("group", "near_group")
+        .agg(F.count("*").alias("size"), *extent(Point.of().box).named("heap_"), *witnesses)
+        .select("*", F.expr("first_point_id AS shape_id"), *reach(Box.of("heap_"), radius).named())
     )
-    possible = (
-        BoxGrid.fit(heaps)
-        .candidates(spread(left, "point_id"))
-        .where(least_distance(Point.of().box, Box.of("heap_")) <= radius)
-        .select(*left.columns, "near_group", *PATCH)
+    in_reach = least_distance(Point.of().box, Box.of("heap_")) <= radius
+    meetings = SpatialJoin(Rectangles(heaps), crowd).pairs().where(in_reach)
+    verdicts = as_table(
+        meetings.groupBy(*link).agg(F.bool_or(is_near("first") | is_near("second")).alias("linked"))
     )
-    undecided = balanced_join(
-        possible, certain.selectExpr("*", "true AS linked"), certain.columns, "left"
-    ).where("linked IS NULL")
-    others = members.selectExpr(
-        "group AS near_group", *PATCH, "point_id AS shape_id", "x AS near_x", "y AS near_y"
-    )
-    found = balanced_join(undecided, others, ["near_group", *PATCH]).where(
-        distance(Point.of(), Point.of("near_x", "near_y")) <= radius
-    )
-    return certain.unionByName(_linked(found))
-
-
-def _join_groups(left: DataFrame, right: DataFrame, radius: float) -> SpatialJoin:
-    return SpatialJoin(Circles.around(right, radius, F.col("group").alias("near_group")), left)
-
-
-def _linked(pairs: DataFrame) -> DataFrame:
-    return pairs.where("point_id != shape_id").select("group", "near_group").distinct()
+    undecided = balanced_join(meetings.where("size > 2"), verdicts.where("NOT linked"), link)
+    others = members.selectExpr(*heap, "point_id AS other_point_id", "x AS other_x", "y AS other_y")
+    found = balanced_join(undecided, others, heap).where(is_near("other"))
+    return verdicts.where("linked").select(*link).union(found.select(*link))
 
 
 def _with_patch(points: DataFrame, radius: float) -> DataFrame:

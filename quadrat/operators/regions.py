@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Box, Point, extent
 from quadrat.functions.grid import with_curve_key
+from quadrat.functions.parsing import with_evaluated
 from quadrat.operators.ordering import number_rows
 from quadrat.operators.shapes import Shapes
 from quadrat.operators.skew import JoinType, fits_broadcast, salted_join, spread
@@ -90,7 +91,7 @@ class Regions:
 
     def start(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Place ``rows``, which ``keys`` identify, above the top level."""
-        return spread(rows, *keys).selectExpr("*", "explode(array(0L)) AS region")
+        return spread(rows, *keys).selectExpr("*", "0L AS region")
 
     def step_down(self, rows: DataFrame, level: int, how: JoinType = "inner") -> DataFrame:
         """Replace each row's region by the regions of ``level`` within it."""
@@ -117,8 +118,8 @@ class Regions:
         """Every shape with every point that it holds."""
         return self.step_to_points(self.assign(shapes)).where(shapes.holds(Point.of()))
 
-    def counts(self, shapes: Shapes) -> DataFrame:
-        """``shape_id`` and its number of points ``n``, for the shapes that hold any.
+    def counts(self, shapes: Shapes, by: str = "shape_id") -> DataFrame:
+        """The points ``n`` of each shape that holds any, or their sum ``by`` another column.
 
         A region wholly inside a shape is settled by its count and passes the lower levels
         untouched, so a shape holding m points tests only the some sqrt(m) along its outline.
@@ -136,12 +137,14 @@ class Regions:
         return (
             self.step_to_points(rows, "left")
             .where(settled | shapes.holds(Point.of()))
-            .groupBy("shape_id")
+            .groupBy(by)
             .agg(F.expr("sum(coalesce(n, 1)) AS n"))
         )
 
     def _join(self, rows: DataFrame, inner: DataFrame, size: int, how: JoinType) -> DataFrame:
-        outer = rows.withColumnRenamed("region", "parent").drop(*self.regions.columns)
+        # The generator makes Spark compile each level as a method of its own. One method for all
+        # levels outgrows what the JVM will optimise, and runs about ten times slower.
+        outer = with_evaluated(rows, parent=F.col("region")).drop(*self.regions.columns)
         if fits_broadcast(rows.sparkSession, size):
             return outer.join(F.broadcast(inner), "parent", how).drop("parent")
         return salted_join(as_table(outer), inner, ["parent"], how).drop("parent")

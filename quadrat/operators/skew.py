@@ -2,25 +2,47 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrat.workspace import materialise
+from quadrat.workspace import small_frame
 
 BROADCAST_SETTING = "spark.quadrat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 NARROW_BYTES_PER_CORE = 8 * 2**20
-LOAD_SAMPLE = 0.02
-PAIRS_PER_PIECE = 4_000_000
+SAMPLE_ONE_IN = 50
+PAIRS_PER_PIECE = 2_000_000
+PIECES_PER_PARTITION = 8
 MAX_HOT_KEYS = 50_000
 
 JoinType = Literal["inner", "left"]
 
 
+class HotKey(NamedTuple):
+    """The hash of a join key, and about how many rows it has on each side."""
+
+    key_hash: int
+    left_rows: float
+    right_rows: float
+
+    @property
+    def pairs(self) -> float:
+        """About how many pairs the key gives."""
+        return self.left_rows * self.right_rows
+
+    def ways(self, most_pieces: int, split_right: bool) -> tuple[int, int]:
+        """The groups to make on the left and on the right, so that few rows are copied."""
+        pieces = min(math.ceil(self.pairs / PAIRS_PER_PIECE), most_pieces)
+        even = math.ceil(math.sqrt(pieces * self.right_rows / self.left_rows))
+        right_ways = min(even, pieces) if split_right else 1
+        return math.ceil(pieces / right_ways), right_ways
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """An upper bound on the bytes that each row takes in Spark's row format."""
     return _record_bytes([(F.col(field.name), field.dataType) for field in rows.schema])
@@ -36,6 +58,13 @@ def fits_broadcast(spark: SparkSession, size: float) -> bool:
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be broadcast. They are only measured if Spark's estimate gives hope."""
+    spark = rows.sparkSession
+    hopeful = fits_broadcast(spark, _estimated_bytes(rows))
+    return hopeful and fits_broadcast(spark, measured_bytes(rows))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of a step that multiplies its rows.
 
@@ -43,8 +72,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     have enough partitions already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores, *keys) if estimate < cores * NARROW_BYTES_PER_CORE else rows
+    is_narrow = _estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE
+    return rows.repartition(cores, *keys) if is_narrow else rows
 
 
 def balanced_join(
@@ -72,71 +101,75 @@ def counted_join(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinType = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    hot: Sequence[HotKey] | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts the pairs of each hot key into pieces for different tasks.
 
     The left rows of a hot key are dealt into a few groups and so are its right rows. Each group
-    is copied once per group of the other side, so every pair still meets exactly once. Both
-    inputs are read one extra time, for the sample that finds the hot keys.
+    is copied once per group of the other side, so every pair still meets exactly once. Unless the
+    ``hot`` keys are given, both inputs are read one extra time to find them.
     """
-    keys = list(keys)
-    hot = materialise(_hot_keys(left, right, keys, split_right=how == "inner"))
-    if hot.isEmpty():
-        return left.join(right.hint("merge"), keys, how)
+    if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides")
+    hot = hot_keys(left, right, keys) if hot is None else hot
+    if not hot:
+        return left.join(right.hint("merge"), list(keys), how)
+
+    spark = left.sparkSession
+    most_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = [(key.key_hash, *key.ways(most_pieces, split_right=how == "inner")) for key in hot]
+    ways = small_frame(spark, splits, "_key_hash long, _left_ways long, _right_ways long")
     salts = ["_left_salt", "_right_salt"]
-    salted_left = _salted(left, hot, keys, own="_left", other="_right")
-    salted_right = _salted(right, hot, keys, own="_right", other="_left")
-    return salted_left.join(salted_right.hint("merge"), keys + salts, how).drop(*salts)
-
-
-def key_loads(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unbiased estimates of ``left_rows`` and ``right_rows`` per key, from a sample."""
-    left_sample = left.selectExpr(*keys, "true AS is_left").sample(LOAD_SAMPLE, seed=1)
-    right_sample = right.selectExpr(*keys, "false AS is_left").sample(LOAD_SAMPLE, seed=2**30)
-    return (
-        left_sample.unionByName(right_sample)
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"count_if(is_left) / {LOAD_SAMPLE}D AS left_rows"),
-            F.expr(f"count_if(NOT is_left) / {LOAD_SAMPLE}D AS right_rows"),
-        )
-    )
+    salted_left = _salted(left, ways, keys, own="_left", other="_right")
+    salted_right = _salted(right, ways, keys, own="_right", other="_left")
+    return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
-def _hot_keys(left: DataFrame, right: DataFrame, keys: list[str], split_right: bool) -> DataFrame:
-    """The heaviest keys, and the groups to make on each side so that few rows are copied.
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+    """The keys with too many pairs for one task, found from a sample of both sides.
 
-    A key beyond ``MAX_HOT_KEYS`` holds too small a share of the work to matter; it is joined
-    whole.
+    A key beyond the heaviest ``MAX_HOT_KEYS`` holds too small a share of the work to matter; it is
+    joined whole.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left_rows = F.greatest("left_rows", F.lit(1 / LOAD_SAMPLE))
-    right_rows = F.greatest("right_rows", F.lit(1 / LOAD_SAMPLE))
-    pairs = left_rows * right_rows
-    pieces = F.least(F.ceil(pairs / PAIRS_PER_PIECE), F.lit(8 * partitions))
-    even_ways = F.least(F.ceil(F.sqrt(pieces * right_rows / left_rows)), pieces)
-    right_ways = even_ways if split_right else F.lit(1).cast("long")
-    return (
-        key_loads(left, right, keys)
-        .where(pairs > PAIRS_PER_PIECE)
-        .orderBy(pairs.desc())
-        .limit(MAX_HOT_KEYS)
-        .select(
-            *keys, F.ceil(pieces / right_ways).alias("_left_ways"), right_ways.alias("_right_ways")
+
+    def sampled(rows: DataFrame, is_left: bool, seed: int) -> DataFrame:
+        hashes = rows.select(F.xxhash64(*keys).alias("key_hash"), F.lit(is_left).alias("is_left"))
+        return hashes.sample(1 / SAMPLE_ONE_IN, seed)
+
+    heaviest = (
+        sampled(left, True, seed=1)
+        .unionByName(sampled(right, False, seed=2**30))
+        .groupBy("key_hash")
+        .agg(
+            F.expr(f"greatest(count_if(is_left), 1) * {SAMPLE_ONE_IN}D AS left_rows"),
+            F.expr(f"greatest(count_if(NOT is_left), 1) * {SAMPLE_ONE_IN}D AS right_rows"),
         )
+        .where(f"left_rows * right_rows > {PAIRS_PER_PIECE}")
+        .orderBy(F.expr("left_rows * right_rows").desc())
+        .limit(MAX_HOT_KEYS)
     )
+    return [HotKey(*row) for row in heaviest.collect()]
 
 
-def _salted(rows: DataFrame, hot: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+def _salted(rows: DataFrame, ways: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Salt by a hash of the row, which a task repeated after a failure computes alike."""
-    return rows.join(F.broadcast(hot), keys, "left").select(
+    marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return marked.join(F.broadcast(ways), "_key_hash", "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_ways, 1)")).alias(f"{own}_salt"),
         F.expr(f"explode(sequence(0L, coalesce({other}_ways, 1) - 1)) AS {other}_salt"),
     )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``, which costs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fixed_bytes(columns: int) -> int:
     """A word per column, and the null flags."""
     return 8 * (columns + 1 + columns // 64)

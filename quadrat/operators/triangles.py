@@ -1,4 +1,4 @@
-"""Triangles given by the corner columns ``x1``, ``y1`` to ``x3``, ``y3``."""
+"""Triangles given by ``shape_id`` and the corner columns ``x1``, ``y1`` to ``x3``, ``y3``."""
 
 from __future__ import annotations
 

@@ -24,7 +24,7 @@ def tiled_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TILED_STORE_BUILD_SQL = f"""
 WITH {sql.POINTS}
-SELECT floor(x / 5)::BIGINT AS tx, floor(y / 5)::BIGINT AS ty, count(*) AS n,
+SELECT {sql.TILE}, count(*) AS n,
        min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y
 FROM points GROUP BY ALL
 """
@@ -45,7 +45,7 @@ deciding AS (
     WHERE landmark_id IS NOT NULL AND edited_at IS NOT NULL
       AND (edit_type = 'delete' OR edit_type = 'put' AND x IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY landmark_id ORDER BY edited_at DESC, edit_id DESC) = 1)
-SELECT *, floor(x / 5)::BIGINT AS tx, floor(y / 5)::BIGINT AS ty FROM (
+SELECT *, {sql.TILE} FROM (
     SELECT landmark_id, x, y, kind FROM points ANTI JOIN deciding USING (landmark_id)
     UNION ALL
     SELECT landmark_id, x, y, kind FROM deciding WHERE edit_type = 'put')

@@ -75,6 +75,13 @@ ZONES = f"zones AS MATERIALIZED ({rectangles('city_zones')})"
 CELL = "floor(x / 1e-2)::BIGINT AS cx, floor(y / 1e-2)::BIGINT AS cy"
 IN_AREA = "cx BETWEEN -7450 AND -7370 AND cy BETWEEN 4050 AND 4090"
 
+# An index beyond the range of a long becomes the nearest one within it.
+TILE = ", ".join(
+    f"coalesce(TRY_CAST(floor({axis} / 5) AS BIGINT), if({axis} < 0, {-(2**63)}, {2**63 - 1}))"
+    f"::BIGINT AS t{axis}"
+    for axis in "xy"
+)
+
 TRIPS = f"""trips AS MATERIALIZED (
     SELECT *, {CELL} FROM (
         SELECT *, {location("pickup_point")}, {time("pickup_time")} AS ts,

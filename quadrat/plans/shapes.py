@@ -44,8 +44,9 @@ FROM survey_triangles
 def point_in_triangle_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each triangular plot with each landmark in or on it."""
     tables = Tables(spark, data_dir)
-    pairs = triangles.triangle_join(tables.raw("survey_triangles"), tables.landmarks().drop("kind"))
-    return pairs.selectExpr("triangle_id", "point_id AS landmark_id")
+    plots = tables.raw("survey_triangles").withColumnRenamed("triangle_id", "shape_id")
+    pairs = triangles.triangle_join(plots, tables.landmarks().drop("kind"))
+    return pairs.selectExpr("shape_id AS triangle_id", "point_id AS landmark_id")
 
 
 POINT_IN_TRIANGLE_JOIN_SQL = f"""

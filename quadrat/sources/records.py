@@ -7,12 +7,20 @@ lines are numbered as they are read, so those ids mean nothing outside the run.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.parsing import with_location, with_point, with_rectangle, with_time
+from quadrat.functions.geometry import BOX_COLUMNS
+from quadrat.functions.parsing import (
+    with_evaluated,
+    with_location,
+    with_point,
+    with_rectangle,
+    with_time,
+)
 
 OnInvalid = Literal["skip", "error"]
 
@@ -38,7 +46,7 @@ def read_points(
     """Valid points as ``point_id``, ``x``, ``y``; the coordinates start at field ``offset``."""
     raw = read_raw(spark, path, "point_id", "point_text")
     points = with_point(raw, "point_text", offset=offset)
-    return keep_valid(points, "x", "point_text", on_invalid).drop("point_text")
+    return keep_valid(points, {"point_text": ["x", "y"]}, on_invalid).drop("point_text")
 
 
 def read_rectangles(
@@ -46,7 +54,8 @@ def read_rectangles(
 ) -> DataFrame:
     """Valid rectangles as ``shape_id``, the original ``rect_text`` and ordered corners."""
     raw = read_raw(spark, path, "shape_id", "rect_text")
-    return keep_valid(with_rectangle(raw, "rect_text", offset), "min_x", "rect_text", on_invalid)
+    boxes = with_rectangle(raw, "rect_text", offset)
+    return keep_valid(boxes, {"rect_text": BOX_COLUMNS}, on_invalid)
 
 
 def read_pickups(
@@ -58,11 +67,12 @@ def read_pickups(
 
 def valid_pickups(trips: DataFrame, on_invalid: OnInvalid = "skip", timed: bool = True) -> DataFrame:
     """Parse raw trips, batch or streaming. The time is only read and judged if ``timed``."""
-    located = with_location(with_pickup_fields(trips), "pickup_point")
-    pickups = keep_valid(located, "x", "pickup_point", on_invalid)
-    if not timed:
-        return pickups
-    return keep_valid(with_time(pickups, "pickup_time"), "ts", "pickup_time", on_invalid)
+    pickups = with_location(with_pickup_fields(trips), "pickup_point")
+    parsed = {"pickup_point": ["x", "y"]}
+    if timed:
+        pickups = with_time(pickups, "pickup_time")
+        parsed["pickup_time"] = ["ts"]
+    return keep_valid(pickups, parsed, on_invalid)
 
 
 def judge_pickups(trips: DataFrame) -> DataFrame:
@@ -85,12 +95,23 @@ def with_pickup_fields(trips: DataFrame) -> DataFrame:
     )
 
 
-def keep_valid(rows: DataFrame, parsed: str, text: str, on_invalid: OnInvalid) -> DataFrame:
-    """Skip the rows whose ``parsed`` column is null, or stop at one and show its ``text``."""
-    valid = F.col(parsed).isNotNull()
+def keep_valid(
+    rows: DataFrame, parsed: Mapping[str, Sequence[str]], on_invalid: OnInvalid
+) -> DataFrame:
+    """Skip the rows where a text column did not parse, or stop at one and show that text.
+
+    ``parsed`` names, for each text column, the columns that were read from it.
+    """
     if on_invalid == "skip":
-        return rows.where(valid)
-    if on_invalid == "error":
-        failure = F.raise_error(F.format_string(f"Invalid {text}: %s", text))
-        return rows.where(F.when(valid, True).otherwise(failure))
-    raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
+        return rows.where(" AND ".join(f"{names[0]} IS NOT NULL" for names in parsed.values()))
+    if on_invalid != "error":
+        raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
+
+    # The check produces the columns, so no later filter can drop a record before it is checked.
+    checked = {
+        f"_{name}": F.coalesce(name, F.raise_error(F.format_string(f"Invalid {text}: %s", text)))
+        for text, names in parsed.items()
+        for name in names
+    }
+    columns = (f"_{name}" if f"_{name}" in checked else name for name in rows.columns)
+    return with_evaluated(rows, **checked).select(*columns).toDF(*rows.columns)

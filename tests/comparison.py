@@ -18,6 +18,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows in any order; doubles may differ in their last digits."""
     actual = result.toArrow()
