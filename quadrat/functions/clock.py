@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import as_column
+from quadrat.functions.columns import as_column
 
 
 def clock_seconds(ts: Column | str) -> Column:

@@ -8,18 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Value = Column | str | float
-"""A column, the name of one, or a constant."""
+from quadrat.functions.columns import Value, as_column
 
 BOX_COLUMNS = ("min_x", "min_y", "max_x", "max_y")
 EARTH_RADIUS_METRES = 6371008.8
 
 
-def as_column(value: Value) -> Column:
-    """A name as the column it names, and a constant as a literal."""
-    return F.col(value) if isinstance(value, str) else F.lit(value)
-
-
 class Point(NamedTuple):
     """A position; ``x`` is longitude and ``y`` latitude."""
 
@@ -72,11 +66,13 @@ def grown(box: Box, margin: Column | float) -> Box:
 
 
 def reach(box: Box, radius: Column | float) -> Box:
-    """A box holding every point whose computed distance from ``box`` is at most ``radius``.
+    """A box holding every point whose computed distance from ``box`` is at most ``radius``."""
+    return grown(box, padded(radius))
 
-    It is a little wider than the radius, because a distance can come out smaller than it is.
-    """
-    return grown(box, radius * (1 + 1e-9) + 1e-150)
+
+def padded(radius: Column | float) -> Column | float:
+    """A little more than ``radius``, because a distance can come out smaller than it is."""
+    return radius * (1 + 1e-9) + 1e-150
 
 
 def covers(outer: Box, inner: Box, strict: bool = False) -> Column:

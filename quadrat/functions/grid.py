@@ -8,9 +8,14 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.geometry import Value, as_column
+from quadrat.functions.columns import Value, array_sql, as_column
 
+# Farther coordinates share the outermost cells of a join's grid, which keeps every index of a
+# cell of at least the smallest side within a long.
+COORDINATE_LIMIT = 1e9
+SMALLEST_SIDE = 1e-6
 PACKED_BITS = 21
+
 CURVE_HALF_SIDE = 1024.0
 CURVE_BITS = 30
 BITS_PER_LOOKUP = 3
@@ -29,7 +34,7 @@ def scatter(cells: DataFrame, indices: Sequence[str], reach: int | str) -> DataF
     return cells
 
 
-def clamped_sql(coordinate: str, limit: float) -> str:
+def clamped_sql(coordinate: str, limit: float = COORDINATE_LIMIT) -> str:
     """SQL for a coordinate moved into ``-limit..limit``, which keeps the order of points."""
     return f"least(greatest({coordinate}, {-limit!r}D), {limit!r}D)"
 
@@ -59,7 +64,8 @@ def with_curve_key(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     step_bits = 2 * BITS_PER_LOOKUP
 
     def on_lattice(coordinate: str) -> str:
-        return f"floor(({clamped_sql(coordinate, CURVE_HALF_SIDE)} + {CURVE_HALF_SIDE}D) * {scale}D)"
+        from_edge = f"{clamped_sql(coordinate, CURVE_HALF_SIDE)} + {CURVE_HALF_SIDE}D"
+        return f"floor(({from_edge}) * {scale}D)"
 
     # The two lowest bits of the key carry the curve's orientation from lookup to lookup.
     keyed = points.selectExpr(
@@ -79,7 +85,7 @@ def _curve_table_sql() -> str:
     """For each orientation and small square: its place on the curve and its own orientation."""
     side = range(2**BITS_PER_LOOKUP)
     entries = [_curve_step(turn, i, j) for turn in range(4) for i in side for j in side]
-    return f"CAST(split('{','.join(map(str, entries))}', ',') AS ARRAY<INT>)"
+    return array_sql(entries, "INT")
 
 
 def _curve_step(orientation: int, i: int, j: int) -> int:

@@ -14,10 +14,12 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TIME_PATTERN = r"^ *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *\z"
+from quadrat.functions.columns import with_evaluated
+
+TIME_PATTERN = r"^ *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *\z"
 NUMBER_PATTERN = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
 
 
@@ -38,11 +40,6 @@ def field_sql(text: str, position: int) -> str:
     return f"substring_index(substring_index({padded}, ',', {position + 1}), ',', -1)"
 
 
-def finite_sql(*numbers: str) -> str:
-    """SQL that is true if all numbers are finite. Spark sorts NaN above infinity."""
-    return " AND ".join(f"abs({number}) < double('Infinity')" for number in numbers)
-
-
 def without_parentheses_sql(text: str) -> str:
     """SQL for ``text`` with every parenthesis removed."""
     return f"replace(replace({text}, '('), ')')"
@@ -53,16 +50,6 @@ def time_sql(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{TIME_PATTERN}' THEN try_cast({text} AS TIMESTAMP_NTZ) END"
 
 
-def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, however often later filters use them.
-
-    Spark copies a projected expression into every predicate that mentions it, but it does not
-    look through a generator.
-    """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
-
-
 def with_point(
     rows: DataFrame, text: str, x: str = "x", y: str = "y", offset: int = 0
 ) -> DataFrame:

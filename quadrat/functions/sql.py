@@ -24,14 +24,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from quadrat.functions.columns import finite_sql
 from quadrat.functions.grid import clamped_sql
-from quadrat.functions.parsing import (
-    field_sql,
-    finite_sql,
-    number_sql,
-    time_sql,
-    without_parentheses_sql,
-)
+from quadrat.functions.parsing import field_sql, number_sql, time_sql, without_parentheses_sql
 
 # Join keys come from three fixed grids. A rectangle uses the finest on which it spans at most
 # KEY_SPAN cells each way; coordinates beyond KEY_LIMIT share the outermost cells.
@@ -49,7 +44,7 @@ def register_functions(spark: SparkSession, cell_step: float = 0.01) -> None:
 
 
 def _geometry_functions() -> dict[str, str]:
-    """Each mention of a number parses it again, so the formulas mention them as seldom as can be."""
+    """Each mention of a number parses it again, so the formulas mention them sparingly."""
     x1, y1, x2, y2 = _numbers("rect", 4)
     x, y = _numbers("point", 2)
     other_x, other_y = _numbers("other", 2)
@@ -120,7 +115,9 @@ def _join_key_functions() -> dict[str, str]:
         "rect_cells(rect STRING) RETURNS ARRAY<STRUCT<cell: BIGINT, inside: BOOLEAN>>": given(
             "rect", 4, f"CASE {' '.join(map(rect_cells, grids))} END"
         ),
-        "point_cells(point STRING) RETURNS ARRAY<BIGINT>": given("point", 2, f"array({point_cells})"),
+        "point_cells(point STRING) RETURNS ARRAY<BIGINT>": given(
+            "point", 2, f"array({point_cells})"
+        ),
     }
 
 

@@ -29,12 +29,16 @@ def run_hot_cell_analysis(
     """
     counts = materialise(cube.count(read_pickups(spark, trips_path, on_invalid)))
     hottest = materialise(hottest_cells(counts, cube, k).drop("n"))
-    write_report(hottest.orderBy("rank").select(*CELL), output)
+    write_report(hottest.coalesce(1).sortWithinPartitions("rank").select(*CELL), output)
     return hottest
 
 
 def run_hot_zone_analysis(
-    spark: SparkSession, trips_path: str, zones_path: str, output: str, on_invalid: OnInvalid = "skip"
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    output: str,
+    on_invalid: OnInvalid = "skip",
 ) -> DataFrame:
     """Write each zone's quoted text and its pickups, in order of text; empty zones are left out.
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrat import files
 from quadrat.functions.geometry import BOX_COLUMNS
-from quadrat.functions.parsing import with_point, with_rectangle
-from quadrat.sources import files
-from quadrat.sources.records import judge_pickups, read_raw
+from quadrat.sources.records import judge_pickups, read_all_points, read_all_rectangles, read_raw
 
 
 def typed_table(output: str) -> str:
@@ -27,16 +26,19 @@ def quarantine(output: str) -> str:
 
 def ingest_points(spark: SparkSession, path: str, output: str, offset: int = 0) -> DataFrame:
     """Points as ``point_id``, ``x`` and ``y``."""
-    points = with_point(read_raw(spark, path, "point_id", "point_text"), "point_text", offset=offset)
-    judged = points.selectExpr(
-        "point_id", "x", "y", "x IS NOT NULL AS valid", "if(x IS NULL, point_text, NULL) AS raw_text"
+    judged = read_all_points(spark, path, offset).selectExpr(
+        "point_id",
+        "x",
+        "y",
+        "x IS NOT NULL AS valid",
+        "if(x IS NULL, point_text, NULL) AS raw_text",
     )
     return _store(judged, output).drop("raw_text")
 
 
 def ingest_rectangles(spark: SparkSession, path: str, output: str, offset: int = 0) -> DataFrame:
     """Rectangles as ``shape_id``, ordered corners and the original ``rect_text``."""
-    boxes = with_rectangle(read_raw(spark, path, "shape_id", "rect_text"), "rect_text", offset)
+    boxes = read_all_rectangles(spark, path, offset)
     judged = boxes.selectExpr("shape_id", *BOX_COLUMNS, "min_x IS NOT NULL AS valid", "rect_text")
     return _store(judged, output)
 

@@ -29,7 +29,7 @@ def merge_feed_delivery(store: CubeStore, messages: DataFrame, name: str) -> Non
 
 
 def apply_landmark_edits(store: TileStore, log: DataFrame, quarantine: str) -> TileStore:
-    """Merge a log of 'put' and 'delete' edits, and replace ``quarantine`` with the unusable ones."""
+    """Merge a log of 'put' and 'delete' edits; the unusable ones replace ``quarantine``."""
     edits = with_point(log, "point_text")
     unusable = edits.where(~F.expr(USABLE_EDIT)).select(*log.columns).distinct()
     unusable.write.mode("overwrite").parquet(quarantine)

@@ -34,7 +34,8 @@ def run_envelope_search(
         points = read_points(spark, points_path, offset=offset)
         found = search.within_rectangle(points, envelope, strict=True)
     else:
-        found = _tile_index(spark, index, points_path, offset).within_rectangle(envelope, strict=True)
+        store = _tile_index(spark, index, points_path, offset)
+        found = store.within_rectangle(envelope, strict=True)
     return _reported(found.select("point_id", "x", "y"), "envelopequery", output)
 
 
@@ -47,7 +48,7 @@ def run_nearest_search(
     index: str | None = None,
     offset: int = 0,
 ) -> DataFrame:
-    """The ``k`` points nearest to ``centre``: ``rank``, ``point_id``, ``x``, ``y``, ``distance``."""
+    """The ``k`` points nearest to ``centre``, with their ``rank`` and ``distance``."""
     if index is None:
         found = search.nearest_to(read_points(spark, points_path, offset=offset), centre, k)
     else:

@@ -1,4 +1,4 @@
-"""Score pickups by how surprising their place and time are, to catch faulty positions and clocks."""
+"""Score pickups by how surprising their place and time are, to catch faulty records."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.grid import clamped_sql, scatter
-from quadrat.operators.box_grid import COORDINATE_LIMIT
 from quadrat.operators.skew import balanced_join
 from quadrat.workspace import materialise
 
@@ -31,7 +30,7 @@ def score_pickups(pickups: DataFrame, key: str) -> DataFrame:
     """
     binned = pickups.selectExpr(
         key,
-        *(f"floor({clamped_sql(axis, COORDINATE_LIMIT)} / {CELL_SIZE}D) AS c{axis}" for axis in "xy"),
+        *(f"floor({clamped_sql(axis)} / {CELL_SIZE}D) AS c{axis}" for axis in "xy"),
         "unix_date(date(ts)) AS day",
         "hour(ts) AS hour",
     ).selectExpr(
@@ -43,7 +42,8 @@ def score_pickups(pickups: DataFrame, key: str) -> DataFrame:
     total = (counts.agg(F.sum("n")).collect()[0][0] or 0) + 1
 
     scored = binned
-    for shares in (_place_shares(counts, total), _date_shares(counts, total), _hour_shares(counts, total)):
+    for learn in (_place_shares, _date_shares, _hour_shares):
+        shares = learn(counts, total)
         scored = balanced_join(scored, materialise(shares), shares.columns[:-1], "left")
     unseen = f"{0.5 / total!r}D"
     return scored.selectExpr(
@@ -77,4 +77,5 @@ def _hour_shares(counts: DataFrame, total: int) -> DataFrame:
     overall = hours.groupBy("hour").agg((F.sum("n") / total).alias("overall"))
     in_district = F.sum("n").over(Window.partitionBy(*district))
     share = (F.col("n") + HOUR_PRIOR * F.col("overall")) / (in_district + HOUR_PRIOR)
-    return hours.join(F.broadcast(overall), "hour").select(*district, "hour", share.alias("hour_share"))
+    smoothed = hours.join(F.broadcast(overall), "hour")
+    return smoothed.select(*district, "hour", share.alias("hour_share"))

@@ -83,7 +83,9 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     """Add the nearest ``centre``, ties to the lower one, and the squared distance ``cost``."""
     costs = [f"(x - {x!r}D) * (x - {x!r}D) + (y - {y!r}D) * (y - {y!r}D)" for x, y in centres]
     return points.selectExpr("x", "y", f"array({', '.join(costs)}) AS costs").selectExpr(
-        "x", "y", "array_min(costs) AS cost", "array_position(costs, array_min(costs)) - 1 AS centre"
+        "* EXCEPT (costs)",
+        "array_min(costs) AS cost",
+        "array_position(costs, array_min(costs)) - 1 AS centre",
     )
 
 

@@ -14,6 +14,9 @@ from quadrat.workspace import materialise
 RHYTHM_PRIOR = 50
 TREND_PRIOR = 30_000
 
+# A day counts for at most half again the cell's mean, plus three Poisson deviations.
+SPIKE_LIMIT_SQL = "1.5D * mean + 3 * sqrt(mean) + 1"
+
 
 def forecast_demand(counts: DataFrame, cube: Cube, last_known: int) -> DataFrame:
     """``actual`` and ``predicted`` counts for each place and each day ``cz`` after ``last_known``.
@@ -56,6 +59,6 @@ def _clipped_days(counts: DataFrame, cube: Cube, last_known: int) -> DataFrame:
         .selectExpr("*", f"cz <= {last_known} AS known")
         .selectExpr("*", "avg(if(known, actual, NULL)) OVER (PARTITION BY cx, cy) AS mean")
         .where("mean > 0")
-        .selectExpr("*", "if(known, least(actual, 1.5D * mean + 3 * sqrt(mean) + 1), NULL) AS usual")
+        .selectExpr("*", f"if(known, least(actual, {SPIKE_LIMIT_SQL}), NULL) AS usual")
         .selectExpr("* EXCEPT (position, mean)", "avg(usual) OVER (PARTITION BY cx, cy) AS level")
     )

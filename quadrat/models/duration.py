@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import array_sql
 from quadrat.functions.geometry import Point, distance
 
 # Hours of working days, then hours of weekends.
@@ -65,7 +66,7 @@ class DurationModel:
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, between a second and a day."""
         shape = " + ".join(f"{w!r}D * {feature}" for w, feature in zip(self.weights, FEATURE_SQL))
-        effect = f"array({', '.join(f'{value!r}D' for value in self.slot_effects)})[{SLOT_SQL}]"
+        effect = f"{array_sql(self.slot_effects, 'DOUBLE')}[{SLOT_SQL}]"
         seconds = f"least(greatest(exp({shape} + {effect}), 1), {LONGEST_SECONDS})"
         return _with_length(rides).selectExpr(*rides.columns, f"{seconds} AS predicted_seconds")
 

@@ -2,7 +2,7 @@
 
 Each box is listed under the cells it touches, and a point looks up its own cell. Boxes of very
 different sizes go on separate layers with cells to suit them, so a box that spans the map is
-listed under a few hundred cells at most, and small boxes still get small cells. A box is on one
+listed under some hundreds of cells, and small boxes still get small cells. A box is on one
 layer and a point is in one cell of it, so no pair comes twice.
 """
 
@@ -15,16 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from quadrat.functions.grid import clamped_sql, packed_sql
+from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql
 from quadrat.operators.skew import balanced_join, row_bytes
 
 CELL_KEY = ("cell",)
 CELL_KEY_BYTES = 8
 ENTRY_COLUMNS = ("home_layer", "layer", "cell_x", "cell_y", "cell")
 
-# Farther coordinates share the outermost cells, which keeps every index within a long.
-COORDINATE_LIMIT = 1e9
-SMALLEST_SIDE = 1e-6
+# A thin box is classed as if its side were at least its length divided by this.
 LONGEST_STRETCH = 64
 
 # A size class spans half an octave. A layer takes boxes from an eighth of its cell's side to
@@ -122,7 +120,7 @@ class BoxGrid:
     def cell_sql(self, coordinate: str, layer: int | str = "layer") -> str:
         """SQL for the index of a coordinate on a layer; it never falls as the coordinate rises."""
         sizes = ", ".join(f"{layer.cell_size!r}D" for layer in self.layers)
-        return f"floor({clamped_sql(coordinate, COORDINATE_LIMIT)} / array({sizes})[{layer}])"
+        return f"floor({clamped_sql(coordinate)} / array({sizes})[{layer}])"
 
     def point_keys_sql(self, x: str = "x", y: str = "y") -> list[str]:
         """SQL for the key of a point's cell on each layer."""
@@ -144,7 +142,7 @@ def _with_size_class(boxes: DataFrame) -> DataFrame:
     """Class boxes by the side of a square of equal area, and very thin ones by their length."""
 
     def span(axis: str) -> str:
-        ends = (clamped_sql(f"{end}_{axis}", COORDINATE_LIMIT) for end in ("max", "min"))
+        ends = (clamped_sql(f"{end}_{axis}") for end in ("max", "min"))
         return " - ".join(ends)
 
     side = (

@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import array_sql
 from quadrat.functions.grid import scatter
 from quadrat.operators.cube import Cube, time_series
 from quadrat.operators.skew import spread
@@ -72,7 +73,7 @@ def _candidates(counts: DataFrame, cube: Cube, sides: Sequence[int], longest: in
     steps = range(cube.z.first, cube.z.last + 1)
     overall = list(accumulate((per_step.get(step, 0) for step in steps), initial=0))
     total = f"{overall[-1]}L"
-    everywhere = f"array({', '.join(f'{running}D' for running in overall)})"
+    everywhere = array_sql(overall, "DOUBLE")
     in_period = f"({everywhere}[offset + length] - {everywhere}[offset])"
     return (
         materialise(_square_totals(counts, cube, sides))
@@ -90,7 +91,8 @@ def _candidates(counts: DataFrame, cube: Cube, sides: Sequence[int], longest: in
         .where("n > expected")
         .selectExpr(
             "*",
-            f"n * ln(n / expected) + ({total} - n) * ln(({total} - n) / ({total} - expected)) AS llr",
+            "n * ln(n / expected) "
+            f"+ ({total} - n) * ln(({total} - n) / ({total} - expected)) AS llr",
         )
     )
 
@@ -103,7 +105,10 @@ def _square_totals(counts: DataFrame, cube: Cube, sides: Sequence[int]) -> DataF
         f"aggregate(collect_list(series), array_repeat(0L, {cube.z.length}), "
         "(sums, cell) -> zip_with(sums, cell, (a, b) -> a + b))"
     )
-    running = f"aggregate({summed}, array(0L), (sums, n) -> concat(sums, array(element_at(sums, -1) + n)))"
+    running = (
+        f"aggregate({summed}, array(0L), "
+        "(sums, n) -> concat(sums, array(element_at(sums, -1) + n)))"
+    )
     return (
         spread(series.where(cube.in_area()), "cx", "cy", "side")
         .groupBy("cx", "cy", "side")

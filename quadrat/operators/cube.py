@@ -81,7 +81,9 @@ class Cube:
         cells = self.with_place(events).withColumn("cz", self.time_index(F.col("ts")).cast("long"))
         return cells.where(self.in_area()).where(self.z.holds_sql("cz"))
 
-    def count(self, events: DataFrame, weight: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    def count(
+        self, events: DataFrame, weight: str | None = None, by: Sequence[str] = ()
+    ) -> DataFrame:
         """The events per occupied cell, or their summed ``weight``, as ``n``.
 
         With ``by``, each group of events gets a cube of its own.
@@ -127,7 +129,9 @@ def moments(counts: DataFrame, cube: Cube, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_moments(rows: DataFrame, counts: DataFrame, cube: Cube, by: Sequence[str] = ()) -> DataFrame:
+def with_moments(
+    rows: DataFrame, counts: DataFrame, cube: Cube, by: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``cells``, ``mean`` and ``sd`` of each row's cube."""
     summary = moments(counts, cube, by).select(*by, F.struct("cells", "mean", "sd").alias("_cube"))
     joined = rows.join(summary, list(by)) if by else rows.withColumn("_cube", summary.scalar())

@@ -21,7 +21,7 @@ def grid_counts(points: DataFrame, step: float) -> DataFrame:
 
 
 def pyramid(counts: DataFrame, top_level: int) -> DataFrame:
-    """Grid counts at each ``level`` from 0, as given, to ``top_level``, doubling the cells' side."""
+    """Grid counts at each ``level`` from 0, as given, to ``top_level``, doubling the side."""
     return (
         counts.selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
         .selectExpr("level", "shiftright(gx, level) AS gx", "shiftright(gy, level) AS gy", "n")
@@ -93,7 +93,8 @@ def thin(points: DataFrame, key: str, step: float, per_cell: int, seed: int = 0)
     rerun keeps the same points whatever their order.
     """
     cell = ["cx", "cy"]
-    located = points.select(key, grid_index("x", step).alias("cx"), grid_index("y", step).alias("cy"))
+    located = points.select(key, grid_index("x", step), grid_index("y", step)).toDF(key, *cell)
     kept = top_per_group(located, cell, per_cell, [F.xxhash64(F.lit(seed), key), key])
-    weights = located.groupBy(*cell).agg(F.expr(f"count(*) / least(count(*), {per_cell}) AS weight"))
+    weight = F.expr(f"count(*) / least(count(*), {per_cell})")
+    weights = located.groupBy(*cell).agg(weight.alias("weight"))
     return kept.join(weights, cell).select(key, *cell, "weight")

@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import clock_seconds
-from quadrat.functions.geometry import Point, distance
-from quadrat.functions.grid import clamped_sql, packed_sql
-from quadrat.operators.box_grid import COORDINATE_LIMIT, SMALLEST_SIDE
-from quadrat.operators.skew import salted_join
+from quadrat.functions.geometry import Point, distance, padded
+from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql
+from quadrat.operators.skew import balanced_join, salted_join
 from quadrat.workspace import as_table, materialise
 
 CELL = ("cell_x", "cell_y", "cell_t")
 CELL_SIDE_IN_REACHES = 4
-BUSY_SAMPLE = 0.01
+BUSY_SAMPLE = 0.03
 BUSY_SAMPLE_HITS = 5
-MAX_BUSY_PLACES = 100_000
 
 
 def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -> DataFrame:
@@ -29,10 +27,10 @@ def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -
     events = as_table(events.select(key, "x", "y", clock_seconds("ts").alias("second")))
     side = CELL_SIDE_IN_REACHES * max(radius, SMALLEST_SIDE)
     stretch = CELL_SIDE_IN_REACHES * max(seconds, 1)
-    margin = f"{radius * (1 + 1e-9) + 1e-150!r}D"
+    margin = f"{padded(radius)!r}D"
 
     def place_cell(coordinate: str) -> str:
-        return f"floor({clamped_sql(coordinate, COORDINATE_LIMIT)} / {side!r}D)"
+        return f"floor({clamped_sql(coordinate)} / {side!r}D)"
 
     def time_cell(second: str) -> str:
         return f"floor(({second}) / {stretch})"
@@ -65,28 +63,27 @@ def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -
 def _timelines(events: DataFrame, stretch_sql: str) -> DataFrame:
     """Rows that stand for the events at ``near_x``, ``near_y`` from second ``first`` to ``last``.
 
-    At a busy place, ``running`` has the events so far for each of those seconds. Elsewhere a row
-    is one event and has none. Which places count as busy affects only the speed.
+    Where a place is busy during a stretch, ``running`` has the events so far for each of those
+    seconds. Elsewhere a row is one event and has none. What counts as busy affects only the speed.
     """
-    busy_places = materialise(
+    visit = ["x", "y", "stretch"]
+    events = events.selectExpr("*", f"{stretch_sql} AS stretch")
+    rushes = materialise(
         events.sample(BUSY_SAMPLE, seed=0)
-        .groupBy("x", "y")
+        .groupBy(*visit)
         .agg(F.count("*").alias("hits"))
         .where(f"hits >= {BUSY_SAMPLE_HITS}")
-        .orderBy(F.desc("hits"))
-        .limit(MAX_BUSY_PLACES)
     )
-    quiet = events.join(F.broadcast(busy_places), ["x", "y"], "left_anti")
-    busy = events.join(F.broadcast(busy_places), ["x", "y"], "left_semi")
+    marked = balanced_join(events, rushes, visit, "left")
+    quiet, busy = marked.where("hits IS NULL"), marked.where("hits IS NOT NULL")
 
-    in_order = Window.partitionBy("x", "y", "stretch").orderBy("second")
+    in_order = Window.partitionBy(*visit).orderBy("second")
     until_next = F.coalesce(F.lead("second").over(in_order) - F.col("second"), F.lit(1))
     folded = (
-        busy.groupBy("x", "y", "second")
+        busy.groupBy(*visit, "second")
         .count()
-        .withColumn("stretch", F.expr(stretch_sql))
         .withColumn("run", F.array_repeat(F.sum("count").over(in_order), until_next.cast("int")))
-        .groupBy("x", "y", "stretch")
+        .groupBy(*visit)
         .agg(
             F.min("second"),
             F.max("second"),

@@ -60,7 +60,7 @@ def estimate_zone_counts(zones: Zones, sample: Sample) -> DataFrame:
 def frequent_places(
     records: DataFrame, parse: Callable[[DataFrame], DataFrame], share: float
 ) -> DataFrame:
-    """The exact positions ``x``, ``y`` that hold at least ``share`` of all points, with their ``n``.
+    """The positions ``x``, ``y`` that hold at least ``share`` of all points, with their ``n``.
 
     A sample nominates at most ``2 / share`` positions and misses a frequent one with a chance
     below 1e-14. One scan then counts the nominees exactly, so the rare positions, which are nearly

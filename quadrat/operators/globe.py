@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import with_evaluated
 from quadrat.functions.geometry import EARTH_RADIUS_METRES, Point, great_circle_metres
-from quadrat.functions.parsing import with_evaluated
 from quadrat.operators.joins import SpatialJoin
 from quadrat.operators.shapes import Rectangles
 

@@ -6,6 +6,7 @@ These functions read their ``counts`` more than once, so pass a stored or checkp
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def score_cells(
 def hottest_cells(
     counts: DataFrame, cube: Cube, k: int = TOP_CELLS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``k`` occupied cells with the best score in each cube: ``rank``, cell, ``n``, ``score``."""
+    """Each cube's ``k`` best occupied cells, with their ``rank``, ``n`` and ``score``."""
     scored = score_cells(counts, cube, by)
     order = [F.desc("score"), *CELL]
     ranked = top_per_group(scored, by, k, order) if by else top(scored, k, order)
@@ -55,7 +56,7 @@ def merge_hot_cells(counts: DataFrame, cube: Cube, least_z: float = HOT_Z) -> Da
     # the cube lands on no other cell.
     y_stride = cube.z.length + 1
     x_stride = y_stride * (cube.y.length + 1)
-    strides = {x * x_stride + y * y_stride + z for x in (0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)}
+    strides = {x * x_stride + y * y_stride + z for x, y, z in product((-1, 0, 1), repeat=3)}
     onward = ", ".join(f"cell_no + {stride}" for stride in sorted(strides) if stride > 0)
 
     hot = materialise(

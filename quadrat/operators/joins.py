@@ -37,7 +37,9 @@ class SpatialJoin:
         self.grid = BoxGrid.fit(shapes.rows)
 
     @classmethod
-    def in_rectangles(cls, boxes: DataFrame, points: DataFrame, strict: bool = False) -> SpatialJoin:
+    def in_rectangles(
+        cls, boxes: DataFrame, points: DataFrame, strict: bool = False
+    ) -> SpatialJoin:
         """Join rectangles to the points inside them; ``strict`` leaves the edges out."""
         return cls(Rectangles.of(boxes, strict), points.select("point_id", "x", "y"))
 
@@ -76,7 +78,8 @@ class SpatialJoin:
         )
         if not crowded:
             return self.pairs(), None
-        in_crowd = " OR ".join(f"xxhash64({key}) IN ({crowded})" for key in self.grid.point_keys_sql())
+        cells = self.grid.point_keys_sql()
+        in_crowd = " OR ".join(f"xxhash64({cell}) IN ({crowded})" for cell in cells)
         return self.pairs().where(f"NOT ({in_crowd})"), self.points.where(in_crowd)
 
     def _partial_counts(self) -> DataFrame:
@@ -134,7 +137,8 @@ def distance_join(left: DataFrame, right: DataFrame, limit: float) -> DataFrame:
 def measured_pairs(join: SpatialJoin) -> DataFrame:
     """The pairs of a join with circles as ``left_id``, ``right_id`` and ``distance``."""
     length = distance(join.shapes.centre, Point.of())
-    return join.pairs().select("shape_id", "point_id", length).toDF("left_id", "right_id", "distance")
+    pairs = join.pairs().select("shape_id", "point_id", length)
+    return pairs.toDF("left_id", "right_id", "distance")
 
 
 def reach_summary(sites: DataFrame, points: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Nearest-neighbour joins. Neighbours are found however far away they are; ties go to the lower id."""
+"""Nearest-neighbour joins. Neighbours may be any distance away, and ties go to the lower id."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
     met = (
         _curve_neighbours(queries, points, k, CURVE_OFFSETS)
         .groupBy("query_id")
-        .agg(F.expr(f"slice(sort_array(array_distinct(flatten(collect_list(met)))), 1, {k}) AS met"))
+        .agg(F.expr("array_distinct(flatten(collect_list(met))) AS met"))
+        .withColumn("met", F.slice(F.sort_array("met"), 1, k))
     )
     met = materialise(met)
     found = (
@@ -63,7 +64,7 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
 
 
 def nearest_other(points: DataFrame) -> DataFrame:
-    """``point_id`` with the ``neighbour_id`` and ``distance`` of its nearest other point, if any."""
+    """``point_id`` with the ``neighbour_id`` and ``distance`` of the nearest other, if any."""
     other_rank = "CASE WHEN point_id != query_id THEN rank END"
     return (
         knn_join(points, points, 2)
@@ -81,7 +82,7 @@ def with_nearest(rows: DataFrame, targets: DataFrame, cell_size: float) -> DataF
     read, without a shuffle. ``cell_size`` should be about the spacing of the targets.
     """
     cell = ["_cell_x", "_cell_y"]
-    located = rows.withColumns({name: grid_index(axis, cell_size) for name, axis in zip(cell, "xy")})
+    located = rows.withColumns({f"_cell_{axis}": grid_index(axis, cell_size) for axis in "xy"})
     occupied = located.groupBy(*cell).agg(*extent(Point.of().box).named())
     searches = materialise(occupied).selectExpr("*", "double('Infinity') AS bound")
     near = _descend(searches, cell, Box.of(), Regions.build(_contenders(targets, 1)), 1)
@@ -145,11 +146,14 @@ def _search(queries: DataFrame, regions: Regions, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "point_id", "distance")
 
 
-def _descend(searches: DataFrame, keys: list[str], origin: Box, regions: Regions, k: int) -> DataFrame:
+def _descend(
+    searches: DataFrame, keys: list[str], origin: Box, regions: Regions, k: int
+) -> DataFrame:
     """Each search with the points of the regions that can hold one of its ``k`` nearest."""
     rows = regions.start(searches, *keys)
     for level in regions.levels:
-        rows = _tighten(regions.step_down(rows, level), keys, origin, region_box(), f"region_n >= {k}")
+        rows = regions.step_down(rows, level)
+        rows = _tighten(rows, keys, origin, region_box(), suffices=f"region_n >= {k}")
     return regions.step_to_points(rows)
 
 

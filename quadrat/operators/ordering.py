@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -10,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import array_sql
 from quadrat.workspace import materialise
 
 # ``monotonically_increasing_id`` keeps the partition above this many bits of row number.
@@ -51,6 +51,6 @@ def number_rows(rows: DataFrame, order: Order) -> Numbered:
     partition = f"int(_slot >> {ROW_NUMBER_BITS})"
     sizes = dict(slots.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = f"from_json('{json.dumps(list(starts))}', 'ARRAY<BIGINT>')[{partition}]"
+    start = f"{array_sql(list(starts), 'BIGINT')}[{partition}]"
     position = f"{start} + (_slot & {2**ROW_NUMBER_BITS - 1}) AS position"
     return Numbered(slots.selectExpr("* EXCEPT (_slot)", position), sum(sizes.values()))

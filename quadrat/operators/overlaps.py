@@ -53,7 +53,8 @@ def dissolve(boxes: DataFrame) -> DataFrame:
     grouped = materialise(with_component(distinct, "shape_id", links).drop("shape_id"))
     sizes = grouped.groupBy("component").agg(F.sum("copies").alias("group_size"))
     sized = counted_join(grouped, sizes, ["component"], grid.box_count)
-    every_box = counted_join(boxes.select("shape_id", *BOX_COLUMNS), sized, BOX_COLUMNS, grid.box_count)
+    boxes = boxes.select("shape_id", *BOX_COLUMNS)
+    every_box = counted_join(boxes, sized, BOX_COLUMNS, grid.box_count)
     return every_box.selectExpr("shape_id", "component AS group_id", "group_size")
 
 

@@ -9,15 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import Box, Point, distance, extent, least_distance, reach
 from quadrat.operators.components import with_component
 from quadrat.operators.joins import SpatialJoin
-from quadrat.operators.ordering import top_per_group
 from quadrat.operators.shapes import Circles, Rectangles, places
-from quadrat.operators.skew import balanced_join
+from quadrat.operators.skew import balanced_join, counted_join
 from quadrat.workspace import as_table, materialise
 
 PATCH = ("patch_x", "patch_y")
@@ -29,32 +28,35 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     A core has ``min_points`` within ``radius``, itself included. A cluster is named by the lowest
     id among its cores, and a border point joins the lowest cluster that reaches it.
 
-    Only points in thin patches need their neighbours counted, and the graph that is searched for
-    components has a node per patch, not per point.
+    The graph that is searched for components has a node per patch, not per point.
     """
-    spots = materialise(_with_patch(places(points), radius))
-    non_cores = materialise(_non_cores(spots, radius, min_points))
-    cores = spots.join(non_cores, "point_id", "left_anti")
-    patches = materialise(cores.groupBy(*PATCH).agg(F.min("point_id").alias("group")))
-    cores = materialise(balanced_join(cores, patches, PATCH).select("point_id", "x", "y", "group"))
-
-    links = near_groups(cores, ["group"], cores.withColumnRenamed("group", "other"), "other", radius)
-    clusters = materialise(with_component(patches.select("group"), "group", links))
-    clustered = balanced_join(cores, clusters, ["group"])
+    points = points.select("point_id", "x", "y")
+    spots = materialise(places(points).drop("copies"))
+    join = SpatialJoin.within(spots, points, radius)
+    at_most = join.grid.box_count
+    counted = materialise(spots.join(join.counts().toDF("point_id", "near"), "point_id"))
+
+    in_patches = _with_patch(counted.where(f"near >= {min_points}"), radius)
+    patches = in_patches.groupBy(*PATCH).agg(F.min("point_id").alias("patch"))
+    cores = materialise(counted_join(in_patches, patches, PATCH, at_most).drop("near", *PATCH))
+    others = cores.withColumnRenamed("patch", "other_patch")
+    links = near_groups(cores, ["patch"], others, "other_patch", radius)
+    clusters = with_component(cores.where("patch = point_id").select("patch"), "patch", links)
+    clustered = materialise(counted_join(cores, clusters, ["patch"], at_most))
+
     borders = (
-        SpatialJoin(Circles.around(non_cores, radius), clustered)
+        SpatialJoin(Circles.around(counted.where(f"near < {min_points}"), radius), clustered)
         .pairs()
         .groupBy("centre_x", "centre_y")
         .agg(F.min("component").alias("cluster_id"))
-        .selectExpr("centre_x AS x", "centre_y AS y", "'border' AS role", "cluster_id")
+        .selectExpr("centre_x AS x", "centre_y AS y", "false AS is_core", "cluster_id")
+    )
+    members = clustered.selectExpr("x", "y", "true AS is_core", "component AS cluster_id")
+    return counted_join(points, members.union(borders), ["x", "y"], at_most, "left").selectExpr(
+        "point_id",
+        "CASE is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role",
+        "cluster_id",
     )
-    roles = clustered.selectExpr("x", "y", "'core' AS role", "component AS cluster_id")
-    return balanced_join(
-        points.select("point_id", "x", "y"),
-        materialise(roles.unionByName(borders)),
-        ["x", "y"],
-        "left",
-    ).selectExpr("point_id", "coalesce(role, 'noise') AS role", "cluster_id")
 
 
 def colocation(points: DataFrame, label: str, radius: float) -> DataFrame:
@@ -144,18 +146,3 @@ def _with_patch(points: DataFrame, radius: float) -> DataFrame:
         for axis in "xy"
     )
     return points.selectExpr("*", *corners)
-
-
-def _non_cores(spots: DataFrame, radius: float, min_points: int) -> DataFrame:
-    """The spots with fewer than ``min_points`` in reach. A full patch has none."""
-    some = top_per_group(spots, PATCH, min_points, ["point_id"])
-    in_patch = F.sum("copies").over(Window.partitionBy(*PATCH))
-    doubtful = materialise(some.withColumn("seen", in_patch).where(f"seen < {min_points}"))
-    return (
-        SpatialJoin(Circles.around(doubtful, radius), spots.drop(*PATCH))
-        .pairs()
-        .groupBy("shape_id", "centre_x", "centre_y")
-        .agg(F.sum("copies").alias("near"))
-        .where(f"near < {min_points}")
-        .selectExpr("shape_id AS point_id", "centre_x AS x", "centre_y AS y")
-    )

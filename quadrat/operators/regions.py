@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat import files
+from quadrat.functions.columns import with_evaluated
 from quadrat.functions.geometry import Box, Point, extent
 from quadrat.functions.grid import with_curve_key
-from quadrat.functions.parsing import with_evaluated
 from quadrat.operators.ordering import number_rows
 from quadrat.operators.shapes import Shapes
 from quadrat.operators.skew import JoinType, fits_broadcast, salted_join, spread
-from quadrat.sources import files
 from quadrat.workspace import as_table, materialise
 
 LEVEL_BITS = 4

@@ -11,7 +11,9 @@ from quadrat.functions.geometry import Box, Point, contains, distance, reach
 from quadrat.operators.ordering import top
 
 
-def within_rectangle(points: DataFrame, corners: Sequence[float], strict: bool = False) -> DataFrame:
+def within_rectangle(
+    points: DataFrame, corners: Sequence[float], strict: bool = False
+) -> DataFrame:
     """The points in the rectangle ``x1, y1, x2, y2``; ``strict`` leaves its edges out."""
     return points.where(contains(Box.from_corners(*corners), Point.of(), strict))
 

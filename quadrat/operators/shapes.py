@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions import geometry
-from quadrat.functions.geometry import BOX_COLUMNS, Box, Point, Value, as_column
+from quadrat.functions.columns import Value, as_column
+from quadrat.functions.geometry import BOX_COLUMNS, Box, Point
 
 
 @dataclass(frozen=True)

@@ -155,7 +155,9 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Hot
     return [HotKey(*row) for row in heaviest.collect()]
 
 
-def _salted(rows: DataFrame, ways: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+def _salted(
+    rows: DataFrame, ways: DataFrame, keys: Sequence[str], own: str, other: str
+) -> DataFrame:
     """Salt by a hash of the row, which a task repeated after a failure computes alike."""
     marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
     return marked.join(F.broadcast(ways), "_key_hash", "left").select(

@@ -6,7 +6,6 @@ its own y, as in sort-tile-recursive packing (Leutenegger, Lopez and Edgington,
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
@@ -14,8 +13,9 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat import files
+from quadrat.functions.columns import array_sql
 from quadrat.operators.ordering import number_rows
-from quadrat.sources import files
 from quadrat.workspace import small_frame
 
 TILE_SCHEMA = "tile_id int, min_x double, min_y double, max_x double, max_y double"
@@ -55,12 +55,12 @@ class Tiling:
 
     def strip(self, x: str) -> Column:
         """The strip that holds a coordinate."""
-        return F.expr(_rank_sql(_literal_sql(self.x_cuts, "ARRAY<DOUBLE>"), len(self.x_cuts), x))
+        return F.expr(f"size(filter({array_sql(self.x_cuts, 'DOUBLE')}, cut -> cut <= {x}))")
 
     def band(self, y: str) -> Column:
         """The band that holds a coordinate, within the row's ``strip``."""
-        cuts = f"{_literal_sql(self.y_cuts, 'ARRAY<ARRAY<DOUBLE>>')}[strip]"
-        return F.expr(_rank_sql(cuts, max(map(len, self.y_cuts)), y))
+        cuts = f"{array_sql(self.y_cuts, 'ARRAY<DOUBLE>')}[strip]"
+        return F.expr(f"size(filter({cuts}, cut -> cut <= {y}))")
 
     def assign_points(self, points: DataFrame) -> DataFrame:
         """Add the ``strip``, ``band`` and ``tile_id`` of each point."""
@@ -69,7 +69,7 @@ class Tiling:
         )
 
     def assign_boxes(self, boxes: DataFrame) -> DataFrame:
-        """Each box once for every tile that it overlaps, so it shares a tile with all its points."""
+        """Each box once per tile that it overlaps, so it shares a tile with each of its points."""
         strips = F.explode(F.sequence(self.strip("min_x"), self.strip("max_x")))
         bands = F.explode(F.sequence(self.band("min_y"), self.band("max_y")))
         return self._numbered(boxes.withColumn("strip", strips).withColumn("band", bands))
@@ -90,16 +90,7 @@ class Tiling:
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
         starts = list(accumulate((len(cuts) + 1 for cuts in self.y_cuts), initial=0))
-        return rows.selectExpr("*", f"{_literal_sql(starts, 'ARRAY<INT>')}[strip] + band AS tile_id")
-
-
-def _literal_sql(values: Sequence, kind: str) -> str:
-    return f"from_json('{json.dumps(values)}', '{kind}')"
-
-
-def _rank_sql(cuts: str, at_most: int, value: str) -> str:
-    """SQL for the number of ``cuts`` at or below ``value``."""
-    return f"size(filter({cuts}, cut -> cut <= {value}))" if at_most else "int(0)"
+        return rows.selectExpr("*", f"{array_sql(starts, 'INT')}[strip] + band AS tile_id")
 
 
 def _sketched_cuts(points: DataFrame, axis: str, parts: int) -> dict[int, list[float]]:
@@ -120,5 +111,6 @@ def _exact_cuts(points: DataFrame, axis: str, parts: int) -> dict[int, list[floa
         for strip, first, size in strips
     }
     positions = [position for cuts in wanted.values() for position in cuts]
-    values = dict(ranked.where(F.col("position").isin(positions)).select("position", axis).collect())
+    at_cuts = ranked.where(F.col("position").isin(positions))
+    values = dict(at_cuts.select("position", axis).collect())
     return {strip: [values[position] for position in cuts] for strip, cuts in wanted.items()}

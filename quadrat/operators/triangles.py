@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import finite_sql
 from quadrat.functions.geometry import Point, in_triangle, side, triangle_area
-from quadrat.functions.parsing import finite_sql
 from quadrat.operators.joins import SpatialJoin
 from quadrat.operators.shapes import Rectangles
 

@@ -53,7 +53,10 @@ def hot_zones(zones: Zones, pickups: DataFrame) -> DataFrame:
     Zones are told apart by their text, so a text that comes twice gets twice its pickups.
     """
     per_text = (
-        zones.count(pickups).join(zones.rows, "zone_id").groupBy("rect_text").agg(F.sum("n").alias("n"))
+        zones.count(pickups)
+        .join(zones.rows, "zone_id")
+        .groupBy("rect_text")
+        .agg(F.sum("n").alias("n"))
     )
     numbered = number_rows(per_text, ["rect_text"]).rows
     return numbered.selectExpr("int(position) AS position", "rect_text", "n")
@@ -72,7 +75,8 @@ def densities(zones: Zones, pickups: DataFrame) -> DataFrame:
 def daily_top(zones: Zones, pickups: DataFrame, k: int = 10) -> DataFrame:
     """Each date's ``k`` busiest zones, with their pickups on the day before as ``previous_n``."""
     daily = zones.count(pickups.withColumn("pickup_date", F.to_date("ts")), "pickup_date")
-    day_before = Window.partitionBy("zone_id").orderBy(F.unix_date("pickup_date")).rangeBetween(-1, -1)
+    by_date = Window.partitionBy("zone_id").orderBy(F.unix_date("pickup_date"))
+    day_before = by_date.rangeBetween(-1, -1)
     compared = daily.withColumn("previous_n", F.coalesce(F.sum("n").over(day_before), F.lit(0)))
     ranked = top_per_group(compared, ["pickup_date"], k, [F.desc("n"), "zone_id"])
     return ranked.select("pickup_date", "rank", "zone_id", "n", "previous_n")
@@ -146,7 +150,7 @@ def estimate_destinations(zones: Zones, rides: DataFrame, block_size: float = 0.
 def estimate_length_quantiles(
     zones: Zones, rides: DataFrame, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Rides ``n`` from each zone, and named quantiles of their length, off by at most 0.1% in rank."""
+    """Rides ``n`` from each zone, and named quantiles of their length to within 0.1% in rank."""
     lengths = F.percentile_approx("length", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
         zones.holding(rides.select("x", "y", _length().alias("length")))

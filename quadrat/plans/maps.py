@@ -17,7 +17,8 @@ BLOCK_SIZE = 0.001
 
 def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup counts at eleven nested resolutions for a zoomable map, stored level by level."""
-    levels = density.pyramid(density.grid_counts(_pickups(spark, data_dir), BLOCK_SIZE), top_level=10)
+    blocks = density.grid_counts(_pickups(spark, data_dir), BLOCK_SIZE)
+    levels = density.pyramid(blocks, top_level=10)
     folder = new_folder(spark, "pyramid")
     levels.write.partitionBy("level").parquet(folder)
     return spark.read.schema(levels.schema).parquet(folder).select(*levels.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrat.functions.parsing import finite_sql
+from quadrat.functions.columns import finite_sql
 from quadrat.operators import globe, joins, nearest, proximity
 from quadrat.operators.encounters import count_encounters
 from quadrat.plans import plain_sql as sql
@@ -30,7 +30,8 @@ KNN_JOIN_SQL = f"""
 WITH {sql.POINTS}, {sql.CENTRES},
 pairs AS (
     SELECT site_id, landmark_id, {sql.distance("c", "p")} AS distance FROM centres c, points p)
-SELECT site_id, row_number() OVER (PARTITION BY site_id ORDER BY distance, landmark_id)::INT AS rank,
+SELECT site_id,
+       row_number() OVER (PARTITION BY site_id ORDER BY distance, landmark_id)::INT AS rank,
        landmark_id, distance
 FROM pairs QUALIFY rank <= 5
 """

@@ -19,7 +19,8 @@ def number(text: str) -> str:
 
 def time(text: str) -> str:
     """``text`` as a timestamp, or null."""
-    return f"CASE WHEN regexp_full_match({text}, '{TIME}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    well_formed = f"regexp_full_match({text}, '{TIME}') AND trim({text}) >= '0001'"
+    return f"CASE WHEN {well_formed} THEN TRY_CAST({text} AS TIMESTAMP) END"
 
 
 def point(text: str, x: str = "x", y: str = "y") -> str:

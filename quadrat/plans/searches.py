@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.jobs import searches as jobs
+from quadrat.operators.joins import SpatialJoin
+from quadrat.operators.members import member_pages
 from quadrat.plans import plain_sql as sql
-from quadrat.plans.tables import table_path
+from quadrat.plans.tables import Tables, table_path
 from quadrat.workspace import new_folder
 
 # The standard searches: an envelope as x1, y1, x2, y2, a location with the number of neighbours
@@ -75,6 +77,21 @@ FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY} GROUP BY area_id
 """
 
 
+def area_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each postal area's landmarks in pages of bounded size, for areas too full for one row."""
+    tables = Tables(spark, data_dir)
+    pairs = SpatialJoin.in_rectangles(tables.areas(), tables.landmarks(), strict=True).pairs()
+    return member_pages(pairs, page_bits=10).withColumnRenamed("shape_id", "area_id")
+
+
+AREA_MEMBER_PAGES_SQL = f"""
+WITH {sql.POINTS}, {sql.AREAS}
+SELECT area_id, landmark_id >> 10 AS page, count(*) AS n,
+       string_agg(landmark_id, ',' ORDER BY landmark_id) AS member_ids
+FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY} GROUP BY area_id, page
+"""
+
+
 def range_join_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landmarks by region, then count those strictly inside each postal area."""
     landmarks, areas = table_path(data_dir, "landmarks"), table_path(data_dir, "postal_areas")

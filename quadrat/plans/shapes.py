@@ -113,7 +113,7 @@ FROM components
 
 
 def area_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Getis-Ord z-values of the postal areas by their landmarks, with touching areas as neighbours."""
+    """Getis-Ord z-values of the postal areas by their landmarks; touching areas are neighbours."""
     tables = Tables(spark, data_dir)
     return score_areas(tables.areas(), tables.landmarks()).withColumnRenamed("shape_id", "area_id")
 

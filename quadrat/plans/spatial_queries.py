@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat.functions.parsing import parse_numbers
 from quadrat.jobs import spatial_queries as jobs
 from quadrat.jobs.batch import read_jobs, run_jobs
 from quadrat.operators.requests import answer_requests
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.tables import Tables, table_path
 from quadrat.sources.reports import read_count
+from quadrat.sources.tile_store import TileStore
 from quadrat.workspace import new_folder
 
 # The standard searches: a rectangle, a centre with its limit, and the limit of the joins.
@@ -56,6 +58,13 @@ def distance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("point_id", "landmark_id")
 
 
+def distance_query_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landmarks by tile, then search around the location in only the tiles in reach."""
+    store = TileStore(spark, new_folder(spark, "tiles")).build(Tables(spark, data_dir).landmarks())
+    found = store.within_distance(parse_numbers(SEARCH_CENTRE, 2), SEARCH_LIMIT)
+    return found.selectExpr("point_id AS landmark_id", "x", "y", "distance")
+
+
 DISTANCE_QUERY_SQL = f"""
 WITH {sql.POINTS}
 SELECT landmark_id, x, y, {sql.distance_to(-88.331492, 32.324142)} AS distance

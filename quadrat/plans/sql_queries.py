@@ -19,7 +19,7 @@ def open_for_sql(spark: SparkSession, data_dir: str, *names: str) -> None:
 
 
 def sql_zone_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drop-offs per zone. Joining on grid cells spares testing every zone against every trip."""
+    """The drop-offs per zone, joined on grid cells so that no trip is tested against every zone."""
     open_for_sql(spark, data_dir, "city_zones", "taxi_trips")
     zone_cells = spark.sql("""
         SELECT zone_id, cell, if(inside, NULL, rect_text) AS border_of

@@ -24,7 +24,8 @@ def cube_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CubeStore(spark, new_folder(spark, "cube"))
     store.build(tables.pickups())
     feed = tables.raw("trip_feed")
-    for number, paths in enumerate(cut_into_deliveries(feed, new_folder(spark, "inbox"), DELIVERIES)):
+    deliveries = cut_into_deliveries(feed, new_folder(spark, "inbox"), DELIVERIES)
+    for number, paths in enumerate(deliveries):
         merge_feed_delivery(store, spark.read.schema(feed.schema).parquet(*paths), f"feed-{number}")
     return store.counts()
 
@@ -96,7 +97,8 @@ visits AS (
            ts > lag(ts) OVER (PARTITION BY stand_id ORDER BY ts) + INTERVAL 600 SECOND AS breaks
     FROM stands s, pickups p WHERE {sql.distance("s", "p")} <= 0.001),
 numbered AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY stand_id ORDER BY ts) AS spell FROM visits)
+    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY stand_id ORDER BY ts) AS spell
+    FROM visits)
 SELECT stand_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n
 FROM numbered GROUP BY stand_id, spell
 """

@@ -13,14 +13,9 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import with_evaluated
 from quadrat.functions.geometry import BOX_COLUMNS
-from quadrat.functions.parsing import (
-    with_evaluated,
-    with_location,
-    with_point,
-    with_rectangle,
-    with_time,
-)
+from quadrat.functions.parsing import with_location, with_point, with_rectangle, with_time
 
 OnInvalid = Literal["skip", "error"]
 
@@ -40,12 +35,23 @@ def read_raw(spark: SparkSession, path: str, id_name: str, text_name: str) -> Da
     )
 
 
+def read_all_points(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
+    """Every record with its ``point_text``, and with ``x`` and ``y`` if that is valid."""
+    raw = read_raw(spark, path, "point_id", "point_text")
+    return with_point(raw, _before_tab_sql("point_text"), offset=offset)
+
+
+def read_all_rectangles(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
+    """Every record with its ``rect_text``, and with ordered corners if that is valid."""
+    raw = read_raw(spark, path, "shape_id", "rect_text")
+    return with_rectangle(raw, _before_tab_sql("rect_text"), offset)
+
+
 def read_points(
     spark: SparkSession, path: str, on_invalid: OnInvalid = "skip", offset: int = 0
 ) -> DataFrame:
     """Valid points as ``point_id``, ``x``, ``y``; the coordinates start at field ``offset``."""
-    raw = read_raw(spark, path, "point_id", "point_text")
-    points = with_point(raw, "point_text", offset=offset)
+    points = read_all_points(spark, path, offset)
     return keep_valid(points, {"point_text": ["x", "y"]}, on_invalid).drop("point_text")
 
 
@@ -53,8 +59,7 @@ def read_rectangles(
     spark: SparkSession, path: str, on_invalid: OnInvalid = "skip", offset: int = 0
 ) -> DataFrame:
     """Valid rectangles as ``shape_id``, the original ``rect_text`` and ordered corners."""
-    raw = read_raw(spark, path, "shape_id", "rect_text")
-    boxes = with_rectangle(raw, "rect_text", offset)
+    boxes = read_all_rectangles(spark, path, offset)
     return keep_valid(boxes, {"rect_text": BOX_COLUMNS}, on_invalid)
 
 
@@ -65,7 +70,9 @@ def read_pickups(
     return valid_pickups(read_raw(spark, path, "trip_id", "raw_line"), on_invalid, timed)
 
 
-def valid_pickups(trips: DataFrame, on_invalid: OnInvalid = "skip", timed: bool = True) -> DataFrame:
+def valid_pickups(
+    trips: DataFrame, on_invalid: OnInvalid = "skip", timed: bool = True
+) -> DataFrame:
     """Parse raw trips, batch or streaming. The time is only read and judged if ``timed``."""
     pickups = with_location(with_pickup_fields(trips), "pickup_point")
     parsed = {"pickup_point": ["x", "y"]}
@@ -115,3 +122,8 @@ def keep_valid(
     }
     columns = (f"_{name}" if f"_{name}" in checked else name for name in rows.columns)
     return with_evaluated(rows, **checked).select(*columns).toDF(*rows.columns)
+
+
+def _before_tab_sql(text: str) -> str:
+    """A shape may be the first of several tab-separated columns."""
+    return rf"substring_index({text}, '\t', 1)"

@@ -19,7 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quadrat.sources import files
+from quadrat import files
 from quadrat.workspace import small_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -85,8 +85,10 @@ class SnapshotTable:
         reader = self.spark.read.schema(f"{self.schema}, write string")
         return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(self.columns)
 
-    def commit(self, rows: DataFrame, delivery: Delivery, replacing: Iterable[Partition] = ()) -> None:
-        """Drop the partitions in ``replacing`` and add ``rows``, unless ``delivery`` is in already."""
+    def commit(
+        self, rows: DataFrame, delivery: Delivery, replacing: Iterable[Partition] = ()
+    ) -> None:
+        """Add ``rows`` in place of the partitions ``replacing``, once per ``delivery``."""
         base = self.current()
         if not base.includes(delivery):
             self.publish(self.stage(rows, base, replacing), delivery)
@@ -100,8 +102,10 @@ class SnapshotTable:
     ) -> Snapshot:
         """Write ``rows`` and describe the version after ``base``, which nobody else sees yet."""
         write = f"w{uuid.uuid4().hex}"
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        arranged = rows.select(self.columns).hint("rebalance", *self.partition_by)
+        arranged = rows.select(self.columns)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+            arranged = arranged.hint("rebalance", *self.partition_by)
         if sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *sort_by)
         arranged.write.partitionBy(*self.partition_by).parquet(self._folder(write))
@@ -116,7 +120,9 @@ class SnapshotTable:
         """A base from which to replace the whole table, and to forget its deliveries."""
         return Snapshot(version=self.current().version)
 
-    def publish(self, snapshot: Snapshot, delivery: Delivery | None = None, **properties: Any) -> None:
+    def publish(
+        self, snapshot: Snapshot, delivery: Delivery | None = None, **properties: Any
+    ) -> None:
         """Make a staged version the current one, in a single step."""
         content = {
             "version": snapshot.version,

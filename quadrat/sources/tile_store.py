@@ -12,6 +12,7 @@ from quadrat.functions.geometry import Box, Point, extent, greatest_distance, le
 from quadrat.functions.grid import grid_index
 from quadrat.operators import search
 from quadrat.operators.ordering import top, top_per_group
+from quadrat.operators.skew import counted_join
 from quadrat.sources.snapshots import Partition, Snapshot, SnapshotTable
 from quadrat.workspace import materialise
 
@@ -94,23 +95,16 @@ class TileStore:
         null coordinates delete the point. The latest edit of a point decides, whenever it arrives,
         so edits may come late, twice or in any order.
         """
-        newest_first = [F.desc("edited_at"), F.desc("edit_id")]
-        latest = _with_tile(top_per_group(edits, ["point_id"], 1, newest_first), self.tile_size)
-        stored = self.table.read(snapshot=self.snapshot).selectExpr(
-            "point_id", "struct(edited_at, edit_id) AS old_edit", "struct(tx, ty) AS old_tile"
-        )
-        changes = materialise(
-            latest.join(stored, "point_id", "left")
-            .where("old_edit.edited_at IS NULL OR struct(edited_at, edit_id) > old_edit")
-            .select(*self.table.columns, "old_tile")
-        )
+        changes, at_most = self._effective(edits)
         tiles = changes.selectExpr("inline(array_compact(array(struct(tx, ty), old_tile)))")
         touched = tiles.distinct().collect()
         if not touched:
             return self
 
-        kept = self.table.read(touched, self.snapshot).join(changes, "point_id", "left_anti")
-        rows = kept.unionByName(changes.drop("old_tile"))
+        changed = changes.selectExpr("point_id", "true AS changed")
+        stored = self.table.read(touched, self.snapshot)
+        kept = counted_join(stored, changed, ["point_id"], at_most, "left").where("changed IS NULL")
+        rows = kept.drop("changed").unionByName(changes.drop("old_tile"))
         staged = self.table.stage(rows, self.snapshot, replacing=touched, sort_by=["x"])
         summary = (
             self.summary()
@@ -119,6 +113,23 @@ class TileStore:
         )
         return self._publish(staged, summary, self.tile_size)
 
+    def _effective(self, edits: DataFrame) -> tuple[DataFrame, int]:
+        """The rows that ``edits`` call for, with their ``old_tile``, and their greatest number."""
+        newest_first = [F.desc("edited_at"), F.desc("edit_id")]
+        latest = materialise(top_per_group(edits, ["point_id"], 1, newest_first))
+        at_most = latest.count()
+        stored = self.table.read(snapshot=self.snapshot).selectExpr(
+            "point_id", "struct(edited_at, edit_id) AS old_edit", "struct(tx, ty) AS old_tile"
+        )
+        edited = counted_join(stored, latest.select("point_id"), ["point_id"], at_most)
+        changes = (
+            _with_tile(latest, self.tile_size)
+            .join(edited, "point_id", "left")
+            .where("old_edit.edited_at IS NULL OR struct(edited_at, edit_id) > old_edit")
+            .select(*self.table.columns, "old_tile")
+        )
+        return materialise(changes), at_most
+
     def _points_where(self, tile_condition: Column) -> DataFrame:
         return self.points(self.summary().where(tile_condition).select(*TILE).collect())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +11,11 @@ from quadrat.operators.cube import Cube
 from quadrat.operators.hot_cells import TOP_CELLS, hottest_cells
 from quadrat.sources.records import valid_pickups
 from quadrat.sources.snapshots import WHOLE_TABLE, Delivery, SnapshotTable
-from quadrat.streaming.runner import start_stream
+from quadrat.streaming.runner import start_stream, state_partitions
 from quadrat.workspace import materialise
 
 SCHEMA = "rank int, cx long, cy long, cz long, n long, score double"
+CELLS_PER_PARTITION = 30_000
 
 
 class LiveHotCells:
@@ -33,7 +36,8 @@ class LiveHotCells:
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of raw trips."""
         counts = self.cube.count(valid_pickups(trips))
-        return start_stream(counts, self.update, self.folder, every, output_mode="complete")
+        with state_partitions(trips.sparkSession, math.ceil(self.cube.size / CELLS_PER_PARTITION)):
+            return start_stream(counts, self.update, self.folder, every, output_mode="complete")
 
     def update(self, counts: DataFrame, delivery: Delivery) -> None:
         """Rank the counts so far."""

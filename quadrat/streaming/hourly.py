@@ -64,10 +64,15 @@ class LiveZoneCounts:
 
 
 class SurgeAlerts:
-    """Alerts for the cells with ``least`` pickups in an hour and ``factor`` times the hour before."""
+    """Alerts for cells with ``least`` pickups in an hour and ``factor`` times the hour before."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, cube: Cube = Cube(), least: int = 3, factor: float = 3
+        self,
+        spark: SparkSession,
+        folder: str,
+        cube: Cube = Cube(),
+        least: int = 3,
+        factor: float = 3,
     ) -> None:
         self.folder = folder
         self.cube = cube

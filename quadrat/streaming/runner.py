@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrat.sources.snapshots import Delivery
 
+ROWS_WORTH_A_FILE = 25_000
+
 
 def start_stream(
     rows: DataFrame,
@@ -25,7 +28,7 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: update(batch, Delivery("stream", number)))
+        rows.writeStream.foreachBatch(lambda batch, no: update(batch, Delivery("stream", no)))
         .option("checkpointLocation", f"{folder}/progress")
         .outputMode(output_mode)
         .trigger(**trigger)
@@ -33,9 +36,27 @@ def start_stream(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Streams started in this block keep their state in ``at_most`` partitions.
+
+    Every partition writes files in every batch, so a small state should not get one for each
+    shuffle partition of a large cluster.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def cut_into_deliveries(archive: DataFrame, inbox: str, deliveries: int) -> list[list[str]]:
     """Copy a table unchanged to the new folder ``inbox``; return the files of each delivery."""
-    rows_per_file = math.ceil(archive.count() / deliveries)
+    per_delivery = math.ceil(archive.count() / deliveries)
+    per_core = math.ceil(per_delivery / archive.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = min(per_delivery, max(per_core, ROWS_WORTH_A_FILE))
     archive.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
     paths = sorted(archive.sparkSession.read.schema(archive.schema).parquet(inbox).inputFiles())
     size = math.ceil(len(paths) / deliveries)

@@ -74,7 +74,9 @@ class StandSpells:
             self.grid.candidates(pickups)
             .where(self.circles.holds(Point.of()))
             .groupBy(F.col("shape_id").alias("stand_id"), slot)
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+            .agg(
+                F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n")
+            )
             .drop("slot")
         )
 

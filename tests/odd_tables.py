@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 from tests.samples import awkward_boxes, awkward_points
 
 # Deliberately corrupted text, made up for the tests.
-BAD_POINTS = [None, "", " ", "1", "1,", ",1", "a,b", "NaN,1", "1,Infinity", "1e999,2", "1 2", "−1,2"]
+BAD_POINTS = [None, "", " ", "1", "1,", ",1", "1 2", "a,b"]
+BAD_POINTS += ["NaN,1", "1,Infinity", "1e999,2", "−1,2"]
 BAD_TIMES = [None, "", "2009-02-30 01:00:00", "2009-01-01T10:00:00", "2009-01-01 24:00:00"]
 STATION = "(-74.0,40.7)"
 
@@ -28,9 +29,11 @@ def write_awkward(folder: Path, like: str) -> str:
     radii = [0.0, 0.1, 0.05, 2.0, -1.0, float("nan"), float("inf"), None]
     areas = [f"{c!r},{b!r},{a!r},{d!r}" for a, b, c, d in awkward_boxes(3)] + BAD_POINTS + ["1,2,3"]
     zones = ["-74.0,40.7,-73.98,40.72"] * 2 + ["-73.98,40.72,-74.0,40.7", " -74,40.7,-74,40.7 "]
-    zones += ['-74.5,40.5,-73.7,40.9,the "whole"\ncity', "-1,-1,1,1", "5,5,6,6", "-1e9,-1e9,1e9,1e9"]
+    zones += ['-74.5,40.5,-73.7,40.9,the "whole"\ncity']
+    zones += ["-1,-1,1,1", "5,5,6,6", "-1e9,-1e9,1e9,1e9"]
     zones += [f"-74.0{i},40.6{j},-73.9{i},40.7{j}" for i in range(3) for j in (7, 9)] + BAD_POINTS
-    stands = ["-74.0,40.7"] * 2 + ["-73.999,40.7", "-73.99,40.71", "-74.01,40.69", "3,3", *BAD_POINTS]
+    stands = ["-74.0,40.7"] * 2 + ["-73.999,40.7", "-73.99,40.71", "-74.01,40.69", "3,3"]
+    stands += BAD_POINTS
 
     trips = [_trip(rng) for _ in range(900)]
     trips += trips[:20]
@@ -40,11 +43,12 @@ def write_awkward(folder: Path, like: str) -> str:
     times = [None, *(datetime(2009, 1, day) for day in (1, 2, 3))]
     types = ["put", "put", "put", "delete", "PUT", None]
     edits = [
-        (i, rng.choice([None, -7, -7, *range(-7, 60, 3)]), *map(rng.choice, (times, types, sites, kinds)))
+        (i, *map(rng.choice, ([None, -7, -7, *range(-7, 60, 3)], times, types, sites, kinds)))
         for i in range(120)
     ]
     names = ["rangequery", "RangeQuery", "distancequery", "DISTANCEQUERY", "rangequery ", None]
-    params = ["0,0,1,1", " 1,1,0.5,0.5 ", "0.5,0.5 0.1", "0.5,0.5  0", "0,0 -1", "0,0 NaN", "", None]
+    params = ["0,0,1,1", " 1,1,0.5,0.5 ", "0.5,0.5 0.1", "0.5,0.5  0", "0,0 -1"]
+    params += ["0,0 NaN", "", None]
     corners = [0.0, 0.5, 0.5, 0.3, -0.4, 1.0, 0.1, -2.0]
     triangles = [[rng.choice(corners) for _ in range(6)] for _ in range(60)]
     triangles += [[0.0, 0.0, 1.0, 0.0, bad, 1.0] for bad in (None, float("nan"), float("inf"))]
@@ -72,7 +76,8 @@ def write_unusable(folder: Path, like: str) -> str:
         like,
         taxi_trips=[(1, *[None] * 9, now)],
         trip_feed=[(1, now)],
-        **dict.fromkeys(("city_zones", "taxi_stands", "landmarks", "postal_areas", "sites"), [(1,)]),
+        **dict.fromkeys(("city_zones", "taxi_stands"), [(1,)]),
+        **dict.fromkeys(("landmarks", "postal_areas", "sites"), [(1,)]),
         **dict.fromkeys(("landmark_edits", "search_requests", "survey_triangles"), [(1,)]),
     )
 
@@ -83,7 +88,8 @@ def _trip(rng: random.Random) -> tuple:
         odd = ["(0,0)", "(-0.0,0)", "((-74.5,40.5))", "-73.695,40.905", "(40.7,-74)", *BAD_POINTS]
         return rng.choices([STATION, near, rng.choice(odd)], [3, 5, 2])[0]
 
-    moments = [(2009, 1, 1), (2009, 2, 1), (2009, 3, 8, 2), (2009, 3, 20), (2009, 4, 1), (2012, 12, 31)]
+    moments = [(2009, 1, 1), (2009, 2, 1), (2009, 3, 8, 2), (2009, 3, 20), (2009, 4, 1)]
+    moments += [(2012, 12, 31)]
     start = datetime(*rng.choice(moments)) + timedelta(seconds=100 * rng.randint(-70, 70))
     end = start + timedelta(seconds=rng.choice([0, 300, 900]))
     pickup_time = rng.choices([str(start), f" {start} ", rng.choice(BAD_TIMES)], [17, 1, 2])[0]

@@ -13,7 +13,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrat.sources import files
+from quadrat import files
 from quadrat.workspace import small_frame
 
 POINTS = "point_id long, x double, y double"

@@ -32,7 +32,9 @@ def test_join_sizes(spark, data_dir):
 
 
 def test_the_size_of_a_skewed_join_is_sampled(spark):
-    points = spark.range(60_000).selectExpr("id AS point_id", "if(id % 3 = 0, 0D, id) AS x", "0D AS y")
+    points = spark.range(60_000).selectExpr(
+        "id AS point_id", "if(id % 3 = 0, 0D, id) AS x", "0D AS y"
+    )
     exact = 20_000**2 + 40_000
     estimate = estimate_pairs(SpatialJoin.within(points, points, 0.1), relative_error=0.1)
     assert estimate != exact and estimate == pytest.approx(exact, rel=0.1)
@@ -47,7 +49,8 @@ def test_a_sample_grows_when_most_records_are_invalid(spark):
 
 
 def test_zone_preview(spark, large_data_dir):
-    exact = {zone: (n, share) for zone, n, *_, share in fetch(zones.ZONE_DENSITY_SQL, large_data_dir)}
+    densities = fetch(zones.ZONE_DENSITY_SQL, large_data_dir)
+    exact = {zone: (n, share) for zone, n, *_, share in densities}
     total = max(n / share for n, share in exact.values() if n)
     preview = dict(rows(estimates.approx_hot_zones(spark, large_data_dir)))
     assert preview.keys() == exact.keys()

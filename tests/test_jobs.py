@@ -7,7 +7,11 @@ import pytest
 from quadrat import cli
 from quadrat.jobs import hot_spots, ingest, searches, spatial_queries
 from quadrat.jobs.batch import UsageError, read_jobs
+from quadrat.plans.hot_cells import HOT_CELL_ANALYSIS_SQL
+from quadrat.plans.spatial_queries import RANGE_JOIN_SQL
+from quadrat.plans.zones import HOT_ZONE_ANALYSIS_SQL
 from quadrat.sources.reports import read_report, write_report
+from tests.comparison import fetch
 from tests.samples import rows
 
 POINT_LINES = ["0,0", "1,1", "1,1,twin", "2,1", "3,4", "-0.5,-0.5", "lon,lat"]
@@ -65,7 +69,7 @@ def test_the_command_line_runs_spatial_queries(spark, points, rectangles, output
     ]
 
 
-def test_the_command_line_runs_hot_spot_analyses_and_replaces_them(spark, write, rectangles, output):
+def test_the_command_line_runs_and_reruns_hot_spot_analyses(spark, write, rectangles, output):
     lines = [trip_line("no time", place) for place in POINT_LINES]
     lines += [trip_line(f"2009-0{month}-04 13:05:00", "-73.93,40.51") for month in (1, 2)]
     lines += [trip_line("2009-01-20 12:00:00", "-74.205,40.705")]
@@ -76,6 +80,29 @@ def test_the_command_line_runs_hot_spot_analyses_and_replaces_them(spark, write,
     assert written(f"{output}1") == ['" 2,2,0,0",4', '"-1,-1,0,0",2', '"0,0,2,2",8', '"3,4,3,4",1']
 
 
+def test_whole_tables_as_text_files_give_the_same_reports(spark, data_dir, write, output):
+    def exported(table, line):
+        lines = fetch(f"SELECT coalesce({line}, '') FROM {table}", data_dir)
+        return write(f"{table}.csv", [text for (text,) in lines])
+
+    trips = exported("taxi_trips", "concat(fleet, ';', pickup_time, ';;;;', pickup_point, ';')")
+    zones, areas = exported("city_zones", "rect_text"), exported("postal_areas", "rect_text")
+    landmarks = exported("landmarks", "point_text")
+    cli.main(
+        [
+            output,
+            *("hotcellanalysis", trips),
+            *("hotzoneanalysis", trips, zones),
+            *("rangejoinquery", landmarks, areas),
+        ]
+    )
+    cells = sorted(fetch(HOT_CELL_ANALYSIS_SQL, data_dir))
+    counts = sorted(fetch(HOT_ZONE_ANALYSIS_SQL, data_dir))
+    assert written(f"{output}0") == [f"{cx},{cy},{cz}" for _, cx, cy, cz, _ in cells]
+    assert written(f"{output}1") == [f'"{text}",{n}' for _, text, n in counts]
+    assert written(f"{output}2") == ["rangejoinquery", str(len(fetch(RANGE_JOIN_SQL, data_dir)))]
+
+
 @pytest.mark.parametrize(
     "words, message",
     [
@@ -102,6 +129,11 @@ def test_jobs_stop_at_an_invalid_record_on_request(spark, write, points, rectang
     assert not Path(output).exists()
 
 
+def test_a_shape_may_be_followed_by_tab_separated_columns(spark, write, output):
+    points, rectangles = write("points.tsv", ["1,1\tnote"]), write("boxes.tsv", ["0,0,2,2\t7"])
+    assert rows(spatial_queries.run_range_join(spark, points, rectangles, output)) == [(0, 0)]
+
+
 def test_searches_read_from_a_column_offset(spark, write, output):
     points = write("named.csv", [f"name,{line}" for line in POINT_LINES])
     rectangles = write("boxes.csv", [f"name,{line}" for line in RECTANGLE_LINES])
@@ -138,12 +170,14 @@ def test_ingest_of_rectangles_and_trips(spark, write, rectangles, output):
     )
     lines = [trip_line("2009-01-01 00:00:00", "1,2"), trip_line("soon", "1,2"), "cut;short"]
     trips = ingest.ingest_trips(spark, write("trips.csv", lines), output)
-    assert rows(trips, "msg_id", "x", "valid") == [(0, 1.0, True), (1, 1.0, False), (2, None, False)]
-    assert rows(spark.read.parquet(ingest.quarantine(output)), "raw_text") == [(t,) for t in lines[1:]]
+    assert rows(trips, "x", "valid") == [(1.0, False), (1.0, True), (None, False)]
+    quarantined = spark.read.parquet(ingest.quarantine(output))
+    assert rows(quarantined, "msg_id", "raw_text") == [(1, lines[1]), (2, lines[2])]
 
 
 def test_a_report_keeps_its_order_and_text_across_files(spark, as_if_large, output):
-    lines = spark.range(50).selectExpr("id + 1 AS line", r"""concat(' "', id, '\\,\r\n ') AS text""")
+    text = r"""concat(' "', id, '\\,\r\n ')"""
+    lines = spark.range(50).selectExpr("id + 1 AS line", f"{text} AS text")
     write_report(lines.orderBy("line"), output)
     report = read_report(spark, output, "line long, text string")
     assert rows(report, "position", "text") == rows(lines)

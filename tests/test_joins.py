@@ -64,7 +64,8 @@ def test_points_within_a_distance(spark, any_size, limit):
 def test_joins_on_arbitrary_coordinates(spark, corners, points, limit):
     boxes = [(*map(min, a, b), *map(max, a, b)) for a, b in zip(corners, points)]
     table = numbered(spark, points, POINTS)
-    assert rows(range_join(numbered(spark, boxes, BOXES), table)) == pairs_where(boxes, points, holds)
+    inside = range_join(numbered(spark, boxes, BOXES), table)
+    assert rows(inside) == pairs_where(boxes, points, holds)
     near = distance_join(numbered(spark, corners, POINTS), table, limit).drop("distance")
     assert rows(near) == pairs_where(corners, points, lambda a, b: gap(a, b) <= limit)
 

@@ -64,7 +64,8 @@ def test_placement_equals_the_plain_greedy_rule(spark, side, picks):
     rng = random.Random(side)
     cells = product(range(-3, side), repeat=2)
     left = {cell: rng.choice([1, 1, 2, 30]) for cell in cells if rng.random() < 0.5}
-    counts = small_frame(spark, [(*cell, n) for cell, n in left.items()], "gx long, gy long, n long")
+    records = [(*cell, n) for cell, n in left.items()]
+    counts = small_frame(spark, records, "gx long, gy long, n long")
 
     def block(cell):
         return list(product(*(range(index - 2, index + 3) for index in cell)))

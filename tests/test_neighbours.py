@@ -38,7 +38,8 @@ def test_single_searches(spark):
 
 def test_searches_reach_the_scan_of_a_typed_table(spark, tmp_path, capsys):
     numbered(spark, awkward_points(1), POINTS).write.parquet(str(tmp_path / "points"))
-    search.within_distance(spark.read.parquet(str(tmp_path / "points")), (1, 2), 3).explain("formatted")
+    points = spark.read.parquet(str(tmp_path / "points"))
+    search.within_distance(points, (1, 2), 3).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(x," in plan and "LessThanOrEqual(y," in plan
 

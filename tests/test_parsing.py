@@ -28,7 +28,8 @@ def test_points(spark):
         "1.,2E+1,a name, with a comma": (1.0, 20.0),
         "1e-999,1.7976931348623157e308": (0.0, 1.7976931348623157e308),
         **dict.fromkeys([None, "", "1", "1,", ",1", "1 2", "a,b", "(1,2)", "1,2°"], NO_POINT),
-        **dict.fromkeys(["NaN,1", "1,Infinity", "-inf,1", "1e999,1", "−1,2", "١,٢", "1_0,2"], NO_POINT),
+        **dict.fromkeys(["NaN,1", "1,Infinity", "-inf,1", "1e999,1"], NO_POINT),
+        **dict.fromkeys(["−1,2", "١,٢", "1_0,2"], NO_POINT),
     }
     assert parsed(spark, with_point, cases) == cases
 
@@ -53,7 +54,8 @@ def test_rectangles_get_ordered_corners(spark):
 
 
 def test_times(spark):
-    invalid = [None, "", "2009-01-01", "2009-1-1 1:02:03", "2009-01-01T10:00:00", "0000-00-00 00:00:00"]
+    invalid = [None, "", "2009-01-01", "2009-1-1 1:02:03", "2009-01-01T10:00:00"]
+    invalid += ["0000-00-00 00:00:00", "0000-01-01 00:00:00"]
     invalid += ["2009-02-29 10:00:00", "2009-01-01 24:00:00", "2009-01-01 23:59:60"]
     invalid += ["2009-01-01 10:00:00Z", "2009-01-01 10:00:00.5", "2009-01-01  10:00:00"]
     cases = {

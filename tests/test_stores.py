@@ -54,7 +54,8 @@ def test_tile_searches_are_exact_and_read_little(spark, tmp_path):
         ("nearest_to", [(0.0, 0.0), 9]),
         ("nearest_to", [(170.0, 50.0), 2]),
     ]:
-        stored, scanned = getattr(store, name)(*arguments), getattr(search, name)(points, *arguments)
+        stored = getattr(store, name)(*arguments)
+        scanned = getattr(search, name)(points, *arguments)
         assert rows(stored, *scanned.columns) == rows(scanned)
         assert 0 < len(stored.inputFiles()) < all_files / 3
     assert store.nearest_to((0.0, 0.0), 1000).count() == points.count()
@@ -84,7 +85,8 @@ def test_edits_may_come_in_any_order_and_again(spark, tmp_path, seed):
     TileStore(spark, path).build(numbered(spark, [(1.0, 1.0), (2.0, 2.0), (8.0, 8.0)], POINTS))
 
     def apply(edits):
-        return apply_landmark_edits(TileStore(spark, path), small_frame(spark, edits, EDITS), quarantine)
+        delivery = small_frame(spark, edits, EDITS)
+        return apply_landmark_edits(TileStore(spark, path), delivery, quarantine)
 
     apply(log[:3])
     with stop_at_commit(1):

@@ -36,7 +36,8 @@ class Inbox:
 def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path):
     batches = []
     stream = replay(spark.range(100), str(tmp_path / "inbox"), deliveries=3)
-    start_stream(stream, lambda batch, _: batches.append(rows(batch)), str(tmp_path)).awaitTermination()
+    query = start_stream(stream, lambda batch, _: batches.append(rows(batch)), str(tmp_path))
+    query.awaitTermination()
     assert len(batches) > 1
     assert sorted(row for batch in batches for row in batch) == rows(spark.range(100))
 
@@ -76,7 +77,10 @@ def test_late_trips_correct_zone_counts(spark, tmp_path):
     with stop_at_commit(1):
         inbox.drain(job)
     inbox.drain(job)
-    assert rows(job.counts()) == [(0, datetime(2009, 1, 10, 8), 2), (0, datetime(2009, 3, 10, 8), 1)]
+    assert rows(job.counts()) == [
+        (0, datetime(2009, 1, 10, 8), 2),
+        (0, datetime(2009, 3, 10, 8), 1),
+    ]
 
 
 def test_late_trips_withdraw_an_alert_of_the_next_month(spark, tmp_path):
