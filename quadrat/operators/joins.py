@@ -15,7 +15,7 @@ from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles, Shapes, places
 from quadrat.operators.skew import (
     HotKey,
-    balanced_join,
+    counted_join,
     fits_broadcast,
     hot_keys,
     is_small,
@@ -53,7 +53,7 @@ class SpatialJoin:
 
         With ``one_in``, a random sample of them, drawn without forming the others.
         """
-        return self._candidates(one_in).where(self.shapes.holds(Point.of())).drop(*ENTRY_COLUMNS)
+        return self._pairs_of(self.points, one_in)
 
     def counts(self) -> DataFrame:
         """``shape_id`` and its number of points ``n``, for the shapes that hold any."""
@@ -80,7 +80,7 @@ class SpatialJoin:
             return self.pairs(), None
         cells = self.grid.point_keys_sql()
         in_crowd = " OR ".join(f"xxhash64({cell}) IN ({crowded})" for cell in cells)
-        return self.pairs().where(f"NOT ({in_crowd})"), self.points.where(in_crowd)
+        return self._pairs_of(self.points.where(f"NOT ({in_crowd})")), self.points.where(in_crowd)
 
     def _partial_counts(self) -> DataFrame:
         """In a crowd whole regions are counted at once, and the pairs are never formed."""
@@ -97,16 +97,21 @@ class SpatialJoin:
     def _has_few_points(self) -> bool:
         return is_small(self.grid.locate(self.points))
 
-    def _candidates(self, lots: int) -> DataFrame:
+    def _pairs_of(self, points: DataFrame, lots: int = 1) -> DataFrame:
+        """The pairs of some or all of this join's points."""
+        matches = self._candidates(points, lots).where(self.shapes.holds(Point.of()))
+        return matches.drop(*ENTRY_COLUMNS)
+
+    def _candidates(self, points: DataFrame, lots: int) -> DataFrame:
         """Broadcast a side if one is provably small. Otherwise shuffle, splitting the hot cells."""
 
-        def located(points: DataFrame) -> DataFrame:
-            return _drawing_lots(self.grid.locate(points), "point_id", lots)
+        def located(rows: DataFrame) -> DataFrame:
+            return _drawing_lots(self.grid.locate(rows), "point_id", lots)
 
         def listed(boxes: DataFrame) -> DataFrame:
             return _drawing_lots(replace(self.grid, boxes=boxes).entries(), "shape_id", lots)
 
-        points, boxes = self.points, self.grid.boxes
+        boxes = self.grid.boxes
         if fits_broadcast(points.sparkSession, self.grid.entry_bytes):
             return located(spread(points, "point_id")).join(F.broadcast(listed(boxes)), "cell")
         entries = listed(spread(boxes, "shape_id"))
@@ -147,16 +152,20 @@ def reach_summary(sites: DataFrame, points: DataFrame) -> DataFrame:
     A mean needs every distance, so equal sites and equal points are measured once and weighted.
     """
     key = ["x", "y", "radius"]
-    circles = Circles.around(materialise(places(sites, "radius")), "radius")
+    sites = sites.select("point_id", *key)
+    distinct = materialise(places(sites, "radius").drop("copies"))
+    circles = Circles.around(distinct, "radius")
+    join = SpatialJoin(circles, materialise(places(points)))
     length = distance(circles.centre, Point.of())
     reached = (
-        SpatialJoin(circles, places(points))
-        .pairs()
-        .groupBy("centre_x", "centre_y", "radius")
+        join.pairs()
+        .groupBy("shape_id")
         .agg(F.sum("copies"), F.sum(length * F.col("copies")) / F.sum("copies"))
-        .toDF(*key, "n", "mean_distance")
+        .toDF("point_id", "n", "mean_distance")
+        .join(distinct, "point_id")
+        .drop("point_id")
     )
-    summary = balanced_join(sites.select("point_id", *key), materialise(reached), key, "left")
+    summary = counted_join(sites, reached, key, join.grid.box_count, "left")
     return summary.selectExpr("point_id", "coalesce(n, 0) AS n", "mean_distance")
 
 

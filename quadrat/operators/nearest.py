@@ -18,10 +18,12 @@ from quadrat.functions.geometry import (
 from quadrat.functions.grid import grid_index, with_curve_key
 from quadrat.operators.ordering import top_per_group
 from quadrat.operators.regions import Regions, region_box
-from quadrat.operators.skew import balanced_join
+from quadrat.operators.shapes import places
+from quadrat.operators.skew import balanced_join, counted_join
 from quadrat.workspace import materialise
 
 STRETCH_BITS = 14
+HEAVY_SHARE = 0.02
 
 # Diagonal offsets for the curve. A third and a fifth of a power of two move the curve's seams at
 # every scale, so two near points that one curve separates are close on another.
@@ -35,32 +37,36 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     The query then goes down the nested regions of the points, where the bound keeps tightening,
     so a query far from everything visits only the edge of the data that faces it.
     """
-    return _search(queries, Regions.build(_contenders(points, k)), k)
+    return _search(queries, points, k).drop("query_x", "query_y")
 
 
 def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Like ``knn_join``, but choosing only among the neighbours along a few shifted curves.
 
-    Distances are true, and nearly all rows are among the true nearest. A query that the curves
-    leave short of ``k`` points is answered exactly.
+    Distances are true, and nearly all rows are among the true nearest. Two kinds of place are
+    answered exactly: those that the curves leave short of ``k`` points, and those that so many
+    queries share that one miss would spoil a good part of the result.
     """
-    queries = materialise(queries.select("point_id", "x", "y"))
-    met = (
-        _curve_neighbours(queries, points, k, CURVE_OFFSETS)
-        .groupBy("query_id")
+    spots = materialise(places(queries))
+    spot_count, query_count = spots.selectExpr("count(*)", "coalesce(sum(copies), 0)").collect()[0]
+    guesses = materialise(
+        _curve_neighbours(spots, points, k, CURVE_OFFSETS)
+        .groupBy(F.col("query_id").alias("point_id"))
         .agg(F.expr("array_distinct(flatten(collect_list(met))) AS met"))
         .withColumn("met", F.slice(F.sort_array("met"), 1, k))
+        .join(spots, "point_id")
     )
-    met = materialise(met)
+    trusted = (F.size("met") == k) & (F.col("copies") <= 1 + HEAVY_SHARE * query_count)
     found = (
-        met.where(f"size(met) = {k}")
-        .selectExpr("query_id", "posexplode(met) AS (place, point)")
-        .selectExpr("query_id", "place + 1 AS rank", "point.point_id", "point.distance")
+        guesses.where(trusted)
+        .selectExpr("x", "y", "posexplode(met) AS (place, point)")
+        .selectExpr("x", "y", "place + 1 AS rank", "point.point_id", "point.distance")
     )
-    short = met.where(f"size(met) < {k}").selectExpr("query_id AS point_id")
-    if short.isEmpty():
-        return found
-    return found.unionByName(knn_join(queries.join(short, "point_id"), points, k))
+    if not guesses.where(~trusted).isEmpty():
+        exact = _search(guesses.where(~trusted), points, k)
+        found = found.union(exact.drop("query_id"))
+    askers = queries.selectExpr("point_id AS query_id", "x", "y")
+    return counted_join(askers, found, ["x", "y"], k * spot_count).drop("x", "y")
 
 
 def nearest_other(points: DataFrame) -> DataFrame:
@@ -132,7 +138,8 @@ def _contenders(points: DataFrame, k: int) -> DataFrame:
     return top_per_group(points.select("point_id", "x", "y"), ["x", "y"], k, ["point_id"])
 
 
-def _search(queries: DataFrame, regions: Regions, k: int) -> DataFrame:
+def _search(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    regions = Regions.build(_contenders(points, k))
     query = Point.of("query_x", "query_y")
     bounded = _curve_neighbours(queries, regions.points, k, CURVE_OFFSETS[:1]).selectExpr(
         "* EXCEPT (met)", f"coalesce(get(met, {k - 1}).distance, double('Infinity')) AS bound"
@@ -143,7 +150,7 @@ def _search(queries: DataFrame, regions: Regions, k: int) -> DataFrame:
         .where("distance <= bound")
     )
     ranked = top_per_group(near, ["query_id"], k, ["distance", "point_id"])
-    return ranked.select("query_id", "rank", "point_id", "distance")
+    return ranked.select("query_id", "query_x", "query_y", "rank", "point_id", "distance")
 
 
 def _descend(

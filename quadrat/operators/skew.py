@@ -158,11 +158,15 @@ def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Hot
 def _salted(
     rows: DataFrame, ways: DataFrame, keys: Sequence[str], own: str, other: str
 ) -> DataFrame:
-    """Salt by a hash of the row, which a task repeated after a failure computes alike."""
+    """Salt by a hash of the row and of its partition, which separates even equal rows.
+
+    Unlike a random salt, a task that is repeated after a failure computes it alike.
+    """
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
     marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
     return marked.join(F.broadcast(ways), "_key_hash", "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}_ways, 1)")).alias(f"{own}_salt"),
+        F.pmod(lot, F.expr(f"coalesce({own}_ways, 1)")).alias(f"{own}_salt"),
         F.expr(f"explode(sequence(0L, coalesce({other}_ways, 1) - 1)) AS {other}_salt"),
     )
 

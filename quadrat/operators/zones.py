@@ -6,7 +6,9 @@ partial totals are shuffled. A larger zone table is joined by shuffle, with the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,22 +32,35 @@ class Zones:
 
     def __init__(self, rectangles: DataFrame) -> None:
         self.rows = materialise(rectangles.withColumnRenamed("shape_id", "zone_id"))
-        self.grid = BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS))
+
+    @cached_property
+    def grid(self) -> BoxGrid:
+        """The grid that lists the zones."""
+        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS))
 
     def holding(self, points: DataFrame) -> DataFrame:
         """Each point once for every zone that holds it, with that ``zone_id``."""
-        inside = geometry.contains(Box.of(), Point.of())
-        return self.grid.candidates(points).where(inside).drop(*BOX_COLUMNS)
+        return _holding(self.grid, points)
+
+    def count(self, points: DataFrame, *by: str, overall_too: bool = False) -> DataFrame:
+        """The points ``n`` of each zone, and of each group ``by``, that has any.
 
-    def count(self, points: DataFrame, *by: str) -> DataFrame:
-        """The points ``n`` of each zone, and of each group ``by``, that has any."""
-        matches = self.holding(points.select("x", "y", *by))
+        With ``overall_too``, the same scan also counts all points, under a null ``zone_id``.
+        """
+        grid = self._grid_with_plane() if overall_too else self.grid
+        matches = _holding(grid, points.select("x", "y", *by))
         return matches.groupBy("zone_id", *by).agg(F.count("*").alias("n"))
 
     def with_totals(self, totals: DataFrame) -> DataFrame:
         """Every zone with its row of ``totals``, or with zeros."""
         return self.rows.join(totals, "zone_id", "left").fillna(0, totals.columns)
 
+    def _grid_with_plane(self) -> BoxGrid:
+        plane = self.rows.sparkSession.range(1, numPartitions=1).select(
+            F.lit(None), *Box.from_corners(-math.inf, -math.inf, math.inf, math.inf)
+        )
+        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS).union(plane))
+
 
 def hot_zones(zones: Zones, pickups: DataFrame) -> DataFrame:
     """Pickups ``n`` per ``rect_text`` that has any, with its ``position`` in byte order.
@@ -64,9 +79,10 @@ def hot_zones(zones: Zones, pickups: DataFrame) -> DataFrame:
 
 def densities(zones: Zones, pickups: DataFrame) -> DataFrame:
     """Every zone with its pickups ``n``, its ``area``, their ``density`` and their ``share``."""
-    total = pickups.agg(F.count("*")).scalar()
+    counts = materialise(zones.count(pickups, overall_too=True))
+    total = counts.where("zone_id IS NULL").select("n").scalar()
     return (
-        zones.with_totals(zones.count(pickups))
+        zones.with_totals(counts)
         .select("zone_id", "n", geometry.area(Box.of()).alias("area"))
         .withColumns({"density": F.try_divide("n", "area"), "share": F.try_divide("n", total)})
     )
@@ -120,8 +136,9 @@ def flows(zones: Zones, rides: DataFrame) -> DataFrame:
 
 def hot_cell_overlay(zones: Zones, pickups: DataFrame, cube: Cube) -> DataFrame:
     """Every zone with its ``pickups`` in the cube, the ``hot_pickups`` and their ``hot_cells``."""
-    hot = significant_cells(materialise(cube.count(pickups)), cube).selectExpr(*CELL, "true AS hot")
-    per_cell = materialise(zones.count(cube.assign(pickups), *CELL))
+    per_cell = materialise(zones.count(cube.assign(pickups), *CELL, overall_too=True))
+    overall = per_cell.where("zone_id IS NULL").drop("zone_id")
+    hot = significant_cells(overall, cube).selectExpr(*CELL, "true AS hot")
     totals = (
         counted_join(per_cell, hot, CELL, cube.size, "left")
         .groupBy("zone_id")
@@ -159,6 +176,11 @@ def estimate_length_quantiles(
     )
 
 
+def _holding(grid: BoxGrid, points: DataFrame) -> DataFrame:
+    inside = geometry.contains(Box.of(), Point.of())
+    return grid.candidates(points).where(inside).drop(*BOX_COLUMNS)
+
+
 def _length() -> Column:
     return geometry.distance(Point.of(), Point.of("to_x", "to_y"))
 

@@ -27,6 +27,13 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large):
     assert sum(sizes) == 400**2 and max(sizes) < 400**2 / 2
 
 
+def test_copies_of_one_row_are_spread_too(spark, as_if_large):
+    copies = spark.range(4000, numPartitions=40).selectExpr("7L AS id")
+    joined = skew.salted_join(copies, spark.range(10), ["id"], "left")
+    sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_wide_rows_are_not_broadcast(spark, capsys):
     keys = spark.range(200)
     wide = keys.selectExpr("id", "array(struct(map(1, repeat(string(id), 100000)))) AS payload")
