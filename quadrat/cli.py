@@ -6,12 +6,29 @@ import argparse
 from collections.abc import Sequence
 
 from quadrat.jobs.batch import JOB_KINDS, UsageError, read_jobs, run_jobs
+from quadrat.jobs.searches import Reading
 from quadrat.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the jobs named on the command line and print each one's output folder."""
-    usages = (f"  {name} {' '.join(kind.parameters)}" for name, kind in JOB_KINDS.items())
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        jobs = read_jobs(arguments.jobs)
+    except UsageError as error:
+        parser.error(str(error))
+    if not jobs:
+        parser.error("name at least one job")
+
+    reading = Reading(arguments.offset, arguments.index, arguments.on_invalid)
+    outputs = run_jobs(build_session(), arguments.output_prefix, jobs, reading, arguments.keep_rows)
+    for job, output in zip(jobs, outputs):
+        print(f"{job.name}: {output}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    usages = (f"  {name} {kind.usage}" for name, kind in JOB_KINDS.items())
     parser = argparse.ArgumentParser(
         prog="quadrat",
         description="Run spatial queries and hot-spot analyses on Spark.",
@@ -24,16 +41,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         default="skip",
         help="skip malformed records (the default) or stop at one",
     )
+    parser.add_argument(
+        "--keep-rows", action="store_true", help="also write each job's result rows as Parquet"
+    )
+    searching = parser.add_argument_group("options of the jobs from envelopequery on")
+    searching.add_argument("--index", help="a folder that keeps point files stored by place")
+    searching.add_argument("--offset", type=int, default=0, help="the column of the first x")
     parser.add_argument("output_prefix", help="job number i writes to this prefix followed by i")
     parser.add_argument("jobs", nargs=argparse.REMAINDER, help="job names with their parameters")
-    arguments = parser.parse_args(argv)
-    try:
-        jobs = read_jobs(arguments.jobs)
-    except UsageError as error:
-        parser.error(str(error))
-    if not jobs:
-        parser.error("name at least one job")
-
-    outputs = run_jobs(build_session(), arguments.output_prefix, jobs, arguments.on_invalid)
-    for job, output in zip(jobs, outputs):
-        print(f"{job.name}: {output}")
+    return parser

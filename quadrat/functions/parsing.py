@@ -79,13 +79,19 @@ def with_time(rows: DataFrame, text: str, name: str = "ts") -> DataFrame:
     return with_evaluated(rows, **{name: F.expr(time_sql(text))})
 
 
-def parse_numbers(text: str, count: int) -> tuple[float, ...]:
+def parse_number(text: str) -> float:
+    """A job parameter as a finite number."""
+    if not NUMBER_PATTERN.fullmatch(text) or not math.isfinite(float(text)):
+        raise ValueError(f"Expected a finite number but got {text!r}")
+    return float(text)
+
+
+def parse_numbers(text: str, count: int) -> list[float]:
     """The first ``count`` comma-separated numbers of a job parameter."""
-    fields = text.split(",")[:count]
-    numbers = tuple(float(field) for field in fields if NUMBER_PATTERN.fullmatch(field))
-    if len(numbers) < count or not all(map(math.isfinite, numbers)):
-        raise ValueError(f"Expected {count} finite, comma-separated number(s) but got {text!r}")
-    return numbers
+    fields = text.split(",")
+    if len(fields) < count:
+        raise ValueError(f"Expected {count} comma-separated numbers but got {text!r}")
+    return [parse_number(field) for field in fields[:count]]
 
 
 def _with_numbers(rows: DataFrame, text: str, names: list[str], offset: int) -> DataFrame:

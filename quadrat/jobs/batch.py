@@ -8,9 +8,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrat.functions.parsing import parse_numbers
-from quadrat.jobs import hot_spots, spatial_queries
-from quadrat.sources.records import OnInvalid
+from quadrat.functions.parsing import parse_number, parse_numbers
+from quadrat.jobs import hot_spots, searches, spatial_queries
+from quadrat.workspace import as_table
 
 
 class UsageError(ValueError):
@@ -18,11 +18,11 @@ class UsageError(ValueError):
 
 
 class JobKind(NamedTuple):
-    """A job's function, the names of its parameters, and whether its report repeats its name."""
+    """A job's function, the names of its parameters, and the launch options that it takes."""
 
     run: Callable[..., DataFrame]
-    parameters: Sequence[str]
-    reports_name: bool = False
+    usage: str
+    options: Sequence[str]
 
 
 class Job(NamedTuple):
@@ -32,15 +32,23 @@ class Job(NamedTuple):
     arguments: Sequence[Any]
 
 
+QUERY = ("on_invalid", "name")
+ANALYSIS = ("on_invalid",)
+SEARCH = ("reading",)
+
 JOB_KINDS: Mapping[str, JobKind] = {
-    "rangequery": JobKind(spatial_queries.run_range_query, ("POINTS", "X1,Y1,X2,Y2"), True),
-    "rangejoinquery": JobKind(spatial_queries.run_range_join, ("POINTS", "RECTANGLES"), True),
-    "distancequery": JobKind(spatial_queries.run_distance_query, ("POINTS", "X,Y", "LIMIT"), True),
-    "distancejoinquery": JobKind(
-        spatial_queries.run_distance_join, ("POINTS", "POINTS", "LIMIT"), True
-    ),
-    "hotcellanalysis": JobKind(hot_spots.run_hot_cell_analysis, ("TRIPS",)),
-    "hotzoneanalysis": JobKind(hot_spots.run_hot_zone_analysis, ("TRIPS", "RECTANGLES")),
+    "rangequery": JobKind(spatial_queries.run_range_query, "POINTS X1,Y1,X2,Y2", QUERY),
+    "rangejoinquery": JobKind(spatial_queries.run_range_join, "POINTS RECTANGLES", QUERY),
+    "distancequery": JobKind(spatial_queries.run_distance_query, "POINTS X,Y LIMIT", QUERY),
+    "distancejoinquery": JobKind(spatial_queries.run_distance_join, "POINTS POINTS LIMIT", QUERY),
+    "hotcellanalysis": JobKind(hot_spots.run_hot_cell_analysis, "TRIPS", ANALYSIS),
+    "hotzoneanalysis": JobKind(hot_spots.run_hot_zone_analysis, "TRIPS RECTANGLES", ANALYSIS),
+    "envelopequery": JobKind(searches.run_envelope_search, "POINTS X1,Y1,X2,Y2", SEARCH),
+    "knnquery": JobKind(searches.run_nearest_search, "POINTS X,Y K", SEARCH),
+    "rectanglemembers": JobKind(searches.list_rectangle_members, "POINTS RECTANGLES", SEARCH),
+    "rectanglecounts": JobKind(searches.count_rectangle_members, "POINTS RECTANGLES", SEARCH),
+    "circlemembers": JobKind(searches.list_circle_members, "POINTS CENTRES LIMIT", SEARCH),
+    "circlecounts": JobKind(searches.count_circle_members, "POINTS CENTRES LIMIT", SEARCH),
 }
 
 
@@ -56,7 +64,7 @@ def read_jobs(words: Sequence[str]) -> list[Job]:
         if name.lower() not in JOB_KINDS:
             hint = f", or too many parameters for {jobs[-1].name}" if jobs else ""
             raise UsageError(f"Unknown job {name!r}{hint}. The jobs are: {', '.join(JOB_KINDS)}")
-        parameters = JOB_KINDS[name.lower()].parameters
+        parameters = JOB_KINDS[name.lower()].usage.split()
         given = list(takewhile(lambda word: word.lower() not in JOB_KINDS, remaining))
         if len(given) < len(parameters):
             raise UsageError(
@@ -69,21 +77,35 @@ def read_jobs(words: Sequence[str]) -> list[Job]:
 
 
 def run_jobs(
-    spark: SparkSession, output_prefix: str, jobs: Sequence[Job], on_invalid: OnInvalid = "skip"
+    spark: SparkSession,
+    output_prefix: str,
+    jobs: Sequence[Job],
+    reading: searches.Reading = searches.Reading(),
+    keep_rows: bool = False,
 ) -> list[str]:
-    """Run the jobs in order and return their folders: the prefix followed by 0, 1, and so on."""
+    """Run the jobs in order and return their folders: the prefix followed by 0, 1, and so on.
+
+    With ``keep_rows``, each job's result rows also replace the Parquet table ``<folder>-rows``.
+    """
     outputs = [f"{output_prefix}{index}" for index in range(len(jobs))]
     for job, output in zip(jobs, outputs):
         kind = JOB_KINDS[job.name.lower()]
-        options = {"name": job.name} if kind.reports_name else {}
-        kind.run(spark, *job.arguments, output=output, on_invalid=on_invalid, **options)
+        options = {"name": job.name, "on_invalid": reading.on_invalid, "reading": reading}
+        taken = {option: options[option] for option in kind.options}
+        rows = kind.run(spark, *job.arguments, output, **taken)
+        if keep_rows:
+            as_table(rows, f"{output}-rows")
     return outputs
 
 
 def _checked(job_name: str, parameter: str, word: str) -> str | float:
+    if parameter == "K":
+        if not word.isdecimal():
+            raise UsageError(f"{job_name} needs a whole number for K, not {word!r}")
+        return int(word)
     try:
         if parameter == "LIMIT":
-            return parse_numbers(word.replace(",", " "), 1)[0]
+            return parse_number(word)
         if "," in parameter:
             parse_numbers(word, parameter.count(",") + 1)
     except ValueError:

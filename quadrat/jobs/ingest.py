@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrat import files
 from quadrat.functions.geometry import BOX_COLUMNS
 from quadrat.sources.records import judge_pickups, read_all_points, read_all_rectangles, read_raw
+from quadrat.workspace import as_table
 
 
 def typed_table(output: str) -> str:
@@ -54,12 +55,10 @@ def ingest_trips(spark: SparkSession, path: str, output: str) -> DataFrame:
 
 def _store(judged: DataFrame, output: str) -> DataFrame:
     """Write both outputs in one pass, as two partitions, and read them back."""
-    spark = judged.sparkSession
     fields = judged.drop("valid")
     labelled = judged.selectExpr(*fields.columns, "if(valid, 'valid', 'quarantined') AS status")
-    labelled.write.option("partitionOverwriteMode", "static").parquet(output, "overwrite", "status")
+    stored = as_table(labelled, output, partition_by=["status"])
     for folder in (typed_table(output), quarantine(output)):
-        if not files.matching(spark, folder):
+        if not files.matching(judged.sparkSession, folder):
             fields.limit(0).write.parquet(folder)
-    stored = spark.read.schema(labelled.schema).parquet(output)
     return stored.selectExpr("*", "status = 'valid' AS valid").select(*judged.columns)

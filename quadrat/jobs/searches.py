@@ -1,58 +1,93 @@
 """Envelope searches, nearest-neighbour searches and per-shape joins over comma-separated files.
 
-Each job reads coordinates from column ``offset`` on, writes its number of result rows to
-``output`` and returns the rows. Given an ``index`` folder, it answers from the points stored there,
-and reads the point file only if that index has not been built yet.
+Each job writes its name and its number of result rows to ``output``, and returns the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrat.functions.parsing import parse_numbers
 from quadrat.operators import search
 from quadrat.operators.members import member_lists
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles
-from quadrat.sources.records import read_points, read_rectangles
+from quadrat.sources.records import OnInvalid, read_points, read_rectangles
 from quadrat.sources.reports import write_count
 from quadrat.sources.tile_store import TileStore
 from quadrat.workspace import materialise
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How a search gets at its input.
+
+    Coordinates start at column ``offset``. With an ``index`` folder, a point file is stored there
+    by place the first time it is searched. Later runs answer from that copy and do not read the
+    file again, so use a new folder once the file has changed.
+    """
+
+    offset: int = 0
+    index: str | None = None
+    on_invalid: OnInvalid = "skip"
+
+    def points(self, spark: SparkSession, path: str) -> DataFrame:
+        """The points of a file."""
+        return read_points(spark, path, self.on_invalid, self.offset)
+
+    def rectangles(self, spark: SparkSession, path: str) -> Rectangles:
+        """The rectangles of a file, without their edges."""
+        boxes = read_rectangles(spark, path, self.on_invalid, self.offset)
+        return Rectangles.of(boxes, strict=True)
+
+    def tiles(self, spark: SparkSession, path: str) -> TileStore:
+        """The index for single searches: square tiles, which can be picked without the others."""
+        store = TileStore(spark, self._index_of(path, "tiles"))
+        return store if store.exists else store.build(self.points(spark, path))
+
+    def regions(self, spark: SparkSession, path: str) -> Regions:
+        """The layout for joins: equally full regions, which spread dense places over many tasks."""
+        if self.index is None:
+            return Regions.build(self.points(spark, path))
+        folder = self._index_of(path, "regions")
+        if Regions.exist_at(spark, folder):
+            return Regions.open(spark, folder)
+        return Regions.build(self.points(spark, path)).save(folder)
+
+    def _index_of(self, path: str, layout: str) -> str:
+        source = hashlib.sha256(f"{self.offset}:{path}".encode()).hexdigest()
+        return f"{self.index}/{layout}-{source[:16]}"
+
+
 def run_envelope_search(
-    spark: SparkSession,
-    points_path: str,
-    envelope: Sequence[float],
-    output: str,
-    index: str | None = None,
-    offset: int = 0,
+    spark: SparkSession, points_path: str, envelope: str, output: str, reading: Reading = Reading()
 ) -> DataFrame:
-    """The points strictly inside the envelope ``(x1, y1, x2, y2)``: ``point_id``, ``x``, ``y``."""
-    if index is None:
-        points = read_points(spark, points_path, offset=offset)
-        found = search.within_rectangle(points, envelope, strict=True)
+    """The points strictly inside the envelope ``x1,y1,x2,y2``: ``point_id``, ``x``, ``y``."""
+    corners = parse_numbers(envelope, 4)
+    if reading.index is None:
+        found = search.within_rectangle(reading.points(spark, points_path), corners, strict=True)
     else:
-        store = _tile_index(spark, index, points_path, offset)
-        found = store.within_rectangle(envelope, strict=True)
+        found = reading.tiles(spark, points_path).within_rectangle(corners, strict=True)
     return _reported(found.select("point_id", "x", "y"), "envelopequery", output)
 
 
 def run_nearest_search(
     spark: SparkSession,
     points_path: str,
-    centre: Sequence[float],
+    centre: str,
     k: int,
     output: str,
-    index: str | None = None,
-    offset: int = 0,
+    reading: Reading = Reading(),
 ) -> DataFrame:
-    """The ``k`` points nearest to ``centre``, with their ``rank`` and ``distance``."""
-    if index is None:
-        found = search.nearest_to(read_points(spark, points_path, offset=offset), centre, k)
+    """The ``k`` points nearest to the centre ``x,y``, with their ``rank`` and ``distance``."""
+    origin = parse_numbers(centre, 2)
+    if reading.index is None:
+        found = search.nearest_to(reading.points(spark, points_path), origin, k)
     else:
-        found = _tile_index(spark, index, points_path, offset).nearest_to(centre, k)
+        found = reading.tiles(spark, points_path).nearest_to(origin, k)
     nearest = materialise(found.select("rank", "point_id", "x", "y", "distance"))
     return _reported(nearest, "knnquery", output)
 
@@ -62,13 +97,12 @@ def list_rectangle_members(
     points_path: str,
     rectangles_path: str,
     output: str,
-    index: str | None = None,
-    offset: int = 0,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Each rectangle with points strictly inside it: ``shape_id``, ``n``, ``member_ids``."""
-    regions = _regions(spark, index, points_path, offset)
-    shapes = Rectangles.of(read_rectangles(spark, rectangles_path, offset=offset), strict=True)
-    return _reported(member_lists(regions, shapes), "rectanglemembers", output)
+    rectangles = reading.rectangles(spark, rectangles_path)
+    members = member_lists(reading.regions(spark, points_path), rectangles)
+    return _reported(members, "rectanglemembers", output)
 
 
 def count_rectangle_members(
@@ -76,13 +110,12 @@ def count_rectangle_members(
     points_path: str,
     rectangles_path: str,
     output: str,
-    index: str | None = None,
-    offset: int = 0,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Each rectangle with points strictly inside it: ``shape_id``, ``n``."""
-    regions = _regions(spark, index, points_path, offset)
-    shapes = Rectangles.of(read_rectangles(spark, rectangles_path, offset=offset), strict=True)
-    return _reported(materialise(regions.counts(shapes)), "rectanglecounts", output)
+    rectangles = reading.rectangles(spark, rectangles_path)
+    counts = materialise(reading.regions(spark, points_path).counts(rectangles))
+    return _reported(counts, "rectanglecounts", output)
 
 
 def list_circle_members(
@@ -91,13 +124,12 @@ def list_circle_members(
     centres_path: str,
     radius: float,
     output: str,
-    index: str | None = None,
-    offset: int = 0,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Each centre with points within ``radius`` of it: ``shape_id``, ``n``, ``member_ids``."""
-    regions = _regions(spark, index, points_path, offset)
-    shapes = Circles.around(read_points(spark, centres_path, offset=offset), radius)
-    return _reported(member_lists(regions, shapes), "circlemembers", output)
+    circles = Circles.around(reading.points(spark, centres_path), radius)
+    members = member_lists(reading.regions(spark, points_path), circles)
+    return _reported(members, "circlemembers", output)
 
 
 def count_circle_members(
@@ -106,27 +138,12 @@ def count_circle_members(
     centres_path: str,
     radius: float,
     output: str,
-    index: str | None = None,
-    offset: int = 0,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Each centre with points within ``radius`` of it: ``shape_id``, ``n``."""
-    regions = _regions(spark, index, points_path, offset)
-    shapes = Circles.around(read_points(spark, centres_path, offset=offset), radius)
-    return _reported(materialise(regions.counts(shapes)), "circlecounts", output)
-
-
-def _tile_index(spark: SparkSession, index: str, points_path: str, offset: int) -> TileStore:
-    """Single searches use square tiles, which they can pick without opening the others."""
-    store = TileStore(spark, f"{index}/tiles")
-    return store if store.exists else store.build(read_points(spark, points_path, offset=offset))
-
-
-def _regions(spark: SparkSession, index: str | None, points_path: str, offset: int) -> Regions:
-    """Joins use equally full regions, which spread dense places over many tasks."""
-    if index is not None and Regions.exist_at(spark, f"{index}/nested"):
-        return Regions.open(spark, f"{index}/nested")
-    regions = Regions.build(read_points(spark, points_path, offset=offset))
-    return regions if index is None else regions.save(f"{index}/nested")
+    circles = Circles.around(reading.points(spark, centres_path), radius)
+    counts = materialise(reading.regions(spark, points_path).counts(circles))
+    return _reported(counts, "circlecounts", output)
 
 
 def _reported(rows: DataFrame, name: str, output: str) -> DataFrame:

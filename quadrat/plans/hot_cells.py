@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import hours_since
+from quadrat.jobs.derived_tables import store_cell_counts
 from quadrat.jobs.hot_spots import run_hot_cell_analysis
 from quadrat.operators import hot_cells
 from quadrat.operators.cube import CELL, Cube, Span, moments
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.tables import Tables, table_path
-from quadrat.workspace import as_table, materialise, new_folder
+from quadrat.workspace import materialise, new_folder
 
 STUDY_START = date(2009, 1, 1)
 STUDY_END = date(2009, 3, 31)
@@ -50,7 +51,7 @@ SELECT rank, cx, cy, cz, score FROM scored WHERE rank <= 50
 
 def cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sparse cube of pickup counts that the hot-spot analyses start from."""
-    return as_table(MONTH_CUBE.count(Tables(spark, data_dir).pickups()), new_folder(spark, "cube"))
+    return store_cell_counts(spark, table_path(data_dir, "taxi_trips"), new_folder(spark, "cube"))
 
 
 CELL_COUNTS_SQL = f"""

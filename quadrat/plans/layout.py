@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat.jobs.derived_tables import store_balanced_tiles
 from quadrat.jobs.maintenance import apply_landmark_edits
 from quadrat.operators.skew import counted_join
 from quadrat.operators.tiling import Tiling
 from quadrat.plans import plain_sql as sql
-from quadrat.plans.tables import Tables
+from quadrat.plans.tables import Tables, table_path
 from quadrat.sources.tile_store import TileStore
-from quadrat.workspace import as_table, new_folder
+from quadrat.workspace import new_folder
 
 STRIPS = 8
 BANDS = 8
@@ -53,17 +54,9 @@ SELECT *, {sql.TILE} FROM (
 
 
 def balanced_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the plane into at most 64 tiles with similar numbers of landmarks.
-
-    The cuts and the landmarks with their ``tile_id`` are stored; the tiles and their sizes are
-    returned.
-    """
-    landmarks, folder = Tables(spark, data_dir).landmarks(), new_folder(spark, "balanced-tiles")
-    tiling = Tiling.fit(landmarks, STRIPS, BANDS)
-    tiling.save(spark, f"{folder}/tiling.json")
-    assigned = as_table(tiling.assign_points(landmarks), f"{folder}/landmarks")
-    sizes = assigned.groupBy("tile_id").agg(F.count("*").alias("n"))
-    return tiling.tiles(spark).join(sizes, "tile_id", "left").fillna(0, ["n"])
+    """At most 64 tiles with similar numbers of landmarks; the cuts and the landmarks are stored."""
+    landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "balanced-tiles")
+    return store_balanced_tiles(spark, landmarks, output, STRIPS, BANDS)
 
 
 def shape_copartition(spark: SparkSession, data_dir: str) -> DataFrame:

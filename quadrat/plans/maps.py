@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrat.jobs.derived_tables import store_density_pyramid
 from quadrat.operators import density
 from quadrat.operators.cube import Span
 from quadrat.operators.placement import greedy_cover
 from quadrat.operators.search import within_rectangle
 from quadrat.plans import plain_sql as sql
-from quadrat.plans.tables import CITY, Tables
+from quadrat.plans.tables import CITY, Tables, table_path
 from quadrat.workspace import new_folder
 
 BLOCK_SIZE = 0.001
@@ -17,11 +18,8 @@ BLOCK_SIZE = 0.001
 
 def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup counts at eleven nested resolutions for a zoomable map, stored level by level."""
-    blocks = density.grid_counts(_pickups(spark, data_dir), BLOCK_SIZE)
-    levels = density.pyramid(blocks, top_level=10)
-    folder = new_folder(spark, "pyramid")
-    levels.write.partitionBy("level").parquet(folder)
-    return spark.read.schema(levels.schema).parquet(folder).select(*levels.columns)
+    trips = table_path(data_dir, "taxi_trips")
+    return store_density_pyramid(spark, trips, new_folder(spark, "pyramid"))
 
 
 DENSITY_PYRAMID_SQL = f"""

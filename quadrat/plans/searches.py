@@ -13,8 +13,8 @@ from quadrat.workspace import new_folder
 
 # The standard searches: an envelope as x1, y1, x2, y2, a location with the number of neighbours
 # wanted, and the radius of the circles.
-ENVELOPE = (-113.79, 32.99, -109.73, 35.08)
-SEARCH_POINT = (-109.73, 35.08)
+ENVELOPE = "-113.79,32.99,-109.73,35.08"
+SEARCH_POINT = "-109.73,35.08"
 NEIGHBOURS = 5
 CIRCLE_RADIUS = 0.1
 
@@ -29,7 +29,7 @@ def envelope_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_query_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landmarks by tile, then search the envelope in only the tiles that it meets."""
     landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "envelope")
-    found = jobs.run_envelope_search(spark, landmarks, ENVELOPE, output, new_folder(spark, "index"))
+    found = jobs.run_envelope_search(spark, landmarks, ENVELOPE, output, _with_new_index(spark))
     return found.withColumnRenamed("point_id", "landmark_id")
 
 
@@ -50,8 +50,8 @@ def knn_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_query_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landmarks by tile, then find the five nearest in only the tiles that can matter."""
     landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "nearest")
-    index = new_folder(spark, "index")
-    found = jobs.run_nearest_search(spark, landmarks, SEARCH_POINT, NEIGHBOURS, output, index)
+    reading = _with_new_index(spark)
+    found = jobs.run_nearest_search(spark, landmarks, SEARCH_POINT, NEIGHBOURS, output, reading)
     return found.withColumnRenamed("point_id", "landmark_id")
 
 
@@ -95,8 +95,8 @@ FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY} GROUP BY area_id, page
 def range_join_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landmarks by region, then count those strictly inside each postal area."""
     landmarks, areas = table_path(data_dir, "landmarks"), table_path(data_dir, "postal_areas")
-    output, index = new_folder(spark, "member-counts"), new_folder(spark, "index")
-    counts = jobs.count_rectangle_members(spark, landmarks, areas, output, index)
+    output, reading = new_folder(spark, "member-counts"), _with_new_index(spark)
+    counts = jobs.count_rectangle_members(spark, landmarks, areas, output, reading)
     return counts.withColumnRenamed("shape_id", "area_id")
 
 
@@ -121,9 +121,13 @@ FROM points c, points p WHERE {sql.distance("c", "p")} <= 0.1 GROUP BY centre_id
 def circle_join_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landmarks by region, then count those in a circle around each landmark."""
     landmarks = table_path(data_dir, "landmarks")
-    output, index = new_folder(spark, "member-counts"), new_folder(spark, "index")
-    counts = jobs.count_circle_members(spark, landmarks, landmarks, CIRCLE_RADIUS, output, index)
+    output, reading = new_folder(spark, "member-counts"), _with_new_index(spark)
+    counts = jobs.count_circle_members(spark, landmarks, landmarks, CIRCLE_RADIUS, output, reading)
     return counts.withColumnRenamed("shape_id", "centre_id")
 
 
 CIRCLE_JOIN_INDEXED_SQL = f"SELECT centre_id, n FROM ({CIRCLE_JOIN_GROUPED_SQL})"
+
+
+def _with_new_index(spark: SparkSession) -> jobs.Reading:
+    return jobs.Reading(index=new_folder(spark, "index"))

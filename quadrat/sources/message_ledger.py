@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadrat.operators.skew import counted_join
 from quadrat.sources.snapshots import Delivery, SnapshotTable
 from quadrat.workspace import materialise
 
@@ -16,8 +17,8 @@ class MessageLedger:
     """The id of every message, with the delivery that brought it first.
 
     A redelivery equals the original in all columns, ``received_at`` included. The ids are stored
-    by period of that time, so a delivery is checked only against the periods that it touches. That
-    catches a copy however late it comes, without state that grows in the executors.
+    by period of that time, so a delivery is checked only against the periods and ranges of ids that
+    it touches. That catches a copy however late it comes, without state that grows in executors.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -31,8 +32,13 @@ class MessageLedger:
         """
         name = f"{delivery.source}#{delivery.batch}"
         period = F.expr(f"int(unix_date(date(received_at)) DIV {PERIOD_DAYS})").alias("period")
-        periods = messages.select(period).distinct().collect()
-        taken = self.table.read(periods).where(F.col("delivery") != name)
+        by_period = messages.groupBy(period)
+        spans = by_period.agg(F.min("msg_id"), F.max("msg_id"), F.count("*")).collect()
+        in_a_span = " OR ".join(f"msg_id BETWEEN {low} AND {high}" for _, low, high, _ in spans)
+        stored = self.table.read(span[:1] for span in spans).where(in_a_span or "false")
+        others = stored.where(F.col("delivery") != name).select("msg_id")
+        at_most = sum(size for *_, size in spans)
+        taken = counted_join(others, messages.select("msg_id").distinct(), ["msg_id"], at_most)
         new = materialise(messages.dropDuplicates(["msg_id"]).join(taken, "msg_id", "left_anti"))
         self.table.commit(new.select("msg_id", F.lit(name).alias("delivery"), period), delivery)
         return new

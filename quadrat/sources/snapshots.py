@@ -70,8 +70,7 @@ class SnapshotTable:
 
     def partitions(self) -> list[Partition]:
         """The values of the partitions that hold rows."""
-        values = (re.findall("=([^/]+)", name) for name in self.current().writes)
-        return [tuple(None if v == NULL_PARTITION else int(v) for v in each) for each in values]
+        return [_values(name) for name in self.current().writes]
 
     def read(
         self, partitions: Iterable[Partition] | None = None, snapshot: Snapshot | None = None
@@ -132,6 +131,13 @@ class SnapshotTable:
         }
         files.publish_json(self.spark, f"{self.path}/versions/{snapshot.version:012}.json", content)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        base = self.current()
+        scattered = [_values(name) for name, writes in base.writes.items() if len(writes) > 1]
+        if scattered:
+            self.publish(self.stage(self.read(scattered, base), base, replacing=scattered))
+
     def unused_folders(self) -> list[str]:
         """Data folders that are not part of the current version."""
         writes = self.current().writes
@@ -156,3 +162,9 @@ class SnapshotTable:
         pattern = self._folder(write, "/".join(f"{column}=*" for column in self.partition_by))
         tails = (path.rpartition("/write=")[2] for path in files.matching(self.spark, pattern))
         return [tail.partition("/")[::2] for tail in tails]
+
+
+def _values(name: str) -> Partition:
+    """The partition that a folder name stands for."""
+    texts = re.findall("=([^/]+)", name)
+    return tuple(None if text == NULL_PARTITION else int(text) for text in texts)

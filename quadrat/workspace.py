@@ -38,16 +38,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_table(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table at ``path`` or in the shared folder.
+def as_table(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder or in place of ``path``.
 
     A table suits long results and loops better than a checkpoint: later steps read only the
     columns they need, and Spark plans them from its true size.
     """
     spark = rows.sparkSession
     path = path or new_folder(spark, "table")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

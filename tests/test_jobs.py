@@ -7,6 +7,8 @@ import pytest
 from quadrat import cli
 from quadrat.jobs import hot_spots, ingest, searches, spatial_queries
 from quadrat.jobs.batch import UsageError, read_jobs
+from quadrat.jobs.derived_tables import store_density_pyramid
+from quadrat.jobs.searches import Reading
 from quadrat.plans.hot_cells import HOT_CELL_ANALYSIS_SQL
 from quadrat.plans.spatial_queries import RANGE_JOIN_SQL
 from quadrat.plans.zones import HOT_ZONE_ANALYSIS_SQL
@@ -111,6 +113,7 @@ def test_whole_tables_as_text_files_give_the_same_reports(spark, data_dir, write
         (["hotzoneanalysis", "a", "hotcellanalysis", "a"], "takes 2 parameter"),
         (["rangequery", "a", "1,2,3"], "finite numbers for X1,Y1,X2,Y2"),
         (["distancequery", "a", "1,2", "0,5"], "finite numbers for LIMIT"),
+        (["knnquery", "a", "1,2", "2.5"], "a whole number for K"),
     ],
 )
 def test_a_faulty_job_list_is_refused(words, message):
@@ -137,22 +140,40 @@ def test_a_shape_may_be_followed_by_tab_separated_columns(spark, write, output):
 def test_searches_read_from_a_column_offset(spark, write, output):
     points = write("named.csv", [f"name,{line}" for line in POINT_LINES])
     rectangles = write("boxes.csv", [f"name,{line}" for line in RECTANGLE_LINES])
-    members = searches.list_rectangle_members(spark, points, rectangles, output, offset=1)
+    members = searches.list_rectangle_members(spark, points, rectangles, output, Reading(offset=1))
     assert rows(members) == [(0, 2, "1,2"), (1, 2, "1,2"), (2, 2, "1,2"), (5, 1, "5")]
     assert written(output) == ["rectanglemembers", "4"]
 
 
-def test_later_runs_answer_from_the_index_alone(spark, tmp_path, points, rectangles, output):
-    index = str(tmp_path / "index")
-    for source in (points, str(tmp_path / "absent.csv")):
-        inside = searches.run_envelope_search(spark, source, (0, 0, 2, 2), output, index)
-        nearest = searches.run_nearest_search(spark, source, (0, 0), 3, output, index)
-        counts = searches.count_rectangle_members(spark, source, rectangles, output, index)
+def test_later_runs_answer_from_the_index_alone(spark, tmp_path, write, rectangles, output):
+    reading = Reading(index=str(tmp_path / "index"))
+    for lines in (POINT_LINES, ["emptied"]):
+        source = write("indexed.csv", lines)
+        inside = searches.run_envelope_search(spark, source, "0,0,2,2", output, reading)
+        nearest = searches.run_nearest_search(spark, source, "0,0", 3, output, reading)
+        counts = searches.count_rectangle_members(spark, source, rectangles, output, reading)
         assert rows(inside, "point_id") == [(1,), (2,)]
         assert rows(nearest, "rank", "point_id") == [(1, 0), (2, 5), (3, 1)]
         assert rows(counts) == [(0, 2), (1, 2), (2, 2), (5, 1)]
 
 
+def test_the_command_line_keeps_rows_and_indexes_each_file(spark, tmp_path, write, points, output):
+    options = ["--keep-rows", "--index", str(tmp_path / "index"), output]
+    other = write("other.csv", ["7,8"])
+    cli.main([*options, "knnquery", points, "9,9", "1", "knnquery", other, "9,9", "5"])
+    assert rows(spark.read.parquet(f"{output}0-rows"), "x", "y") == [(3.0, 4.0)]
+    assert rows(spark.read.parquet(f"{output}1-rows"), "x", "y") == [(7.0, 8.0)]
+    assert written(f"{output}1") == ["knnquery", "1"]
+
+
+def test_one_level_of_the_pyramid_is_read_alone_and_a_rerun_replaces_all(spark, write, output):
+    trips = write("trips.csv", [trip_line("", place) for place in POINT_LINES])
+    for top_level in (3, 2):
+        store_density_pyramid(spark, trips, output, step=1.0, top_level=top_level)
+    assert rows(spark.read.parquet(f"{output}/level=2")) == [(-1, -1, 1), (0, 0, 4), (0, 1, 1)]
+    assert not Path(output, "level=3").exists()
+
+
 def test_ingest_sets_bad_lines_aside_and_a_rerun_replaces_both(spark, write, points, output):
     assert rows(ingest.ingest_points(spark, points, output))[-1] == (6, None, None, False)
     assert spark.read.parquet(ingest.typed_table(output)).count() == 6

@@ -75,5 +75,5 @@ def test_filters_do_not_parse_again(spark, capsys):
 
 @pytest.mark.parametrize("text", ["1", "1,a", "1,nan", "1,1e999", "1,1_0"])
 def test_bad_parameters_are_refused(text):
-    with pytest.raises(ValueError, match="Expected 2"):
+    with pytest.raises(ValueError, match="Expected .* number"):
         parse_numbers(text, 2)

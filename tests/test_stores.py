@@ -34,6 +34,11 @@ def test_a_commit_touches_only_its_partitions(spark, tmp_path):
     assert table.read([(None,)]).inputFiles() == untouched
     assert [folder.rsplit("/")[-1] for folder in table.unused_folders()] == ["part=2"]
 
+    table.compact()
+    commit([(1, 99)], batch=1)
+    assert rows(table.read()) == [(1, 10), (1, 11), (None, 0)]
+    assert len(table.read([(1,)]).inputFiles()) == 1
+
 
 def test_a_second_writer_is_refused(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id long")
