@@ -27,7 +27,8 @@ class Numbered(NamedTuple):
 
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows with their ``rank``. Each task passes on only its own best ``k``."""
-    rank = F.row_number().over(Window.orderBy(*order))
+    # The limit leaves its k rows in one partition, so ranking within it ranks them all.
+    rank = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
     return rows.orderBy(*order).limit(k).select(rank.alias("rank"), "*")
 
 
