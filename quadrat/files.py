@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -46,6 +46,15 @@ def publish_json(spark: SparkSession, file: str, content: Any) -> None:
         raise FileExistsError(f"Another writer has created {file}")
 
 
+def create_until_exit(spark: SparkSession, folder: str) -> None:
+    """Create a new folder that is removed, with its content, when the application ends."""
+    system, path = _locate(spark, folder)
+    if system.exists(path):
+        raise FileExistsError(f"{folder} was not made by this run")
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+
+
 def _locate(spark: SparkSession, name: str) -> tuple[Any, Any]:
     """The Hadoop file system and path for a name."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)

@@ -11,6 +11,8 @@ from quadrat.workspace import materialise
 
 CELL_SIZE = 0.01
 SURROUNDING_CELLS = 2
+
+# A district is 8 cells wide, and a region 128.
 DISTRICT_BITS = 3
 REGION_BITS = 7
 HOUR_PRIOR = 100

@@ -31,6 +31,10 @@ CLASSES_BELOW = 6
 CLASSES_ABOVE = 7
 COMMON_SHARE = 0.05
 
+# A fine grid divides the side of its cells by this, if its listing then stays within these bytes.
+FINE_DIVISOR = 4
+FINE_BYTES = 4 * 2**20
+
 
 class Layer(NamedTuple):
     """A uniform grid for the boxes up to one size class."""
@@ -49,8 +53,12 @@ class BoxGrid:
     entry_bytes: float
 
     @classmethod
-    def fit(cls, boxes: DataFrame) -> BoxGrid:
-        """Read ``boxes`` once, collecting one row per size class (about 100 at most)."""
+    def fit(cls, boxes: DataFrame, fine: bool = False) -> BoxGrid:
+        """Read ``boxes`` once, collecting one row per size class (about 100 at most).
+
+        A ``fine`` grid suits points that far outnumber the boxes. As long as its listing stays
+        small, it has smaller cells, so that each point tests fewer boxes in vain.
+        """
         classes = sorted(
             _with_size_class(boxes)
             .groupBy("size_class")
@@ -64,6 +72,9 @@ class BoxGrid:
         )
         box_count = sum(row.boxes for row in classes)
         layers = tuple(_choose_layers(classes, box_count)) or (Layer(1.0, 0),)
+        finer = tuple(Layer(size / FINE_DIVISOR, largest) for size, largest in layers)
+        if fine and sum(_entry_bytes(row, finer) for row in classes) <= FINE_BYTES:
+            layers = finer
         return cls(boxes, layers, box_count, sum(_entry_bytes(row, layers) for row in classes))
 
     def entries(self, coarser_layers_too: bool = False) -> DataFrame:
@@ -119,7 +130,7 @@ class BoxGrid:
 
     def cell_sql(self, coordinate: str, layer: int | str = "layer") -> str:
         """SQL for the index of a coordinate on a layer; it never falls as the coordinate rises."""
-        sizes = ", ".join(f"{layer.cell_size!r}D" for layer in self.layers)
+        sizes = ", ".join(f"{size!r}D" for size, _ in self.layers)
         return f"floor({clamped_sql(coordinate)} / array({sizes})[{layer}])"
 
     def point_keys_sql(self, x: str = "x", y: str = "y") -> list[str]:

@@ -12,21 +12,27 @@ from quadrat.operators.skew import balanced_join, salted_join
 from quadrat.workspace import as_table, materialise
 
 CELL = ("cell_x", "cell_y", "cell_t")
-CELL_SIDE_IN_REACHES = 4
+
+# A place is busy during a stretch of time if a sample at this rate hits it this often.
 BUSY_SAMPLE = 0.03
 BUSY_SAMPLE_HITS = 5
 
 
-def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -> DataFrame:
+def count_encounters(
+    events: DataFrame, key: str, radius: float, seconds: int, reaches_per_cell: int = 4
+) -> DataFrame:
     """Each ``key`` with its ``neighbours``: the other events within ``radius`` and ``seconds``.
 
     Events meet in the cells of a grid over x, y and time. Those at a busy place, such as a
     station, are first folded into running totals per stretch of time. An event then counts all its
     neighbours there with two lookups, however many they are.
+
+    ``reaches_per_cell`` only affects the speed. At 4 an event is copied to about 3 cells; at 2 it
+    is copied to 8 but tests a third as many others, which pays in very dense data.
     """
     events = as_table(events.select(key, "x", "y", clock_seconds("ts").alias("second")))
-    side = CELL_SIDE_IN_REACHES * max(radius, SMALLEST_SIDE)
-    stretch = CELL_SIDE_IN_REACHES * max(seconds, 1)
+    side = reaches_per_cell * max(radius, SMALLEST_SIDE)
+    stretch = reaches_per_cell * max(seconds, 1)
     margin = f"{padded(radius)!r}D"
 
     def place_cell(coordinate: str) -> str:

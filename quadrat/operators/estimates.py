@@ -13,8 +13,13 @@ from quadrat.operators.skew import counted_join
 from quadrat.operators.zones import Zones
 from quadrat.workspace import materialise
 
+# An allowed error must be at least this many standard errors of the estimate.
 STANDARD_ERRORS = 6
+
+# How often a sample should hit a position that is only just frequent.
 EXPECTED_HITS = 200
+
+# A sample of pairs aims at this multiple of the size it needs, so that one draw usually suffices.
 SAMPLE_HEADROOM = 10
 
 
@@ -63,7 +68,7 @@ def frequent_places(
     """The positions ``x``, ``y`` that hold at least ``share`` of all points, with their ``n``.
 
     A sample nominates at most ``2 / share`` positions and misses a frequent one with a chance
-    below 1e-14. One scan then counts the nominees exactly, so the rare positions, which are nearly
+    below 1e-13. One scan then counts the nominees exactly, so the rare positions, which are nearly
     all, are never shuffled.
     """
     sample = sample_points(records, parse, int(EXPECTED_HITS / share))

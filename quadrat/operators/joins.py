@@ -177,7 +177,7 @@ def ring_counts(centres: DataFrame, points: DataFrame, rings: dict[str, float])
     circles = Circles.around(centres, max(rings.values()))
     length = distance(circles.centre, Point.of())
     counts = (
-        BoxGrid.fit(circles.rows)
+        BoxGrid.fit(circles.rows, fine=True)
         .candidates(points.select("x", "y"))
         .where(circles.holds(Point.of()))
         .groupBy(F.col("shape_id").alias("point_id"))

@@ -23,6 +23,8 @@ from quadrat.operators.skew import balanced_join, counted_join
 from quadrat.workspace import materialise
 
 STRETCH_BITS = 14
+
+# The approximate join answers a place exactly if more than this share of the queries is there.
 HEAVY_SHARE = 0.02
 
 # Diagonal offsets for the curve. A third and a fifth of a power of two move the curve's seams at
@@ -95,19 +97,18 @@ def with_nearest(rows: DataFrame, targets: DataFrame, cell_size: float) -> DataF
     shortlists = (
         _tighten(near, cell, Box.of(), Point.of().box, "true")
         .groupBy(*cell)
-        .agg(F.expr("collect_list(struct(point_id, x, y)) AS _shortlist"))
-    )
-    measured = F.transform(
-        "_shortlist",
-        lambda target: F.struct(
-            distance(Point.of(), Point(target.x, target.y)).alias("distance"),
-            target.point_id.alias("nearest_id"),
-        ),
+        .agg(F.expr("sort_array(collect_list(struct(point_id, x, y))) AS by_id"))
+        .selectExpr(*cell, "by_id.point_id AS _ids", "by_id.x AS _xs", "by_id.y AS _ys")
     )
+    lengths = "zip_with(_xs, _ys, (_x, _y) -> sqrt(pow(x - _x, 2) + pow(y - _y, 2)))"
     return (
         balanced_join(located, materialise(shortlists), cell, "left")
-        .withColumn("_best", F.array_min(measured))
-        .select(*rows.columns, "_best.nearest_id", "_best.distance")
+        .selectExpr(*rows.columns, "_ids", f"{lengths} AS _lengths")
+        .selectExpr(
+            *rows.columns,
+            "element_at(_ids, int(array_position(_lengths, array_min(_lengths)))) AS nearest_id",
+            "array_min(_lengths) AS distance",
+        )
     )
 
 
@@ -180,6 +181,8 @@ def _curve_neighbours(
     The sorted rows are cut into stretches of fixed length, which bounds every window. A query at
     the end of a stretch meets fewer points.
     """
+    if k < 1:
+        raise ValueError(f"The number of neighbours must be positive, not {k}")
     both = points.selectExpr("point_id AS id", "x", "y", "true AS is_point").unionByName(
         queries.selectExpr("point_id AS id", "x", "y", "false AS is_point")
     )

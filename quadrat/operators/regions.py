@@ -26,10 +26,14 @@ from quadrat.operators.skew import JoinType, fits_broadcast, salted_join, spread
 from quadrat.workspace import as_table, materialise
 
 LEVEL_BITS = 4
+SIZE_FILE = "point_count.json"
+
+# The size of a row of each table, from which a level's size follows without measuring it.
 POINT_BYTES = 40
 REGION_BYTES = 64
+
+# The region of a row that needs no further tests; no real region has this number.
 SETTLED = -1
-SIZE_FILE = "point_count.json"
 
 
 def region_box() -> Box:
@@ -122,7 +126,7 @@ class Regions:
         """The points ``n`` of each shape that holds any, or their sum ``by`` another column.
 
         A region wholly inside a shape is settled by its count and passes the lower levels
-        untouched, so a shape holding m points tests only the some sqrt(m) along its outline.
+        untouched, so a shape holding m points tests only about sqrt(m), along its outline.
         """
         may_match, whole = shapes.may_hold_any(region_box()), shapes.holds_all(region_box())
         settled = F.col("n").isNotNull()

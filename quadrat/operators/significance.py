@@ -18,6 +18,8 @@ from quadrat.operators.skew import counted_join, spread
 from quadrat.workspace import materialise
 
 NEIGHBOURS = 26
+
+# A trial keeps the first distinct cells of this many draws.
 DRAWS_PER_TRIAL = 64
 
 
@@ -61,12 +63,8 @@ def permutation_test(counts: DataFrame, cube: Cube, trials: int = 9999, seed: in
 
 def mann_kendall(counts: DataFrame, cube: Cube, least_z: float = HOT_Z) -> DataFrame:
     """Each place with its total ``n`` and the Mann-Kendall ``trend_s``, ``z`` and ``trend``."""
-
-    def variance_term(size: str) -> str:
-        return f"{size} * ({size} - 1) * (2 * {size} + 5)"
-
     # A group of t equal counts is met with 0 .. t - 1 equal ones before it, and the increments
-    # 6 * e * (e + 2) over those values of e add up to the group's variance term.
+    # 6 * e * (e + 2) over those values of e add up to t * (t - 1) * (2 * t + 5).
     steps = spread(time_series(counts, cube), "cx", "cy").selectExpr(
         "cx", "cy", "series", "posexplode(series) AS (position, later)"
     )
@@ -85,7 +83,8 @@ def mann_kendall(counts: DataFrame, cube: Cube, least_z: float = HOT_Z) -> DataF
             F.expr("sum(6 * equal * (equal + 2)) AS tied"),
         )
     )
-    variance = f"({variance_term(f'{cube.z.length}L')} - tied) / 18"
+    length = cube.z.length
+    variance = f"({length * (length - 1) * (2 * length + 5)} - tied) / 18"
     return tallies.selectExpr(
         "* EXCEPT (tied)", f"if(trend_s = 0, 0, (trend_s - sign(trend_s)) / sqrt({variance})) AS z"
     ).withColumn(

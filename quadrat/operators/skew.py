@@ -14,7 +14,12 @@ from quadrat.workspace import small_frame
 
 BROADCAST_SETTING = "spark.quadrat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+# Spark gives an input below this size per core too few tasks to keep all cores busy.
 NARROW_BYTES_PER_CORE = 8 * 2**20
+
+# A key is hot if a sample shows more pairs than one piece should hold. The sample counts a side
+# that it missed as one hit, so a key that is large on only one side is hot too.
 SAMPLE_ONE_IN = 50
 PAIRS_PER_PIECE = 2_000_000
 PIECES_PER_PARTITION = 8

@@ -36,7 +36,7 @@ class Zones:
     @cached_property
     def grid(self) -> BoxGrid:
         """The grid that lists the zones."""
-        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS))
+        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS), fine=True)
 
     def holding(self, points: DataFrame) -> DataFrame:
         """Each point once for every zone that holds it, with that ``zone_id``."""
@@ -59,7 +59,7 @@ class Zones:
         plane = self.rows.sparkSession.range(1, numPartitions=1).select(
             F.lit(None), *Box.from_corners(-math.inf, -math.inf, math.inf, math.inf)
         )
-        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS).union(plane))
+        return BoxGrid.fit(self.rows.select("zone_id", *BOX_COLUMNS).union(plane), fine=True)
 
 
 def hot_zones(zones: Zones, pickups: DataFrame) -> DataFrame:

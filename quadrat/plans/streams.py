@@ -13,7 +13,7 @@ from quadrat.streaming.hourly import LiveZoneCounts, SurgeAlerts
 from quadrat.streaming.ingest import TripIngest
 from quadrat.streaming.runner import cut_into_deliveries, replay
 from quadrat.streaming.spells import StandSpells
-from quadrat.workspace import new_folder
+from quadrat.workspace import new_folder, scratch_folder
 
 DELIVERIES = 3
 
@@ -24,7 +24,7 @@ def cube_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CubeStore(spark, new_folder(spark, "cube"))
     store.build(tables.pickups())
     feed = tables.raw("trip_feed")
-    deliveries = cut_into_deliveries(feed, new_folder(spark, "inbox"), DELIVERIES)
+    deliveries = cut_into_deliveries(feed, scratch_folder(spark, "inbox"), DELIVERIES)
     for number, paths in enumerate(deliveries):
         merge_feed_delivery(store, spark.read.schema(feed.schema).parquet(*paths), f"feed-{number}")
     return store.counts()
@@ -42,7 +42,8 @@ FROM events WHERE ts IS NOT NULL AND {sql.IN_AREA} GROUP BY ALL
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a typed table that holds each valid message exactly once."""
-    feed = replay(Tables(spark, data_dir).raw("trip_feed"), new_folder(spark, "inbox"), DELIVERIES)
+    archive = Tables(spark, data_dir).raw("trip_feed")
+    feed = replay(archive, scratch_folder(spark, "inbox"), DELIVERIES)
     job = TripIngest(spark, new_folder(spark, "trip-ingest"))
     job.start(feed).awaitTermination()
     return job.trips.read()
@@ -125,4 +126,4 @@ WHERE a.n >= 3 AND a.n >= 3 * previous_n
 
 def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = Tables(spark, data_dir).raw("taxi_trips").select("pickup_time", "pickup_point")
-    return replay(trips, new_folder(spark, "inbox"), DELIVERIES)
+    return replay(trips, scratch_folder(spark, "inbox"), DELIVERIES)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

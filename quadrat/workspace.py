@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrat import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, for data that is removed again when the application ends."""
+    folder = new_folder(spark, purpose)
+    files.create_until_exit(spark, folder)
+    return f"{folder}/data"
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint. Quickest for aggregated results."""
     shared_folder(rows.sparkSession)
@@ -47,7 +56,7 @@ def as_table(
     columns they need, and Spark plans them from its true size.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or scratch_folder(spark, "table")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)

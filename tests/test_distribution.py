@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quadrat import files
 from quadrat.operators import skew
 from quadrat.operators.components import with_component
 from quadrat.operators.ordering import number_rows
@@ -65,6 +66,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        files.create_until_exit(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
