@@ -53,7 +53,7 @@ class SpatialJoin:
 
         With ``one_in``, a random sample of them, drawn without forming the others.
         """
-        return self._pairs_of(self.points, one_in)
+        return self._all_pairs if one_in == 1 else self._pairs_of(self.points, one_in)
 
     def counts(self) -> DataFrame:
         """``shape_id`` and its number of points ``n``, for the shapes that hold any."""
@@ -93,6 +93,10 @@ class SpatialJoin:
         """The grid cells with too many candidate pairs for one task."""
         return hot_keys(self.grid.locate(self.points), self.grid.entries(), CELL_KEY)
 
+    @cached_property
+    def _all_pairs(self) -> DataFrame:
+        return self._pairs_of(self.points)
+
     @cached_property
     def _has_few_points(self) -> bool:
         return is_small(self.grid.locate(self.points))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Shapes
-from quadrat.operators.skew import balanced_join
+from quadrat.operators.skew import balanced_join, spread
 from quadrat.workspace import as_table, materialise
 
 PAGE_BITS = 20
@@ -45,4 +45,5 @@ def member_lists(regions: Regions, shapes: Shapes, page_bits: int = PAGE_BITS) -
         .join(distinct, "shape_id")
         .selectExpr(*outline, "n", "concat_ws(',', sort_array(pages).member_ids) AS member_ids")
     )
-    return balanced_join(shapes.rows, lists, outline).select("shape_id", "n", "member_ids")
+    every_shape = spread(shapes.rows, "shape_id")
+    return balanced_join(every_shape, lists, outline).select("shape_id", "n", "member_ids")

@@ -52,7 +52,7 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
     spots = materialise(places(queries))
     spot_count, query_count = spots.selectExpr("count(*)", "coalesce(sum(copies), 0)").collect()[0]
     guesses = materialise(
-        _curve_neighbours(spots, points, k, CURVE_OFFSETS)
+        _curve_neighbours(spots, points, 2 * k, CURVE_OFFSETS)
         .groupBy(F.col("query_id").alias("point_id"))
         .agg(F.expr("array_distinct(flatten(collect_list(met))) AS met"))
         .withColumn("met", F.slice(F.sort_array("met"), 1, k))

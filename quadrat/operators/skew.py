@@ -77,8 +77,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     have enough partitions already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = _estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if is_narrow else rows
+    return rows.repartition(cores, *keys) if _is_narrow(rows, cores) else rows
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each key's rows together for writing: into one file, or many if the key is hot."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if _is_narrow(rows, cores=1):
+        return rows.repartition(cores, *keys)
+    return rows.hint("rebalance", *keys)
 
 
 def balanced_join(
@@ -176,6 +183,10 @@ def _salted(
     )
 
 
+def _is_narrow(rows: DataFrame, cores: int) -> bool:
+    return _estimated_bytes(rows) < cores * NARROW_BYTES_PER_CORE
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the size of ``rows``, which costs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quadrat import files
+from quadrat.operators.skew import gather
 from quadrat.workspace import small_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -103,8 +104,7 @@ class SnapshotTable:
         write = f"w{uuid.uuid4().hex}"
         arranged = rows.select(self.columns)
         if self.partition_by:
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            arranged = arranged.hint("rebalance", *self.partition_by)
+            arranged = gather(arranged, *self.partition_by)
         if sort_by:
             arranged = arranged.sortWithinPartitions(*self.partition_by, *sort_by)
         arranged.write.partitionBy(*self.partition_by).parquet(self._folder(write))
