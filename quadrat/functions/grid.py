@@ -77,7 +77,7 @@ def with_curve_key(points: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         keyed = keyed.withColumn(
             "curve_key", F.expr(f"((curve_key >> 2) << {step_bits + 2}) | {entry}")
         )
-    return keyed.drop("_i", "_j")
+    return keyed.withColumn("curve_key", F.shiftright("curve_key", 2)).drop("_i", "_j")
 
 
 @cache

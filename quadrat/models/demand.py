@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.operators.cube import Cube, time_series
-from quadrat.operators.skew import spread
 from quadrat.workspace import materialise
 
 # How many events a cell needs on a weekday, and how much evidence of a trend, before its own
@@ -53,7 +52,7 @@ def forecast_demand(counts: DataFrame, cube: Cube, last_known: int) -> DataFrame
 def _clipped_days(counts: DataFrame, cube: Cube, last_known: int) -> DataFrame:
     """Each place and day with the ``usual`` part of a known day's count, and its mean ``level``."""
     return (
-        spread(time_series(counts, cube), "cx", "cy")
+        time_series(counts, cube)
         .selectExpr("cx", "cy", "posexplode(series) AS (position, actual)")
         .selectExpr("*", f"position + {cube.z.first} AS cz", "position % 7 AS weekday")
         .selectExpr("*", f"cz <= {last_known} AS known")

@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import days_since
+from quadrat.functions.columns import with_evaluated
 from quadrat.functions.grid import grid_index, packed_sql
+from quadrat.operators.skew import spread
 
 CELL = ("cx", "cy", "cz")
 BRICK_BITS = 2
@@ -165,26 +167,21 @@ def block_sums(
         neighbours = centres.join(around, "brick", "left")
     else:
         neighbours = centres.join(around, ["brick", *by]).where(f"{steps} <= 1")
-    return (
-        neighbours.groupBy("brick", *by, *CELL)
-        .agg(
-            F.expr(f"sum(if({steps} = 0, near_n, 0)) AS n"),
-            F.expr(f"sum(if({steps} <= 1, near_n, 0)) AS block_sum"),
-        )
-        .select(*by, *CELL, "n", cube.block_size().alias("block_size"), "block_sum")
+    sums = neighbours.groupBy("brick", *by, *CELL).agg(
+        F.expr(f"sum(if({steps} = 0, near_n, 0)) AS n"),
+        F.expr(f"sum(if({steps} <= 1, near_n, 0)) AS block_sum"),
     )
+    sized = with_evaluated(sums, block_size=cube.block_size())
+    return sized.select(*by, *CELL, "n", "block_size", "block_sum")
 
 
-def time_series(counts: DataFrame, cube: Cube, by: Sequence[str] = ("cx", "cy")) -> DataFrame:
-    """One row per group with ``series``: its summed counts along the time axis, zeros included."""
+def time_series(counts: DataFrame, cube: Cube) -> DataFrame:
+    """Each place ``cx``, ``cy`` with ``series``: its counts along the time axis, zeros included."""
+    steps = f"sequence({cube.z.first}L, {cube.z.last}L)"
+    series = f"transform({steps}, z -> coalesce(try_element_at(by_time, z), 0))"
     return (
-        counts.groupBy(*by, "cz")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*by)
+        spread(counts, "cx", "cy")
+        .groupBy("cx", "cy")
         .agg(F.expr("map_from_entries(collect_list(struct(cz, n))) AS by_time"))
-        .selectExpr(
-            *by,
-            f"transform(sequence({cube.z.first}L, {cube.z.last}L), "
-            "z -> coalesce(try_element_at(by_time, z), 0)) AS series",
-        )
+        .selectExpr("cx", "cy", f"{series} AS series")
     )

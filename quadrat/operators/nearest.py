@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadrat.functions.columns import with_evaluated
 from quadrat.functions.geometry import (
     Box,
     Point,
@@ -15,14 +16,14 @@ from quadrat.functions.geometry import (
     greatest_distance,
     least_distance,
 )
-from quadrat.functions.grid import grid_index, with_curve_key
+from quadrat.functions.grid import CURVE_BITS, grid_index, with_curve_key
 from quadrat.operators.ordering import top_per_group
 from quadrat.operators.regions import Regions, region_box
 from quadrat.operators.shapes import places
 from quadrat.operators.skew import balanced_join, counted_join
 from quadrat.workspace import materialise
 
-STRETCH_BITS = 14
+STRETCH_BITS = 11
 
 # The approximate join answers a place exactly if more than this share of the queries is there.
 HEAVY_SHARE = 0.02
@@ -31,6 +32,10 @@ HEAVY_SHARE = 0.02
 # every scale, so two near points that one curve separates are close on another.
 CURVE_OFFSETS = (0.0, 64 / 3, 64 / 5)
 
+# Two curves miss about one true neighbour in twenty. Among fewer queries than this, that share
+# varies widely, so they get a third curve.
+FEW_QUERIES = 10_000
+
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``point_id`` and ``distance`` of each query's ``k`` nearest points.
@@ -51,10 +56,11 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
     """
     spots = materialise(places(queries))
     spot_count, query_count = spots.selectExpr("count(*)", "coalesce(sum(copies), 0)").collect()[0]
+    offsets = CURVE_OFFSETS if spot_count < FEW_QUERIES else CURVE_OFFSETS[:2]
     guesses = materialise(
-        _curve_neighbours(spots, points, 2 * k, CURVE_OFFSETS)
+        _curve_neighbours(spots, points, 2 * k, offsets)
         .groupBy(F.col("query_id").alias("point_id"))
-        .agg(F.expr("array_distinct(flatten(collect_list(met))) AS met"))
+        .agg(F.expr(f"array_distinct(flatten(collect_list(slice(met, 1, {k})))) AS met"))
         .withColumn("met", F.slice(F.sort_array("met"), 1, k))
         .join(spots, "point_id")
     )
@@ -178,37 +184,40 @@ def _curve_neighbours(
 ) -> DataFrame:
     """Each query once per curve, with the ``k`` points ``met`` on either side, nearest first.
 
-    The sorted rows are cut into stretches of fixed length, which bounds every window. A query at
-    the end of a stretch meets fewer points.
+    The sorted rows are cut into stretches of fixed length, which bounds every group. A query at
+    the end of a stretch meets points on one side only.
     """
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}")
     both = points.selectExpr("point_id AS id", "x", "y", "true AS is_point").unionByName(
         queries.selectExpr("point_id AS id", "x", "y", "false AS is_point")
     )
-    copies = both.withColumn("offset", F.explode(F.lit(list(offsets))))
-    in_order = (
+    copies = both.select("*", F.posexplode(F.lit(list(offsets))).alias("curve", "offset"))
+    place_on_curves = F.expr(f"shiftleft(bigint(curve), {2 * CURVE_BITS}) + curve_key")
+    stretches = (
         with_curve_key(copies, "x + offset", "y + offset")
-        .orderBy("offset", "curve_key", "x", "y", "id", "is_point")
+        .orderBy(place_on_curves, "x", "y", "id", "is_point")
         .selectExpr("*", "monotonically_increasing_id() AS slot")
-        .selectExpr("*", f"slot >> {STRETCH_BITS} AS stretch")
-        .selectExpr("*", "CASE WHEN is_point THEN struct(id, x, y) END AS point")
-    )
-    around = ", ".join(
-        f"{direction}(point, {steps}) IGNORE NULLS OVER (PARTITION BY stretch ORDER BY slot)"
-        for direction in ("lag", "lead")
-        for steps in range(1, k + 1)
+        .groupBy(F.shiftright("slot", STRETCH_BITS))
+        .agg(
+            F.expr("sort_array(collect_list(struct(slot, id, x, y)) FILTER (WHERE is_point))"),
+            F.expr("sort_array(collect_list(struct(slot, id, x, y)) FILTER (WHERE NOT is_point))"),
+        )
+        .toDF("stretch", "points", "queries")
     )
+    placed = stretches.selectExpr("points", "posexplode(queries) AS (queries_before, query)")
+    points_before = f"int(query.slot & {2**STRETCH_BITS - 1}) - queries_before"
+    around = F.expr(f"slice(points, greatest({points_before} - {k}, 0) + 1, {2 * k})")
     measured = F.transform(
-        F.array_compact("around"),
+        "around",
         lambda point: F.struct(
             distance(Point.of(), Point(point.x, point.y)).alias("distance"),
             point.id.alias("point_id"),
         ),
     )
     return (
-        in_order.selectExpr("id", "x", "y", "is_point", f"array({around}) AS around")
-        .where("NOT is_point")
+        with_evaluated(placed, around=around)
+        .select("query.*", "around")
         .select("id", "x", "y", F.sort_array(measured))
         .toDF("query_id", "query_x", "query_y", "met")
     )

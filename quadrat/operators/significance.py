@@ -14,7 +14,7 @@ from quadrat.functions.statistics import normal_tail
 from quadrat.operators.cube import CELL, Cube, block_sums, time_series
 from quadrat.operators.hot_cells import HOT_Z, score_cells
 from quadrat.operators.ordering import number_rows
-from quadrat.operators.skew import counted_join, spread
+from quadrat.operators.skew import counted_join
 from quadrat.workspace import materialise
 
 NEIGHBOURS = 26
@@ -65,7 +65,7 @@ def mann_kendall(counts: DataFrame, cube: Cube, least_z: float = HOT_Z) -> DataF
     """Each place with its total ``n`` and the Mann-Kendall ``trend_s``, ``z`` and ``trend``."""
     # A group of t equal counts is met with 0 .. t - 1 equal ones before it, and the increments
     # 6 * e * (e + 2) over those values of e add up to t * (t - 1) * (2 * t + 5).
-    steps = spread(time_series(counts, cube), "cx", "cy").selectExpr(
+    steps = time_series(counts, cube).selectExpr(
         "cx", "cy", "series", "posexplode(series) AS (position, later)"
     )
     tallies = (

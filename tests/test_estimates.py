@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from quadrat.operators import nearest
 from quadrat.operators.estimates import estimate_pairs, sample_points
 from quadrat.operators.joins import SpatialJoin
 from quadrat.plans import estimates, neighbours, spatial_queries, zones
@@ -81,6 +82,17 @@ def test_near_landmarks(spark, data_dir):
     assert sum(length > fifth[site] for site, *_, length in found) <= 0.05 * len(found)
 
 
+def test_near_landmarks_of_many_queries(spark, large_data_dir):
+    landmarks = Tables(spark, large_data_dir).landmarks()
+    queries = landmarks.selectExpr("point_id", "x + 0.013 AS x", "y - 0.007 AS y")
+    assert queries.count() > nearest.FEW_QUERIES
+    exact = nearest.knn_join(queries, landmarks, 5)
+    fifth = dict(rows(exact.where("rank = 5"), "query_id", "distance"))
+    found = rows(nearest.approximate_knn_join(queries, landmarks, 5), "query_id", "distance")
+    assert Counter(query for query, _ in found) == dict.fromkeys(fifth, 5)
+    assert sum(length > fifth[query] for query, length in found) <= 0.07 * len(found)
+
+
 def test_zone_sketches(spark, data_dir):
     for (zone, lengths, blocks), reach, tail in zip(
         fetch(RIDES_BY_ZONE, data_dir),
