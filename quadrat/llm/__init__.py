@@ -5,9 +5,9 @@ caller's columns, except that a result replaces a column of the same name. An em
 empty result. Intermediate tables go to ``spark.checkpoint.dir``, so they outlive any executor.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import quadrat
+
 # The batch functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(quadrat)

@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quadrat.llm.documents import unused_name
-from quadrat.operators.skew import spread
 
 SLICE_BYTES = 2 * 2**20
 
@@ -32,8 +31,8 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from slices of ``source``.
 
-    ``source`` must not be null. It alone is sent to Python, and once only, however often later
-    filters mention the results.
+    ``source`` must not be null or contain a lambda. It alone is sent to Python, and once only,
+    however often later filters mention the results.
     """
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_type(columns))
@@ -45,9 +44,9 @@ def annotate(
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # The optimizer would otherwise copy the call into each filter on its result.
-    once = F.arrow_udf(compute_slices, columns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    once = F.arrow_udf(compute_slices, columns).asNondeterministic()
     result = unused_name()
-    computed = spread(rows).withColumn(result, once(source)).drop(*columns.names)
+    computed = rows.withColumn(result, once(source)).drop(*columns.names)
     return computed.select("*", f"{result}.*").drop(result)
 
 
