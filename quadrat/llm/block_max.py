@@ -12,16 +12,16 @@ QUERIES_AT_ONCE = 512
 
 
 class SparseVectors(NamedTuple):
-    """``count`` vectors with positive weights, as entries in order of row and term."""
+    """``size`` vectors with positive weights, as entries in order of row and term."""
 
-    count: int
+    size: int
     rows: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
     def take(self, chosen: np.ndarray) -> SparseVectors:
         """The vectors with the given numbers, in that order."""
-        bounds = np.searchsorted(self.rows, np.arange(self.count + 1))
+        bounds = np.searchsorted(self.rows, np.arange(self.size + 1))
         lengths = np.diff(bounds)[chosen]
         entries = ranges(bounds[chosen], lengths)
         rows = np.repeat(np.arange(len(chosen)), lengths)
@@ -38,7 +38,7 @@ class BlockMaxIndex:
     def __init__(self, vectors: SparseVectors, terms: int, block_size: int = 64) -> None:
         self.block_size = block_size
         blocks = vectors.rows // block_size
-        self.block_max = np.zeros((vectors.count // block_size + 1, terms))
+        self.block_max = np.zeros((vectors.size // block_size + 1, terms))
         np.maximum.at(self.block_max, (blocks, vectors.terms), vectors.weights)
         lists = blocks * terms + vectors.terms
         order = np.argsort(lists, kind="stable")
@@ -50,7 +50,7 @@ class BlockMaxIndex:
 
         A vector without a common term is no match; places that stay open hold -1 and score 0.
         """
-        groups = np.array_split(np.arange(queries.count), queries.count // QUERIES_AT_ONCE + 1)
+        groups = np.array_split(np.arange(queries.size), queries.size // QUERIES_AT_ONCE + 1)
         found, scores = zip(*(self._search(queries.take(group), k) for group in groups))
         return np.vstack(found), np.vstack(scores)
 
@@ -61,18 +61,18 @@ class BlockMaxIndex:
         postings = ranges(self.bounds[lists], lengths)
         cells = np.repeat(queries.rows, lengths) * self.block_size + self.slots[postings]
         products = np.repeat(queries.weights, lengths) * self.weights[postings]
-        scores = np.bincount(cells, products, queries.count * self.block_size)
+        scores = np.bincount(cells, products, queries.size * self.block_size)
         return scores.reshape(-1, self.block_size)
 
     def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         ceilings = np.column_stack(
             [
-                np.bincount(queries.rows, queries.weights * largest[queries.terms], queries.count)
+                np.bincount(queries.rows, queries.weights * largest[queries.terms], queries.size)
                 for largest in self.block_max
             ]
         )
-        found, scores = np.full((queries.count, k), -1), np.zeros((queries.count, k))
-        active = np.arange(queries.count)
+        found, scores = np.full((queries.size, k), -1), np.zeros((queries.size, k))
+        active = np.arange(queries.size)
         for next_blocks in np.argsort(-ceilings, axis=1).T:
             ceiling = ceilings[active, next_blocks[active]]
             active = active[(ceiling > 0) & (ceiling >= scores[active, -1])]

@@ -17,10 +17,10 @@ from quadrat.llm.documents import text_or_empty
 from quadrat.operators.skew import spread
 
 # A word also counts as its stems of these lengths, so that unseen inflections still match.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = range(3, 9)
 
-# The G statistic that chance alone exceeds for about one term in a million.
-SIGNIFICANT = 24.0
+# The G statistic that chance alone exceeds for about one term in 30,000.
+SIGNIFICANT = 16.0
 LEAST_RATE_RATIO = 10
 
 
@@ -54,10 +54,10 @@ class TermSpace:
         return cls(chosen, 1 + np.log((1 + documents[-1]) / (1 + documents)))
 
     def vectors(self, texts: pa.Array) -> SparseVectors:
-        """Vectors of length 1 with logarithmic term frequencies; none for a text without words."""
+        """Vectors of length 1 from the roots of the term counts; none for a text without words."""
         counts, _ = term_counts(texts, self.terms)
-        weights = (1 + np.log(counts.weights)) * self.idf[counts.terms]
-        norms = np.sqrt(np.bincount(counts.rows, weights**2, counts.count))
+        weights = np.sqrt(counts.weights) * self.idf[counts.terms]
+        norms = np.sqrt(np.bincount(counts.rows, weights**2, counts.size))
         return counts._replace(weights=weights / norms[counts.rows])
 
 

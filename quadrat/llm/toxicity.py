@@ -106,7 +106,7 @@ class ToxicityModel:
     def _calibrated(self, vectors: SparseVectors, entries: pa.Table) -> ToxicityModel:
         """Fit Platt's curve to the vote that each example gets when it is itself left out."""
         found, similarities = self.index.search(vectors, self.k + 1)
-        own = found == np.arange(vectors.count)[:, None]
+        own = found == np.arange(vectors.size)[:, None]
         toxic, clean = np.asarray(entries["toxic"]), np.asarray(entries["clean"])
         others = (toxic + clean)[found] - own
         voting = (others > 0) & (np.cumsum(others > 0, axis=1) <= self.k)
@@ -117,7 +117,7 @@ class ToxicityModel:
         weights = [np.asarray(entries["toxic_weight"]), np.asarray(entries["clean_weight"])]
         targets = [1 - 1 / (weights[0].sum() + 2), 1 / (weights[1].sum() + 2)]
         slope, intercept = _logistic_fit(
-            np.concatenate(votes), np.repeat(targets, vectors.count), np.concatenate(weights)
+            np.concatenate(votes), np.repeat(targets, vectors.size), np.concatenate(weights)
         )
         return replace(self, slope=slope, intercept=intercept)
 
