@@ -52,7 +52,7 @@ FORMS = (
     Form("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     Form("secret", "gh[opsu]_|sk_live_|xox[bp]-", "[A-Za-z0-9-]{19,255}[A-Za-z0-9]"),
     Form("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{3}\d){1,5}(?: ?\d{1,3})?"),
-    Form("card", "", r"\d{15,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
+    Form("card", "", r"\d{4}(?<!\d\.\d{4})(?:\d{11,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     Form("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Form("ipv4", "", rf"(?=\d)(?<!\d\.)(?:{OCTET}\.){{3}}{OCTET}(?!\.\d)"),
     Form("ipv6", "", rf"(?=\w{{4}}:)(?:{HEXTETS}{{7}}|{HEXTETS}{{0,5}}::{HEXTETS}{{0,5}})"),
