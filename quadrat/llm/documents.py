@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.operators.skew import balanced_join, is_small
+from quadrat.operators.skew import balanced_join
 from quadrat.workspace import as_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -48,14 +48,11 @@ def unused_name() -> str:
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``facts``, one row per ``row_key``, to their documents.
-
-    The texts stay where they are if the facts are measured to be small enough to broadcast.
-    """
+    """Join ``facts``, one row per ``row_key``, to their documents. No such key is hot."""
     key = unused_name()
     facts = as_table(facts).withColumnRenamed("row_key", key)
     keyed = docs.withColumn(key, row_key()).drop(*(name for name in facts.columns if name != key))
-    return keyed.join(F.broadcast(facts) if is_small(facts) else facts, key, how).drop(key)
+    return keyed.join(facts, key, how).drop(key)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
