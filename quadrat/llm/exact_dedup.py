@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.llm.documents import attach, hash128, one_row_each, row_key, text_or_empty
-from quadrat.operators.skew import balanced_join
+from quadrat.operators.skew import balanced_join, salted_join
 from quadrat.workspace import as_table
 
 # Every run of white space but a single space, which needs no replacing.
@@ -70,5 +70,5 @@ def _equal_bytes(suspects: DataFrame) -> DataFrame:
     groups = suspects.groupBy("hash", "content").agg(
         F.min("row_key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
-    members = balanced_join(suspects, as_table(groups), ["hash", "content"])
+    members = salted_join(suspects, as_table(groups), ["hash", "content"])
     return members.select("row_key", "keep_id", "group_size").distinct()
