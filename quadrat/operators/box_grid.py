@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql
 from quadrat.operators.skew import balanced_join, row_bytes
 
+# Far cells may share a key, so it only serves to find candidates. Ruling a box out takes the cell.
 CELL_KEY = ("cell",)
+EXACT_CELL = ("layer", "cell_x", "cell_y")
 CELL_KEY_BYTES = 8
 ENTRY_COLUMNS = ("home_layer", "layer", "cell_x", "cell_y", "cell")
 
@@ -122,10 +124,10 @@ class BoxGrid:
         entries = self.entries()
         fillers = (
             entries.where(self.fills_cell_sql())
-            .groupBy(*CELL_KEY)
+            .groupBy(*EXACT_CELL)
             .agg(F.min("shape_id").alias("filler_id"))
         )
-        marked = balanced_join(entries, fillers, CELL_KEY, "left", self.entry_bytes)
+        marked = balanced_join(entries, fillers, EXACT_CELL, "left", self.entry_bytes)
         return marked.where("filler_id IS NULL OR filler_id = shape_id").drop("filler_id")
 
     def cell_sql(self, coordinate: str, layer: int | str = "layer") -> str:

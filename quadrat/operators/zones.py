@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quadrat.functions import geometry
 from quadrat.functions.geometry import BOX_COLUMNS, Box, Point
 from quadrat.functions.grid import grid_index
-from quadrat.operators.box_grid import CELL_KEY, BoxGrid
+from quadrat.operators.box_grid import CELL_KEY, EXACT_CELL, BoxGrid
 from quadrat.operators.cube import CELL, Cube
 from quadrat.operators.hot_cells import significant_cells
 from quadrat.operators.ordering import number_rows, top_per_group
@@ -188,11 +188,11 @@ def _length() -> Column:
 def _zones_by_size(zones: Zones) -> DataFrame:
     """Per grid cell, the distinct ``zones`` that can win: none beyond the first that fills it."""
     entries = zones.grid.entries().withColumn("area", geometry.area(Box.of()))
-    filled = entries.where(zones.grid.fills_cell_sql()).groupBy(*CELL_KEY).agg(
+    filled = entries.where(zones.grid.fills_cell_sql()).groupBy(*EXACT_CELL).agg(
         F.min("area").alias("filler_area")
     )
     return (
-        balanced_join(entries, filled, CELL_KEY, "left", zones.grid.entry_bytes)
+        balanced_join(entries, filled, EXACT_CELL, "left", zones.grid.entry_bytes)
         .where("filler_area IS NULL OR area <= filler_area")
         .groupBy(*CELL_KEY, "area", *BOX_COLUMNS)
         .agg(F.min("zone_id").alias("zone_id"))
