@@ -35,7 +35,10 @@ def scatter(cells: DataFrame, indices: Sequence[str], reach: int | str) -> DataF
 
 
 def clamped_sql(coordinate: str, limit: float = COORDINATE_LIMIT) -> str:
-    """SQL for a coordinate moved into ``-limit..limit``, which keeps the order of points."""
+    """SQL for a coordinate moved into ``-limit..limit``, which keeps the order of points.
+
+    Null becomes ``-limit``.
+    """
     return f"least(greatest({coordinate}, {-limit!r}D), {limit!r}D)"
 
 

@@ -32,7 +32,7 @@ def score_pickups(pickups: DataFrame, key: str) -> DataFrame:
     """
     binned = pickups.selectExpr(
         key,
-        *(f"floor({clamped_sql(axis)} / {CELL_SIZE}D) AS c{axis}" for axis in "xy"),
+        *(f"nvl2({a}, floor({clamped_sql(a)} / {CELL_SIZE}D), NULL) AS c{a}" for a in "xy"),
         "unix_date(date(ts)) AS day",
         "hour(ts) AS hour",
     ).selectExpr(

@@ -1,10 +1,12 @@
 """The models, judged on held-out data and against simple baselines."""
 
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pytest
 
+from quadrat.models.anomalies import score_pickups
 from quadrat.models.centres import find_centres
 from quadrat.models.demand import forecast_demand
 from quadrat.operators.cube import Cube, Span
@@ -98,3 +100,11 @@ def test_faulty_positions_and_clocks_score_highest(spark, data_dir):
 
     worst = sorted(scores, key=scores.get, reverse=True)[: sum(faulty.values())]
     assert np.mean([faulty[trip] for trip in worst]) >= 0.95
+
+
+def test_a_missing_position_is_stranger_than_a_lone_stray(spark):
+    places = [(None, None)] * 5 + [(50.0, 50.0)] + [(0.0, 0.0)] * 20
+    pickups = [(*place, datetime(2009, 1, 1)) for place in places]
+    scored = score_pickups(numbered(spark, pickups, f"{POINTS}, ts timestamp_ntz"), "point_id")
+    bits = dict(rows(scored, "point_id", "place_bits"))
+    assert bits[0] == pytest.approx(-2 * np.log2(0.5 / 27)) and bits[0] > bits[5] > bits[6]
