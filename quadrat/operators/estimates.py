@@ -92,7 +92,7 @@ def estimate_pairs(join: SpatialJoin, relative_error: float) -> int:
     large enough, or until every pair is counted.
     """
     needed = (STANDARD_ERRORS / relative_error) ** 2
-    guess = join.grid.box_count + sum(cell.pairs for cell in join.hot_cells)
+    guess = join.grid.box_count + join.hot_cells.pairs
     while True:
         one_in = max(1, int(guess / (SAMPLE_HEADROOM * needed)))
         found = join.pairs(one_in).count()

@@ -14,7 +14,7 @@ from quadrat.operators.box_grid import CELL_KEY, ENTRY_COLUMNS, BoxGrid
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles, Shapes, places
 from quadrat.operators.skew import (
-    HotKey,
+    HotKeys,
     counted_join,
     fits_broadcast,
     hot_keys,
@@ -22,7 +22,7 @@ from quadrat.operators.skew import (
     salted_join,
     spread,
 )
-from quadrat.workspace import materialise
+from quadrat.workspace import as_table, materialise
 
 # A cell is crowded if it has this many points and this many shapes.
 CROWD_SIZE = 1000
@@ -69,18 +69,16 @@ class SpatialJoin:
         Those pairs are few compared with the inputs. The pairs of a crowd grow with its square, so
         a caller that only counts or links them should take another way for it.
         """
-        if self.grid.box_count < CROWD_SIZE:
+        if self.grid.box_count < CROWD_SIZE or self.hot_cells.crowd < CROWD_SIZE:
             return self.pairs(), None
-        crowded = ", ".join(
-            f"{cell.key_hash}L"
-            for cell in self.hot_cells
-            if min(cell.left_rows, cell.right_rows) >= CROWD_SIZE
-        )
-        if not crowded:
-            return self.pairs(), None
-        cells = self.grid.point_keys_sql()
-        in_crowd = " OR ".join(f"xxhash64({cell}) IN ({crowded})" for cell in cells)
-        return self._pairs_of(self.points.where(f"NOT ({in_crowd})")), self.points.where(in_crowd)
+        crowded = F.expr(f"in_crowd OR least(_hot.left_rows, _hot.right_rows) >= {CROWD_SIZE}")
+        marked = self.points.withColumn("in_crowd", F.lit(False))
+        for cell in self.grid.point_keys_sql():
+            looked_up = self.hot_cells.mark(marked, F.xxhash64(F.expr(cell)))
+            marked = looked_up.withColumn("in_crowd", crowded.eqNullSafe(True)).drop("_hot")
+        marked = as_table(marked)
+        others, crowd = (marked.where(f"in_crowd = {is_in}") for is_in in (False, True))
+        return self._pairs_of(others.drop("in_crowd")), crowd.drop("in_crowd")
 
     def _partial_counts(self) -> DataFrame:
         """In a crowd whole regions are counted at once, and the pairs are never formed."""
@@ -89,7 +87,7 @@ class SpatialJoin:
         return ones if crowd is None else ones.union(Regions.build(crowd).counts(self.shapes))
 
     @cached_property
-    def hot_cells(self) -> list[HotKey]:
+    def hot_cells(self) -> HotKeys:
         """The grid cells with too many candidate pairs for one task."""
         return hot_keys(self.grid.locate(self.points), self.grid.entries(), CELL_KEY)
 
@@ -143,11 +141,11 @@ def distance_join(left: DataFrame, right: DataFrame, limit: float) -> DataFrame:
     return measured_pairs(SpatialJoin.within(left, right, limit))
 
 
-def measured_pairs(join: SpatialJoin) -> DataFrame:
+def measured_pairs(join: SpatialJoin, *carried: str) -> DataFrame:
     """The pairs of a join with circles as ``left_id``, ``right_id`` and ``distance``."""
     length = distance(join.shapes.centre, Point.of())
-    pairs = join.pairs().select("shape_id", "point_id", length)
-    return pairs.toDF("left_id", "right_id", "distance")
+    pairs = join.pairs().select("shape_id", "point_id", length, *carried)
+    return pairs.toDF("left_id", "right_id", "distance", *carried)
 
 
 def reach_summary(sites: DataFrame, points: DataFrame) -> DataFrame:

@@ -25,17 +25,13 @@ from quadrat.workspace import materialise
 
 STRETCH_BITS = 11
 
-# The approximate join answers a place exactly if more than this share of the queries is there.
-HEAVY_SHARE = 0.02
+# The approximate join answers a place exactly if so many queries are there.
+SHARED_BY = 25
 
 # Diagonal offsets for the curve. A third and a fifth of a power of two move the curve's seams at
 # every scale, so two near points that one curve separates are close on another.
 CURVE_OFFSETS = (0.0, 64 / 3, 64 / 5)
 
-# Two curves miss about one true neighbour in twenty. Among fewer queries than this, that share
-# varies widely, so they get a third curve.
-FEW_QUERIES = 10_000
-
 
 def knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``point_id`` and ``distance`` of each query's ``k`` nearest points.
@@ -52,19 +48,17 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
 
     Distances are true, and nearly all rows are among the true nearest. Two kinds of place are
     answered exactly: those that the curves leave short of ``k`` points, and those that so many
-    queries share that one miss would spoil a good part of the result.
+    queries share that one miss would be repeated many times.
     """
     spots = materialise(places(queries))
-    spot_count, query_count = spots.selectExpr("count(*)", "coalesce(sum(copies), 0)").collect()[0]
-    offsets = CURVE_OFFSETS if spot_count < FEW_QUERIES else CURVE_OFFSETS[:2]
     guesses = materialise(
-        _curve_neighbours(spots, points, 2 * k, offsets)
+        _curve_neighbours(spots, points, 2 * k, CURVE_OFFSETS)
         .groupBy(F.col("query_id").alias("point_id"))
         .agg(F.expr(f"array_distinct(flatten(collect_list(slice(met, 1, {k})))) AS met"))
         .withColumn("met", F.slice(F.sort_array("met"), 1, k))
         .join(spots, "point_id")
     )
-    trusted = (F.size("met") == k) & (F.col("copies") <= 1 + HEAVY_SHARE * query_count)
+    trusted = (F.size("met") == k) & (F.col("copies") < SHARED_BY)
     found = (
         guesses.where(trusted)
         .selectExpr("x", "y", "posexplode(met) AS (place, point)")
@@ -74,7 +68,7 @@ def approximate_knn_join(queries: DataFrame, points: DataFrame, k: int) -> DataF
         exact = _search(guesses.where(~trusted), points, k)
         found = found.union(exact.drop("query_id"))
     askers = queries.selectExpr("point_id AS query_id", "x", "y")
-    return counted_join(askers, found, ["x", "y"], k * spot_count).drop("x", "y")
+    return counted_join(askers, found, ["x", "y"], k * spots.count()).drop("x", "y")
 
 
 def nearest_other(points: DataFrame) -> DataFrame:

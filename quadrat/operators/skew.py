@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadrat.workspace import small_frame
+from quadrat.workspace import as_table
 
 BROADCAST_SETTING = "spark.quadrat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -23,29 +22,41 @@ NARROW_BYTES_PER_CORE = 8 * 2**20
 SAMPLE_ONE_IN = 50
 PAIRS_PER_PIECE = 2_000_000
 PIECES_PER_PARTITION = 8
-MAX_HOT_KEYS = 50_000
 
 JoinType = Literal["inner", "left"]
 
 
-class HotKey(NamedTuple):
-    """The hash of a join key, and about how many rows it has on each side."""
+class HotKeys(NamedTuple):
+    """A ``table`` of so many join ``keys``: each one's hash, and about its rows on either side.
 
-    key_hash: int
-    left_rows: float
-    right_rows: float
-
-    @property
-    def pairs(self) -> float:
-        """About how many pairs the key gives."""
-        return self.left_rows * self.right_rows
+    ``rows`` and ``pairs`` are the totals, and some key has ``crowd`` rows on both sides.
+    """
 
-    def ways(self, most_pieces: int, split_right: bool) -> tuple[int, int]:
-        """The groups to make on the left and on the right, so that few rows are copied."""
-        pieces = min(math.ceil(self.pairs / PAIRS_PER_PIECE), most_pieces)
-        even = math.ceil(math.sqrt(pieces * self.right_rows / self.left_rows))
-        right_ways = min(even, pieces) if split_right else 1
-        return math.ceil(pieces / right_ways), right_ways
+    table: DataFrame
+    keys: int
+    rows: float
+    pairs: float
+    crowd: float
+
+    def mark(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """Add ``_hot``, the ``left_rows`` and ``right_rows`` of each row's key if that is hot.
+
+        A table too large to broadcast is joined by shuffle. The keys that would overfill a task
+        there are looked up beforehand; they cannot outnumber the shuffle partitions.
+        """
+        spark = rows.sparkSession
+        hashed = rows.withColumn("_key_hash", key_hash)
+        if fits_broadcast(spark, self.keys * 2 * _fixed_bytes(2)):
+            return hashed.join(F.broadcast(self.table), "_key_hash", "left").drop("_key_hash")
+        giant = F.expr("_hot.left_rows + _hot.right_rows") >= self.rows / _partitions(spark)
+        scattered = F.when(F.isnull("_giant"), F.col("_key_hash")).otherwise(_lot(rows))
+        return (
+            hashed.join(F.broadcast(self.table.where(giant)), "_key_hash", "left")
+            .withColumnRenamed("_hot", "_giant")
+            .withColumn("_key_hash", scattered)
+            .join(self.table.where(~giant), "_key_hash", "left")
+            .select(*rows.columns, F.coalesce("_giant", "_hot").alias("_hot"))
+        )
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -117,7 +128,7 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: JoinType = "inner",
-    hot: Sequence[HotKey] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A shuffle join that cuts the pairs of each hot key into pieces for different tasks.
 
@@ -128,59 +139,65 @@ def salted_join(
     if any(dict(left.dtypes)[key] != dict(right.dtypes)[key] for key in keys):
         raise TypeError(f"The keys {keys} must have the same types on both sides")
     hot = hot_keys(left, right, keys) if hot is None else hot
-    if not hot:
+    if not hot.keys:
         return left.join(right.hint("merge"), list(keys), how)
 
-    spark = left.sparkSession
-    most_pieces = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = [(key.key_hash, *key.ways(most_pieces, split_right=how == "inner")) for key in hot]
-    ways = small_frame(spark, splits, "_key_hash long, _left_ways long, _right_ways long")
-    salts = ["_left_salt", "_right_salt"]
-    salted_left = _salted(left, ways, keys, own="_left", other="_right")
-    salted_right = _salted(right, ways, keys, own="_right", other="_left")
-    return salted_left.join(salted_right.hint("merge"), [*keys, *salts], how).drop(*salts)
+    most_pieces = PIECES_PER_PARTITION * _partitions(left.sparkSession)
+    wanted = f"ceil(_hot.left_rows * _hot.right_rows / {PAIRS_PER_PIECE})"
+    pieces = f"least(coalesce({wanted}, 1), {most_pieces})"
+    fewest_copies = f"least(ceil(sqrt({pieces} * _hot.right_rows / _hot.left_rows)), {pieces})"
+    ways = {"_right_salt": fewest_copies if how == "inner" else "1L"}
+    ways["_left_salt"] = f"ceil({pieces} / {ways['_right_salt']})"
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return hot.mark(rows.withColumn("_lot", _lot(rows)), F.xxhash64(*keys)).select(
+            *rows.columns,
+            F.expr(f"pmod(_lot, {ways[own]}) AS {own}"),
+            F.expr(f"explode(sequence(0L, {ways[other]} - 1)) AS {other}"),
+        )
 
+    salted_left = salted(left, "_left_salt", "_right_salt")
+    salted_right = salted(right, "_right_salt", "_left_salt")
+    return salted_left.join(salted_right.hint("merge"), [*keys, *ways], how).drop(*ways)
 
-def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKey]:
-    """The keys with too many pairs for one task, found from a sample of both sides.
 
-    A key beyond the heaviest ``MAX_HOT_KEYS`` holds too small a share of the work to matter; it is
-    joined whole.
-    """
+def hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """All keys with too many pairs for one task, found from a sample of both sides."""
 
     def sampled(rows: DataFrame, is_left: bool, seed: int) -> DataFrame:
-        hashes = rows.select(F.xxhash64(*keys).alias("key_hash"), F.lit(is_left).alias("is_left"))
+        hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"), F.lit(is_left).alias("is_left"))
         return hashes.sample(1 / SAMPLE_ONE_IN, seed)
 
-    heaviest = (
+    table = as_table(
         sampled(left, True, seed=1)
         .unionByName(sampled(right, False, seed=2**30))
-        .groupBy("key_hash")
+        .groupBy("_key_hash")
         .agg(
             F.expr(f"greatest(count_if(is_left), 1) * {SAMPLE_ONE_IN}D AS left_rows"),
             F.expr(f"greatest(count_if(NOT is_left), 1) * {SAMPLE_ONE_IN}D AS right_rows"),
         )
         .where(f"left_rows * right_rows > {PAIRS_PER_PIECE}")
-        .orderBy(F.expr("left_rows * right_rows").desc())
-        .limit(MAX_HOT_KEYS)
+        .selectExpr("_key_hash", "struct(left_rows, right_rows) AS _hot")
     )
-    return [HotKey(*row) for row in heaviest.collect()]
+    totals = table.select("_hot.*").selectExpr(
+        "count(*)",
+        "sum(left_rows + right_rows)",
+        "sum(left_rows * right_rows)",
+        "max(least(left_rows, right_rows))",
+    )
+    return HotKeys(table, *(total or 0 for total in totals.collect()[0]))
 
 
-def _salted(
-    rows: DataFrame, ways: DataFrame, keys: Sequence[str], own: str, other: str
-) -> DataFrame:
-    """Salt by a hash of the row and of its partition, which separates even equal rows.
+def _lot(rows: DataFrame) -> Column:
+    """A hash of the row and of its partition, which separates even equal rows.
 
     Unlike a random salt, a task that is repeated after a failure computes it alike.
     """
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return marked.join(F.broadcast(ways), "_key_hash", "left").select(
-        *rows.columns,
-        F.pmod(lot, F.expr(f"coalesce({own}_ways, 1)")).alias(f"{own}_salt"),
-        F.expr(f"explode(sequence(0L, coalesce({other}_ways, 1) - 1)) AS {other}_salt"),
-    )
+    return F.xxhash64(F.spark_partition_id(), *rows.columns)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _is_narrow(rows: DataFrame, cores: int) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quadrat import files
 from quadrat.operators import skew
 from quadrat.operators.components import with_component
-from quadrat.operators.ordering import number_rows
+from quadrat.operators.ordering import number_rows, top
 from quadrat.workspace import new_folder, shared_folder, small_frame
 from tests.samples import lowest_reachable, rows
 
@@ -35,6 +35,19 @@ def test_copies_of_one_row_are_spread_too(spark, as_if_large):
     assert sum(sizes) == 4000 and max(sizes) < 2000
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
+    left = spark.range(60_000 * 7).selectExpr("id % 60000 AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    hot = skew.hot_keys(left, right, ["key"])
+    assert hot.keys == 60_000
+    assert hot.mark(left, F.xxhash64("key")).where("_hot IS NULL").isEmpty()
+    assert skew.salted_join(left, right, ["key"], hot=hot).count() == 60_000 * 49
+
+
+def test_fewer_rows_than_wanted_are_still_ranked(spark, as_if_large):
+    assert rows(top(spark.range(4), 5, [F.desc("id")])) == [(1, 3), (2, 2), (3, 1), (4, 0)]
+
+
 def test_wide_rows_are_not_broadcast(spark, capsys):
     keys = spark.range(200)
     wide = keys.selectExpr("id", "array(struct(map(1, repeat(string(id), 100000)))) AS payload")

@@ -6,13 +6,20 @@ import numpy as np
 import pytest
 
 from quadrat.operators import nearest
-from quadrat.operators.estimates import estimate_pairs, sample_points
+from quadrat.operators.estimates import (
+    estimate_pairs,
+    estimate_zone_counts,
+    frequent_places,
+    sample_points,
+    sample_size_for,
+)
 from quadrat.operators.joins import SpatialJoin
+from quadrat.operators.zones import Zones
 from quadrat.plans import estimates, neighbours, spatial_queries, zones
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.tables import Tables
 from tests.comparison import fetch
-from tests.samples import gap, rows
+from tests.samples import BOXES, gap, numbered, rows
 
 RIDES_BY_ZONE = f"""
 WITH {sql.TRIPS}, {sql.ZONES}
@@ -65,6 +72,22 @@ def test_frequent_locations(spark, large_data_dir):
     assert rows(estimates.approx_frequent_locations(spark, large_data_dir)) == expected
 
 
+def test_the_error_bounds_hold_at_a_low_sampling_rate(spark):
+    size = 5_000_000
+    records = spark.range(size)
+
+    def parse(rows):
+        return rows.selectExpr("CASE WHEN id % 1000 < 3 THEN sign(id % 1000) ELSE id END x", "0D y")
+
+    sample = sample_points(records, parse, sample_size_for(0.05, 0.001))
+    assert sample.rate < 0.05
+    widths = [1000, 20_000, 100_000, 1_000_000]
+    strips = Zones(numbered(spark, [(1000.0, 0.0, 999.0 + w, 1.0) for w in widths], BOXES))
+    for width, (_, estimate) in zip(widths, rows(estimate_zone_counts(strips, sample))):
+        assert abs(estimate - 0.997 * width) <= 0.05 * 0.997 * width + 0.001 * size
+    assert rows(frequent_places(records, parse, 0.001)) == [(0, 0, 5000), (1, 0, 10_000)]
+
+
 def test_near_landmarks(spark, data_dir):
     tables = Tables(spark, data_dir)
     sites, landmarks = (
@@ -85,12 +108,11 @@ def test_near_landmarks(spark, data_dir):
 def test_near_landmarks_of_many_queries(spark, large_data_dir):
     landmarks = Tables(spark, large_data_dir).landmarks()
     queries = landmarks.selectExpr("point_id", "x + 0.013 AS x", "y - 0.007 AS y")
-    assert queries.count() > nearest.FEW_QUERIES
     exact = nearest.knn_join(queries, landmarks, 5)
     fifth = dict(rows(exact.where("rank = 5"), "query_id", "distance"))
     found = rows(nearest.approximate_knn_join(queries, landmarks, 5), "query_id", "distance")
     assert Counter(query for query, _ in found) == dict.fromkeys(fifth, 5)
-    assert sum(length > fifth[query] for query, length in found) <= 0.07 * len(found)
+    assert sum(length > fifth[query] for query, length in found) <= 0.04 * len(found)
 
 
 def test_zone_sketches(spark, data_dir):
