@@ -6,31 +6,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import clock_seconds
-from quadrat.functions.geometry import Point, distance, padded
-from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql
-from quadrat.operators.skew import balanced_join, salted_join
-from quadrat.workspace import as_table, materialise
+from quadrat.functions.geometry import (
+    BOX_COLUMNS,
+    Box,
+    Point,
+    distance,
+    extent,
+    greatest_distance,
+    least_distance,
+    padded,
+)
+from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql, with_curve_key
+from quadrat.operators.skew import counted_join, salted_join
+from quadrat.workspace import as_table
 
 CELL = ("cell_x", "cell_y", "cell_t")
+HOST_COLUMNS = (*BOX_COLUMNS, "first", "last", "running", "members")
 
-# A place is busy during a stretch of time if a sample at this rate hits it this often.
+# A place or a cell is busy during a stretch of time if a sample at this rate hits it this often.
+# That affects only the speed.
 BUSY_SAMPLE = 0.03
 BUSY_SAMPLE_HITS = 5
 
 
-def count_encounters(
-    events: DataFrame, key: str, radius: float, seconds: int, reaches_per_cell: int = 4
-) -> DataFrame:
+def count_encounters(events: DataFrame, key: str, radius: float, seconds: int) -> DataFrame:
     """Each ``key`` with its ``neighbours``: the other events within ``radius`` and ``seconds``.
 
-    Events meet in the cells of a grid over x, y and time. Those at a busy place, such as a
-    station, are first folded into running totals per stretch of time. An event then counts all its
-    neighbours there with two lookups, however many they are.
+    Where events are dense, close ones are first folded into groups with running totals by time.
+    An event counts a group that lies wholly in its circle with two lookups, and opens only those
+    on the rim. Among n events nearby it makes about n ** (2/3) tests, and one for a whole station.
+    """
+
+    def events_until(second: str) -> str:
+        position = f"int(least({second}, last) - first)"
+        return f"if({second} < first, 0, coalesce(running[{position}], 1))"
+
+    in_time = f"{events_until(f'second + {seconds}')} - {events_until(f'second - {seconds + 1}')}"
+    is_near = distance(Point.of(), Point.of("near_x", "near_y")) <= radius
+    is_met = is_near & F.expr(f"abs(second - near_second) <= {seconds}")
+    return (
+        candidates(events, key, radius, seconds)
+        .where("in_reach")
+        .selectExpr("*", "inline_outer(rim) AS (near_x, near_y, near_second)")
+        .groupBy("cell", key)
+        .agg((F.sum(F.coalesce(is_met.cast("long"), F.expr(in_time))) - 1).alias("neighbours"))
+        .select(key, "neighbours")
+    )
+
 
-    ``reaches_per_cell`` only affects the speed. At 4 an event is copied to about 3 cells; at 2 it
-    is copied to 8 but tests a third as many others, which pays in very dense data.
+def candidates(
+    events: DataFrame, key: str, radius: float, seconds: int, reaches_per_cell: int = 4
+) -> DataFrame:
+    """Each event with the single events and groups that are listed in its cell of x, y and time.
+
+    ``in_reach`` is false if all of a group is too far away. ``rim`` has its members if only some
+    are. ``reaches_per_cell`` only affects the speed: at 4 a group is listed in about 3 cells, and
+    at 2 it is listed in 8 but met by a third as many events.
     """
-    events = as_table(events.select(key, "x", "y", clock_seconds("ts").alias("second")))
     side = reaches_per_cell * max(radius, SMALLEST_SIDE)
     stretch = reaches_per_cell * max(seconds, 1)
     margin = f"{padded(radius)!r}D"
@@ -41,61 +73,79 @@ def count_encounters(
     def time_cell(second: str) -> str:
         return f"floor(({second}) / {stretch})"
 
-    def events_until(second: str) -> str:
-        position = f"int(least({second}, last) - first)"
-        return f"if({second} < first, 0, coalesce(running[{position}], 1))"
-
     own_cell = packed_sql(place_cell("x"), place_cell("y"), time_cell("second"))
-    visitors = events.selectExpr("*", f"{own_cell} AS cell")
-    hosts = _timelines(events, time_cell("second"))
+    stored = as_table(events.select(key, "x", "y", clock_seconds("ts").alias("second")))
+    visitors = stored.selectExpr("*", f"{own_cell} AS cell")
+    hosts = _hosts(visitors.drop(key).withColumn("stretch", F.expr(time_cell("second"))))
     for cell, low, high in (
-        ("cell_x", place_cell(f"near_x - {margin}"), place_cell(f"near_x + {margin}")),
-        ("cell_y", place_cell(f"near_y - {margin}"), place_cell(f"near_y + {margin}")),
+        ("cell_x", place_cell(f"min_x - {margin}"), place_cell(f"max_x + {margin}")),
+        ("cell_y", place_cell(f"min_y - {margin}"), place_cell(f"max_y + {margin}")),
         ("cell_t", time_cell(f"first - {seconds}"), time_cell(f"last + {seconds}")),
     ):
         hosts = hosts.selectExpr("*", f"explode(sequence({low}, {high})) AS {cell}")
     hosts = hosts.withColumn("cell", F.expr(packed_sql(*CELL))).drop(*CELL)
 
-    in_time = f"{events_until(f'second + {seconds}')} - {events_until(f'second - {seconds + 1}')}"
-    return (
-        salted_join(visitors, hosts, ["cell"])
-        .where(distance(Point.of(), Point.of("near_x", "near_y")) <= radius)
-        .groupBy("cell", key)
-        .agg(F.expr(f"sum({in_time}) - 1 AS neighbours"))
-        .select(key, "neighbours")
+    here, group = Point.of().box, Box.of()
+    return salted_join(visitors, hosts, ["cell"]).withColumns(
+        {
+            "in_reach": least_distance(here, group) <= radius,
+            "rim": F.when(greatest_distance(here, group) > radius, F.col("members")),
+        }
     )
 
 
-def _timelines(events: DataFrame, stretch_sql: str) -> DataFrame:
-    """Rows that stand for the events at ``near_x``, ``near_y`` from second ``first`` to ``last``.
+def _hosts(events: DataFrame) -> DataFrame:
+    """Rows that each stand for the events in a box from second ``first`` to ``last``.
 
-    Where a place is busy during a stretch, ``running`` has the events so far for each of those
-    seconds. Elsewhere a row is one event and has none. What counts as busy affects only the speed.
+    A row is a busy place, a run of a busy cell's events along a space-filling curve, or one event.
     """
-    visit = ["x", "y", "stretch"]
-    events = events.selectExpr("*", f"{stretch_sql} AS stretch")
-    rushes = materialise(
-        events.sample(BUSY_SAMPLE, seed=0)
-        .groupBy(*visit)
-        .agg(F.count("*").alias("hits"))
-        .where(f"hits >= {BUSY_SAMPLE_HITS}")
-    )
-    marked = balanced_join(events, rushes, visit, "left")
-    quiet, busy = marked.where("hits IS NULL"), marked.where("hits IS NOT NULL")
-
-    in_order = Window.partitionBy(*visit).orderBy("second")
+    cell = ["cell", "stretch"]
+    at_busy_places, others = _split_off_busy(events, [*cell, "x", "y"])
+    in_busy_cells, quiet = _split_off_busy(others, cell)
+    hosts = quiet.selectExpr(
+        *"xyxy",
+        "second",
+        "second",
+        "CAST(NULL AS ARRAY<INT>)",
+        "CAST(NULL AS ARRAY<STRUCT<x: DOUBLE, y: DOUBLE, second: BIGINT>>)",
+    ).toDF(*HOST_COLUMNS)
+    if at_busy_places is not None:
+        hosts = hosts.union(_folded(at_busy_places, [*cell, "x", "y"], listed=False))
+    if in_busy_cells is not None:
+        along_curve = with_curve_key(in_busy_cells).orderBy(*cell, "curve_key", "x", "y", "second")
+        part = F.expr(f"monotonically_increasing_id() DIV ceil(cbrt(hits / {BUSY_SAMPLE}))")
+        runs = as_table(along_curve.withColumn("part", part))
+        hosts = hosts.union(_folded(runs, [*cell, "part"], listed=True))
+    return hosts
+
+
+def _split_off_busy(events: DataFrame, by: list[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The events of busy groups with their sample ``hits``, if there are any, and the others."""
+    hits = events.sample(BUSY_SAMPLE, seed=0).groupBy(*by).agg(F.count("*").alias("hits"))
+    busy = as_table(hits.where(F.col("hits") >= BUSY_SAMPLE_HITS))
+    if not (busy_count := busy.count()):
+        return None, events
+    marked = counted_join(events, busy, by, busy_count, "left")
+    return marked.where("hits IS NOT NULL"), marked.where("hits IS NULL").drop("hits")
+
+
+def _folded(events: DataFrame, by: list[str], listed: bool) -> DataFrame:
+    """A host per group. ``running`` has its events so far for each second that it spans."""
+    in_order = Window.partitionBy(*by).orderBy("second")
     until_next = F.coalesce(F.lead("second").over(in_order) - F.col("second"), F.lit(1))
-    folded = (
-        busy.groupBy(*visit, "second")
-        .count()
-        .withColumn("run", F.array_repeat(F.sum("count").over(in_order), until_next.cast("int")))
-        .groupBy(*visit)
+    so_far = F.sum("n").over(in_order).cast("int")
+    members = F.expr(f"collect_list((x, y, second)) FILTER (WHERE {listed}) AS members")
+    return as_table(
+        events.groupBy(*by, "second")
+        .agg(F.count("*").alias("n"), *extent(Point.of().box).named(), members)
+        .withColumn("run", F.array_repeat(so_far, until_next.cast("int")))
+        .groupBy(*by)
         .agg(
-            F.min("second"),
-            F.max("second"),
-            F.expr("flatten(sort_array(collect_list(struct(second, run))).run)"),
+            *extent(Box.of()).named(),
+            F.expr("min(second) AS first"),
+            F.expr("max(second) AS last"),
+            F.expr("flatten(sort_array(collect_list(struct(second, run))).run) AS running"),
+            F.expr("flatten(collect_list(members)) AS members"),
         )
-        .drop("stretch")
+        .select(*HOST_COLUMNS)
     )
-    single = quiet.selectExpr("x", "y", "second", "second", "NULL")
-    return materialise(folded).union(single).toDF("near_x", "near_y", "first", "last", "running")

@@ -109,3 +109,17 @@ def test_encounters_at_busy_and_quiet_places(spark, any_size):
     timed = [(x, y, datetime(1970, 1, 1) + timedelta(seconds=second)) for x, y, second in events]
     table = numbered(spark, timed, f"{POINTS}, ts timestamp_ntz")
     assert rows(encounters.count_encounters(table, "point_id", 0.1, 60)) == expected
+
+
+def test_ten_times_the_density_costs_far_less_than_a_hundred_times_the_tests(spark):
+    def tests_made(size):
+        events = spark.range(size).selectExpr(
+            "id",
+            "4 * rand(1) AS x",
+            "4 * rand(2) AS y",
+            "make_timestamp_ntz(2009, 1, 1, 0, 0, id % 60) AS ts",
+        )
+        met = encounters.candidates(events, "id", radius=1.0, seconds=300)
+        return met.selectExpr("sum(1 + if(in_reach, coalesce(size(rim), 0), 0))").first()[0]
+
+    assert tests_made(20_000) < 10**1.75 * tests_made(2_000)
