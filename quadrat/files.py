@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+PARQUET_MARK = b"PAR1"
+
 
 def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list[str]:
     """The paths that match a glob, in order of name; with ``last``, only so many from the end."""
@@ -17,24 +21,43 @@ def matching(spark: SparkSession, pattern: str, last: int | None = None) -> list
     return [found[i].getPath().toString() for i in range(first, len(found))]
 
 
+def holds_parquet(spark: SparkSession, pattern: str) -> bool:
+    """Whether the first data file at a path, folder or glob begins as a Parquet file does."""
+    system, path = _locate(spark, pattern)
+
+    def data_files(entries: Any) -> Iterator[Any]:
+        for entry in entries:
+            if entry.isFile():
+                yield entry.getPath()
+            else:
+                inner = system.listStatus(entry.getPath())
+                yield from data_files(e for e in inner if e.getPath().getName()[0] not in "._")
+
+    for file in data_files(system.globStatus(path) or []):
+        if file.getName()[0] not in "._":
+            with closing(system.open(file)) as stream:
+                return stream.readNBytes(len(PARQUET_MARK)) == PARQUET_MARK
+    return False
+
+
+def version_of(spark: SparkSession, pattern: str) -> int | None:
+    """A number that changes with the names, sizes and times of some files. None is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0]
+
+
 def read_json(spark: SparkSession, file: str) -> Any:
     """The content of a JSON file."""
     system, path = _locate(spark, file)
-    stream = system.open(path)
-    try:
+    with closing(system.open(path)) as stream:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, file: str, content: Any) -> None:
     """Write a JSON file, replacing an earlier one."""
     system, path = _locate(spark, file)
-    stream = system.create(path)
-    try:
+    with closing(system.create(path)) as stream:
         stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
 
 
 def publish_json(spark: SparkSession, file: str, content: Any) -> None:

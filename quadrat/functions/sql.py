@@ -12,12 +12,15 @@ text. Null or invalid text gives null, which matches nothing in a filter or a jo
 ``cell_z(time)``, ``day_of_year(time)``    day of month, or of year, of a trip time
 ``in_cube(six bounds, x, y, z)``           whether the indices are within the bounds; never null
 ``triangle_area(x1, y1, x2, y2, x3, y3)``  area of a triangle
-``rect_cells(rect)``, ``point_cells(p)``   arrays of join keys, see below
+``rect_cells(rect)``, ``point_cells(p)``   arrays of keys for a join on ``ST_Contains``
+``circle_cells(p, d)``                     array of keys for a join on ``ST_Within``
+``point_cell(p, d)``                       the one key of the other side of that join
 =========================================  ======================================================
 
 A join on ``ST_Contains`` alone tests every pair. Explode ``rect_cells`` and ``point_cells`` and
 join on those as well: a rectangle shares exactly one ``cell`` with each point that it holds. Where
-the rectangle's cell is marked ``inside``, the test can be skipped.
+the rectangle's cell is marked ``inside``, the test can be skipped. Likewise, ``circle_cells`` has
+the ``point_cell`` of each point within ``d`` exactly once, given the same ``d`` on both sides.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from quadrat.functions.columns import finite_sql
-from quadrat.functions.grid import clamped_sql
+from quadrat.functions.grid import SMALLEST_SIDE, clamped_sql, packed_sql
 from quadrat.functions.parsing import field_sql, number_sql, time_sql, without_parentheses_sql
 
 # Join keys come from three fixed grids. A rectangle uses the finest on which it spans at most
@@ -109,6 +112,13 @@ def _join_key_functions() -> dict[str, str]:
             f"THEN flatten(transform(sequence({i1}, {i2}), i -> {column}))"
         )
 
+    def reach_cell(across: int | str, up: int | str) -> str:
+        """Cells exceed ``d`` by more than any rounding, so those of close points adjoin."""
+        side = f"(greatest(d, {SMALLEST_SIDE!r}D) * 1.001D)"
+        i, j = (f"floor({clamped_sql(f'v[{axis}] / {side}')})" for axis in (0, 1))
+        return packed_sql(f"{i} + {across}", f"{j} + {up}")
+
+    around = f"transform(sequence(0, 8), k -> {reach_cell('k DIV 3 - 1', 'k % 3 - 1')})"
     grids = range(len(KEY_CELL_SIZES))
     point_cells = ", ".join(key(index(0, grid), index(1, grid), grid) for grid in grids)
     return {
@@ -118,6 +128,8 @@ def _join_key_functions() -> dict[str, str]:
         "point_cells(point STRING) RETURNS ARRAY<BIGINT>": given(
             "point", 2, f"array({point_cells})"
         ),
+        "circle_cells(point STRING, d DOUBLE) RETURNS ARRAY<BIGINT>": given("point", 2, around),
+        "point_cell(point STRING, d DOUBLE) RETURNS BIGINT": given("point", 2, reach_cell(0, 0)),
     }
 
 

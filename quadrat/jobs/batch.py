@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from itertools import takewhile
 from typing import Any, NamedTuple
 
@@ -32,7 +33,7 @@ class Job(NamedTuple):
     arguments: Sequence[Any]
 
 
-QUERY = ("on_invalid", "name")
+QUERY = ("on_invalid", "name", "keep")
 ANALYSIS = ("on_invalid",)
 SEARCH = ("reading",)
 
@@ -86,15 +87,18 @@ def run_jobs(
     """Run the jobs in order and return their folders: the prefix followed by 0, 1, and so on.
 
     With ``keep_rows``, each job's result rows also replace the Parquet table ``<folder>-rows``.
+    They show the geometry that matched, and the id of a line is its number in the input, from 0.
     """
     outputs = [f"{output_prefix}{index}" for index in range(len(jobs))]
+    shared = {"on_invalid": reading.on_invalid, "reading": replace(reading, traced=keep_rows)}
     for job, output in zip(jobs, outputs):
         kind = JOB_KINDS[job.name.lower()]
-        options = {"name": job.name, "on_invalid": reading.on_invalid, "reading": reading}
+        keep = spatial_queries.Keep(f"{output}-rows", records=True) if keep_rows else None
+        options = {**shared, "name": job.name, "keep": keep}
         taken = {option: options[option] for option in kind.options}
         rows = kind.run(spark, *job.arguments, output, **taken)
-        if keep_rows:
-            as_table(rows, f"{output}-rows")
+        if keep and "keep" not in taken:
+            as_table(rows, keep.path)
     return outputs
 
 

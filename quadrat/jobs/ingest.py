@@ -1,8 +1,9 @@
 """Turn raw records into typed Parquet tables, setting malformed ones aside.
 
-Each job reads its input once and replaces the folder ``output`` with two tables: the valid records
-at ``typed_table(output)``, and the others, with their id and original text, at
-``quarantine(output)``. It returns all records with a ``valid`` flag.
+Each job parses its input once and replaces the folder ``output`` with two tables: the valid records
+at ``typed_table(output)``, which every other job can read, and the others, with their id and
+original text, at ``quarantine(output)``. In both, a record from a text file names its
+``source_file`` and ``source_line``. The job returns all records with a ``valid`` flag.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrat import files
 from quadrat.functions.geometry import BOX_COLUMNS
-from quadrat.sources.records import judge_pickups, read_all_points, read_all_rectangles, read_raw
+from quadrat.sources.records import POINTS, RECTANGLES, judge_pickups, read_raw, source_columns
 from quadrat.workspace import as_table
 
 
@@ -26,39 +27,32 @@ def quarantine(output: str) -> str:
 
 
 def ingest_points(spark: SparkSession, path: str, output: str, offset: int = 0) -> DataFrame:
-    """Points as ``point_id``, ``x`` and ``y``."""
-    judged = read_all_points(spark, path, offset).selectExpr(
-        "point_id",
-        "x",
-        "y",
-        "x IS NOT NULL AS valid",
-        "if(x IS NULL, point_text, NULL) AS raw_text",
-    )
-    return _store(judged, output).drop("raw_text")
+    """Points as ``point_id``, ``x`` and ``y``. The tables also keep the original ``point_text``."""
+    points = POINTS.parsed(POINTS.raw(spark, path, traced=True), offset)
+    fields = ["point_id", "x", "y", "x IS NOT NULL AS valid", "point_text"]
+    return _store(points, fields, output).drop("point_text")
 
 
 def ingest_rectangles(spark: SparkSession, path: str, output: str, offset: int = 0) -> DataFrame:
     """Rectangles as ``shape_id``, ordered corners and the original ``rect_text``."""
-    boxes = read_all_rectangles(spark, path, offset)
-    judged = boxes.selectExpr("shape_id", *BOX_COLUMNS, "min_x IS NOT NULL AS valid", "rect_text")
-    return _store(judged, output)
+    boxes = RECTANGLES.parsed(RECTANGLES.raw(spark, path, traced=True), offset)
+    fields = ["shape_id", *BOX_COLUMNS, "min_x IS NOT NULL AS valid", "rect_text"]
+    return _store(boxes, fields, output)
 
 
 def ingest_trips(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Trip lines as ``msg_id``, ``pickup_ts``, ``x`` and ``y``; time and place are judged apart."""
-    trips = judge_pickups(read_raw(spark, path, "msg_id", "raw_line"))
-    judged = trips.selectExpr(
-        "msg_id", "pickup_ts", "x", "y", "valid", "if(valid, NULL, raw_line) AS raw_text"
-    )
-    return _store(judged, output).drop("raw_text")
+    trips = judge_pickups(read_raw(spark, path, "msg_id", "raw_line", traced=True))
+    fields = ["msg_id", "pickup_ts", "x", "y", "valid", "if(valid, NULL, raw_line) AS raw_text"]
+    return _store(trips, fields, output).drop("raw_text")
 
 
-def _store(judged: DataFrame, output: str) -> DataFrame:
-    """Write both outputs in one pass, as two partitions, and read them back."""
-    fields = judged.drop("valid")
-    labelled = judged.selectExpr(*fields.columns, "if(valid, 'valid', 'quarantined') AS status")
+def _store(records: DataFrame, fields: list[str], output: str) -> DataFrame:
+    """Write both outputs in one pass, as two partitions, and read the ``fields`` back."""
+    judged = records.selectExpr(*fields, *source_columns(records))
+    labelled = judged.selectExpr("* EXCEPT (valid)", "if(valid, 'valid', 'quarantined') AS status")
     stored = as_table(labelled, output, partition_by=["status"])
     for folder in (typed_table(output), quarantine(output)):
         if not files.matching(judged.sparkSession, folder):
-            fields.limit(0).write.parquet(folder)
-    return stored.selectExpr("*", "status = 'valid' AS valid").select(*judged.columns)
+            judged.drop("valid").limit(0).write.parquet(folder)
+    return stored.selectExpr("*", "status = 'valid' AS valid").select(judged.columns[: len(fields)])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.parsing import with_point
+from quadrat.operators.requests import Requests
 from quadrat.sources.cube_store import CubeStore
 from quadrat.sources.message_ledger import MessageLedger
-from quadrat.sources.records import valid_pickups
+from quadrat.sources.records import read_points, valid_pickups
 from quadrat.sources.snapshots import Delivery
 from quadrat.sources.tile_store import TileStore
 
@@ -28,15 +29,35 @@ def merge_feed_delivery(store: CubeStore, messages: DataFrame, name: str) -> Non
     store.merge(valid_pickups(ledger.claim(messages, delivery)), delivery)
 
 
-def apply_landmark_edits(store: TileStore, log: DataFrame, quarantine: str) -> TileStore:
-    """Merge a log of 'put' and 'delete' edits; the unusable ones replace ``quarantine``."""
-    edits = with_point(log, "point_text")
-    unusable = edits.where(~F.expr(USABLE_EDIT)).select(*log.columns).distinct()
-    unusable.write.mode("overwrite").parquet(quarantine)
-    usable = edits.where(USABLE_EDIT).selectExpr(
+def usable_edits(log: DataFrame) -> DataFrame:
+    """The 'put' and 'delete' edits of a log that can be applied; a delete has no coordinates."""
+    usable = with_point(log, "point_text").where(USABLE_EDIT)
+    return usable.selectExpr(
         "landmark_id AS point_id",
         "edited_at",
         "edit_id",
         *(f"if(edit_type = 'put', {name}, NULL) AS {name}" for name in ("x", "y", "kind")),
     )
-    return store.apply(usable)
+
+
+def apply_landmark_edits(store: TileStore, log: DataFrame, quarantine: str) -> TileStore:
+    """Merge a log of 'put' and 'delete' edits; the unusable ones replace ``quarantine``."""
+    unusable = with_point(log, "point_text").where(~F.expr(USABLE_EDIT)).select(*log.columns)
+    unusable.distinct().write.mode("overwrite").parquet(quarantine)
+    return store.apply(usable_edits(log))
+
+
+def answer_from_store(
+    folder: str, points_path: str, log: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """Merge a change ``log`` into the tile store at ``folder``, and answer ``Requests`` from it.
+
+    Only the first run builds the store from ``points_path``. Later runs see all earlier edits.
+    Tiles that no request can match stay unread.
+    """
+    store = TileStore(log.sparkSession, folder)
+    if not store.exists:
+        store = store.build(read_points(log.sparkSession, points_path, traced=True))
+    store = apply_landmark_edits(store, log, f"{folder}/unusable-edits")
+    asked = Requests(requests)
+    return asked.answer(store.near(asked.boxes()))

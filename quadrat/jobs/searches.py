@@ -10,15 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrat import files
 from quadrat.functions.parsing import parse_numbers
 from quadrat.operators import search
 from quadrat.operators.members import member_lists
 from quadrat.operators.regions import Regions
-from quadrat.operators.shapes import Circles, Rectangles
+from quadrat.operators.shapes import Circles, Rectangles, Shapes
 from quadrat.sources.records import OnInvalid, read_points, read_rectangles
+from quadrat.sources.region_store import RegionStore
 from quadrat.sources.reports import write_count
 from quadrat.sources.tile_store import TileStore
-from quadrat.workspace import materialise
+from quadrat.workspace import as_table, materialise
 
 
 @dataclass(frozen=True)
@@ -26,40 +28,44 @@ class Reading:
     """How a search gets at its input.
 
     Coordinates start at column ``offset``. With an ``index`` folder, a point file is stored there
-    by place the first time it is searched. Later runs answer from that copy and do not read the
-    file again, so use a new folder once the file has changed.
+    by place the first time it is searched. Later runs answer from that copy, until the file's size
+    or time changes; it is then stored anew, beside the old copy. If ``traced``, the id of a line is
+    its number, and per-shape results show the geometry of the shape and of its members.
     """
 
     offset: int = 0
     index: str | None = None
     on_invalid: OnInvalid = "skip"
+    traced: bool = False
 
     def points(self, spark: SparkSession, path: str) -> DataFrame:
-        """The points of a file."""
-        return read_points(spark, path, self.on_invalid, self.offset)
+        """The points of a file. An index outlives the run, and so must the ids that go with it."""
+        traced = self.traced or self.index is not None
+        points = read_points(spark, path, self.on_invalid, self.offset, traced)
+        return points.select("point_id", "x", "y")
 
     def rectangles(self, spark: SparkSession, path: str) -> Rectangles:
         """The rectangles of a file, without their edges."""
-        boxes = read_rectangles(spark, path, self.on_invalid, self.offset)
+        boxes = read_rectangles(spark, path, self.on_invalid, self.offset, self.traced)
         return Rectangles.of(boxes, strict=True)
 
     def tiles(self, spark: SparkSession, path: str) -> TileStore:
         """The index for single searches: square tiles, which can be picked without the others."""
-        store = TileStore(spark, self._index_of(path, "tiles"))
+        store = TileStore(spark, self._index_of(spark, path, "tiles"))
         return store if store.exists else store.build(self.points(spark, path))
 
-    def regions(self, spark: SparkSession, path: str) -> Regions:
-        """The layout for joins: equally full regions, which spread dense places over many tasks."""
+    def regions(self, spark: SparkSession, path: str, shapes: Shapes) -> Regions:
+        """The layout for joins: equally full regions. An index is read only near the ``shapes``."""
         if self.index is None:
             return Regions.build(self.points(spark, path))
-        folder = self._index_of(path, "regions")
-        if Regions.exist_at(spark, folder):
-            return Regions.open(spark, folder)
-        return Regions.build(self.points(spark, path)).save(folder)
+        store = RegionStore(spark, self._index_of(spark, path, "regions"))
+        if not store.exists:
+            store.save(Regions.build(self.points(spark, path)))
+        return store.near(shapes)
 
-    def _index_of(self, path: str, layout: str) -> str:
-        source = hashlib.sha256(f"{self.offset}:{path}".encode()).hexdigest()
-        return f"{self.index}/{layout}-{source[:16]}"
+    def _index_of(self, spark: SparkSession, path: str, layout: str) -> str:
+        source = f"{self.offset}:{path}:{files.version_of(spark, path)}"
+        return f"{self.index}/{layout}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
 def run_envelope_search(
@@ -101,8 +107,7 @@ def list_rectangle_members(
 ) -> DataFrame:
     """Each rectangle with points strictly inside it: ``shape_id``, ``n``, ``member_ids``."""
     rectangles = reading.rectangles(spark, rectangles_path)
-    members = member_lists(reading.regions(spark, points_path), rectangles)
-    return _reported(members, "rectanglemembers", output)
+    return _reported(_members(points_path, rectangles, reading), "rectanglemembers", output)
 
 
 def count_rectangle_members(
@@ -114,8 +119,7 @@ def count_rectangle_members(
 ) -> DataFrame:
     """Each rectangle with points strictly inside it: ``shape_id``, ``n``."""
     rectangles = reading.rectangles(spark, rectangles_path)
-    counts = materialise(reading.regions(spark, points_path).counts(rectangles))
-    return _reported(counts, "rectanglecounts", output)
+    return _reported(_counts(points_path, rectangles, reading), "rectanglecounts", output)
 
 
 def list_circle_members(
@@ -128,8 +132,7 @@ def list_circle_members(
 ) -> DataFrame:
     """Each centre with points within ``radius`` of it: ``shape_id``, ``n``, ``member_ids``."""
     circles = Circles.around(reading.points(spark, centres_path), radius)
-    members = member_lists(reading.regions(spark, points_path), circles)
-    return _reported(members, "circlemembers", output)
+    return _reported(_members(points_path, circles, reading), "circlemembers", output)
 
 
 def count_circle_members(
@@ -142,8 +145,21 @@ def count_circle_members(
 ) -> DataFrame:
     """Each centre with points within ``radius`` of it: ``shape_id``, ``n``."""
     circles = Circles.around(reading.points(spark, centres_path), radius)
-    counts = materialise(reading.regions(spark, points_path).counts(circles))
-    return _reported(counts, "circlecounts", output)
+    return _reported(_counts(points_path, circles, reading), "circlecounts", output)
+
+
+def _members(points_path: str, shapes: Shapes, reading: Reading) -> DataFrame:
+    regions = reading.regions(shapes.rows.sparkSession, points_path, shapes)
+    return _stored(member_lists(regions, shapes, places_too=reading.traced), shapes, reading)
+
+
+def _counts(points_path: str, shapes: Shapes, reading: Reading) -> DataFrame:
+    regions = reading.regions(shapes.rows.sparkSession, points_path, shapes)
+    return _stored(regions.counts(shapes), shapes, reading)
+
+
+def _stored(per_shape: DataFrame, shapes: Shapes, reading: Reading) -> DataFrame:
+    return as_table(per_shape.join(shapes.rows, "shape_id") if reading.traced else per_shape)
 
 
 def _reported(rows: DataFrame, name: str, output: str) -> DataFrame:

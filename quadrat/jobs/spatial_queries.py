@@ -1,18 +1,43 @@
 """Range and distance queries over point and rectangle files.
 
-Each job writes its ``name`` and its number of rows to ``output`` as two CSV lines, and returns the
-rows themselves, not yet computed. Shapes are given as text, as on the command line.
+Each job writes its ``name`` and its number of rows to ``output`` as two CSV lines. With ``keep``,
+the rows are computed once, written, counted there and returned from there. Without it only their
+number is computed, which spares forming the pairs of a crowd, and they are returned uncomputed.
+Shapes are given as text, as on the command line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.functions.parsing import parse_numbers
 from quadrat.operators import search
 from quadrat.operators.joins import SpatialJoin, measured_pairs
-from quadrat.sources.records import OnInvalid, read_points, read_rectangles
+from quadrat.operators.shapes import Circles, Rectangles
+from quadrat.sources.records import (
+    POINTS,
+    RECTANGLES,
+    OnInvalid,
+    read_once,
+    read_points,
+    source_columns,
+)
 from quadrat.sources.reports import write_count
+from quadrat.workspace import as_table
+
+
+class Keep(NamedTuple):
+    """The Parquet table that a job's rows replace; without a ``path``, a scratch table.
+
+    With ``records``, rows name the file and line that they came from, and the rows of a join show
+    both records: ``left_text``, ``left_file``, ``left_line`` and the same for ``right``.
+    """
+
+    path: str | None = None
+    records: bool = False
 
 
 def run_range_query(
@@ -22,12 +47,12 @@ def run_range_query(
     output: str,
     on_invalid: OnInvalid = "skip",
     name: str = "rangequery",
+    keep: Keep | None = None,
 ) -> DataFrame:
     """The points in the rectangle ``x1,y1,x2,y2``, edges included: ``point_id``, ``x``, ``y``."""
-    points = read_points(spark, points_path, on_invalid).select("point_id", "x", "y")
+    points = _points(spark, points_path, on_invalid, keep)
     found = search.within_rectangle(points, parse_numbers(rectangle, 4))
-    write_count(spark, name, found.count(), output)
-    return found
+    return _reported(found, found.count, name, output, keep)
 
 
 def run_distance_query(
@@ -38,12 +63,12 @@ def run_distance_query(
     output: str,
     on_invalid: OnInvalid = "skip",
     name: str = "distancequery",
+    keep: Keep | None = None,
 ) -> DataFrame:
     """The points at most ``limit`` from the centre ``x,y``, with their ``distance``."""
-    points = read_points(spark, points_path, on_invalid).select("point_id", "x", "y")
+    points = _points(spark, points_path, on_invalid, keep)
     found = search.within_distance(points, parse_numbers(centre, 2), limit)
-    write_count(spark, name, found.count(), output)
-    return found
+    return _reported(found, found.count, name, output, keep)
 
 
 def run_range_join(
@@ -53,14 +78,15 @@ def run_range_join(
     output: str,
     on_invalid: OnInvalid = "skip",
     name: str = "rangejoinquery",
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Each rectangle with each point in it, edges included: ``shape_id``, ``point_id``."""
-    join = SpatialJoin.in_rectangles(
-        read_rectangles(spark, rectangles_path, on_invalid),
-        read_points(spark, points_path, on_invalid),
-    )
-    write_count(spark, name, join.total(), output)
-    return join.pairs().select("shape_id", "point_id")
+    left, right = _sides(keep)
+    boxes = read_once(spark, rectangles_path, RECTANGLES, on_invalid, left)
+    points = read_once(spark, points_path, POINTS, on_invalid, right)
+    join = SpatialJoin(Rectangles(boxes), points)
+    pairs = join.pairs().select("shape_id", "point_id", *_shown(boxes), *_shown(points))
+    return _reported(pairs, join.total, name, output, keep)
 
 
 def run_distance_join(
@@ -71,13 +97,41 @@ def run_distance_join(
     output: str,
     on_invalid: OnInvalid = "skip",
     name: str = "distancejoinquery",
+    keep: Keep | None = None,
 ) -> DataFrame:
     """Each two points at most ``limit`` apart: ``left_id``, ``right_id``, ``distance``.
 
     With the same path twice, every point pairs with itself and every pair comes in both orders.
     """
-    left = read_points(spark, left_path, on_invalid)
-    right = left if right_path == left_path else read_points(spark, right_path, on_invalid)
-    join = SpatialJoin.within(left, right, limit)
-    write_count(spark, name, join.total(), output)
-    return measured_pairs(join)
+    left, right = _sides(keep)
+    centres = read_once(spark, left_path, POINTS, on_invalid, left)
+    if right_path == left_path:
+        points = centres.toDF(*(column.replace("left_", "right_") for column in centres.columns))
+    else:
+        points = read_once(spark, right_path, POINTS, on_invalid, right)
+    join = SpatialJoin(Circles.around(centres, limit, *_shown(centres)), points)
+    pairs = measured_pairs(join, *_shown(centres), *_shown(points))
+    return _reported(pairs, join.total, name, output, keep)
+
+
+def _points(spark: SparkSession, path: str, on_invalid: OnInvalid, keep: Keep | None) -> DataFrame:
+    points = read_points(spark, path, on_invalid, traced=bool(keep and keep.records))
+    return points.select("point_id", "x", "y", *source_columns(points))
+
+
+def _sides(keep: Keep | None) -> tuple[str | None, str | None]:
+    return ("left", "right") if keep and keep.records else (None, None)
+
+
+def _shown(side: DataFrame) -> list[str]:
+    return [name for name in side.columns if name.startswith(("left_", "right_"))]
+
+
+def _reported(
+    rows: DataFrame, count: Callable[[], int], name: str, output: str, keep: Keep | None
+) -> DataFrame:
+    if keep is not None:
+        rows = as_table(rows, keep.path)
+        count = rows.count
+    write_count(rows.sparkSession, name, count(), output)
+    return rows

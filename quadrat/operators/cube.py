@@ -72,6 +72,11 @@ class Cube:
         """Whether ``cx``, ``cy`` is in the study area."""
         return F.expr(f"{self.x.holds_sql('cx')} AND {self.y.holds_sql('cy')}")
 
+    def covers(self, x: str, y: str) -> Column:
+        """Whether the position in two columns is in the study area."""
+        across, up = grid_index(x, self.step), grid_index(y, self.step)
+        return across.between(self.x.first, self.x.last) & up.between(self.y.first, self.y.last)
+
     def with_place(self, points: DataFrame) -> DataFrame:
         """Add ``cx`` and ``cy`` to all points, in the study area or not."""
         return points.withColumns(

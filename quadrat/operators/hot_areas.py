@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import BOX_COLUMNS
 from quadrat.functions.statistics import getis_ord_z
+from quadrat.operators.box_tree import BoxTree
 from quadrat.operators.joins import SpatialJoin
-from quadrat.operators.overlaps import meeting_pairs
 from quadrat.operators.shapes import distinct_boxes
 from quadrat.operators.skew import counted_join
 from quadrat.workspace import materialise
@@ -17,21 +17,15 @@ from quadrat.workspace import materialise
 def score_areas(areas: DataFrame, points: DataFrame) -> DataFrame:
     """Each area's points ``n``, its neighbours' ``block_size`` and ``block_sum``, and Gi* ``z``.
 
-    An area is its own neighbour. Equal rectangles are handled once and weighted by their number.
+    An area is its own neighbour. Equal rectangles are handled once and weighted by their number,
+    and a pile of neighbours is summed whole, without forming its pairs.
     """
     distinct = materialise(distinct_boxes(areas))
     join = SpatialJoin.in_rectangles(distinct, points)
     counted = materialise(distinct.join(join.counts(), "shape_id", "left").fillna(0, ["n"]))
 
-    from_neighbours = meeting_pairs(counted).selectExpr(
-        "inline(array(named_struct('shape_id', shape_id, 'copies', other_copies, 'n', other_n), "
-        "named_struct('shape_id', other_shape_id, 'copies', copies, 'n', n)))"
-    )
-    blocks = (
-        from_neighbours.unionByName(counted.select("shape_id", "copies", "n"))
-        .groupBy("shape_id")
-        .agg(F.expr("sum(copies) AS block_size"), F.expr("sum(copies * n) AS block_sum"))
-    )
+    weighted = counted.selectExpr(*BOX_COLUMNS, "copies AS block_size", "copies * n AS block_sum")
+    blocks = BoxTree(weighted, ["block_size", "block_sum"]).totals(counted, by="shape_id")
     scored = _with_z(counted.join(blocks, "shape_id"), counted).drop("shape_id", "copies")
     every_area = counted_join(
         areas.select("shape_id", *BOX_COLUMNS), scored, BOX_COLUMNS, join.grid.box_count

@@ -1,4 +1,8 @@
-"""List the points of each shape."""
+"""List the points of each shape, in ascending order of id.
+
+A shape that fits on one page has its pairs grouped once. Only a larger one is sorted across the
+cluster and cut into pages, so no task gathers more than a page of pairs.
+"""
 
 from __future__ import annotations
 
@@ -7,43 +11,80 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.operators.regions import Regions
+from quadrat.operators.ordering import number_rows
+from quadrat.operators.regions import LEVEL_BITS, Regions
 from quadrat.operators.shapes import Shapes
-from quadrat.operators.skew import balanced_join, spread
-from quadrat.workspace import as_table, materialise
+from quadrat.operators.skew import counted_join
+from quadrat.workspace import as_table
+
+PAGE_SIZE = 2**16
+
 
-PAGE_BITS = 20
+def member_pages(regions: Regions, shapes: Shapes, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each shape's members in pages from 0, all but the last with ``page_size`` of them.
+
+    Returns ``shape_id``, ``page``, ``n`` and the comma-separated ``member_ids``. No row grows with
+    the size of a shape, so this is the form to use for shapes that span the map.
+    """
+    single, several = _pages(regions, shapes, page_size, places_too=False)
+    return single if several is None else single.unionByName(several)
 
 
-def member_pages(pairs: DataFrame, page_bits: int = PAGE_BITS) -> DataFrame:
-    """Each shape's ids in ascending order, cut into pages of at most ``2 ** page_bits`` ids.
+def member_lists(
+    regions: Regions, shapes: Shapes, page_size: int = PAGE_SIZE, places_too: bool = False
+) -> DataFrame:
+    """Each shape that holds a point: ``shape_id``, ``n`` and all ``member_ids``.
 
-    Returns ``shape_id``, ``page``, ``n`` and the comma-separated ``member_ids``. No row or task
-    grows with the size of a shape, so this is the form to use for shapes that span the map.
+    With ``places_too``, ``member_points`` has each member's ``x y`` in the same order.
     """
-    return pairs.groupBy("shape_id", F.shiftright("point_id", page_bits).alias("page")).agg(
-        F.count("*").alias("n"),
-        F.concat_ws(",", F.sort_array(F.collect_list("point_id")).cast("array<string>")).alias(
-            "member_ids"
-        ),
+    single, several = _pages(regions, shapes, page_size, places_too)
+    lists = single.drop("page")
+    if several is None:
+        return lists
+    strung_together = (
+        F.expr(f"concat_ws(',', sort_array(collect_list((page, {name}))).{name}) AS {name}")
+        for name in lists.drop("shape_id", "n").columns
     )
+    return lists.union(several.groupBy("shape_id").agg(F.sum("n"), *strung_together))
 
 
-def member_lists(regions: Regions, shapes: Shapes, page_bits: int = PAGE_BITS) -> DataFrame:
-    """Each shape that holds a point: ``shape_id``, ``n`` and all ``member_ids`` in ascending order.
+def _pages(
+    regions: Regions, shapes: Shapes, page_size: int, places_too: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The pages of the shapes that surely have only one, and those of the others, if there are any.
 
-    Equal shapes share one list. Its ids are gathered, sorted and printed page by page across the
-    cluster. The last step only strings finished pages together, so it handles no more than the row
-    that it returns.
+    The points in the regions that a shape touches, some levels up, bound its members.
     """
-    outline = [name for name in shapes.rows.columns if name != "shape_id"]
-    distinct = materialise(shapes.rows.groupBy(*outline).agg(F.min("shape_id").alias("shape_id")))
-    lists = as_table(
-        member_pages(regions.pairs(replace(shapes, rows=distinct)), page_bits)
-        .groupBy("shape_id")
-        .agg(F.sum("n").alias("n"), F.expr("collect_list(struct(page, member_ids)) AS pages"))
-        .join(distinct, "shape_id")
-        .selectExpr(*outline, "n", "concat_ws(',', sort_array(pages).member_ids) AS member_ids")
+
+    def pairs_of(rows: DataFrame) -> DataFrame:
+        pairs = regions.pairs(replace(shapes, rows=rows))
+        return pairs.select("shape_id", "point_id", *(["x", "y"] if places_too else []))
+
+    def single_pages(rows: DataFrame) -> DataFrame:
+        return _printed(pairs_of(rows).selectExpr("*", "0L AS page"))
+
+    if regions.point_count <= page_size:
+        return single_pages(shapes.rows), None
+    coarse = regions.assign(shapes, to_level=(page_size.bit_length() - 1) // LEVEL_BITS - 1)
+    sized = as_table(coarse.groupBy(shapes.rows.columns).agg(F.sum("region_n").alias("at_most")))
+    single = single_pages(sized.where(F.col("at_most") <= page_size))
+    large = sized.where(F.col("at_most") > page_size)
+    if not (large_count := large.count()):
+        return single, None
+    numbered = number_rows(pairs_of(large), ["shape_id", "point_id"]).rows
+    firsts = numbered.groupBy("shape_id").agg(F.min("position").alias("first"))
+    paged = counted_join(numbered, firsts, ["shape_id"], large_count).selectExpr(
+        "* EXCEPT (position, first)", f"(position - first) DIV {page_size} AS page"
     )
-    every_shape = spread(shapes.rows, "shape_id")
-    return balanced_join(every_shape, lists, outline).select("shape_id", "n", "member_ids")
+    return single, _printed(paged)
+
+
+def _printed(pairs: DataFrame) -> DataFrame:
+    """One row per ``shape_id`` and ``page``."""
+    if "x" in pairs.columns:
+        members = "sort_array(collect_list((point_id, concat(x, ' ', y) AS place)))"
+        lists = {"member_ids": f"{members}.point_id", "member_points": f"{members}.place"}
+    else:
+        lists = {"member_ids": "sort_array(collect_list(point_id))"}
+    texts = (f"concat_ws(',', CAST({sql} AS ARRAY<STRING>)) {name}" for name, sql in lists.items())
+    return pairs.groupBy("shape_id", "page").agg(F.count("*").alias("n"), *map(F.expr, texts))

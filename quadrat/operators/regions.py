@@ -1,39 +1,46 @@
-"""Nested regions that follow the density of a point table.
+"""Nested regions that follow the density of a table of points or boxes.
 
-The points are sorted along a space-filling curve. Every sixteen consecutive points make a region
-of level 1, every sixteen such regions make one of level 2, and so on. Each region records its
-number of points and their bounding box.
+The items are sorted along a space-filling curve. Every sixteen consecutive ones make a region of
+level 1, every sixteen such regions make one of level 2, and so on. Each region sums up its items,
+for points by their number and their bounding box.
 
-Shapes are sent down the levels, one equi-join per level, to the regions that they may touch. All
+Shapes are sent down the levels, one equi-join per step, to the regions that they may touch. All
 regions of a level are equally full, even where a third of the points share one place. The upper
-levels are small enough to broadcast, so only the lowest ones cost a shuffle.
+levels are small enough to broadcast; below them, each shuffle goes down two levels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat import files
 from quadrat.functions.columns import with_evaluated
-from quadrat.functions.geometry import Box, Point, extent
+from quadrat.functions.geometry import Box, Point
 from quadrat.functions.grid import with_curve_key
-from quadrat.operators.ordering import number_rows
+from quadrat.operators.ordering import Order, number_rows
 from quadrat.operators.shapes import Shapes
 from quadrat.operators.skew import JoinType, fits_broadcast, salted_join, spread
 from quadrat.workspace import as_table, materialise
 
 LEVEL_BITS = 4
-SIZE_FILE = "point_count.json"
 
-# The size of a row of each table, from which a level's size follows without measuring it.
-POINT_BYTES = 40
-REGION_BYTES = 64
+# The level below the lowest regions.
+ITEMS = 0
 
-# The region of a row that needs no further tests; no real region has this number.
-SETTLED = -1
+# Each column of a region, as an aggregate of an SQL expression over its items.
+Summaries = Mapping[str, tuple[Callable[[Column | str], Column], str]]
+
+POINT_SUMMARIES: Summaries = {
+    "region_n": (F.sum, "1L"),
+    "region_min_x": (F.min, "x"),
+    "region_min_y": (F.min, "y"),
+    "region_max_x": (F.max, "x"),
+    "region_max_y": (F.max, "y"),
+}
 
 
 def region_box() -> Box:
@@ -43,7 +50,7 @@ def region_box() -> Box:
 
 @dataclass(frozen=True)
 class Regions:
-    """Points with their lowest ``region``, and the regions of all levels."""
+    """Points, or other items of fixed width, with their lowest ``region``, and all the regions."""
 
     points: DataFrame
     regions: DataFrame
@@ -53,71 +60,56 @@ class Regions:
     def build(cls, points: DataFrame) -> Regions:
         """Divide ``points`` into regions, kept in the shared folder."""
         keyed = with_curve_key(points.select("point_id", "x", "y"))
-        ordered, count = number_rows(keyed, ["curve_key", "x", "y", "point_id"])
-        members = ordered.selectExpr(
-            "point_id", "x", "y", f"(position - 1) >> {LEVEL_BITS} AS region"
+        return cls.nest(keyed, ["curve_key", "x", "y", "point_id"], POINT_SUMMARIES)
+
+    @classmethod
+    def nest(cls, items: DataFrame, order: Order, summaries: Summaries) -> Regions:
+        """Divide any ``items`` into regions along an ``order``, which may use a ``curve_key``."""
+        ordered, count = number_rows(items, order)
+        members = ordered.drop("curve_key").selectExpr(
+            "* EXCEPT (position)", f"(position - 1) >> {LEVEL_BITS} AS region"
         )
         lowest = members.groupBy("region").agg(
-            F.count("*").alias("region_n"), *extent(Point.of().box).named("region_")
+            *(combine(F.expr(value)).alias(name) for name, (combine, value) in summaries.items())
         )
         regions = (
             lowest.selectExpr("*", f"explode(sequence(1, {_top_level(count)})) AS level")
             .groupBy("level", F.expr(f"region >> ({LEVEL_BITS} * (level - 1)) AS region"))
-            .agg(F.sum("region_n").alias("region_n"), *extent(region_box()).named("region_"))
+            .agg(*(combine(name).alias(name) for name, (combine, _) in summaries.items()))
         )
         return cls(members, materialise(regions), count)
 
-    @staticmethod
-    def exist_at(spark: SparkSession, path: str) -> bool:
-        """Whether an earlier run finished saving regions at ``path``."""
-        return bool(files.matching(spark, f"{path}/{SIZE_FILE}"))
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Regions:
-        """Regions that an earlier run saved."""
-        points, regions = (spark.read.parquet(f"{path}/{name}") for name in ("points", "regions"))
-        return cls(points, regions, files.read_json(spark, f"{path}/{SIZE_FILE}"))
-
-    def save(self, path: str) -> Regions:
-        """Store the regions at a new ``path`` for later runs, and return the stored copy."""
-        spark = self.points.sparkSession
-        if self.exist_at(spark, path):
-            raise FileExistsError(f"Regions are already stored at {path}")
-        points = as_table(self.points, f"{path}/points")
-        regions = as_table(self.regions, f"{path}/regions")
-        files.publish_json(spark, f"{path}/{SIZE_FILE}", self.point_count)
-        return Regions(points, regions, self.point_count)
-
-    @property
-    def levels(self) -> range:
-        """The levels from the top down."""
-        return range(_top_level(self.point_count), 0, -1)
+    @cached_property
+    def levels(self) -> list[int]:
+        """The levels at which a descent stops, from the top down."""
+        top, *lower = range(_top_level(self.point_count), ITEMS, -1)
+        return [top, *(level for level in lower if self._is_small(level) or level % 2 == 0)]
 
     def start(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Place ``rows``, which ``keys`` identify, above the top level."""
         return spread(rows, *keys).selectExpr("*", "0L AS region")
 
-    def step_down(self, rows: DataFrame, level: int, how: JoinType = "inner") -> DataFrame:
-        """Replace each row's region by the regions of ``level`` within it."""
-        inner = self.regions.where(f"level = {level}").selectExpr(
-            "* EXCEPT (level)", f"region >> {LEVEL_BITS} AS parent"
-        )
-        size = REGION_BYTES * ((self.point_count >> LEVEL_BITS * level) + 1)
-        return self._join(rows, inner, size, how)
-
-    def step_to_points(self, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
-        """Replace each row's region, which is of level 1, by the points within it."""
-        inner = self.points.withColumnRenamed("region", "parent")
-        return self._join(rows, inner, POINT_BYTES * self.point_count, how)
-
-    def assign(self, shapes: Shapes) -> DataFrame:
-        """Each shape once for every lowest ``region`` that may hold one of its points."""
-        rows = self.start(shapes.rows, "shape_id")
-        may_match = shapes.may_hold_any(region_box())
+    def step_down(self, rows: DataFrame, level: int) -> DataFrame:
+        """Replace each row's region, which is of the stop above, by those of ``level`` in it."""
+        return self._enter(self._leave(rows, level), level)
+
+    def step_to_points(self, rows: DataFrame) -> DataFrame:
+        """Replace each row's region, which is of the lowest stop, by the points within it."""
+        return self.step_down(rows, ITEMS)
+
+    def descend(self, rows: DataFrame, may_match: Column, to_level: int = 1) -> DataFrame:
+        """Each started row once for every region that it may match, down to about ``to_level``."""
         for level in self.levels:
             rows = self.step_down(rows, level).where(may_match)
+            if level <= to_level:
+                break
         return rows
 
+    def assign(self, shapes: Shapes, to_level: int = 1) -> DataFrame:
+        """Each shape once for every low ``region`` that may hold one of its points."""
+        started = self.start(shapes.rows, "shape_id")
+        return self.descend(started, shapes.may_hold_any(region_box()), to_level)
+
     def pairs(self, shapes: Shapes) -> DataFrame:
         """Every shape with every point that it holds."""
         return self.step_to_points(self.assign(shapes)).where(shapes.holds(Point.of()))
@@ -125,33 +117,64 @@ class Regions:
     def counts(self, shapes: Shapes, by: str = "shape_id") -> DataFrame:
         """The points ``n`` of each shape that holds any, or their sum ``by`` another column.
 
-        A region wholly inside a shape is settled by its count and passes the lower levels
-        untouched, so a shape holding m points tests only about sqrt(m), along its outline.
+        A shape holding m points tests only about sqrt(m), along its outline.
         """
-        may_match, whole = shapes.may_hold_any(region_box()), shapes.holds_all(region_box())
-        settled = F.col("n").isNotNull()
-        rows = self.start(shapes.rows, "shape_id").selectExpr("*", "bigint(NULL) AS n")
-        for level in self.levels:
-            rows = (
-                self.step_down(rows, level, "left")
-                .where(settled | may_match)
-                .withColumn("n", F.coalesce("n", F.when(whole, F.col("region_n"))))
-                .withColumn("region", F.expr(f"if(n IS NULL, region, {SETTLED})"))
-            )
-        return (
-            self.step_to_points(rows, "left")
-            .where(settled | shapes.holds(Point.of()))
-            .groupBy(by)
-            .agg(F.expr("sum(coalesce(n, 1)) AS n"))
-        )
-
-    def _join(self, rows: DataFrame, inner: DataFrame, size: int, how: JoinType) -> DataFrame:
+        box = region_box()
+        tests = shapes.may_hold_any(box), shapes.holds_all(box), shapes.holds(Point.of())
+        found = self.matches(self.start(shapes.rows, "shape_id"), by, *tests, n="1L")
+        return found.groupBy(by).agg(F.sum("n").alias("n"))
+
+    def matches(
+        self, rows: DataFrame, by: str, some: Column, every: Column, one: Column, **values: str
+    ) -> DataFrame:
+        """Partial sums of whole-number ``values`` of the items that started rows match, and ``by``.
+
+        The conditions say if a row may match ``some`` item of a region, if it matches ``every``
+        one, and if it matches a given ``one``. A region that matches whole gives its sums
+        ``region_<name>`` and is not entered; such rows leave before the next shuffle.
+        """
+        sums = F.struct(*(F.col(f"region_{name}").alias(name) for name in values))
+        own = F.struct(*(F.expr(value).alias(name) for name, value in values.items()))
+        settled = F.col("found").isNotNull()
+        nothing = F.lit(None).cast(f"struct<{', '.join(f'{name}: long' for name in values)}>")
+        rows, parts = rows.withColumn("found", nothing), []
+        for level in [*self.levels, ITEMS]:
+            rows = self._leave(rows, level)
+            if self._is_small(level):
+                rows = self._enter(rows, level, "left")
+            else:
+                parts.append(rows.where(settled))
+                rows = self._enter(rows.where(~settled), level)
+            if level != ITEMS:
+                found = F.coalesce("found", F.when(every, sums))
+                rows = rows.where(settled | some).withColumn("found", found)
+                rows = rows.withColumn("region", F.when(~settled, F.col("region")))
+        parts.append(rows.where(settled | one).withColumn("found", F.coalesce("found", own)))
+        return reduce(DataFrame.union, (part.select(by, "found.*") for part in parts))
+
+    def _leave(self, rows: DataFrame, level: int) -> DataFrame:
+        """Make each row's region its ``parent``, and store the rows if a shuffle comes next."""
         # The generator makes Spark compile each level as a method of its own. One method for all
         # levels outgrows what the JVM will optimise, and runs about ten times slower.
         outer = with_evaluated(rows, parent=F.col("region")).drop(*self.regions.columns)
-        if fits_broadcast(rows.sparkSession, size):
-            return outer.join(F.broadcast(inner), "parent", how).drop("parent")
-        return salted_join(as_table(outer), inner, ["parent"], how).drop("parent")
+        return outer if self._is_small(level) else as_table(outer)
+
+    def _enter(self, rows: DataFrame, level: int, how: JoinType = "inner") -> DataFrame:
+        above = min((stop for stop in self.levels if stop > level), default=level + 1)
+        parent = f"region >> {LEVEL_BITS * (above - max(level, 1))} AS parent"
+        if level == ITEMS:
+            inner = self.points.selectExpr("* EXCEPT (region)", parent)
+        else:
+            inner = self.regions.where(f"level = {level}").selectExpr("* EXCEPT (level)", parent)
+        if self._is_small(level):
+            return rows.join(F.broadcast(inner), "parent", how).drop("parent")
+        return salted_join(rows, inner, ["parent"], how).drop("parent")
+
+    def _is_small(self, level: int) -> bool:
+        """Whether a level may be broadcast. Its size follows from the number of items."""
+        table = self.points if level == ITEMS else self.regions
+        rows = (self.point_count >> LEVEL_BITS * level) + 1
+        return fits_broadcast(table.sparkSession, rows * 8 * (len(table.columns) + 1))
 
 
 def _top_level(point_count: int) -> int:

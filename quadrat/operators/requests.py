@@ -6,33 +6,41 @@ import string
 
 from pyspark.sql import DataFrame
 
+from quadrat.functions.geometry import BOX_COLUMNS
 from quadrat.functions.parsing import number_sql, with_point, with_rectangle
 from quadrat.operators.joins import SpatialJoin
-from quadrat.operators.shapes import Circles
+from quadrat.operators.shapes import Circles, Rectangles
 from quadrat.workspace import materialise
 
 
-def answer_requests(requests: DataFrame, points: DataFrame) -> DataFrame:
-    """Each ``request_id`` with its ``status`` and, if that is 'ok', its number of points ``n``.
+class Requests:
+    """Searches as users type them, each with a ``request_id``.
 
     A request has a ``query_name`` in any case and its ``params``: 'rangequery' with
     ``x1,y1,x2,y2``, or 'distancequery' with ``x,y d``. Others are flagged 'unknown_name' or
     'bad_params' and do not stop the run.
     """
-    parsed = materialise(_parse(requests))
-    valid = parsed.where("status = 'ok'")
-    points = points.select("point_id", "x", "y")
-    rectangles = valid.where("is_range").withColumnRenamed("request_id", "shape_id")
-    centres = valid.where("NOT is_range").withColumnRenamed("request_id", "point_id")
-    counts = (
-        SpatialJoin.in_rectangles(rectangles, points)
-        .counts()
-        .unionByName(SpatialJoin(Circles.around(centres, "reach"), points).counts())
-        .withColumnRenamed("shape_id", "request_id")
-    )
-    return parsed.join(counts, "request_id", "left").selectExpr(
-        "request_id", "status", "CASE WHEN status = 'ok' THEN coalesce(n, 0) END AS n"
-    )
+
+    def __init__(self, requests: DataFrame) -> None:
+        self.parsed = materialise(_parse(requests))
+        valid = self.parsed.where("status = 'ok'")
+        boxes = valid.where("is_range").withColumnRenamed("request_id", "shape_id")
+        centres = valid.where("NOT is_range").withColumnRenamed("request_id", "point_id")
+        self.shapes = Rectangles.of(boxes), Circles.around(centres, "reach")
+
+    def boxes(self) -> DataFrame:
+        """Boxes outside of which no request can match a point."""
+        rectangles, circles = (shapes.rows.select(*BOX_COLUMNS) for shapes in self.shapes)
+        return rectangles.union(circles)
+
+    def answer(self, points: DataFrame) -> DataFrame:
+        """Each ``request_id`` with its ``status`` and, if 'ok', its number of points ``n``."""
+        points = points.select("point_id", "x", "y")
+        in_boxes, in_circles = (SpatialJoin(shapes, points).counts() for shapes in self.shapes)
+        counts = in_boxes.union(in_circles).withColumnRenamed("shape_id", "request_id")
+        return self.parsed.join(counts, "request_id", "left").selectExpr(
+            "request_id", "status", "CASE WHEN status = 'ok' THEN coalesce(n, 0) END AS n"
+        )
 
 
 def _parse(requests: DataFrame) -> DataFrame:

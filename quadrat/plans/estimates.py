@@ -12,7 +12,7 @@ from quadrat.operators.nearest import approximate_knn_join
 from quadrat.plans.neighbours import NEIGHBOURS
 from quadrat.plans.spatial_queries import JOIN_LIMIT
 from quadrat.plans.tables import Tables
-from quadrat.sources.records import valid_pickups
+from quadrat.sources.records import POINTS, RECTANGLES, read_once, valid_pickups
 from quadrat.workspace import small_frame
 
 pickup_locations = partial(valid_pickups, timed=False)
@@ -21,10 +21,11 @@ pickup_locations = partial(valid_pickups, timed=False)
 def approx_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs each of the three spatial joins would give, within 10%."""
     tables = Tables(spark, data_dir)
-    landmarks = tables.landmarks()
+    landmarks, sites = (read_once(spark, tables.path(t), POINTS) for t in ("landmarks", "sites"))
+    areas = read_once(spark, tables.path("postal_areas"), RECTANGLES)
     joins = {
-        "range_join": SpatialJoin.in_rectangles(tables.areas(), landmarks),
-        "distance_join": SpatialJoin.within(tables.sites(), landmarks, JOIN_LIMIT),
+        "range_join": SpatialJoin.in_rectangles(areas, landmarks),
+        "distance_join": SpatialJoin.within(sites, landmarks, JOIN_LIMIT),
         "distance_self_join": SpatialJoin.within(landmarks, landmarks, JOIN_LIMIT),
     }
     sizes = [(name, estimates.estimate_pairs(join, 0.1)) for name, join in joins.items()]

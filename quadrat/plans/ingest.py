@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.jobs.ingest import ingest_points, ingest_rectangles, ingest_trips
+from quadrat.jobs.trip_archive import build_trip_archive
 from quadrat.operators.cube import Cube
 from quadrat.operators.quality import audit_trips
 from quadrat.plans import plain_sql as sql
@@ -48,6 +49,27 @@ SELECT msg_id, ts AS pickup_ts, x, y, ts IS NOT NULL AND x IS NOT NULL AS valid
 """
 
 
+def trip_archive_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each trip of the study area once, by day, and give every record's fate."""
+    trips, output = table_path(data_dir, "taxi_trips"), new_folder(spark, "trips")
+    return build_trip_archive(spark, trips, f"{output}/archive", f"{output}/quarantine")
+
+
+TRIP_ARCHIVE_BUILD_SQL = f"""
+WITH {sql.TRIPS},
+usable AS (
+    SELECT trip_id, min(trip_id) OVER equals AS kept_id, ts AS pickup_ts, x, y
+    FROM pickups WHERE {sql.IN_AREA}
+    WINDOW equals AS (PARTITION BY fleet, pickup_time, dropoff_time, passengers, miles,
+                                   pickup_point, dropoff_point, fare, remark))
+SELECT trip_id,
+       CASE WHEN t.ts IS NULL OR t.x IS NULL THEN 'invalid' WHEN kept_id IS NULL THEN 'outside'
+            WHEN kept_id < trip_id THEN 'resent' ELSE 'kept' END AS status,
+       kept_id, pickup_ts, u.x, u.y
+FROM trips t LEFT JOIN usable u USING (trip_id)
+"""
+
+
 def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fleet, the trips that are malformed, outside the study area, late or sent twice."""
     return audit_trips(Tables(spark, data_dir).raw("taxi_trips"), Cube())

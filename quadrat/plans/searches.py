@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.jobs import searches as jobs
-from quadrat.operators.joins import SpatialJoin
 from quadrat.operators.members import member_pages
+from quadrat.operators.regions import Regions
+from quadrat.operators.shapes import Rectangles
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.tables import Tables, table_path
 from quadrat.workspace import new_folder
@@ -18,6 +19,8 @@ SEARCH_POINT = "-109.73,35.08"
 NEIGHBOURS = 5
 CIRCLE_RADIUS = 0.1
 
+MEMBERS_PER_PAGE = 1024
+
 
 def envelope_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landmarks strictly inside the envelope, by a scan."""
@@ -78,17 +81,21 @@ FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY} GROUP BY area_id
 
 
 def area_member_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each postal area's landmarks in pages of bounded size, for areas too full for one row."""
+    """Each postal area's landmarks in pages of 1024, for areas too full for one row."""
     tables = Tables(spark, data_dir)
-    pairs = SpatialJoin.in_rectangles(tables.areas(), tables.landmarks(), strict=True).pairs()
-    return member_pages(pairs, page_bits=10).withColumnRenamed("shape_id", "area_id")
+    areas = Rectangles.of(tables.areas(), strict=True)
+    pages = member_pages(Regions.build(tables.landmarks()), areas, MEMBERS_PER_PAGE)
+    return pages.withColumnRenamed("shape_id", "area_id")
 
 
 AREA_MEMBER_PAGES_SQL = f"""
-WITH {sql.POINTS}, {sql.AREAS}
-SELECT area_id, landmark_id >> 10 AS page, count(*) AS n,
+WITH {sql.POINTS}, {sql.AREAS},
+members AS (
+    SELECT area_id, landmark_id, row_number() OVER (PARTITION BY area_id ORDER BY landmark_id) AS i
+    FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY})
+SELECT area_id, (i - 1) // 1024 AS page, count(*) AS n,
        string_agg(landmark_id, ',' ORDER BY landmark_id) AS member_ids
-FROM areas r JOIN points p ON {sql.HOLDS_STRICTLY} GROUP BY area_id, page
+FROM members GROUP BY area_id, page
 """
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.operators import overlaps, shapes, triangles
+from quadrat.operators.coverage import coverage_by_degree
 from quadrat.operators.hot_areas import score_areas
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.searches import CIRCLE_RADIUS
@@ -112,6 +113,35 @@ FROM components
 """
 
 
+def area_coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each square degree, the ground under at least one postal area and under at least two."""
+    return coverage_by_degree(Tables(spark, data_dir).areas())
+
+
+AREA_COVERAGE_MAP_SQL = f"""
+WITH {sql.AREAS},
+pieces AS MATERIALIZED (
+    SELECT tx, ty, greatest(min_x, tx) AS x1, least(max_x, tx + 1) AS x2,
+           greatest(min_y, ty) AS y1, least(max_y, ty + 1) AS y2
+    FROM areas JOIN range(-180, 180) across(tx) ON greatest(min_x, tx) < least(max_x, tx + 1)
+               JOIN range(-90, 90) up(ty) ON greatest(min_y, ty) < least(max_y, ty + 1)),
+slabs AS (
+    SELECT *, lead(west) OVER (PARTITION BY tx, ty ORDER BY west) AS east
+    FROM (SELECT DISTINCT tx, ty, unnest([x1, x2]) AS west FROM pieces)),
+edges AS (
+    SELECT tx, ty, west, east, unnest([y1, y2]) AS y, unnest([1, -1]) AS change
+    FROM slabs JOIN pieces USING (tx, ty) WHERE x1 <= west AND east <= x2),
+patches AS (
+    SELECT tx, ty, (east - west) * (lead(y) OVER upwards - y) AS size,
+           sum(change) OVER upwards AS depth
+    FROM edges WINDOW upwards AS (PARTITION BY tx, ty, west ORDER BY y))
+SELECT tx, ty, pieces, sum(if(depth >= 1, size, 0)) AS covered,
+       sum(if(depth >= 2, size, 0)) AS overlapped
+FROM patches JOIN (SELECT tx, ty, count(*) AS pieces FROM pieces GROUP BY ALL) USING (tx, ty)
+GROUP BY ALL
+"""
+
+
 def area_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Getis-Ord z-values of the postal areas by their landmarks; touching areas are neighbours."""
     tables = Tables(spark, data_dir)

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from quadrat.functions.parsing import parse_numbers
 from quadrat.jobs import spatial_queries as jobs
 from quadrat.jobs.batch import read_jobs, run_jobs
-from quadrat.operators.requests import answer_requests
+from quadrat.jobs.maintenance import answer_from_store
+from quadrat.jobs.match_export import export_matches
+from quadrat.jobs.spatial_queries import Keep
+from quadrat.operators.requests import Requests
 from quadrat.plans import plain_sql as sql
+from quadrat.plans.layout import LANDMARK_STORE_UPSERT_SQL
 from quadrat.plans.tables import Tables, table_path
+from quadrat.sources.records import POINTS, read_once
 from quadrat.sources.reports import read_count
 from quadrat.sources.tile_store import TileStore
 from quadrat.workspace import new_folder
@@ -27,7 +32,7 @@ JOIN_LIMIT = 0.1
 def range_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landmarks in one rectangle, edges included. Their number is written as a report."""
     landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "range-query")
-    found = jobs.run_range_query(spark, landmarks, SEARCH_RECTANGLE, output)
+    found = jobs.run_range_query(spark, landmarks, SEARCH_RECTANGLE, output, keep=Keep())
     return found.withColumnRenamed("point_id", "landmark_id")
 
 
@@ -41,7 +46,8 @@ WHERE x BETWEEN -93.63173 AND -93.359203 AND y BETWEEN 33.0183 AND 33.219456
 def range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal area with each landmark in it. The number of pairs is written as a report."""
     landmarks, areas = table_path(data_dir, "landmarks"), table_path(data_dir, "postal_areas")
-    pairs = jobs.run_range_join(spark, landmarks, areas, new_folder(spark, "range-join"))
+    output = new_folder(spark, "range-join")
+    pairs = jobs.run_range_join(spark, landmarks, areas, output, keep=Keep())
     return pairs.toDF("area_id", "landmark_id")
 
 
@@ -54,7 +60,8 @@ SELECT area_id, landmark_id FROM areas r JOIN points p ON {sql.HOLDS}
 def distance_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landmarks within a degree of one location. Their number is written as a report."""
     landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "distance-query")
-    found = jobs.run_distance_query(spark, landmarks, SEARCH_CENTRE, SEARCH_LIMIT, output)
+    circle = SEARCH_CENTRE, SEARCH_LIMIT
+    found = jobs.run_distance_query(spark, landmarks, *circle, output, keep=Keep())
     return found.withColumnRenamed("point_id", "landmark_id")
 
 
@@ -76,7 +83,7 @@ def distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site with each landmark close to it. The number of pairs is written as a report."""
     sites, landmarks = table_path(data_dir, "sites"), table_path(data_dir, "landmarks")
     output = new_folder(spark, "distance-join")
-    pairs = jobs.run_distance_join(spark, sites, landmarks, JOIN_LIMIT, output)
+    pairs = jobs.run_distance_join(spark, sites, landmarks, JOIN_LIMIT, output, keep=Keep())
     return pairs.toDF("site_id", "landmark_id", "distance")
 
 
@@ -90,7 +97,8 @@ FROM centres c, points p WHERE distance <= 0.1
 def distance_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landmark with itself and each one close to it, with the number of pairs as a report."""
     landmarks, output = table_path(data_dir, "landmarks"), new_folder(spark, "distance-self-join")
-    return jobs.run_distance_join(spark, landmarks, landmarks, JOIN_LIMIT, output).drop("distance")
+    pairs = jobs.run_distance_join(spark, landmarks, landmarks, JOIN_LIMIT, output, keep=Keep())
+    return pairs.drop("distance")
 
 
 DISTANCE_SELF_JOIN_SQL = f"""
@@ -128,12 +136,18 @@ UNION ALL SELECT 3, 'distancejoinquery', count(*) FROM ({DISTANCE_SELF_JOIN_SQL}
 def request_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search in the table of requests, flagging those that cannot be read."""
     tables = Tables(spark, data_dir)
-    return answer_requests(tables.raw("search_requests"), tables.landmarks())
+    landmarks = read_once(spark, tables.path("landmarks"), POINTS)
+    return Requests(tables.raw("search_requests")).answer(landmarks)
 
 
-REQUEST_BATCH_COUNTS_SQL = f"""
-WITH {sql.POINTS},
-requests AS (
+def request_batch_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landmarks by tile, merge their edits, and answer the requests from the store."""
+    tables = Tables(spark, data_dir)
+    edits, requests = tables.raw("landmark_edits"), tables.raw("search_requests")
+    return answer_from_store(new_folder(spark, "tiles"), tables.path("landmarks"), edits, requests)
+
+
+ANSWERS = f"""requests AS (
     SELECT request_id, list_filter(string_split(params, ' '), lambda piece: piece != '') AS pieces,
            CASE WHEN regexp_full_match(query_name, '[A-Za-z]+') THEN lower(query_name) END AS name
     FROM search_requests),
@@ -153,3 +167,32 @@ SELECT request_id,
        n
 FROM requests LEFT JOIN answers USING (request_id)
 """
+
+REQUEST_BATCH_COUNTS_SQL = f"WITH {sql.POINTS}, {ANSWERS}"
+REQUEST_BATCH_INDEXED_SQL = f"""
+WITH edited AS MATERIALIZED ({LANDMARK_STORE_UPSERT_SQL}), points AS (FROM edited), {ANSWERS}
+"""
+
+
+def join_match_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest areas, sites and landmarks, and write both joins' matches with their two texts."""
+    inputs = (table_path(data_dir, name) for name in ("landmarks", "postal_areas", "sites"))
+    matches = export_matches(spark, *inputs, JOIN_LIMIT, new_folder(spark, "matches"))
+    return matches.selectExpr(
+        "query_name",
+        "left_id",
+        "right_id AS landmark_id",
+        "left_text",
+        "right_text AS landmark_text",
+    )
+
+
+JOIN_MATCH_EXPORT_SQL = f"""
+WITH {sql.POINTS}, {sql.AREAS}, {sql.CENTRES}
+SELECT 'rangejoinquery' AS query_name, area_id AS left_id, landmark_id, rect_text AS left_text,
+       point_text AS landmark_text
+FROM areas r JOIN points p ON {sql.HOLDS}
+UNION ALL
+SELECT 'distancejoinquery', site_id, landmark_id, c.point_text, p.point_text
+FROM centres c, points p WHERE {sql.distance("c", "p")} <= 0.1
+"""

@@ -51,6 +51,35 @@ FROM zones r JOIN (SELECT to_x AS x, to_y AS y FROM trips) p ON {sql.HOLDS} GROU
 """
 
 
+def sql_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site with each landmark within 0.1 degrees and both their texts, joined on grid cells.
+
+    It is a plain equi-join, so adaptive execution splits the cells of a town among many tasks.
+    """
+    open_for_sql(spark, data_dir, "sites", "landmarks")
+    return spark.sql("""
+        WITH around_sites AS (
+            SELECT site_id, point_text AS site_text, cell
+            FROM (SELECT *, circle_cells(point_text, 0.1) AS cells FROM sites)
+            LATERAL VIEW OUTER explode(cells) AS cell),
+        placed_landmarks AS (
+            SELECT landmark_id, point_text AS landmark_text, point_cell(point_text, 0.1) AS cell
+            FROM landmarks)
+        SELECT site_id, landmark_id, site_text, landmark_text,
+               ST_Distance(site_text, landmark_text) AS distance
+        FROM around_sites JOIN placed_landmarks USING (cell)
+        WHERE ST_Within(site_text, landmark_text, 0.1)
+    """)
+
+
+DISTANCE_JOIN_SQL = f"""
+WITH {sql.POINTS}, {sql.CENTRES}
+SELECT site_id, landmark_id, c.point_text AS site_text, p.point_text AS landmark_text,
+       {sql.distance("c", "p")} AS distance
+FROM centres c, points p WHERE distance <= 0.1
+"""
+
+
 def sql_short_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that end within 0.01 degrees of where they began."""
     open_for_sql(spark, data_dir, "taxi_trips")

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrat.jobs.maintenance import merge_feed_delivery
 from quadrat.plans import plain_sql as sql
-from quadrat.plans.tables import Tables
+from quadrat.plans.tables import Tables, table_path
 from quadrat.sources.cube_store import CubeStore
+from quadrat.streaming.crossings import AreaCrossings
 from quadrat.streaming.hot_cells import LiveHotCells
 from quadrat.streaming.hourly import LiveZoneCounts, SurgeAlerts
 from quadrat.streaming.ingest import TripIngest
-from quadrat.streaming.runner import cut_into_deliveries, replay
+from quadrat.streaming.runner import Deliveries
 from quadrat.streaming.spells import StandSpells
-from quadrat.workspace import new_folder, scratch_folder
+from quadrat.workspace import new_folder
 
 DELIVERIES = 3
 
@@ -23,10 +24,8 @@ def cube_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     store = CubeStore(spark, new_folder(spark, "cube"))
     store.build(tables.pickups())
-    feed = tables.raw("trip_feed")
-    deliveries = cut_into_deliveries(feed, scratch_folder(spark, "inbox"), DELIVERIES)
-    for number, paths in enumerate(deliveries):
-        merge_feed_delivery(store, spark.read.schema(feed.schema).parquet(*paths), f"feed-{number}")
+    for number, messages in enumerate(_deliveries(spark, data_dir, "trip_feed").batches()):
+        merge_feed_delivery(store, messages, f"feed-{number}")
     return store.counts()
 
 
@@ -42,10 +41,8 @@ FROM events WHERE ts IS NOT NULL AND {sql.IN_AREA} GROUP BY ALL
 
 def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a typed table that holds each valid message exactly once."""
-    archive = Tables(spark, data_dir).raw("trip_feed")
-    feed = replay(archive, scratch_folder(spark, "inbox"), DELIVERIES)
     job = TripIngest(spark, new_folder(spark, "trip-ingest"))
-    job.start(feed).awaitTermination()
+    job.start(_deliveries(spark, data_dir, "trip_feed").stream()).awaitTermination()
     return job.trips.read()
 
 
@@ -124,6 +121,39 @@ WHERE a.n >= 3 AND a.n >= 3 * previous_n
 """
 
 
+def stream_area_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landmarks' edits into a record of the postal areas that they enter and leave."""
+    tables = Tables(spark, data_dir)
+    job = AreaCrossings(spark, new_folder(spark, "crossings"), tables.landmarks(), tables.areas())
+    job.start(_deliveries(spark, data_dir, "landmark_edits").stream()).awaitTermination()
+    return job.crossings().withColumnsRenamed({"shape_id": "area_id", "point_id": "landmark_id"})
+
+
+STREAM_AREA_CROSSINGS_SQL = f"""
+WITH {sql.POINTS}, {sql.AREAS},
+usable AS (
+    SELECT DISTINCT *, {sql.point("point_text")} FROM landmark_edits
+    WHERE landmark_id IS NOT NULL AND edited_at IS NOT NULL
+      AND (edit_type = 'delete' OR edit_type = 'put' AND x IS NOT NULL)),
+edits AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY landmark_id ORDER BY edited_at, edit_id) AS step
+    FROM usable),
+states AS (
+    SELECT landmark_id, 0 AS step, x, y FROM points
+    UNION ALL SELECT landmark_id, step, x, y FROM edits WHERE edit_type = 'put'),
+held AS MATERIALIZED (SELECT landmark_id, step, area_id FROM areas r JOIN states p ON {sql.HOLDS}),
+held_before AS (SELECT landmark_id, step + 1 AS step, area_id FROM held),
+changes AS (
+    SELECT *, 'enter' AS crossing FROM (FROM held EXCEPT FROM held_before)
+    UNION ALL SELECT *, 'leave' FROM (FROM held_before EXCEPT FROM held))
+SELECT edit_id, area_id, landmark_id, edited_at, crossing
+FROM changes JOIN edits USING (landmark_id, step)
+"""
+
+
 def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = Tables(spark, data_dir).raw("taxi_trips").select("pickup_time", "pickup_point")
-    return replay(trips, scratch_folder(spark, "inbox"), DELIVERIES)
+    return _deliveries(spark, data_dir, "taxi_trips", "pickup_time", "pickup_point").stream()
+
+
+def _deliveries(spark: SparkSession, data_dir: str, table: str, *columns: str) -> Deliveries:
+    return Deliveries.of(spark, table_path(data_dir, table), DELIVERIES, *columns)

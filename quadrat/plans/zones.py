@@ -8,6 +8,7 @@ from quadrat.functions.parsing import with_location
 from quadrat.jobs.batch import read_jobs, run_jobs
 from quadrat.jobs.hot_spots import HOT_CELL_LINE, HOT_ZONE_LINE, run_hot_zone_analysis
 from quadrat.operators import zones
+from quadrat.operators.paths import through_traffic
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.hot_cells import HOT_CELL_ANALYSIS_SQL, MONTH_CUBE
 from quadrat.plans.tables import Tables, table_path
@@ -138,3 +139,35 @@ SELECT zone_id, count(x) AS pickups, count(hot_cell) AS hot_pickups,
        count(DISTINCT hot_cell) AS hot_cells
 FROM zones r LEFT JOIN marked p ON {sql.HOLDS} GROUP BY zone_id
 """
+
+
+def zone_through_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, the straight paths of rides within the study area that cross it or just pass."""
+    rides = Tables(spark, data_dir).rides()
+    in_area = rides.where(MONTH_CUBE.covers("x", "y") & MONTH_CUBE.covers("to_x", "to_y"))
+    return through_traffic(Tables(spark, data_dir).zones(), in_area)
+
+
+ZONE_THROUGH_TRAFFIC_SQL = f"""
+WITH {sql.TRIPS}, {sql.ZONES},
+paths AS (
+    SELECT x, y, to_x, to_y, to_x - x AS dx, to_y - y AS dy FROM located
+    WHERE {sql.IN_AREA} AND floor(to_x / 1e-2) BETWEEN -7450 AND -7370
+      AND floor(to_y / 1e-2) BETWEEN 4050 AND 4090),
+near AS (
+    SELECT zone_id, sqrt(dx * dx + dy * dy) AS length,
+           [dx * (min_y - y) - dy * (min_x - x), dx * (min_y - y) - dy * (max_x - x),
+            dx * (max_y - y) - dy * (min_x - x), dx * (max_y - y) - dy * (max_x - x)] AS sides,
+           [(min_x - x) / nullif(dx, 0), (max_x - x) / nullif(dx, 0)] AS across,
+           [(min_y - y) / nullif(dy, 0), (max_y - y) / nullif(dy, 0)] AS up,
+           ({sql.HOLDS}) OR to_x BETWEEN min_x AND max_x AND to_y BETWEEN min_y AND max_y AS stops
+    FROM zones r JOIN paths p
+      ON least(x, to_x) <= max_x AND min_x <= greatest(x, to_x)
+     AND least(y, to_y) <= max_y AND min_y <= greatest(y, to_y)),
+met AS (FROM near WHERE list_min(sides) <= 0 AND list_max(sides) >= 0)
+SELECT zone_id, count(length) AS n, count(*) FILTER (NOT stops) AS passing,
+       coalesce(sum(length * greatest(0, least(1, list_max(across), list_max(up))
+                                         - greatest(0, list_min(across), list_min(up)))), 0)
+           AS path_length
+FROM zones LEFT JOIN met USING (zone_id) GROUP BY zone_id
+"""

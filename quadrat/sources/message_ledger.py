@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.operators.skew import counted_join
-from quadrat.sources.snapshots import Delivery, SnapshotTable
+from quadrat.sources.batch_table import BatchTable
+from quadrat.sources.snapshots import Delivery
 from quadrat.workspace import materialise
 
-SCHEMA = "msg_id long, delivery string, period int"
+SCHEMA = "msg_id long, period int"
 PERIOD_DAYS = 16
 
 
@@ -22,7 +23,7 @@ class MessageLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = SnapshotTable(spark, path, SCHEMA, ["period"])
+        self.table = BatchTable(spark, path, SCHEMA, "period")
 
     def claim(self, messages: DataFrame, delivery: Delivery) -> DataFrame:
         """The messages that no other delivery has claimed, each once.
@@ -30,15 +31,14 @@ class MessageLedger:
         Asking again for the same delivery gives the same messages, so a job that stopped after
         claiming them can still finish its work.
         """
-        name = f"{delivery.source}#{delivery.batch}"
         period = F.expr(f"int(unix_date(date(received_at)) DIV {PERIOD_DAYS})").alias("period")
         by_period = messages.groupBy(period)
         spans = by_period.agg(F.min("msg_id"), F.max("msg_id"), F.count("*")).collect()
         in_a_span = " OR ".join(f"msg_id BETWEEN {low} AND {high}" for _, low, high, _ in spans)
-        stored = self.table.read(span[:1] for span in spans).where(in_a_span or "false")
-        others = stored.where(F.col("delivery") != name).select("msg_id")
+        stored = self.table.read([span.period for span in spans], other_than=delivery)
+        others = stored.where(in_a_span or "false").select("msg_id")
         at_most = sum(size for *_, size in spans)
         taken = counted_join(others, messages.select("msg_id").distinct(), ["msg_id"], at_most)
         new = materialise(messages.dropDuplicates(["msg_id"]).join(taken, "msg_id", "left_anti"))
-        self.table.commit(new.select("msg_id", F.lit(name).alias("delivery"), period), delivery)
+        self.table.write(new.select("msg_id", period), delivery)
         return new

@@ -1,66 +1,151 @@
 """Read points, rectangles and trips from headerless text files or from Parquet tables.
 
-A path that ends in ``.parquet`` is a table whose first column is the record id and whose
-geometry is raw text. Any other path, folder or glob is text with one record per line; the
-lines are numbered as they are read, so those ids mean nothing outside the run.
+The format is told from the files. A table's first column is the record id. Its geometry is raw
+text, or typed columns as the ingest jobs write them; those are used as they are, so filters reach
+the scan. Text has one record per line.
+
+Lines get ids that hold for the run only, unless they are ``traced``. That takes a pass to count the
+lines. Ids then run from 0 through the files in order of name, and ``source_file`` and
+``source_line``, from 1, say where each record stands.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Literal
+from collections.abc import Callable, Mapping, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import with_evaluated
+from quadrat import files
+from quadrat.functions.columns import finite_sql, with_evaluated
 from quadrat.functions.geometry import BOX_COLUMNS
 from quadrat.functions.parsing import with_location, with_point, with_rectangle, with_time
+from quadrat.operators.skew import balanced_join
+from quadrat.workspace import as_table
 
 OnInvalid = Literal["skip", "error"]
 
-# Layout of a trip line: its separator and the positions of two fields, counted from 0.
-TRIP_SEPARATOR = ";"
-PICKUP_TIME_FIELD = 1
-PICKUP_POINT_FIELD = 5
-
+SOURCE_COLUMNS = ("source_file", "source_line")
 
-def read_raw(spark: SparkSession, path: str, id_name: str, text_name: str) -> DataFrame:
+# Layout of a trip line: its separator, and its fields with their types.
+TRIP_SEPARATOR = ";"
+TRIP_FIELDS = {
+    "fleet": "string",
+    "pickup_time": "string",
+    "dropoff_time": "string",
+    "passengers": "int",
+    "miles": "double",
+    "pickup_point": "string",
+    "dropoff_point": "string",
+    "fare": "double",
+    "remark": "string",
+}
+
+
+class Layout(NamedTuple):
+    """The columns of one kind of shape, and how its ``geometry`` is read from its ``text``."""
+
+    id: str
+    text: str
+    geometry: Sequence[str]
+    parse: Callable[..., DataFrame]
+
+    def is_typed(self, records: DataFrame) -> bool:
+        """Whether ``records`` need no parsing."""
+        return all(dict(records.dtypes).get(name) == "double" for name in self.geometry)
+
+    def raw(self, spark: SparkSession, path: str, traced: bool = False) -> DataFrame:
+        """The records as they are stored."""
+        return read_raw(spark, path, self.id, self.text, traced)
+
+    def parsed(self, raw: DataFrame, offset: int = 0) -> DataFrame:
+        """Every record, with its geometry if that is valid; it starts at field ``offset``.
+
+        A shape may be the first of several tab-separated columns of a line. Its text then ends at
+        the tab, while an invalid line stays whole.
+        """
+        if self.is_typed(raw):
+            return raw
+        first_column = rf"substring_index({self.text}, '\t', 1)"
+        parsed = self.parse(raw, first_column, offset=offset)
+        if not raw.schema[self.text].metadata.get("is_line"):
+            return parsed
+        own_text = f"nvl2({self.geometry[0]}, {first_column}, {self.text})"
+        return parsed.withColumn(self.text, F.expr(own_text))
+
+    def valid(self, raw: DataFrame, on_invalid: OnInvalid = "skip", offset: int = 0) -> DataFrame:
+        """The records with a valid geometry."""
+        if self.is_typed(raw):
+            return _keep_typed(raw, finite_sql(*self.geometry), on_invalid)
+        return keep_valid(self.parsed(raw, offset), {self.text: self.geometry}, on_invalid)
+
+
+POINTS = Layout("point_id", "point_text", ("x", "y"), with_point)
+RECTANGLES = Layout("shape_id", "rect_text", BOX_COLUMNS, with_rectangle)
+
+
+def read_raw(
+    spark: SparkSession, path: str, id_name: str, text_name: str, traced: bool = False
+) -> DataFrame:
     """Unparsed records, with the id under ``id_name`` and a file's lines under ``text_name``."""
-    if path.rstrip("/").endswith(".parquet"):
+    if files.holds_parquet(spark, path):
         table = spark.read.parquet(path)
         return table.withColumnRenamed(table.columns[0], id_name)
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias(id_name), F.col("value").alias(text_name)
-    )
+    lines = spark.read.text(path)
+    text = F.col("value").alias(text_name, metadata={"is_line": True})
+    if traced:
+        return _numbered(lines).select(F.col("number").alias(id_name), text, *SOURCE_COLUMNS)
+    return lines.select(F.monotonically_increasing_id().alias(id_name), text)
 
 
-def read_all_points(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
-    """Every record with its ``point_text``, and with ``x`` and ``y`` if that is valid."""
-    raw = read_raw(spark, path, "point_id", "point_text")
-    return with_point(raw, _before_tab_sql("point_text"), offset=offset)
-
-
-def read_all_rectangles(spark: SparkSession, path: str, offset: int = 0) -> DataFrame:
-    """Every record with its ``rect_text``, and with ordered corners if that is valid."""
-    raw = read_raw(spark, path, "shape_id", "rect_text")
-    return with_rectangle(raw, _before_tab_sql("rect_text"), offset)
+def source_columns(records: DataFrame) -> list[str]:
+    """The names of the columns that trace ``records`` to their lines; none if they had no lines."""
+    return [name for name in SOURCE_COLUMNS if name in records.columns]
 
 
 def read_points(
-    spark: SparkSession, path: str, on_invalid: OnInvalid = "skip", offset: int = 0
+    spark: SparkSession,
+    path: str,
+    on_invalid: OnInvalid = "skip",
+    offset: int = 0,
+    traced: bool = False,
 ) -> DataFrame:
     """Valid points as ``point_id``, ``x``, ``y``; the coordinates start at field ``offset``."""
-    points = read_all_points(spark, path, offset)
-    return keep_valid(points, {"point_text": ["x", "y"]}, on_invalid).drop("point_text")
+    return POINTS.valid(POINTS.raw(spark, path, traced), on_invalid, offset).drop(POINTS.text)
 
 
 def read_rectangles(
-    spark: SparkSession, path: str, on_invalid: OnInvalid = "skip", offset: int = 0
+    spark: SparkSession,
+    path: str,
+    on_invalid: OnInvalid = "skip",
+    offset: int = 0,
+    traced: bool = False,
 ) -> DataFrame:
     """Valid rectangles as ``shape_id``, the original ``rect_text`` and ordered corners."""
-    boxes = read_all_rectangles(spark, path, offset)
-    return keep_valid(boxes, {"rect_text": BOX_COLUMNS}, on_invalid)
+    return RECTANGLES.valid(RECTANGLES.raw(spark, path, traced), on_invalid, offset)
+
+
+def read_once(
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    on_invalid: OnInvalid = "skip",
+    side: str | None = None,
+) -> DataFrame:
+    """The ids and geometry of valid records, for a job that passes over them several times.
+
+    Raw text is parsed into a narrow table in the shared folder. With a ``side``, each record also
+    has ``<side>_text`` and, if it came from a line, ``<side>_file`` and ``<side>_line``.
+    """
+    raw = layout.raw(spark, path, traced=side is not None)
+    columns = [layout.id, *layout.geometry]
+    if side is not None:
+        spelt = f"concat_ws(',', {', '.join(layout.geometry)})"
+        columns.append(f"{layout.text if layout.text in raw.columns else spelt} AS {side}_text")
+        columns += [f"{name} AS {name.replace('source', side)}" for name in source_columns(raw)]
+    narrow = layout.valid(raw, on_invalid).selectExpr(*columns)
+    return narrow if layout.is_typed(raw) else as_table(narrow)
 
 
 def read_pickups(
@@ -74,7 +159,10 @@ def valid_pickups(
     trips: DataFrame, on_invalid: OnInvalid = "skip", timed: bool = True
 ) -> DataFrame:
     """Parse raw trips, batch or streaming. The time is only read and judged if ``timed``."""
-    pickups = with_location(with_pickup_fields(trips), "pickup_point")
+    if POINTS.is_typed(trips) and "pickup_ts" in trips.columns:
+        usable = finite_sql("x", "y") + (" AND pickup_ts IS NOT NULL" if timed else "")
+        return _keep_typed(trips, usable, on_invalid).withColumnRenamed("pickup_ts", "ts")
+    pickups = with_location(with_trip_fields(trips), "pickup_point")
     parsed = {"pickup_point": ["x", "y"]}
     if timed:
         pickups = with_time(pickups, "pickup_time")
@@ -84,22 +172,26 @@ def valid_pickups(
 
 def judge_pickups(trips: DataFrame) -> DataFrame:
     """All raw trips with ``pickup_ts``, ``x``, ``y`` where they parse, and ``valid`` if all do."""
-    timed = with_time(with_pickup_fields(trips), "pickup_time", "pickup_ts")
-    return with_location(timed, "pickup_point").selectExpr(
+    raw = with_trip_fields(trips.drop("pickup_ts", "x", "y"))
+    return with_location(with_time(raw, "pickup_time", "pickup_ts"), "pickup_point").selectExpr(
         "*", "pickup_ts IS NOT NULL AND x IS NOT NULL AS valid"
     )
 
 
-def with_pickup_fields(trips: DataFrame) -> DataFrame:
-    """Cut ``pickup_time`` and ``pickup_point`` out of ``raw_line``, unless they are there."""
+def with_trip_fields(
+    trips: DataFrame, names: Sequence[str] = ("pickup_time", "pickup_point")
+) -> DataFrame:
+    """Cut fields out of ``raw_line``, unless they are there. Empty or unreadable ones are null."""
     if "pickup_point" in trips.columns:
         return trips
-    fields = f"split(raw_line, '{TRIP_SEPARATOR}', {PICKUP_POINT_FIELD + 2})"
-    return trips.selectExpr(
-        "*",
-        f"get({fields}, {PICKUP_TIME_FIELD}) AS pickup_time",
-        f"get({fields}, {PICKUP_POINT_FIELD}) AS pickup_point",
+    places = {name: list(TRIP_FIELDS).index(name) for name in names}
+    parts = min(max(places.values()) + 2, len(TRIP_FIELDS))
+    fields = f"split(raw_line, '{TRIP_SEPARATOR}', {parts})"
+    values = (
+        f"try_cast(nullif(get({fields}, {place}), '') AS {TRIP_FIELDS[name]}) AS {name}"
+        for name, place in places.items()
     )
+    return trips.selectExpr("*", *values)
 
 
 def keep_valid(
@@ -109,10 +201,8 @@ def keep_valid(
 
     ``parsed`` names, for each text column, the columns that were read from it.
     """
-    if on_invalid == "skip":
+    if _skips(on_invalid):
         return rows.where(" AND ".join(f"{names[0]} IS NOT NULL" for names in parsed.values()))
-    if on_invalid != "error":
-        raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
 
     # The check produces the columns, so no later filter can drop a record before it is checked.
     checked = {
@@ -124,6 +214,33 @@ def keep_valid(
     return with_evaluated(rows, **checked).select(*columns).toDF(*rows.columns)
 
 
-def _before_tab_sql(text: str) -> str:
-    """A shape may be the first of several tab-separated columns."""
-    return rf"substring_index({text}, '\t', 1)"
+def _keep_typed(rows: DataFrame, usable: str, on_invalid: OnInvalid) -> DataFrame:
+    if not _skips(on_invalid) and (faulty := rows.where(f"({usable}) IS NOT TRUE").head()):
+        raise ValueError(f"Invalid record: {faulty}")
+    return rows.where(usable)
+
+
+def _skips(on_invalid: OnInvalid) -> bool:
+    if on_invalid not in ("skip", "error"):
+        raise ValueError(f"on_invalid must be 'skip' or 'error', not {on_invalid!r}")
+    return on_invalid == "skip"
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number lines from the sizes of the blocks that tasks read; there is one row per block."""
+    block = ["source_file", "block_start"]
+    slotted = lines.selectExpr(
+        "value",
+        "_metadata.file_path AS source_file",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS slot",
+    )
+    sizes = slotted.groupBy(*block).agg(F.count("*").alias("n"), F.max("slot").alias("last"))
+    shifts = sizes.selectExpr(
+        *block,
+        "sum(n) OVER (ORDER BY source_file, block_start) - last - 1 AS to_number",
+        "sum(n) OVER (PARTITION BY source_file ORDER BY block_start) - last AS to_line",
+    )
+    return balanced_join(slotted, as_table(shifts), block).selectExpr(
+        "value", "source_file", "slot + to_number AS number", "slot + to_line AS source_line"
+    )

@@ -37,6 +37,11 @@ class Delivery(NamedTuple):
     source: str
     batch: int = 0
 
+    @property
+    def name(self) -> str:
+        """Source and batch as one word."""
+        return f"{self.source}-{self.batch}"
+
 
 @dataclass(frozen=True)
 class Snapshot:

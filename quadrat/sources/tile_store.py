@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.geometry import Box, Point, extent, greatest_distance, least_distance, meets
 from quadrat.functions.grid import grid_index
 from quadrat.operators import search
+from quadrat.operators.box_tree import BoxTree
 from quadrat.operators.ordering import top, top_per_group
 from quadrat.operators.skew import counted_join
 from quadrat.sources.snapshots import Partition, Snapshot, SnapshotTable
@@ -72,6 +73,12 @@ class TileStore:
         nearby = self._points_where(least_distance(Point.of(*centre).box, Box.of()) <= limit)
         return search.within_distance(nearby, centre, limit)
 
+    def near(self, boxes: DataFrame) -> DataFrame:
+        """The points of the tiles whose extent meets any of the ``boxes``."""
+        extents = self.summary().withColumn("tile", F.struct(*TILE))
+        met = BoxTree(boxes).totals(extents, by="tile")
+        return self.points(met.select("tile.*").collect())
+
     def nearest_to(self, centre: Sequence[float], k: int) -> DataFrame:
         """The exact ``k`` nearest points.
 

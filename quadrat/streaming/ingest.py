@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quadrat.functions.clock import is_late
+from quadrat.sources.batch_table import BatchTable
 from quadrat.sources.message_ledger import MessageLedger
 from quadrat.sources.records import judge_pickups
-from quadrat.sources.snapshots import Delivery, SnapshotTable
+from quadrat.sources.snapshots import Delivery
 from quadrat.streaming.runner import start_stream
 
 TRIP_SCHEMA = "msg_id long, pickup_ts timestamp_ntz, x double, y double, is_late boolean"
@@ -21,8 +22,8 @@ class TripIngest:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.ledger = MessageLedger(spark, f"{folder}/ledger")
-        self.trips = SnapshotTable(spark, f"{folder}/trips", TRIP_SCHEMA)
-        self.quarantine = SnapshotTable(spark, f"{folder}/quarantine", MESSAGE_SCHEMA)
+        self.trips = BatchTable(spark, f"{folder}/trips", TRIP_SCHEMA)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", MESSAGE_SCHEMA)
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of ``msg_id``, ``received_at`` and ``raw_line``."""
@@ -32,5 +33,5 @@ class TripIngest:
         """Take in one batch."""
         judged = judge_pickups(self.ledger.claim(messages, delivery))
         trips = judged.where("valid").withColumn("is_late", is_late("pickup_ts", "received_at"))
-        self.trips.commit(trips, delivery)
-        self.quarantine.commit(judged.where("NOT valid"), delivery)
+        self.trips.write(trips, delivery)
+        self.quarantine.write(judged.where("NOT valid"), delivery)

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from quadrat.sources.snapshots import Delivery
+from quadrat.workspace import scratch_folder
 
 ROWS_WORTH_A_FILE = 25_000
 
@@ -52,19 +55,39 @@ def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
         spark.conf.set(setting, usual)
 
 
-def cut_into_deliveries(archive: DataFrame, inbox: str, deliveries: int) -> list[list[str]]:
-    """Copy a table unchanged to the new folder ``inbox``; return the files of each delivery."""
-    per_delivery = math.ceil(archive.count() / deliveries)
-    per_core = math.ceil(per_delivery / archive.sparkSession.sparkContext.defaultParallelism)
-    rows_per_file = min(per_delivery, max(per_core, ROWS_WORTH_A_FILE))
-    archive.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-    paths = sorted(archive.sparkSession.read.schema(archive.schema).parquet(inbox).inputFiles())
-    size = math.ceil(len(paths) / deliveries)
-    return [paths[first : first + size] for first in range(0, len(paths), size)]
+class Deliveries(NamedTuple):
+    """A stored table as a ``folder`` of Parquet files, with the ``files`` of each delivery."""
 
+    spark: SparkSession
+    schema: StructType
+    folder: str
+    files: list[list[str]]
 
-def replay(archive: DataFrame, inbox: str, deliveries: int) -> DataFrame:
-    """A stored table as a stream of about so many batches, to backfill or rehearse a live job."""
-    files_per_batch = len(cut_into_deliveries(archive, inbox, deliveries)[0])
-    reader = archive.sparkSession.readStream.schema(archive.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, count: int, *columns: str) -> Deliveries:
+        """Some or all columns of a table, in about ``count`` deliveries.
+
+        A table is read where it lies. Only one with too few files is first copied into more.
+        """
+        table = spark.read.parquet(path).select(*columns or ["*"])
+        if len(table.inputFiles()) < count:
+            path = scratch_folder(spark, "inbox")
+            per_delivery = math.ceil(table.count() / count)
+            per_core = math.ceil(per_delivery / spark.sparkContext.defaultParallelism)
+            rows_per_file = min(per_delivery, max(per_core, ROWS_WORTH_A_FILE))
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            table = spark.read.schema(table.schema).parquet(path)
+        paths = sorted(table.inputFiles())
+        size = math.ceil(len(paths) / count)
+        groups = [paths[first : first + size] for first in range(0, len(paths), size)]
+        return cls(spark, table.schema, path, groups)
+
+    def batches(self) -> list[DataFrame]:
+        """The rows of each delivery."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return [reader.parquet(*paths) for paths in self.files]
+
+    def stream(self) -> DataFrame:
+        """The deliveries as a stream, to backfill or rehearse a live job. No file is too old."""
+        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", len(self.files[0])).parquet(self.folder)

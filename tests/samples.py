@@ -14,12 +14,17 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrat import files
+from quadrat.sources.batch_table import BatchTable
 from quadrat.workspace import small_frame
 
 POINTS = "point_id long, x double, y double"
 BOXES = "shape_id long, min_x double, min_y double, max_x double, max_y double"
 COUNTS = "cx long, cy long, cz long, n long"
 MESSAGES = "msg_id long, received_at timestamp_ntz, raw_line string"
+EDITS = (
+    "edit_id long, landmark_id long, edited_at timestamp_ntz, "
+    "edit_type string, point_text string, kind string"
+)
 
 
 def numbered(spark: SparkSession, values: Iterable[Sequence], schema: str) -> DataFrame:
@@ -41,16 +46,22 @@ def message(msg_id: int, day: int, place: str = "(-73.995,40.705)") -> tuple:
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
     """Expect the block to fail just before its ``number``-th table commit takes effect."""
-    publish, calls = files.publish_json, count(1)
-
-    def publish_or_stop(*arguments):
-        if next(calls) == number:
-            raise RuntimeError("Stopped by the test")
-        publish(*arguments)
-
-    with mock.patch.object(files, "publish_json", publish_or_stop):
-        with pytest.raises(Exception, match="Stopped by the test"):
-            yield
+    calls = count(1)
+
+    def or_stop(commit):
+        def stopping(*arguments):
+            if next(calls) == number:
+                raise RuntimeError("Stopped by the test")
+            commit(*arguments)
+
+        return stopping
+
+    with (
+        mock.patch.object(files, "publish_json", or_stop(files.publish_json)),
+        mock.patch.object(BatchTable, "write", or_stop(BatchTable.write)),
+        pytest.raises(Exception, match="Stopped by the test"),
+    ):
+        yield
 
 
 def awkward_points(seed: int, size: int = 240) -> list[tuple[float, float]]:

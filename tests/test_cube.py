@@ -1,17 +1,22 @@
 """Statistics of the space-time cube, against hand-checked values and brute force."""
 
-import math
+import heapq
 import random
-from itertools import product
+from datetime import date
+from itertools import product, repeat
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from quadrat.operators.bursts import scan_bursts
 from quadrat.operators.cube import Cube, Span, moments
 from quadrat.operators.hot_cells import hottest_cells, merge_hot_cells, score_cells
 from quadrat.operators.significance import permutation_test
+from quadrat.plans import plain_sql as sql
+from quadrat.plans.significance import hot_cell_permutation_test, space_time_scan
 from quadrat.workspace import small_frame
+from tests.comparison import fetch
 from tests.samples import COUNTS, rows
 
 SMALL_CUBE = Cube(x=Span(0, 3), y=Span(0, 3), z=Span(1, 4))
@@ -57,40 +62,78 @@ def test_regions_do_not_wrap_around_the_cube(spark):
     ]
 
 
-def test_permutation_p_values_agree_with_a_direct_simulation(spark):
+def study_counts(data_dir, layer, layers):
+    """The standard pickups as a dense array; ``layer`` is the SQL of its time index."""
+    statement = f"""
+        WITH {sql.TRIPS} SELECT cx + 7450, cy - 4050, {layer} AS z FROM pickups
+        WHERE {sql.IN_AREA} AND z BETWEEN 0 AND {layers - 1}"""
+    dense = np.zeros((81, 41, layers), int)
+    np.add.at(dense, tuple(np.array(fetch(statement, data_dir)).T), 1)
+    return dense
+
+
+def assert_agrees_with_simulation(judged, dense, origin=(0, 0, 0)):
     rng = np.random.default_rng(1)
-    dense = rng.poisson(rng.gamma(0.1, 8, size=(14, 12, 10)))
-    judged = rows(permutation_test(*sparse(spark, dense)))
     assert len(judged) == np.count_nonzero(dense)
     for *cell, n, size, total, p_value in random.Random(1).sample(judged, 25):
+        cell = tuple(np.subtract(cell, origin))
+        block = dense[tuple(slice(max(index - 1, 0), index + 2) for index in cell)]
+        assert (n, size, total) == (dense[cell], block.size, block.sum())
         others = np.delete(dense, np.ravel_multi_index(cell, dense.shape))
         sums = [rng.choice(others, size - 1, replace=False).sum() for _ in range(3000)]
         assert 0 < p_value <= 1
         assert p_value == pytest.approx(np.mean(np.array(sums) >= total - n), abs=0.05)
 
 
+def test_permutation_p_values_agree_with_a_direct_simulation(spark):
+    rng = np.random.default_rng(1)
+    dense = rng.poisson(rng.gamma(0.1, 8, size=(14, 12, 10)))
+    assert_agrees_with_simulation(rows(permutation_test(*sparse(spark, dense))), dense)
+
+
+def test_the_permutation_test_of_the_standard_tables(spark, data_dir):
+    judged = rows(hot_cell_permutation_test(spark, data_dir))
+    dense = study_counts(data_dir, "day(ts) - 1", 31)
+    assert_agrees_with_simulation(judged, dense, origin=(-7450, 4050, 1))
+
+
+def exhaustive_bursts(dense, wanted):
+    total, candidates = dense.sum(), []
+    for side, length in product((1, 3, 5), range(1, 8)):
+        padded = np.pad(dense, [(side // 2,) * 2] * 2 + [(0, 0)])
+        squares = sliding_window_view(padded, (side, side), axis=(0, 1)).sum(axis=(3, 4))
+        counts = sliding_window_view(squares, length, axis=2).sum(axis=3)
+        periods = sliding_window_view(dense.sum(axis=(0, 1)), length).sum(axis=1)
+        usual = squares.sum(axis=2, keepdims=True) * periods / total
+        n, expected = counts[counts > usual], usual[counts > usual]
+        llr = n * np.log(n / expected) + (total - n) * np.log((total - n) / (total - expected))
+        found = zip(-llr, repeat(side), repeat(length), *np.nonzero(counts > usual), n, expected)
+        candidates += found
+    picks, taken = [], np.zeros(dense.shape, bool)
+    heapq.heapify(candidates)
+    while len(picks) < wanted:
+        negative_llr, side, length, cx, cy, start, n, expected = heapq.heappop(candidates)
+        square = (slice(max(c - side // 2, 0), c + side // 2 + 1) for c in (cx, cy))
+        cells = (*square, slice(start, start + length))
+        if not taken[cells].any():
+            taken[cells] = True
+            picks.append((len(picks) + 1, cx, cy, side, start, length, n, expected, -negative_llr))
+    return picks
+
+
 @pytest.mark.parametrize("shortlist_rows", [3, 10_000])
 def test_bursts_equal_an_exhaustive_scan(spark, shortlist_rows):
     dense = np.random.default_rng(2).poisson(0.7, size=(9, 7, 12))
     dense[0:2, 3:6, 4:6] += 9
     dense[7, 1, 11] += 30
-    total = int(dense.sum())
-
-    candidates = []
-    for cx, cy, start, side, length in product(*map(range, dense.shape), (1, 3, 5), range(1, 8)):
-        square = tuple(slice(max(c - side // 2, 0), c + side // 2 + 1) for c in (cx, cy))
-        period = slice(start, start + length)
-        n = int(dense[(*square, period)].sum())
-        expected = int(dense[square].sum()) * int(dense[:, :, period].sum()) / total
-        if period.stop <= dense.shape[2] and n > expected:
-            rest = total - n
-            llr = n * math.log(n / expected) + rest * math.log(rest / (total - expected))
-            candidates.append((-llr, side, length, cx, cy, start, n, expected, (*square, period)))
-    picks, taken = [], np.zeros(dense.shape, bool)
-    for negative_llr, side, length, cx, cy, start, n, expected, cells in sorted(candidates):
-        if len(picks) < 6 and not taken[cells].any():
-            taken[cells] = True
-            picks.append((len(picks) + 1, cx, cy, side, start, length, n, expected, -negative_llr))
-
     found = scan_bursts(*sparse(spark, dense), picks=6, shortlist_rows=shortlist_rows)
-    np.testing.assert_allclose(rows(found), picks, rtol=1e-9)
+    np.testing.assert_allclose(rows(found), exhaustive_bursts(dense, 6), rtol=1e-9)
+
+
+def test_the_bursts_of_the_standard_tables(spark, data_dir):
+    found = [
+        (rank, cx + 7450, cy - 4050, side, (start - date(2009, 1, 1)).days, *rest)
+        for rank, cx, cy, side, start, *rest in rows(space_time_scan(spark, data_dir))
+    ]
+    dense = study_counts(data_dir, "ts::DATE - DATE '2009-01-01'", 90)
+    np.testing.assert_allclose(found, exhaustive_bursts(dense, 10), rtol=1e-9)

@@ -1,20 +1,25 @@
 """Whole jobs over headerless text files. The malformed lines are made up for the tests."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from quadrat import cli
 from quadrat.jobs import hot_spots, ingest, searches, spatial_queries
 from quadrat.jobs.batch import UsageError, read_jobs
-from quadrat.jobs.derived_tables import store_density_pyramid
+from quadrat.jobs.derived_tables import store_cell_counts, store_density_pyramid
+from quadrat.jobs.match_export import export_matches
 from quadrat.jobs.searches import Reading
+from quadrat.jobs.spatial_queries import Keep
+from quadrat.jobs.trip_archive import build_trip_archive
 from quadrat.plans.hot_cells import HOT_CELL_ANALYSIS_SQL
 from quadrat.plans.spatial_queries import RANGE_JOIN_SQL
 from quadrat.plans.zones import HOT_ZONE_ANALYSIS_SQL
 from quadrat.sources.reports import read_report, write_report
 from tests.comparison import fetch
-from tests.samples import rows
+from tests.plans import recorded_plans
+from tests.samples import BOXES, numbered, rows
 
 POINT_LINES = ["0,0", "1,1", "1,1,twin", "2,1", "3,4", "-0.5,-0.5", "lon,lat"]
 RECTANGLE_LINES = ["0,0,2,2", "0,0,2,2", " 2,2,0,0", "3,4,3,4", "10,10,11,11", "-1,-1,0,0", "1,2"]
@@ -145,16 +150,119 @@ def test_searches_read_from_a_column_offset(spark, write, output):
     assert written(output) == ["rectanglemembers", "4"]
 
 
-def test_later_runs_answer_from_the_index_alone(spark, tmp_path, write, rectangles, output):
+def test_an_index_answers_alone_until_its_source_changes(spark, tmp_path, write, output):
     reading = Reading(index=str(tmp_path / "index"))
-    for lines in (POINT_LINES, ["emptied"]):
-        source = write("indexed.csv", lines)
+    rectangles = str(tmp_path / "rectangles")
+    numbered(spark, [(0, 0, 2, 2), (-1, -1, 0, 0)], BOXES).write.parquet(rectangles)
+
+    def answers():
         inside = searches.run_envelope_search(spark, source, "0,0,2,2", output, reading)
         nearest = searches.run_nearest_search(spark, source, "0,0", 3, output, reading)
         counts = searches.count_rectangle_members(spark, source, rectangles, output, reading)
-        assert rows(inside, "point_id") == [(1,), (2,)]
-        assert rows(nearest, "rank", "point_id") == [(1, 0), (2, 5), (3, 1)]
-        assert rows(counts) == [(0, 2), (1, 2), (2, 2), (5, 1)]
+        return rows(inside, "point_id"), rows(nearest, "rank", "point_id"), rows(counts)
+
+    source = write("indexed.csv", POINT_LINES)
+    expected = [(1,), (2,)], [(1, 0), (2, 5), (3, 1)], [(0, 2), (1, 1)]
+    assert answers() == expected
+    with recorded_plans() as plans:
+        assert answers() == expected
+    assert not plans.count_of("FileScan text")
+
+    write("indexed.csv", ["0.5,0.5"])
+    assert answers() == ([(0,)], [(1, 0)], [(0, 1)])
+
+
+def test_a_join_parses_each_input_once_and_runs_once(spark, any_size, points, rectangles, output):
+    with recorded_plans() as plans:
+        spatial_queries.run_range_join(spark, points, rectangles, output, keep=Keep()).collect()
+    assert plans.count_of("FileScan text") == 2 and plans.count_of("Join [cell#") == 1
+    with recorded_plans() as plans:
+        spatial_queries.run_distance_join(spark, points, points, 1, output, keep=Keep()).collect()
+    assert plans.count_of("FileScan text") == plans.count_of("Join [cell#") == 1
+    assert written(output) == ["distancejoinquery", "14"]
+
+
+def test_jobs_read_ingested_tables_like_raw_files(spark, tmp_path, points, rectangles, output):
+    ingest.ingest_points(spark, points, str(tmp_path / "p"))
+    ingest.ingest_rectangles(spark, rectangles, str(tmp_path / "r"))
+    typed = [ingest.typed_table(str(tmp_path / name)) for name in "pr"]
+    for job in (spatial_queries.run_range_join, searches.list_rectangle_members):
+        assert rows(job(spark, *typed, output)) == rows(job(spark, points, rectangles, output))
+
+    with recorded_plans() as plans:
+        spatial_queries.run_range_query(spark, typed[0], "0,0,5,5", output)
+    assert written(output) == ["rangequery", "5"]
+    assert "GreaterThanOrEqual(x,0.0)" in plans[0].partition("PushedFilters")[2]
+
+
+def test_matches_trace_back_to_their_lines(spark, tmp_path, write, rectangles, output):
+    (tmp_path / "points").mkdir()
+    write("points/a.csv", [f"{100 + i},0" for i in range(40)] + POINT_LINES)
+    write("points/b.csv", ["", "1.5,1.5,second file"])
+    centres = write("centres.csv", ["bad", "1,1.2"])
+
+    def line(file, number):
+        return Path(urlparse(file).path).read_text().splitlines()[number - 1]
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
+    try:
+        matches = export_matches(spark, str(tmp_path / "points"), rectangles, centres, 0.6, output)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows(matches.groupBy("query_name").count(), "count") == [(3,), (18,)]
+    for match in matches.collect():
+        assert line(match.left_file, match.left_line) == match.left_text
+        assert line(match.right_file, match.right_line) == match.right_text
+    set_aside = spark.read.parquet(ingest.quarantine(f"{output}/points")).collect()
+    traced = {(row.point_id, line(row.source_file, row.source_line)) for row in set_aside}
+    assert traced == {(46, "lon,lat"), (47, "")}
+
+
+def test_kept_rows_show_the_geometry_of_both_sides(spark, write, points, output):
+    box = write("box.csv", ["2,3,4,5"])
+    jobs = ["rangejoinquery", points, box, "rectanglemembers", points, box]
+    cli.main(["--keep-rows", output, *jobs])
+    pairs, members = (spark.read.parquet(f"{output}{index}-rows") for index in (0, 1))
+    assert rows(pairs, "left_text", "right_text", "right_line") == [("2,3,4,5", "3,4", 5)]
+    assert rows(members) == [(0, 1, "4", "3.0 4.0", 2, 3, 4, 5)]
+
+
+def test_zones_with_further_columns_group_on_their_rectangle(spark, write, output):
+    trips = write("trips.csv", [trip_line("", "1,1")])
+    zones = write("zones.tsv", ["0,0,2,2\tA", "0,0,2,2\tB"])
+    assert rows(hot_spots.run_hot_zone_analysis(spark, trips, zones, output)) == [(1, "0,0,2,2", 2)]
+
+
+def test_the_archive_feeds_the_hot_spot_jobs_and_is_replaced(spark, tmp_path, write, output):
+    archive, set_aside = str(tmp_path / "archive"), str(tmp_path / "set-aside")
+    first, second = (trip_line(f"2009-01-0{day} 10:00:00", "-73.995,40.705") for day in (4, 5))
+    far = trip_line("2009-01-04 10:00:00", "0,0")
+    lines = [first, second, first.replace("4.5", "4.50"), far, "?"]
+    fates = build_trip_archive(spark, write("trips.csv", lines), archive, set_aside)
+    assert [row[1:3] for row in rows(fates)] == [
+        ("kept", 0),
+        ("kept", 1),
+        ("resent", 0),
+        ("outside", None),
+        ("invalid", None),
+    ]
+    one_day = spark.read.parquet(f"{archive}/pickup_date=2009-01-05")
+    assert rows(one_day, "trip_id", "fleet", "fare") == [(1, 'A"B', 4.5)]
+    assert rows(spark.read.parquet(set_aside), "trip_id", "raw_line") == list(enumerate(lines))[2:]
+    zones = write("zones.csv", ["-75,-1,1,41"])
+    cli.main([output, "hotcellanalysis", archive, "hotzoneanalysis", archive, zones])
+    assert written(f"{output}0") == ["-7400,4070,4", "-7400,4070,5"]
+    assert written(f"{output}1") == ['"-75,-1,1,41",2']
+
+    assert build_trip_archive(spark, write("trips.csv", ["?"]), archive, set_aside).count() == 1
+    assert rows(hot_spots.run_hot_cell_analysis(spark, archive, output)) == []
+
+
+def test_a_rerun_replaces_the_cell_counts(spark, write, output):
+    for day in (4, 5):
+        trips = write("trips.csv", [trip_line(f"2009-01-0{day} 10:00:00", "-73.995,40.705")])
+        store_cell_counts(spark, trips, output)
+    assert rows(spark.read.parquet(output)) == [(-7400, 4070, 5, 1)]
 
 
 def test_the_command_line_keeps_rows_and_indexes_each_file(spark, tmp_path, write, points, output):
@@ -178,7 +286,7 @@ def test_ingest_sets_bad_lines_aside_and_a_rerun_replaces_both(spark, write, poi
     assert rows(ingest.ingest_points(spark, points, output))[-1] == (6, None, None, False)
     assert spark.read.parquet(ingest.typed_table(output)).count() == 6
     quarantined = spark.read.parquet(ingest.quarantine(output))
-    assert rows(quarantined, "point_id", "raw_text") == [(6, "lon,lat")]
+    assert rows(quarantined, "point_id", "point_text") == [(6, "lon,lat")]
 
     ingest.ingest_points(spark, write("clean.csv", ["5,6"]), output)
     assert rows(spark.read.parquet(ingest.typed_table(output)), "x", "y") == [(5.0, 6.0)]

@@ -6,7 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quadrat.functions.geometry import BOX_COLUMNS
+from quadrat.functions.sql import register_functions
 from quadrat.operators.box_grid import BoxGrid
+from quadrat.operators.box_tree import BoxTree
 from quadrat.operators.globe import great_circle_join
 from quadrat.operators.joins import SpatialJoin, close_pair_counts, distance_join, range_join
 from quadrat.operators.members import member_lists, member_pages
@@ -14,6 +17,9 @@ from quadrat.operators.overlaps import dissolve, overlap_join, uncovered
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles
 from quadrat.operators.skew import measured_bytes
+from quadrat.operators.zones import Zones, with_smallest_zone
+from quadrat.workspace import small_frame
+from tests.plans import recorded_plans
 from tests.samples import (
     BOXES,
     POINTS,
@@ -109,13 +115,66 @@ def test_regions_match_and_count_like_brute_force(spark, any_size):
     assert rows(regions.counts(circles)) == tally(near)
 
 
-def test_member_lists_run_across_pages(spark):
-    points = spark.range(-9, 12).selectExpr("id AS point_id", "1D AS x", "1D AS y")
-    regions = Regions.build(points)
-    twins = Rectangles.of(numbered(spark, [(0.0, 0.0, 2.0, 2.0)] * 2, BOXES))
-    everyone = ",".join(map(str, range(-9, 12)))
-    assert rows(member_lists(regions, twins, page_bits=2)) == [(0, 21, everyone), (1, 21, everyone)]
-    assert max(rows(member_pages(regions.pairs(twins), page_bits=2), "n")) == (4,)
+def test_pages_are_full_with_sparse_and_negative_ids(spark, any_size):
+    points, boxes = awkward_points(8, 300), awkward_boxes(7, 30)
+    ids = [(i - 150) * 10**9 for i in range(len(points))]
+    regions = Regions.build(small_frame(spark, [(i, *p) for i, p in zip(ids, points)], POINTS))
+    shapes = Rectangles.of(numbered(spark, boxes, BOXES))
+    members = [[str(i) for i, point in zip(ids, points) if holds(box, point)] for box in boxes]
+    pages = [
+        (shape, first // 40, len(own[first : first + 40]), ",".join(own[first : first + 40]))
+        for shape, own in enumerate(members)
+        for first in range(0, len(own), 40)
+    ]
+    assert rows(member_pages(regions, shapes, page_size=40)) == pages
+    lists = [(shape, len(own), ",".join(own)) for shape, own in enumerate(members) if own]
+    assert rows(member_lists(regions, shapes, page_size=40)) == lists and len(lists) < len(pages)
+
+
+def test_the_pairs_of_ordinary_shapes_are_grouped_once(spark):
+    regions = Regions.build(spark.range(3000).selectExpr("id AS point_id", "id + 0D x", "0D y"))
+    shapes = Rectangles.of(numbered(spark, [(5.0, -1.0, 7.0, 1.0)], BOXES))
+    with recorded_plans() as plans:
+        assert rows(member_lists(regions, shapes, page_size=1000)) == [(0, 3, "5,6,7")]
+    assert plans.count_of("partial_collect_list") == 1 and not plans.count_of("rangepartitioning")
+
+
+@pytest.mark.parametrize("origin, unit", [(0.0, 1.0), (-120.0, 2.0**-16)])
+def test_a_box_two_million_cells_away_hides_nothing(spark, any_size, origin, unit):
+    def placed(*shapes):
+        return [[value * unit + origin * (1 - i % 2) for i, value in enumerate(s)] for s in shapes]
+
+    far = (2**21 - 3, -3, 2**21 + 5, 5)
+    areas = placed((0, 0, 1.1, 1.1), (0.5, 0.5, 1.6, 1.6), (50, 50, 51.1, 51.1), far)
+    point = numbered(spark, placed((0.4, 0.4)), POINTS)
+    assert rows(uncovered(point, numbered(spark, areas, BOXES))) == []
+    assert rows(dissolve(numbered(spark, areas, BOXES)), "group_id") == [(0,), (0,), (2,), (3,)]
+
+    boxes = placed((0, 0, 1.2, 1.2), (10, 10, 11.1, 11.1), (2**19, 0, 2**19 + 1, 1))
+    tagged = with_smallest_zone(Zones(numbered(spark, boxes, BOXES)), point, {"zone": ("x", "y")})
+    assert rows(tagged, "zone") == [(0,)]
+
+
+def test_a_box_tree_finds_and_sums_the_boxes_that_meet(spark, any_size):
+    boxes = awkward_boxes(3, 450)
+    table, links = numbered(spark, boxes, BOXES), pairs_where(boxes, boxes, meet)
+    tree = BoxTree(table.withColumnRenamed("shape_id", "other_id"), ["other_id"])
+    assert rows(tree.meeting(table), "shape_id", "other_id") == links
+    sums = Counter()
+    for shape, other in links:
+        sums[shape] += other
+    assert rows(tree.totals(table, by="shape_id")) == sorted(sums.items())
+
+
+def test_a_pile_of_boxes_is_summed_without_its_pairs(spark):
+    """A box has four coordinates, so each of n boxes in a pile takes about n ** (3/4) sums."""
+
+    def partial_sums(size):
+        corners = (f"rand({i}) + {i // 2 * 0.9} AS {name}" for i, name in enumerate(BOX_COLUMNS))
+        pile = spark.range(size).selectExpr("id AS shape_id", *corners)
+        return BoxTree(pile.drop("shape_id")).partial_totals(pile, "shape_id").count()
+
+    assert partial_sums(20_000) < 10**1.75 * partial_sums(2_000)
 
 
 def test_boxes_among_themselves(spark, any_size):
@@ -139,3 +198,21 @@ def test_the_globe_has_no_edges(spark):
         (1, 1, pytest.approx(2223.9, abs=0.1)),
         (2, 2, pytest.approx(3861.8, abs=0.1)),
     ]
+
+
+@pytest.mark.parametrize("limit", [0.0, 0.1, 1e9])
+def test_a_distance_join_in_sql(spark, limit):
+    points = awkward_points(3, 120)
+    register_functions(spark)
+    lines = [(f"{x!r}, {y!r},name",) for x, y in points]
+    texts = numbered(spark, [*lines, ("1",), (None,)], "id long, p string")
+    found = spark.sql(
+        """SELECT a.id, b.id
+           FROM (SELECT *, explode(cells) AS cell
+                 FROM (SELECT *, circle_cells(p, {d}) AS cells FROM {t})) a
+           JOIN (SELECT *, point_cell(p, {d}) AS cell FROM {t}) b USING (cell)
+           WHERE ST_Within(a.p, b.p, {d})""",
+        t=texts,
+        d=limit,
+    )
+    assert rows(found) == pairs_where(points, points, lambda a, b: gap(a, b) <= limit)

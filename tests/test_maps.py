@@ -5,14 +5,22 @@ import random
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 
+from quadrat.jobs.derived_tables import store_balanced_tiles
+from quadrat.operators.coverage import coverage_by_degree
 from quadrat.operators.density import thin
+from quadrat.operators.paths import through_traffic
 from quadrat.operators.placement import greedy_cover
 from quadrat.operators.tiling import Tiling
+from quadrat.operators.zones import Zones
+from quadrat.plans import plain_sql as sql
 from quadrat.plans.layout import balanced_tiles
+from quadrat.plans.maps import map_thinning_sample, stand_placement
 from quadrat.plans.tables import Tables
 from quadrat.workspace import small_frame
+from tests.comparison import fetch
 from tests.samples import BOXES, POINTS, awkward_boxes, awkward_points, holds, numbered, rows
 
 
@@ -50,7 +58,7 @@ def test_thinning_is_fair_and_repeatable(spark, data_dir):
     cells = defaultdict(list)
     for trip, x, y in rows(pickups, "trip_id", "x", "y"):
         cells[math.floor(x / 0.01), math.floor(y / 0.01)].append(trip)
-    kept = rows(thin(pickups, "trip_id", 0.01, 20))
+    kept = rows(map_thinning_sample(spark, data_dir))
 
     assert kept == rows(thin(pickups.repartition(7), "trip_id", 0.01, 20))
     assert Counter(row[1:3] for row in kept) == {c: min(len(t), 20) for c, t in cells.items()}
@@ -59,13 +67,8 @@ def test_thinning_is_fair_and_repeatable(spark, data_dir):
     assert sum(places) / len(places) == pytest.approx(0.5, abs=2 / math.sqrt(len(places)))
 
 
-@pytest.mark.parametrize("side, picks", [(45, 6), (6, 20)])
-def test_placement_equals_the_plain_greedy_rule(spark, side, picks):
-    rng = random.Random(side)
-    cells = product(range(-3, side), repeat=2)
-    left = {cell: rng.choice([1, 1, 2, 30]) for cell in cells if rng.random() < 0.5}
-    records = [(*cell, n) for cell, n in left.items()]
-    counts = small_frame(spark, records, "gx long, gy long, n long")
+def greedy_picks(counts, picks):
+    left = dict(counts)
 
     def block(cell):
         return list(product(*(range(index - 2, index + 3) for index in cell)))
@@ -76,4 +79,61 @@ def test_placement_equals_the_plain_greedy_rule(spark, side, picks):
         gained = sum(left.pop(cell, 0) for cell in block(best))
         covered += gained
         expected.append((len(expected) + 1, *best, gained, covered))
-    assert rows(greedy_cover(counts, picks, reach=2)) == expected
+    return expected
+
+
+@pytest.mark.parametrize("side, picks", [(45, 6), (6, 20)])
+def test_placement_equals_the_plain_greedy_rule(spark, side, picks):
+    rng = random.Random(side)
+    cells = product(range(-3, side), repeat=2)
+    counts = {cell: rng.choice([1, 1, 2, 30]) for cell in cells if rng.random() < 0.5}
+    records = [(*cell, n) for cell, n in counts.items()]
+    table = small_frame(spark, records, "gx long, gy long, n long")
+    assert rows(greedy_cover(table, picks, reach=2)) == greedy_picks(counts, picks)
+
+
+def test_the_stands_of_the_standard_tables(spark, data_dir):
+    statement = f"""
+        WITH {sql.TRIPS} SELECT floor(x / 1e-3)::BIGINT, floor(y / 1e-3)::BIGINT FROM located
+        WHERE x BETWEEN -74.5 AND -73.7 AND y BETWEEN 40.5 AND 40.9"""
+    counts = Counter(fetch(statement, data_dir))
+    assert rows(stand_placement(spark, data_dir)) == greedy_picks(counts, 20)
+
+
+def test_balanced_tiles_store_their_points_and_borders(spark, data_dir, tmp_path):
+    tiles = store_balanced_tiles(spark, Tables(spark, data_dir).path("landmarks"), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "points"))
+    assert rows(stored.groupBy("tile_id").count()) == rows(tiles, "tile_id", "n")
+    tiling = Tiling.load(spark, str(tmp_path / "tiling.json"))
+    assert rows(tiling.assign_points(Tables(spark, data_dir).landmarks())) == rows(stored)
+
+
+@pytest.mark.parametrize("cell_pieces", [6, 1000])
+def test_coverage_equals_a_count_of_lattice_squares(spark, cell_pieces):
+    rng = random.Random(3)
+    corners = [(rng.randrange(-40, 40), rng.randrange(-40, 40)) for _ in range(150)]
+    boxes = [(x, y, x + rng.randrange(12), y + rng.randrange(12)) for x, y in corners]
+    boxes += [(-64, -64, -2, -5)] * 2 + [(x, 40, x + 1, 64) for x in range(0, 60, 2)]
+    depth = np.zeros((128, 128))
+    for x1, y1, x2, y2 in np.add(boxes, 64):
+        depth[x1:x2, y1:y2] += 1
+    tiles = depth.reshape(2, 64, 2, 64)
+    expected = [
+        (i - 1, j - 1, np.mean(tiles[i, :, j] >= 1), np.mean(tiles[i, :, j] >= 2))
+        for i, j in product(range(2), repeat=2)
+    ]
+    table = numbered(spark, np.divide(boxes, 64).tolist(), BOXES)
+    assert rows(coverage_by_degree(table, cell_pieces=cell_pieces).drop("pieces")) == expected
+
+
+def test_paths_cross_touch_or_miss_a_zone(spark):
+    zones = Zones(numbered(spark, [(0.0, 0.0, 2.0, 2.0), (8.0, 8.0, 9.0, 9.0)], BOXES))
+    paths = {
+        "across": (-1, 1, 3, 1),
+        "over a corner": (1, 3, 3, 1),
+        "past a corner": (1.5, 3, 3, 1.5),
+        "standing": (1, 1, 1, 1),
+        "along an edge": (2, 1, 2, 5),
+    }
+    rides = numbered(spark, paths.values(), f"{POINTS}, to_x double, to_y double")
+    assert rows(through_traffic(zones, rides)) == [(0, 4, 2, 3.0), (1, 0, 0, 0.0)]

@@ -9,10 +9,10 @@ import pkgutil
 import pytest
 
 from quadrat import plans
+from quadrat.workspace import materialise
 from tests import odd_tables
 from tests.comparison import assert_matches_sql
-
-FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+from tests.plans import NESTED_LOOPS, PYTHON_STEPS, recorded_plans
 
 
 def analyses():
@@ -42,12 +42,16 @@ def unusable_dir(tmp_path_factory, data_dir):
 
 
 @pytest.mark.parametrize("analysis, statement", STATED)
-def test_on_the_standard_tables(spark, data_dir, analysis, statement, capsys):
-    result = analysis(spark, data_dir)
-    assert_matches_sql(result, statement, data_dir)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [step for step in FORBIDDEN_STEPS if step in plan]
+def test_on_the_standard_tables(spark, data_dir, analysis, statement):
+    with recorded_plans() as steps:
+        assert_matches_sql(analysis(spark, data_dir), statement, data_dir)
+    assert not steps.count_of(*NESTED_LOOPS, *PYTHON_STEPS)
+
+
+def test_a_nested_loop_before_a_checkpoint_is_noticed(spark):
+    with recorded_plans() as steps:
+        materialise(spark.range(2).crossJoin(spark.range(2).toDF("other"))).count()
+    assert steps.count_of(*NESTED_LOOPS) == 1
 
 
 @pytest.mark.exhaustive

@@ -5,17 +5,26 @@ from datetime import datetime
 
 import pytest
 
-from quadrat.jobs.maintenance import apply_landmark_edits, merge_feed_delivery
+from quadrat.jobs.maintenance import answer_from_store, apply_landmark_edits, merge_feed_delivery
 from quadrat.operators import search
+from quadrat.operators.regions import Regions
+from quadrat.operators.shapes import Rectangles
 from quadrat.sources.cube_store import CubeStore
+from quadrat.sources.region_store import RegionStore
 from quadrat.sources.snapshots import Delivery, SnapshotTable
 from quadrat.sources.tile_store import TileStore
 from quadrat.workspace import small_frame
-from tests.samples import MESSAGES, POINTS, awkward_points, message, numbered, rows, stop_at_commit
-
-EDITS = (
-    "edit_id long, landmark_id long, edited_at timestamp_ntz, "
-    "edit_type string, point_text string, kind string"
+from tests.plans import recorded_plans
+from tests.samples import (
+    BOXES,
+    EDITS,
+    MESSAGES,
+    POINTS,
+    awkward_points,
+    message,
+    numbered,
+    rows,
+    stop_at_commit,
 )
 
 
@@ -66,6 +75,40 @@ def test_tile_searches_are_exact_and_read_little(spark, tmp_path):
     assert store.nearest_to((0.0, 0.0), 1000).count() == points.count()
 
 
+def spoil(files):
+    """Overwrite files with made-up bytes, so that any attempt to read them fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_local_shapes_read_only_their_shelves(spark, any_size, tmp_path):
+    lattice = spark.range(4096).selectExpr("id AS point_id", "id % 64 + 0D x", "id DIV 64 + 0D y")
+    store = RegionStore(spark, str(tmp_path))
+    store.save(Regions.build(lattice), shelf_level=2)
+    nearest = spark.read.parquet(str(tmp_path / "points")).groupBy("shelf").min("x", "y")
+    far = [shelf for shelf, x, y in rows(nearest) if max(x, y) > 20]
+    spoil([file for shelf in far for file in tmp_path.glob(f"*/shelf={shelf}/*.parquet")])
+    shapes = Rectangles.of(numbered(spark, [(1, 1, 3, 3), (0, 0, 17, 17)], BOXES))
+    assert len(far) >= 10 and rows(store.near(shapes).counts(shapes)) == [(0, 9), (1, 324)]
+
+
+def test_requests_see_earlier_edits_and_leave_far_tiles_unread(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("1,1\n2,2\n50,50\n")
+    searches = [("rangequery", "0,0,3,3"), ("distancequery", "1,1 0.5")]
+    requests = numbered(spark, searches, "request_id long, query_name string, params string")
+
+    def answers(*edits):
+        folder, points = str(tmp_path / "store"), str(tmp_path / "points.csv")
+        return answer_from_store(folder, points, small_frame(spark, edits, EDITS), requests)
+
+    assert rows(answers((1, 9, datetime(2009, 1, 1), "put", "1,1.2", None)), "n") == [(2,), (3,)]
+    with recorded_plans() as plans:
+        later = answers((2, 1, datetime(2009, 1, 1), "delete", None, None))
+    spoil(list(tmp_path.glob("store/data/*/tx=10/*/*.parquet")))
+    assert rows(later) == [(0, "ok", 2), (1, "ok", 2)] and not plans.count_of("FileScan text")
+
+
 def test_a_rebuild_replaces_the_tile_store(spark, tmp_path):
     TileStore(spark, str(tmp_path)).build(numbered(spark, [(1.0, 1.0), (20.0, 1.0)], POINTS))
     TileStore(spark, str(tmp_path)).build(numbered(spark, [(-3.0, 4.0)], POINTS), tile_size=2.0)

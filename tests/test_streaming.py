@@ -5,13 +5,14 @@ from datetime import datetime
 import pytest
 
 from quadrat.operators.zones import Zones
+from quadrat.streaming.crossings import AreaCrossings
 from quadrat.streaming.hot_cells import LiveHotCells
 from quadrat.streaming.hourly import LiveZoneCounts, SurgeAlerts
 from quadrat.streaming.ingest import TripIngest
-from quadrat.streaming.runner import replay, start_stream
+from quadrat.streaming.runner import Deliveries, start_stream
 from quadrat.streaming.spells import StandSpells
 from quadrat.workspace import small_frame
-from tests.samples import BOXES, MESSAGES, POINTS, message, numbered, rows, stop_at_commit
+from tests.samples import BOXES, EDITS, MESSAGES, POINTS, message, numbered, rows, stop_at_commit
 
 TRIPS = "pickup_time string, pickup_point string"
 CELL = (-7400, 4070)
@@ -33,9 +34,13 @@ class Inbox:
         job.start(self.spark.readStream.schema(self.schema).parquet(self.path)).awaitTermination()
 
 
-def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path):
-    batches = []
-    stream = replay(spark.range(100), str(tmp_path / "inbox"), deliveries=3)
+@pytest.mark.parametrize("parts", [1, 5])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path, parts):
+    batches, table = [], str(tmp_path / "table")
+    spark.range(100, numPartitions=parts).write.parquet(table)
+    deliveries = Deliveries.of(spark, table, 3)
+    assert (deliveries.folder == table) == (parts >= 3)
+    stream = deliveries.stream()
     query = start_stream(stream, lambda batch, _: batches.append(rows(batch)), str(tmp_path))
     query.awaitTermination()
     assert len(batches) > 1
@@ -56,6 +61,38 @@ def test_each_message_is_ingested_once(spark, tmp_path, failing_commit):
     assert rows(job.quarantine.read(), "msg_id") == [(2,), (4,)]
 
 
+def test_a_batch_adds_its_own_folders_and_touches_no_others(spark, tmp_path):
+    def stored():
+        return {file: file.stat().st_mtime_ns for file in (tmp_path / "job").rglob("*.parquet")}
+
+    inbox, job = Inbox(spark, tmp_path, MESSAGES), TripIngest(spark, str(tmp_path / "job"))
+    inbox.deliver([message(1, day=1)])
+    inbox.drain(job)
+    before = stored()
+    inbox.deliver([message(2, day=1)])
+    inbox.drain(job)
+    assert before.items() < stored().items() and not list((tmp_path / "job").rglob("*.json"))
+    plain = spark.read.parquet(job.trips.path)
+    assert rows(plain, "msg_id", "delivery") == [(1, "stream-0"), (2, "stream-1")]
+
+
+def test_a_late_edit_withdraws_a_crossing(spark, tmp_path):
+    def put(edit_id, month, place):
+        return edit_id, 0, datetime(2009, month, 1), "put", place, None
+
+    start, area = numbered(spark, [(9.0, 9.0)], POINTS), numbered(spark, [(0, 0, 2, 2)], BOXES)
+    inbox, job = Inbox(spark, tmp_path, EDITS), AreaCrossings(spark, str(tmp_path), start, area)
+    inbox.deliver([put(1, 2, "1,1"), put(2, 3, "5,5")])
+    inbox.drain(job)
+    assert rows(job.crossings(), "edit_id", "crossing") == [(1, "enter"), (2, "leave")]
+
+    inbox.deliver([put(3, 1, "2,2"), put(1, 2, "1,1")])
+    with stop_at_commit(2):
+        inbox.drain(job)
+    inbox.drain(job)
+    assert rows(job.crossings(), "edit_id", "crossing") == [(2, "leave"), (3, "enter")]
+
+
 def test_hot_cells_are_renewed(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path), LiveHotCells(spark, str(tmp_path), k=1)
     inbox.deliver_pickups("01-10 08:00")
