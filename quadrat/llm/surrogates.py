@@ -62,7 +62,7 @@ def replace_personal_data(
     )
     text = F.col("text")
     between = F.split(text, mention_pattern(text, given_names))
-    woven = F.zip_with(between, F.col(edits).surrogate, lambda kept, new: F.concat_ws("", kept, new))
+    woven = F.zip_with(between, F.col(edits).surrogate, lambda old, new: F.concat_ws("", old, new))
     listed = F.transform(edits, lambda made: made.dropFields("place"))
     results = {
         "text": F.when(F.col(edits).isNull(), text).otherwise(F.array_join(woven, "")),
@@ -108,7 +108,8 @@ def _name_swaps(spark: SparkSession, key: bytes, given_names: NamePools) -> Data
     swaps = []
     for pool in given_names.values():
         names = sorted(map(str.lower, pool), key=lambda n: hmac.digest(key, n.encode(), "sha256"))
-        swaps += [("name", old, new) for old, new in zip(names, names[1:] + names[:1]) if old != new]
+        successors = zip(names, names[1:] + names[:1])
+        swaps += [("name", old, new) for old, new in successors if old != new]
     if len({old for _, old, _ in swaps}) < len(swaps):
         raise ValueError("A given name may be listed only once")
     return small_frame(spark, swaps, "kind string, entity string, surrogate string")

@@ -49,7 +49,7 @@ class ToxicityModel:
         max_examples: int = 10_000,
         max_terms: int = 1000,
     ) -> ToxicityModel:
-        """Learn from the ``docs`` that ``labels`` marks, by ``doc_id``, as ``toxic`` (1) or not (0).
+        """Learn from the ``docs`` whose ``doc_id`` the ``labels`` mark as ``toxic`` (1) or not (0).
 
         At most ``max_examples`` are indexed, half from each class, with ``max_terms`` each, which
         bounds the model. Document frequencies come from all ``docs``. Null labels are ignored. Ids
