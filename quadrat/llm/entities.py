@@ -32,6 +32,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTETS = r"[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4})"
 SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+NOTHING = "(?!)"
 
 
 class Form(NamedTuple):
@@ -68,13 +69,13 @@ def mention_pattern(text: Column, given_names: NamePools) -> Column:
     that name is then a mention wherever it stands in the text, also on its own.
     """
     known = "|".join(rf"\Q{name.capitalize()}\E" for pool in given_names.values() for name in pool)
-    first = f"(?:{known or '(?!)'}) "
+    first = f"(?:{known or NOTHING}) "
     person = rf"(?=[\p{{Lu}}г]){START}(?:{TITLE}{{1,3}}|(?={first}{NAME}))((?:{first})?{NAME}){END}"
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
     parts = F.array_remove(F.array_distinct(F.split(full_names, " ")), "")
     forms = "|".join(f"(?:{form.lead})(?:{form.body})" for form in FORMS)
-    choices = F.concat_ws("|", F.lit(forms), F.sort_array(parts, asc=False))
-    return F.concat(F.lit(f"{START}(?:"), choices, F.lit(f"){END}"))
+    names = F.concat_ws("|", F.sort_array(parts, asc=False), F.lit(NOTHING))
+    return F.concat(F.lit(rf"{START}(?:{forms}|(?=\p{{Lu}})(?:"), names, F.lit(f")){END}"))
 
 
 def find_mentions(docs: DataFrame, given_names: NamePools = GIVEN_NAMES) -> DataFrame:

@@ -22,7 +22,8 @@ def exact_duplicates(docs: DataFrame, content_hash: ContentHash = hash128) -> Da
 
     Texts are equal if they are identical once each run of ASCII white space is one space; a null
     text is empty. Of equal texts, the one with the smallest ``doc_id`` is kept. A null id is kept
-    only if its group has no other. Repeated rows each count and get the same answer.
+    only if its group has no other. Repeated rows each count and get the same answer. Texts of any
+    length are compared whole, other columns are ignored, and no rows give none.
 
     Only hashes are grouped. The texts that share one are then read again and compared in full, so
     even a colliding ``content_hash`` cannot merge different texts. Groups are summed before every

@@ -69,7 +69,8 @@ class LanguageModel:
         """Add ``lang_pred`` and its ``score``, its probability averaged over all bytes of the text.
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-        model had nothing to learn from. A tie goes to the first language in the alphabet.
+        model had nothing to learn from. A tie goes to the first language in the alphabet. Every row
+        is judged on its whole text, whatever its id, and other columns pass through.
         """
         schema = "lang_pred string, score double"
         return annotate(spread(docs), self._readable(), self._pooled, schema)

@@ -56,8 +56,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     * ``license_id``: the licence that the entire text is, or null;
     * ``licenses``: in order, those that the text or an entire paragraph or line of it is.
 
-    A null text is empty and matches nothing. Repeated rows are each returned. If two known licences
-    have one wording, the first identifier wins. Texts are read once and never shuffled.
+    Null and empty texts match nothing, and one of any length is read whole. If two known licences
+    have one wording, the first identifier wins. Null ids and repeated rows are each returned, other
+    columns are ignored, and no rows give none.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
     texts = spread(docs.select("doc_id", "text")).select(row_key(), "text")

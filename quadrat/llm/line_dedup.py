@@ -138,7 +138,9 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, batches: int =
 
     The corpus enters fresh ``LineRuns`` in ``batches`` parts, which divides the size of each
     shuffle. Lines are dropped once all parts are in, so the result does not depend on them.
-    A text without frequent lines stays as it is, null included.
+
+    A text without frequent lines stays as it is, null and empty ones included; one of any length
+    is read whole. Null ids are like any other, other columns pass through, and no rows give none.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

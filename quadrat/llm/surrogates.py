@@ -34,6 +34,7 @@ ALPHABETS = {
     r"\p{L}": string.ascii_lowercase,
 }
 LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+SEPARATOR = r"[^\p{L}\p{N}]"
 
 # What stays of an entity: a top-level domain, or the ending that shows a surname's gender.
 ENDINGS = {"email": r"\.[^.]+$", "name": "(?<=..)(?:[оеё]ва?|ина?|ский|ская|[οόηήαά]ς|ου)$"}
@@ -47,10 +48,13 @@ def replace_personal_data(
     Covers e-mail addresses, phone, card, bank account and social security numbers, IP addresses,
     credentials and people's names. Across the corpus, one entity always gets the same surrogate
     and two never share one. Without ``key``, nobody can confirm a guess at an original.
-    Texts without mentions stay as they are, null included. Repeated rows are each returned.
     The mentions rest in the shared folder until the application ends.
+
+    Texts of any length are searched whole. Those without mentions stay as they are, null and empty
+    ones included. Null ids and repeated rows are each returned, other columns pass through, and no
+    rows give none.
     """
-    mentions = as_table(find_mentions(spread(docs.select("doc_id", "text")), given_names))
+    mentions = as_table(find_mentions(spread(docs), given_names))
     surrogates = assign_surrogates(mentions.select("kind", "entity"), key, given_names)
     spelling = F.concat("lead", _written_like(F.col("body"), F.col("surrogate")))
     edit = F.struct("place", "kind", spelling.alias("surrogate"))
@@ -164,12 +168,14 @@ def _characters(text: Column) -> Column:
 def _redrawn(text: Column, hexadecimal: Column) -> Column:
     """Every digit, vowel and consonant replaced by one of its own class and script."""
 
-    def alphabet(character: Column) -> Column:
+    def alphabet(character: Column, is_hex: Column) -> Column:
         classes = [F.when(character.rlike(c), letters) for c, letters in ALPHABETS.items()]
-        hex_letter = F.when(hexadecimal & character.rlike("[a-f]"), "abcdef")
-        return F.coalesce(hex_letter, *classes, character)
+        return F.coalesce(F.when(is_hex & character.rlike("[a-f]"), "abcdef"), *classes, character)
+
+    def alphabets(is_hex: Column) -> Column:
+        return F.transform(_characters(text), lambda character: alphabet(character, is_hex))
 
-    return F.array_join(F.transform(F.transform(_characters(text), alphabet), _pick), "")
+    return F.array_join(F.transform(let(hexadecimal, alphabets), _pick), "")
 
 
 def _ipv4(address: Column, same_widths: bool) -> Column:
@@ -196,15 +202,16 @@ def _iban(country: Column, account: Column) -> Column:
 
 
 def _written_like(body: Column, surrogate: Column) -> Column:
-    """The surrogate's letters and digits in the case of ``body``, between its separators."""
-    unit = F.lit(r"[^\p{L}\p{N}]*[\p{L}\p{N}]")
+    """The surrogate in the case of ``body``, and with its separators unless it has its own."""
+    unit = F.lit(rf"{SEPARATOR}*+{LETTER_OR_DIGIT}")
+    units = [F.regexp_extract_all(text, unit, 0) for text in (body, surrogate)]
 
-    def written(old: Column, new: Column) -> Column:
-        separator, letter = F.left(old, F.length(old) - 1), F.right(new, F.lit(1))
+    def written(old: Column, new: Column, punctuated: Column) -> Column:
+        layout, letter = F.when(punctuated, new).otherwise(old), F.right(new, F.lit(1))
         cased = F.when(old.rlike(r"\p{Lu}"), F.upper(letter)).otherwise(letter)
-        own_separator = F.left(new, F.length(new) - 1)
-        punctuated = surrogate.rlike(r"[^\p{L}\p{N}]")
-        return F.concat_ws("", F.when(punctuated, own_separator).otherwise(separator), cased)
+        return F.concat_ws("", F.left(layout, F.length(layout) - 1), cased)
+
+    def all_written(punctuated: Column) -> Column:
+        return F.zip_with(*units, lambda old, new: written(old, new, punctuated))
 
-    units = (F.regexp_extract_all(text, unit, 0) for text in (body, surrogate))
-    return F.array_join(F.zip_with(*units, written), "")
+    return F.array_join(let(surrogate.rlike(SEPARATOR), all_written), "")

@@ -46,7 +46,7 @@ class TermSpace:
                 totals += np.bincount(term_counts(texts, chosen)[0].terms, minlength=len(totals))
             yield pa.record_batch([np.arange(len(totals)), totals], ["term", "documents"])
 
-        texts = spread(corpus.select(text_or_empty().alias("text")))
+        texts = spread(corpus).select(text_or_empty().alias("text"))
         partial = texts.mapInArrow(count, "term long, documents long")
         documents = np.zeros(len(chosen) + 1)
         for term, total in partial.groupBy("term").sum("documents").collect():

@@ -82,6 +82,7 @@ class ToxicityModel:
 
         A text without words, null included, has no neighbours and scores like one whose neighbours
         are all clean. Without any example, every score is 0. Ties go by the order of the index.
+        Every row is scored on its whole text, whatever its id, and other columns pass through.
         """
         return annotate(spread(docs), text_or_empty(), self._scored, SCORE_COLUMNS)
 
