@@ -57,7 +57,9 @@ def assess_quality(
     A text of under 20 words, null included, or with over 30% of them in repeated passages is
     ``base_failed`` and never kept. The guarantee concerns the others, and ``risk_bound`` states it
     for each. A null stratum is one like any other. Where the labels are too few to certify any
-    cutoffs, none apply and the bound is 0. Repeated rows are each returned.
+    cutoffs, none apply and the bound is 0. A share equal to its cutoff passes. Texts of any length
+    are counted whole. Null ids and repeated rows are each returned, other columns are ignored, and
+    no rows give none.
     """
     measures = as_table(measure(docs, stratum))
     chosen = as_table(certified_cutoffs(measures, labels, max_false_rejection, confidence))
@@ -139,11 +141,16 @@ def binomial_upper_bound(failures: int, trials: int, error_rate: float) -> float
 
 
 def _proposals(examples: DataFrame) -> DataFrame:
-    """The distinct ``cutoffs`` to try in each stratum: its own, and those of all strata pooled."""
+    """The distinct ``cutoffs`` to try in each stratum: its own, and those of all strata pooled.
+
+    A bad document speaks only for the rule that it breaks most plainly. Otherwise a weaker rule
+    would risk good documents to catch those that are caught already.
+    """
     levels = ", ".join(f"'{rule}', ceil({CUTOFF_STEPS} * ({sql}))" for rule, sql in RULES.items())
     per_rule = f"stack({len(RULES)}, {levels}) AS (rule, level)"
     histogram = (
-        examples.selectExpr("stratum", "good", per_rule)
+        examples.selectExpr("stratum", "good", f"{_plainest_rule_sql(examples)} AS fault", per_rule)
+        .where("good OR rule = fault")
         .groupingSets([["stratum", "rule", "level"], ["rule", "level"]], "stratum", "rule", "level")
         .agg(F.expr("count_if(good) AS good"), F.expr("count_if(NOT good) AS bad"))
     )
@@ -168,6 +175,17 @@ def _proposals(examples: DataFrame) -> DataFrame:
     return own.select("stratum", F.explode(F.array("cutoffs", *pooled)).alias("cutoffs")).distinct()
 
 
+def _plainest_rule_sql(examples: DataFrame) -> str:
+    """SQL for the rule on which a document lies the most deviations above the good examples."""
+    moments = (f"(nvl(avg({sql}), 0), nvl(stddev_pop({sql}), 0))" for sql in RULES.values())
+    usual = examples.where("good").selectExpr(*moments).collect()[0]
+    deviations = (
+        f"(({sql} - {mean!r}D) / {sd + 1 / CUTOFF_STEPS!r}D AS z, '{rule}' AS rule)"
+        for (rule, sql), (mean, sd) in zip(RULES.items(), usual)
+    )
+    return f"greatest({', '.join(deviations)}).rule"
+
+
 def _failed_rules() -> Column:
     tests = (f"if({sql} > cutoffs.{rule}, '{rule}', NULL)" for rule, sql in RULES.items())
     return F.array_compact(F.array(*map(F.expr, tests)))
