@@ -25,7 +25,8 @@ def build_trip_archive(
     Returns each ``trip_id`` and ``status``; a kept or resent one also has its parsed pickup and the
     ``kept_id`` that stands for it.
     """
-    raw = with_trip_fields(read_raw(spark, trips_path, "trip_id", "raw_line", True), TRIP_FIELDS)
+    lines = read_raw(spark, trips_path, "trip_id", "raw_line", traced=True)
+    raw = with_trip_fields(lines, list(TRIP_FIELDS))
     judged = cube.with_place(judge_pickups(raw))
     fault = F.when(~F.col("valid"), "invalid").when(~cube.in_area(), "outside")
     fields = raw.drop(*PICKUP, "pickup_date").columns

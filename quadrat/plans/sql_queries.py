@@ -8,7 +8,7 @@ from quadrat.functions.sql import register_functions
 from quadrat.operators.skew import fits_broadcast, measured_bytes
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.tables import Tables
-from quadrat.workspace import materialise
+from quadrat.workspace import as_table, materialise
 
 
 def open_for_sql(spark: SparkSession, data_dir: str, *names: str) -> None:
@@ -54,22 +54,36 @@ FROM zones r JOIN (SELECT to_x AS x, to_y AS y FROM trips) p ON {sql.HOLDS} GROU
 def sql_distance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site with each landmark within 0.1 degrees and both their texts, joined on grid cells.
 
-    It is a plain equi-join, so adaptive execution splits the cells of a town among many tasks.
+    The landmarks of a full cell are dealt into lanes of about a thousand, and the sites around it
+    visit every lane, so a town is shared among many tasks.
     """
     open_for_sql(spark, data_dir, "sites", "landmarks")
-    return spark.sql("""
+    full_cells = spark.sql("""
+        SELECT cell, ceil(count(*) / 1000) AS lanes
+        FROM (SELECT point_cell(point_text, 0.1) AS cell FROM landmarks)
+        GROUP BY cell HAVING lanes > 1
+    """)
+    return spark.sql(
+        """
         WITH around_sites AS (
             SELECT site_id, point_text AS site_text, cell
             FROM (SELECT *, circle_cells(point_text, 0.1) AS cells FROM sites)
             LATERAL VIEW OUTER explode(cells) AS cell),
-        placed_landmarks AS (
-            SELECT landmark_id, point_text AS landmark_text, point_cell(point_text, 0.1) AS cell
-            FROM landmarks)
+        site_lanes AS (
+            SELECT site_id, site_text, cell, explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane
+            FROM around_sites LEFT JOIN {full_cells} USING (cell)),
+        landmark_lanes AS (
+            SELECT landmark_id, point_text AS landmark_text, cell,
+                   pmod(xxhash64(landmark_id), coalesce(lanes, 1)) AS lane
+            FROM (SELECT *, point_cell(point_text, 0.1) AS cell FROM landmarks)
+            LEFT JOIN {full_cells} USING (cell))
         SELECT site_id, landmark_id, site_text, landmark_text,
                ST_Distance(site_text, landmark_text) AS distance
-        FROM around_sites JOIN placed_landmarks USING (cell)
+        FROM site_lanes JOIN landmark_lanes USING (cell, lane)
         WHERE ST_Within(site_text, landmark_text, 0.1)
-    """)
+        """,
+        full_cells=as_table(full_cells),
+    )
 
 
 DISTANCE_JOIN_SQL = f"""

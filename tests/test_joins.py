@@ -18,6 +18,7 @@ from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles
 from quadrat.operators.skew import measured_bytes
 from quadrat.operators.zones import Zones, with_smallest_zone
+from quadrat.plans.sql_queries import sql_distance_join
 from quadrat.workspace import small_frame
 from tests.plans import recorded_plans
 from tests.samples import (
@@ -216,3 +217,11 @@ def test_a_distance_join_in_sql(spark, limit):
         d=limit,
     )
     assert rows(found) == pairs_where(points, points, lambda a, b: gap(a, b) <= limit)
+
+
+def test_the_lanes_of_a_full_cell_give_each_pair_once(spark, tmp_path):
+    for name, size in [("site", 3), ("landmark", 2500)]:
+        table = spark.range(size).selectExpr(f"id AS {name}_id", "'1,1' AS point_text")
+        table.write.parquet(str(tmp_path / f"{name}s.parquet"))
+    pairs = rows(sql_distance_join(spark, str(tmp_path)), "site_id", "landmark_id")
+    assert pairs == [(site, landmark) for site in range(3) for landmark in range(2500)]
