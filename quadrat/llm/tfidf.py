@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.batches import offsets_of, parts_of, ranges, slices, words_of
+from quadrat.llm.batches import annotate, offsets_of, parts_of, ranges, slices, words_of
 from quadrat.llm.block_max import SparseVectors
 from quadrat.llm.documents import text_or_empty
 from quadrat.operators.skew import spread
@@ -22,6 +22,8 @@ STEM_LENGTHS = range(3, 9)
 # The G statistic that chance alone exceeds for about one term in 30,000.
 SIGNIFICANT = 16.0
 LEAST_RATE_RATIO = 10
+CANDIDATE_TERMS = 100_000
+TERMS_PER_EXAMPLE = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,49 @@ class TermSpace:
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are far and significantly more common in the ``positive`` examples."""
+    """The terms that are far and significantly more common in the ``positive`` examples.
+
+    Each of those puts forward only its strongest few. A group of near copies, all of whose words
+    look telling, therefore cannot crowd out the terms of the other examples.
+    """
+    candidates = pa.array(_significant_terms(examples), pa.string())
+
+    def strongest(texts: pa.Array) -> dict[str, list[np.ndarray]]:
+        counts, _ = term_counts(texts, candidates)
+        per_text = np.split(counts.terms, np.searchsorted(counts.rows, range(1, len(texts))))
+        return {"ranks": [ranks[:-1][:TERMS_PER_EXAMPLE] for ranks in per_text]}
+
+    ranked = annotate(examples.where("positive"), F.col("text"), strongest, "ranks array<long>")
+    put_forward = ranked.select(F.explode("ranks").alias("rank")).distinct().orderBy("rank")
+    return [candidates[row.rank].as_py() for row in put_forward.limit(max_terms).collect()]
+
+
+def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseVectors, pa.Array]:
+    """How often each text has each of the ``terms``, by default all that occur, and any word.
+
+    Terms are lower-cased runs of letters and digits, and their stems written as ``stem*``.
+    """
+    tokens = words_of(texts)
+    words = parts_of(pc.split_pattern_regex(pc.utf8_lower(tokens.distinct), r"[^\pL\pM\pN]+"))
+    forms = [words.distinct]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_replace_slice(words.distinct, length, 2**31 - 1, "*")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(stems), length), stems, None))
+    terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
+    numbers = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms]
+    numbers = np.column_stack([*numbers, np.full(len(words.distinct), len(terms))])[words.codes]
+
+    known = numbers >= 0
+    per_token = np.bincount(words.rows, known.sum(axis=1), len(tokens.distinct)).astype(np.int64)
+    lengths = per_token[tokens.codes]
+    found = numbers[known][ranges(offsets_of(per_token)[tokens.codes], lengths)]
+    width = len(terms) + 1
+    cells, counts = np.unique(np.repeat(tokens.rows, lengths) * width + found, return_counts=True)
+    return SparseVectors(len(texts), cells // width, cells % width, counts), terms
+
+
+def _significant_terms(examples: DataFrame) -> list[str]:
+    """The candidates, in falling order of their G statistic."""
     sizes = dict(examples.groupBy("positive").count().collect())
     if len(sizes) < 2:
         return []
@@ -91,29 +135,5 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(f"a * {n} > {LEAST_RATE_RATIO} * b * {p} AND {statistic} >= {SIGNIFICANT}")
     )
-    strongest = telling.orderBy(F.expr(statistic).desc(), "term").limit(max_terms)
+    strongest = telling.orderBy(F.expr(statistic).desc(), "term").limit(CANDIDATE_TERMS)
     return [row.term for row in strongest.collect()]
-
-
-def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseVectors, pa.Array]:
-    """How often each text has each of the ``terms``, by default all that occur, and any word.
-
-    Terms are lower-cased runs of letters and digits, and their stems written as ``stem*``.
-    """
-    tokens = words_of(texts)
-    words = parts_of(pc.split_pattern_regex(pc.utf8_lower(tokens.distinct), r"[^\pL\pM\pN]+"))
-    forms = [words.distinct]
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_replace_slice(words.distinct, length, 2**31 - 1, "*")
-        forms.append(pc.if_else(pc.greater(pc.utf8_length(stems), length), stems, None))
-    terms = pa.concat_arrays(forms).drop_null().unique() if terms is None else terms
-    numbers = [pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms]
-    numbers = np.column_stack([*numbers, np.full(len(words.distinct), len(terms))])[words.codes]
-
-    known = numbers >= 0
-    per_token = np.bincount(words.rows, known.sum(axis=1), len(tokens.distinct)).astype(np.int64)
-    lengths = per_token[tokens.codes]
-    found = numbers[known][ranges(offsets_of(per_token)[tokens.codes], lengths)]
-    width = len(terms) + 1
-    cells, counts = np.unique(np.repeat(tokens.rows, lengths) * width + found, return_counts=True)
-    return SparseVectors(len(texts), cells // width, cells % width, counts), terms

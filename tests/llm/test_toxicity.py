@@ -11,7 +11,7 @@ import pytest
 
 from quadrat.llm import queries
 from quadrat.llm.block_max import BlockMaxIndex, SparseVectors
-from quadrat.llm.tfidf import TermSpace
+from quadrat.llm.tfidf import TermSpace, telling_terms
 from quadrat.llm.toxicity import ToxicityModel
 from quadrat.workspace import small_frame
 from tests.comparison import fetch
@@ -54,6 +54,14 @@ def test_vectors_weigh_words_and_stems_by_the_whole_corpus(spark):
     np.testing.assert_allclose(vectors.weights, weights / np.linalg.norm(weights))
 
 
+def test_near_copies_do_not_crowd_out_other_terms(spark):
+    examples = [(prose(i, 50), False) for i in range(300)]
+    examples += [(f"{prose(i, 50)} zzyx", True) for i in range(300, 330)]
+    examples += [(f"{prose('copied', 400)} {i}", True) for i in range(150)]
+    terms = telling_terms(small_frame(spark, examples, "text string, positive boolean"), 100)
+    assert "zzyx" in terms and len(terms) < 50
+
+
 def test_scores_come_with_evidence_and_odd_rows_are_clean(spark):
     """'Zzyx' stands in for an insult with many inflections."""
     insults = {i: f" zzyx{prose(-i, 1)}" * 2 for i in range(100, 300, 4)}
