@@ -23,7 +23,10 @@ from quadrat.operators.skew import spread
 
 ID_BYTES = 4
 CACHED_WORD_BYTES = 8 * 2**20
-WORDS_PER_CALL = 64
+
+# New words are encoded in strings of so many, with a word between them that texts hardly contain.
+WORDS_PER_STRING = 64
+DIVIDER = "\x00"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -73,12 +76,12 @@ class _CachingEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.divider = self._encode(DIVIDER)
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
 
     def whole(self, texts: pa.Array) -> dict[str, list[bytes]]:
-        encodings = (self.tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
-        return {"ids": [pack(encoding.ids) for encoding in encodings]}
+        return {"ids": list(map(self._encode, texts.to_pylist()))}
 
     def by_word(self, texts: pa.Array) -> dict[str, pa.Array]:
         if self.known_bytes > CACHED_WORD_BYTES:
@@ -92,13 +95,16 @@ class _CachingEncoder:
         return {"ids": pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.codes)), b"")}
 
     def _learn(self, words: list[str]) -> list[bytes]:
+        """Encode words together, or one by one if the number of dividers comes out wrong."""
+        groups = [words[i : i + WORDS_PER_STRING] for i in range(0, len(words), WORDS_PER_STRING)]
+        strings = [f" {DIVIDER} ".join(group) for group in groups]
         learnt = []
-        for first in range(0, len(words), WORDS_PER_CALL):
-            group = words[first : first + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            packed = pack(encoding.ids)
-            bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, range(len(group) + 1))).tolist()
-            learnt += [packed[start:end] for start, end in zip(bounds, bounds[1:])]
+        for group, packed in zip(groups, map(self._encode, strings)):
+            parts = packed.split(self.divider) if self.divider else []
+            learnt += parts if len(parts) == len(group) else map(self._encode, group)
         self.known.update(zip(words, learnt))
         self.known_bytes += sum(map(len, words))
         return learnt
+
+    def _encode(self, text: str) -> bytes:
+        return pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
