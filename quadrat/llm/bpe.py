@@ -13,7 +13,7 @@ import re
 import struct
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import count, repeat
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -28,6 +28,7 @@ PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S
 
 # Tokenizer files write these bytes as themselves, and the others as the characters from 256 on.
 PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
+STAND_INS = dict(zip(sorted({*range(256)} - {*PRINTABLE_BYTES}), count(256)))
 
 
 class BytePairCodec:
@@ -36,9 +37,7 @@ class BytePairCodec:
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         _check_supported(spec)
-        others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
-        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES}
-        byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
+        byte_of = {chr(byte).translate(STAND_INS): byte for byte in range(256)}
         ids = spec["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
 

@@ -65,7 +65,8 @@ def pack_pieces(
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. A hash deals them into shards of about
     ``shard_pieces``, each with the corpus's mix of lengths, and every shard is packed on its own.
     Ties go to the lower id and the older sequence. Null ids and repeated rows are packed like any
-    other. A piece that exceeds a capacity by itself gets a sequence of its own.
+    other. A piece that exceeds a capacity by itself gets a sequence of its own. Other columns pass
+    through, and no pieces give no rows.
     """
     stored = as_table(pieces.drop("sequence_id", "offset"))
     shard, shards = unused_name(), stored.count() // shard_pieces + 1

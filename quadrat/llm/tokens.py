@@ -7,6 +7,7 @@ job starts and travel with it, so executors need no copy.
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -17,16 +18,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quadrat.llm.batches import annotate, offsets_of, words_of
-from quadrat.llm.bpe import BytePairCodec, in_chunks, pack
+from quadrat.llm.bpe import STAND_INS, BytePairCodec, in_chunks, pack
 from quadrat.llm.documents import text_or_empty
 from quadrat.operators.skew import spread
 
 ID_BYTES = 4
 CACHED_WORD_BYTES = 8 * 2**20
 
-# New words are encoded in strings of so many, with a word between them that texts hardly contain.
-WORDS_PER_STRING = 64
-DIVIDER = "\x00"
+# Most words are Latin letters, perhaps followed by punctuation.
+LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.lower() != letter.upper())
+MARKS = "!#$%&*,.:;?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -35,7 +37,11 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def bpe_encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the ``ids`` of each text. Null has none; a special token's spelling gives its id."""
+    """Add the ``ids`` of each text, of any length; a special token's spelling gives its id.
+
+    Null and empty texts have none. Every row is encoded, whatever its id, and other columns pass
+    through.
+    """
 
     def encode(texts: pa.Array) -> dict[str, list[bytes]]:
         return {"ids": [b"".join(codec.encode(in_chunks(text))) for text in texts.to_pylist()]}
@@ -59,52 +65,51 @@ def bpe_decode(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
 def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     """Add the ``ids`` that any ``tokenizers`` file gives each text, without added special tokens.
 
-    If the tokenizer ignores white space, each distinct word is encoded only once. Null has no ids.
+    Null has no ids. A byte-level tokenizer that ignores case and white space, as a probe text
+    shows, is several times faster, because each distinct word is then encoded only once.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
     encoder = _CachingEncoder(tokenizer)
-    probe = pa.array([" It's  one\ttest,\r\n\nof 12 words\x0b-\x0cor so. "])
+    words = (f"{letter}{letter}e{mark}" for letter in LETTERS for mark in ["", *MARKS, MARKS])
+    probe = pa.array([" ".join(words), " It's  one\ttest,\r\n\nof 12 words\x0b-\x0cor so. "])
     by_word = encoder.by_word(probe)["ids"].to_pylist() == encoder.whole(probe)["ids"]
     encode = encoder.by_word if by_word else encoder.whole
     return annotate(spread(docs), text_or_empty(), encode, "ids binary")
 
 
-class _CachingEncoder:
-    """A tokenizer with a bounded memory of the words that its task has seen."""
+class _CachingEncoder(dict):
+    """The packed ids of each word, with a bounded memory of those that its task has seen."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.divider = self._encode(DIVIDER)
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self.word_bytes = 0
+
+    def __missing__(self, word: str) -> bytes:
+        """A plain word skips normalising and splitting, which take longer than the merges."""
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            ids = self._encode(word)
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            spelt = word if word.isascii() else word.encode().decode("latin1").translate(STAND_INS)
+            ids = pack([token.id for token in self.tokenizer.model.tokenize(spelt)])
+        self[word] = ids
+        self.word_bytes += len(word)
+        return ids
 
     def whole(self, texts: pa.Array) -> dict[str, list[bytes]]:
         return {"ids": list(map(self._encode, texts.to_pylist()))}
 
     def by_word(self, texts: pa.Array) -> dict[str, pa.Array]:
-        if self.known_bytes > CACHED_WORD_BYTES:
-            self.known, self.known_bytes = {}, 0
+        if self.word_bytes > CACHED_WORD_BYTES:
+            self.clear()
+            self.word_bytes = 0
         words = words_of(texts)
-        distinct = np.asarray(words.distinct)
-        ids = pa.array(list(map(self.known.get, distinct)), pa.binary())
-        new = distinct[np.asarray(ids.is_null())].tolist()
-        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(self._learn(new), pa.binary()))
+        ids = pa.array([self[word] for word in np.asarray(words.distinct)], pa.binary())
         bounds = offsets_of(np.bincount(words.rows, minlength=len(texts)))
         return {"ids": pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.codes)), b"")}
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        """Encode words together, or one by one if the number of dividers comes out wrong."""
-        groups = [words[i : i + WORDS_PER_STRING] for i in range(0, len(words), WORDS_PER_STRING)]
-        strings = [f" {DIVIDER} ".join(group) for group in groups]
-        learnt = []
-        for group, packed in zip(groups, map(self._encode, strings)):
-            parts = packed.split(self.divider) if self.divider else []
-            learnt += parts if len(parts) == len(group) else map(self._encode, group)
-        self.known.update(zip(words, learnt))
-        self.known_bytes += sum(map(len, words))
-        return learnt
-
     def _encode(self, text: str) -> bytes:
-        return pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
