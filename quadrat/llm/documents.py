@@ -48,11 +48,14 @@ def unused_name() -> str:
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join ``facts``, one row per ``row_key``, to their documents. No such key is hot."""
+    """Join ``facts``, one row per ``row_key``, to their documents.
+
+    The facts grow with the corpus, so this is a merge join at every size. None of its keys is hot.
+    """
     key = unused_name()
     facts = as_table(facts).withColumnRenamed("row_key", key)
     keyed = docs.withColumn(key, row_key()).drop(*(name for name in facts.columns if name != key))
-    return keyed.join(facts, key, how).drop(key)
+    return keyed.join(facts.hint("merge"), key, how).drop(key)
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
