@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.batches import annotate, offsets_of, parts_of, ranges, slices, words_of
+from quadrat.llm.batches import offsets_of, parts_of, ranges, slices, words_of
 from quadrat.llm.block_max import SparseVectors
 from quadrat.llm.documents import text_or_empty
 from quadrat.operators.skew import spread
@@ -66,19 +66,14 @@ class TermSpace:
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are far and significantly more common in the ``positive`` examples.
 
-    Each of those puts forward only its strongest few. A group of near copies, all of whose words
-    look telling, therefore cannot crowd out the terms of the other examples.
+    The candidates are tested a second time, with each positive example counting only for its
+    strongest few. A group of near copies, all of whose words look telling, then adds no more.
     """
-    candidates = pa.array(_significant_terms(examples), pa.string())
-
-    def strongest(texts: pa.Array) -> dict[str, list[np.ndarray]]:
-        counts, _ = term_counts(texts, candidates)
-        per_text = np.split(counts.terms, np.searchsorted(counts.rows, range(1, len(texts))))
-        return {"ranks": [ranks[:-1][:TERMS_PER_EXAMPLE] for ranks in per_text]}
-
-    ranked = annotate(examples.where("positive"), F.col("text"), strongest, "ranks array<long>")
-    put_forward = ranked.select(F.explode("ranks").alias("rank")).distinct().orderBy("rank")
-    return [candidates[row.rank].as_py() for row in put_forward.limit(max_terms).collect()]
+    sizes = dict(examples.groupBy("positive").count().collect())
+    if len(sizes) < 2:
+        return []
+    candidates = pa.array(_significant_terms(examples, sizes, CANDIDATE_TERMS), pa.string())
+    return _significant_terms(examples, sizes, max_terms, candidates)
 
 
 def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseVectors, pa.Array]:
@@ -105,21 +100,22 @@ def term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseV
     return SparseVectors(len(texts), cells // width, cells % width, counts), terms
 
 
-def _significant_terms(examples: DataFrame) -> list[str]:
-    """The candidates, in falling order of their G statistic."""
-    sizes = dict(examples.groupBy("positive").count().collect())
-    if len(sizes) < 2:
-        return []
+def _significant_terms(
+    examples: DataFrame, sizes: dict[bool, int], at_most: int, ranked: pa.Array | None = None
+) -> list[str]:
+    """Terms in falling order of G, from the ``a`` positive and ``b`` other examples with each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
-            counts, terms = term_counts(rows["text"])
+            counts, terms = term_counts(rows["text"], ranked)
             positive = np.asarray(rows["positive"])[counts.rows]
-            sides = [
+            place = np.arange(len(counts.rows)) - np.searchsorted(counts.rows, counts.rows)
+            heard = positive if ranked is None else positive & (place < TERMS_PER_EXAMPLE)
+            a, b = (
                 np.bincount(counts.terms[side], minlength=len(terms) + 1)[:-1]
-                for side in (positive, ~positive)
-            ]
-            yield pa.record_batch([terms, *sides], ["term", "a", "b"])
+                for side in (heard, ~positive)
+            )
+            yield pa.record_batch([terms, a, b], ["term", "a", "b"]).filter(a + b > 0)
 
     p, n = sizes[True], sizes[False]
     cells = [("a", p, "a + b"), ("b", n, "a + b")]
@@ -135,5 +131,5 @@ def _significant_terms(examples: DataFrame) -> list[str]:
         .agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
         .where(f"a * {n} > {LEAST_RATE_RATIO} * b * {p} AND {statistic} >= {SIGNIFICANT}")
     )
-    strongest = telling.orderBy(F.expr(statistic).desc(), "term").limit(CANDIDATE_TERMS)
+    strongest = telling.orderBy(F.expr(statistic).desc(), "term").limit(at_most)
     return [row.term for row in strongest.collect()]
