@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import with_evaluated
+from quadrat.functions.columns import array_sql, with_evaluated
 from quadrat.llm.batches import annotate, slices
 from quadrat.llm.documents import (
     WORD,
@@ -42,6 +42,7 @@ def near_duplicates(
     Fingerprints link if at most ``max_distance`` bits differ, and a component is named by its
     smallest ``doc_id``. Texts without words, null included, have fingerprint zero and link like
     any other. A null id never names a component that has another. Repeated rows are each returned.
+    Texts of any length are hashed whole, other columns are ignored, and no rows give none.
 
     Equal fingerprints are searched as one. A bucket of more than ``bucket_size`` is divided by
     further covering masks, so no link is lost and no task compares an unbounded group.
@@ -105,7 +106,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: i
             f"max_distance must be 0 to {LARGEST_DISTANCE} and bucket_size at least 2**max_distance"
         )
     bucket = ["mask", "key"]
-    pending, parents, found = fingerprints.select("fingerprint", F.expr("0L AS mask")), [0], []
+    pending, parents, found = fingerprints, [0], []
     while parents:
         entries = _divided(pending, parents, max_distance)
         crowded = as_table(entries.groupBy(bucket).count().where(F.col("count") > bucket_size))
@@ -155,8 +156,12 @@ def _components(
 def _divided(entries: DataFrame, parents: Sequence[int], max_distance: int) -> DataFrame:
     """List each fingerprint under every mask that extends its present one."""
     extensions = [(old, new) for old in parents for new in covering_masks(max_distance, old)]
-    masks = small_frame(entries.sparkSession, extensions, "mask long, finer long")
-    divided = counted_join(entries, masks, ["mask"], len(extensions))
+    if len(parents) == 1:
+        finer = array_sql([new for _, new in extensions], "BIGINT")
+        divided = entries.selectExpr("fingerprint", f"explode({finer}) AS finer")
+    else:
+        masks = small_frame(entries.sparkSession, extensions, "mask long, finer long")
+        divided = counted_join(entries, masks, ["mask"], len(extensions))
     listed = divided.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS key")
     masks_meet = len({new for _, new in extensions}) < len(extensions)
     return listed.distinct() if masks_meet else listed
