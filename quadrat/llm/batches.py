@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from quadrat.llm.documents import unused_name
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Parts(NamedTuple):
@@ -34,6 +35,7 @@ def annotate(
     ``source`` must not be null or contain a lambda. It alone is sent to Python, and once only,
     however often later filters mention the results.
     """
+    limit_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     fields = list(to_arrow_type(columns))
 
@@ -50,6 +52,16 @@ def annotate(
     return computed.select("*", f"{result}.*").drop(result)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session has a limit of its own.
+
+    Each running task holds several copies of a batch outside the heap, and by default a batch may
+    have 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 3 * SLICE_BYTES // 2)
+
+
 def slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Halve arrays until each is within ``SLICE_BYTES`` or holds a single value."""
     for values in arrays:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.batches import offsets_of, parts_of, ranges, slices, words_of
+from quadrat.llm.batches import limit_batches, offsets_of, parts_of, ranges, slices, words_of
 from quadrat.llm.block_max import SparseVectors
 from quadrat.llm.documents import text_or_empty
 from quadrat.operators.skew import spread
@@ -48,6 +48,7 @@ class TermSpace:
                 totals += np.bincount(term_counts(texts, chosen)[0].terms, minlength=len(totals))
             yield pa.record_batch([np.arange(len(totals)), totals], ["term", "documents"])
 
+        limit_batches(corpus.sparkSession)
         texts = spread(corpus).select(text_or_empty().alias("text"))
         partial = texts.mapInArrow(count, "term long, documents long")
         documents = np.zeros(len(chosen) + 1)
@@ -72,6 +73,7 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     sizes = dict(examples.groupBy("positive").count().collect())
     if len(sizes) < 2:
         return []
+    limit_batches(examples.sparkSession)
     candidates = pa.array(_significant_terms(examples, sizes, CANDIDATE_TERMS), pa.string())
     return _significant_terms(examples, sizes, max_terms, candidates)
 
