@@ -16,7 +16,7 @@ from quadrat.operators.members import member_lists, member_pages
 from quadrat.operators.overlaps import dissolve, overlap_join, uncovered
 from quadrat.operators.regions import Regions
 from quadrat.operators.shapes import Circles, Rectangles
-from quadrat.operators.skew import measured_bytes
+from quadrat.operators.skew import BROADCAST_SETTING, measured_bytes
 from quadrat.operators.zones import Zones, with_smallest_zone
 from quadrat.plans.sql_queries import sql_distance_join
 from quadrat.workspace import small_frame
@@ -116,6 +116,14 @@ def test_regions_match_and_count_like_brute_force(spark, any_size):
     assert rows(regions.counts(circles)) == tally(near)
 
 
+def test_a_descent_may_broadcast_its_upper_levels_and_shuffle_the_rest(spark, as_if_large):
+    spark.conf.set(BROADCAST_SETTING, 1000)
+    line = Regions.build(spark.range(5000).selectExpr("id AS point_id", "id / 64 AS x", "0D AS y"))
+    shapes = Rectangles.of(numbered(spark, [(-1, -1, 99, 1), (1, 0, 70, 0), (5, 0, 5, 0)], BOXES))
+    assert line.levels == [3, 2]
+    assert rows(line.counts(shapes)) == [(0, 5000), (1, 69 * 64 + 1), (2, 1)]
+
+
 def test_pages_are_full_with_sparse_and_negative_ids(spark, any_size):
     points, boxes = awkward_points(8, 300), awkward_boxes(7, 30)
     ids = [(i - 150) * 10**9 for i in range(len(points))]
