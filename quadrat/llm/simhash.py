@@ -98,8 +98,8 @@ def covering_masks(max_distance: int, fixed: int = 0) -> list[int]:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct fingerprints exactly as all close pairs would.
 
-    Every division of a bucket fixes about half of its free bits, so a few rounds end the search.
-    Only the masks in use reach the driver, and ``max_distance`` alone bounds their number.
+    Every division of a bucket fixes about half of its free bits, so a few passes end the search.
+    Only the masks in use are collected, and ``max_distance`` alone bounds their number.
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE or bucket_size < 2**max_distance:
         raise ValueError(
