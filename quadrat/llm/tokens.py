@@ -7,7 +7,7 @@ job starts and travel with it, so executors need no copy.
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,6 @@ CACHED_WORD_BYTES = 8 * 2**20
 # Most words are Latin letters, perhaps followed by punctuation.
 LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.lower() != letter.upper())
 MARKS = "!#$%&*,.:;?"
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -79,37 +78,49 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     return annotate(spread(docs), text_or_empty(), encode, "ids binary")
 
 
-class _CachingEncoder(dict):
-    """The packed ids of each word, with a bounded memory of those that its task has seen."""
+class _CachingEncoder:
+    """A tokenizer with a bounded memory of the words that its task has seen."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
-        self.word_bytes = 0
-
-    def __missing__(self, word: str) -> bytes:
-        """A plain word skips normalising and splitting, which take longer than the merges."""
-        if not (plain := PLAIN_WORD.fullmatch(word)):
-            ids = self._encode(word)
-        elif (letters := plain[1].lower()) != word:
-            ids = self[letters] + self[plain[2]]
-        else:
-            spelt = word if word.isascii() else word.encode().decode("latin1").translate(STAND_INS)
-            ids = pack([token.id for token in self.tokenizer.model.tokenize(spelt)])
-        self[word] = ids
-        self.word_bytes += len(word)
-        return ids
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def whole(self, texts: pa.Array) -> dict[str, list[bytes]]:
-        return {"ids": list(map(self._encode, texts.to_pylist()))}
+        return {"ids": self._encode(texts.to_pylist())}
 
     def by_word(self, texts: pa.Array) -> dict[str, pa.Array]:
-        if self.word_bytes > CACHED_WORD_BYTES:
-            self.clear()
-            self.word_bytes = 0
+        """A plain word skips normalising and splitting, which take longer than its merges."""
+        if self.known_bytes > CACHED_WORD_BYTES:
+            self.known, self.known_bytes = {}, 0
         words = words_of(texts)
-        ids = pa.array([self[word] for word in np.asarray(words.distinct)], pa.binary())
+        stems = pc.ascii_rtrim(words.distinct, MARKS)
+        plain = pc.match_substring_regex(stems, f"^[{LETTERS}]+$")
+        letters = pc.if_else(plain, pc.utf8_lower(stems), "")
+        rests = pc.if_else(plain, pc.utf8_ltrim(words.distinct, LETTERS), words.distinct)
+        halves = self._recall(letters, self._merge), self._recall(rests, self._encode)
+        ids = pc.binary_join_element_wise(*halves, b"").take(words.codes)
         bounds = offsets_of(np.bincount(words.rows, minlength=len(texts)))
-        return {"ids": pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.codes)), b"")}
-
-    def _encode(self, text: str) -> bytes:
-        return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return {"ids": pc.binary_join(pa.ListArray.from_arrays(bounds, ids), b"")}
+
+    def _recall(self, words: pa.Array, learn: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        encoded = words.dictionary_encode()
+        distinct = np.asarray(encoded.dictionary)
+        ids = pa.array(list(map(self.known.get, distinct)), pa.binary())
+        new = distinct[np.asarray(ids.is_null())].tolist()
+        learnt = learn(new)
+        self.known.update(zip(new, learnt))
+        self.known_bytes += sum(map(len, new))
+        complete = pc.replace_with_mask(ids, ids.is_null(), pa.array(learnt, pa.binary()))
+        return complete.take(encoded.indices)
+
+    def _merge(self, words: list[str]) -> list[bytes]:
+        spelt = (
+            word if word.isascii() else word.encode().decode("latin1").translate(STAND_INS)
+            for word in words
+        )
+        merged = map(self.tokenizer.model.tokenize, spelt)
+        return [pack([token.id for token in tokens]) for tokens in merged]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [pack(self.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]

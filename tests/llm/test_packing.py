@@ -1,17 +1,19 @@
 """Tokenising, cutting and vector best-fit against plain loops."""
 
 import math
+import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from quadrat.llm import queries
 from quadrat.llm.bpe import pack
 from quadrat.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack_pieces
-from quadrat.llm.tokens import read_tokenizer, tokenize
+from quadrat.llm.tokens import LETTERS, MARKS, _CachingEncoder, read_tokenizer, tokenize
 from quadrat.workspace import small_frame
 from tests.comparison import fetch
 from tests.llm.corpus import ODD_ROWS, cluttered, corpus, ordered
@@ -81,6 +83,15 @@ def test_tokenising_equals_the_library(spark, name):
     assert rows(found, "doc_id", "ids") == ordered(expected)
 
 
+def test_word_by_word_gives_the_ids_of_the_whole_text():
+    encoder = _CachingEncoder(Tokenizer.from_str(read_tokenizer("word_bpe_49k.json")))
+    awkward = "   \n\t'''s01-İΣς\u0301\u030c\u00a0\x85\x1c\x00漢😀"
+    parts = [*LETTERS, *MARKS * 3, *awkward * 4, "<|endoftext|>", "<|ENDOFTEXT|>", "'ll"]
+    rng = random.Random(1)
+    texts = pa.array(["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(10_000)])
+    assert encoder.by_word(texts)["ids"].to_pylist() == encoder.whole(texts)["ids"]
+
+
 def test_odd_rows_and_lengths_at_the_limit(spark):
     records = [*ODD_ROWS, (20, "a " * 2047), (21, "a " * 2048)]
     packed = queries.packing_plan(cluttered(spark, records))
