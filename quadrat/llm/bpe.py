@@ -51,7 +51,8 @@ class BytePairCodec:
         self.lookahead = self._sufficient_lookahead()
 
         classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
-        self._piece = re.compile(PIECE.format(**_spelt_out(classes)))
+        self._piece = re.compile(PIECE.format(**_spelt_out(classes, sys.maxunicode)))
+        self._narrow_piece = re.compile(PIECE.format(**_spelt_out(classes, 0xFFFF)))
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._cache: dict[str, bytes] = {}
@@ -64,7 +65,7 @@ class BytePairCodec:
         """
         begun, tail = b"", ""
         for text, closing in self._between_specials(chunks):
-            pieces, tail = self._piece.findall(tail + text), ""
+            pieces, tail = self._pieces(tail + text), ""
             while closing is None and pieces and (not tail or len(pieces[-1]) + len(tail) < 3):
                 tail = pieces.pop() + tail
             if begun and pieces:
@@ -121,6 +122,11 @@ class BytePairCodec:
             reach[left] = reach[product] = max(reach[left], moved)
         return max(reach.values())
 
+    def _pieces(self, text: str) -> list[str]:
+        """Classes without the rare characters beyond U+FFFF match three times as fast."""
+        is_narrow = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._narrow_piece if is_narrow else self._piece).findall(text)
+
     def _settle(self, data: bytes) -> tuple[list[int], bytes]:
         """The stable ids at the start of a piece that may go on, and the bytes after them."""
         settled: list[int] = []
@@ -186,9 +192,9 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers can be streamed")
 
 
-def _spelt_out(classes: dict[str, str]) -> dict[str, str]:
+def _spelt_out(classes: dict[str, str], last: int) -> dict[str, str]:
     """Character classes as ranges, by the Unicode version of ``tokenizers`` and not of Python."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, last + 1)]))
     ranges = {}
     for name, pattern in classes.items():
         members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
