@@ -28,7 +28,9 @@ GIVEN_NAMES: NamePools = {
 
 TITLE = r"(?:(?:Mrs?|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Señora?|[Гг]-(?:н|жа))\.? )"
 NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+BETWEEN_NAMES = r" (?:\p{Lu}\. ){0,2}(?:(?:v[ao]n(?: de[nr])?|de(?: la)?|del|d[aiu]) )?"
 OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+DOMAIN = r"(?:[\p{L}\p{N}_-]{1,63}+\.){1,8}\p{L}{2,24}"
 HEXTETS = r"[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4})"
 SECRET_NAME = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?"""
 START, END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -44,7 +46,7 @@ class Form(NamedTuple):
 
 
 FORMS = (
-    Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@" + DOMAIN),
     Form(
         "secret",
         SECRET_NAME + r"""(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))""",
@@ -65,14 +67,16 @@ FORMS = (
 def mention_pattern(text: Column, given_names: NamePools) -> Column:
     """The regular expression for all mentions in one text.
 
-    A person is recognised by a title or by a known given name before another name. Each part of
-    that name is then a mention wherever it stands in the text, also on its own.
+    A person is recognised by a title or by a known given name before another name. The name may
+    go on with a middle name or a second surname. Each part of it, but for initials and particles
+    like "van", is then a mention wherever it stands in the text, also on its own.
     """
     known = "|".join(rf"\Q{name.capitalize()}\E" for pool in given_names.values() for name in pool)
-    first = f"(?:{known or NOTHING}) "
-    person = rf"(?=[\p{{Lu}}г]){START}(?:{TITLE}{{1,3}}|(?={first}{NAME}))((?:{first})?{NAME}){END}"
+    given, further = f"(?:{known or NOTHING})", f"{BETWEEN_NAMES}(?!{TITLE}){NAME}"
+    cue = rf"(?=[\p{{Lu}}г]){START}(?:{TITLE}{{1,3}}|(?={given}{further}))"
+    person = f"{cue}((?:{given} ){{0,2}}{NAME}(?:{further})?){END}"
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(person), 1), " ")
-    parts = F.array_remove(F.array_distinct(F.split(full_names, " ")), "")
+    parts = F.array_distinct(F.regexp_extract_all(full_names, F.lit(NAME), 0))
     forms = "|".join(f"(?:{form.lead})(?:{form.body})" for form in FORMS)
     names = F.concat_ws("|", F.sort_array(parts, asc=False), F.lit(NOTHING))
     return F.concat(F.lit(rf"{START}(?:{forms}|(?=\p{{Lu}})(?:"), names, F.lit(f")){END}"))
