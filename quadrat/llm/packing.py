@@ -13,8 +13,12 @@ from pyspark.sql.types import StructType
 from quadrat.llm.bpe import pack
 from quadrat.llm.documents import let, unused_name
 from quadrat.llm.tokens import ID_BYTES
+from quadrat.operators.skew import counted_join
 from quadrat.workspace import as_table
 
+# Up to so many pieces with the same id, number and length may share a shard.
+MOST_ALIKE = 64
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -65,8 +69,8 @@ def pack_pieces(
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. A hash deals them into shards of about
     ``shard_pieces``, each with the corpus's mix of lengths, and every shard is packed on its own.
     Ties go to the lower id and the older sequence. Null ids and repeated rows are packed like any
-    other. A piece that exceeds a capacity by itself gets a sequence of its own. Other columns pass
-    through, and no pieces give no rows.
+    other, and a crowd of them is spread over all shards. A piece that exceeds a capacity by itself
+    gets a sequence of its own. Other columns pass through, and no pieces give no rows.
     """
     stored = as_table(pieces.drop("sequence_id", "offset"))
     shard, shards = unused_name(), stored.count() // shard_pieces + 1
@@ -80,8 +84,7 @@ def pack_pieces(
         return placed.append_column("offset", pa.array(offsets))
 
     schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
-    lot = F.xxhash64("doc_id", "piece", "length")
-    dealt = stored.withColumn(shard, F.pmod(lot, F.lit(shards)))
+    dealt = _with_lot(stored, shard).withColumn(shard, F.pmod(shard, F.lit(shards)))
     return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
 
 
@@ -123,3 +126,21 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         sequences[piece], offsets[piece] = chosen, limits[0] - free[0, chosen]
         free[:, chosen] -= demand
     return sequences, offsets
+
+
+def _with_lot(stored: DataFrame, lot: str) -> DataFrame:
+    """Add ``lot``, a hash of the piece or, if many look alike, of its place in the ``stored`` files.
+
+    A task that is repeated after a failure computes either alike.
+    """
+    alike, place = unused_name(), unused_name()
+    hashed = stored.withColumn(lot, F.xxhash64("doc_id", "piece", "length"))
+    sizes = hashed.groupBy(lot).agg(F.count("*").alias(alike))
+    crowds = as_table(sizes.where(F.col(alike) > MOST_ALIKE))
+    if not (crowd_count := crowds.count()):
+        return hashed
+    file = stored.metadataColumn("_metadata")
+    placed = hashed.withColumn(place, F.xxhash64(file.file_name, file.row_index))
+    marked = counted_join(placed, crowds, [lot], crowd_count, "left")
+    own_lot = F.when(F.isnull(alike), F.col(lot)).otherwise(F.col(place))
+    return marked.withColumn(lot, own_lot).select(hashed.columns)

@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,14 @@ def test_every_capacity_holds_across_shards(spark):
     assert rows(packed) == rows(pack_pieces(pieces.repartition(5), capacity, shard_pieces=400))
 
 
+def test_a_crowd_of_pieces_without_ids_fills_no_shard(spark, any_size):
+    pieces = spark.range(3000).selectExpr("if(id < 1500, id, NULL) doc_id", "0 piece", "7L length")
+    packed = pack_pieces(pieces, Capacity(tokens=70), shard_pieces=301)
+    assert sum(map(len, checked_sequences(packed, Capacity(tokens=70)))) == 3000
+    shards = Counter(sequence % 10 for (sequence,) in rows(packed, "sequence_id"))
+    assert max(shards.values()) < 450
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokenising_equals_the_library(spark, name):
     tokenizer = Tokenizer.from_str(read_tokenizer(name))
