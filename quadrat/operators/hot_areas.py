@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadrat.functions.geometry import BOX_COLUMNS
 from quadrat.functions.statistics import getis_ord_z
-from quadrat.operators.box_tree import BoxTree
+from quadrat.operators.dominance import meeting_totals
 from quadrat.operators.joins import SpatialJoin
 from quadrat.operators.shapes import distinct_boxes
 from quadrat.operators.skew import counted_join
@@ -18,14 +18,16 @@ def score_areas(areas: DataFrame, points: DataFrame) -> DataFrame:
     """Each area's points ``n``, its neighbours' ``block_size`` and ``block_sum``, and Gi* ``z``.
 
     An area is its own neighbour. Equal rectangles are handled once and weighted by their number,
-    and a pile of neighbours is summed whole, without forming its pairs.
+    and the neighbours are summed from running totals, without forming any pair.
     """
     distinct = materialise(distinct_boxes(areas))
     join = SpatialJoin.in_rectangles(distinct, points)
     counted = materialise(distinct.join(join.counts(), "shape_id", "left").fillna(0, ["n"]))
 
-    weighted = counted.selectExpr(*BOX_COLUMNS, "copies AS block_size", "copies * n AS block_sum")
-    blocks = BoxTree(weighted, ["block_size", "block_sum"]).totals(counted, by="shape_id")
+    weighted = counted.selectExpr(
+        "shape_id", *BOX_COLUMNS, "copies AS block_size", "copies * n AS block_sum"
+    )
+    blocks = meeting_totals(weighted, "shape_id", ["block_size", "block_sum"])
     scored = _with_z(counted.join(blocks, "shape_id"), counted).drop("shape_id", "copies")
     every_area = counted_join(
         areas.select("shape_id", *BOX_COLUMNS), scored, BOX_COLUMNS, join.grid.box_count
