@@ -59,11 +59,15 @@ def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
 
 
 def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``row_key`` is in ``keys``, each once even if its row is repeated."""
+    """The documents with one of some distinct ``keys``, each once even if its row is repeated.
+
+    Repeats are merged before the one shuffle of the texts. The join reuses that shuffle only if
+    the keys of both sides agree in type, down to which fields may be null.
+    """
     key = unused_name()
     wanted = keys.select(F.col("row_key").alias(key))
-    chosen = docs.withColumn(key, row_key()).join(wanted, key, "left_semi")
-    return chosen.dropDuplicates([key]).drop(key)
+    keyed = docs.withColumn(key, row_key().cast(wanted.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(wanted.hint("merge"), key).drop(key)
 
 
 def balanced_sample(rows: DataFrame, label: str, at_most: int) -> DataFrame:

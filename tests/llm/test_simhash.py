@@ -1,6 +1,7 @@
 """SimHash groups against comparing every pair."""
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +15,7 @@ from quadrat.llm.simhash import (
     fingerprint_links,
     near_duplicates,
 )
-from quadrat.workspace import small_frame
+from quadrat.workspace import as_table, small_frame
 from tests.comparison import fetch
 from tests.llm.corpus import ODD_ROWS, ascii_lower, cluttered, corpus, ordered, prose, words_in
 from tests.samples import lowest_reachable, rows
@@ -82,6 +83,12 @@ def test_odd_rows_and_a_drifting_chain(spark):
     assert rows(kept, "doc_id") == ordered({(name,) for _, _, name in expected})
 
 
+def test_the_texts_are_shuffled_once(spark, as_if_large, capsys):
+    drop_near_duplicates(as_table(corpus(spark, ["one", "One", "two"]))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in step or "first#" in step for step in shuffled) == 1
+
+
 def test_an_empty_table(spark):
     assert rows(near_duplicates(corpus(spark, []))) == []
 
