@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quadrat import files
 from quadrat.operators.cube import Cube
-from quadrat.operators.skew import balanced_join, gather
+from quadrat.operators.repeats import with_kept_id, with_may_recur
+from quadrat.operators.skew import gather
 from quadrat.sources.records import TRIP_FIELDS, judge_pickups, read_raw, with_trip_fields
 from quadrat.workspace import as_table
 
@@ -24,32 +25,38 @@ def build_trip_archive(
     or place does not parse, 'outside', or 'resent' if a record with a lower id has equal fields.
     Returns each ``trip_id`` and ``status``; a kept or resent one also has its parsed pickup and the
     ``kept_id`` that stands for it.
+
+    Only faulty records and those that may recur are stored on the way. All others go from the
+    input to the archive in one shuffle.
     """
     lines = read_raw(spark, trips_path, "trip_id", "raw_line", traced=True)
-    raw = with_trip_fields(lines, list(TRIP_FIELDS))
-    judged = cube.with_place(judge_pickups(raw))
-    fault = F.when(~F.col("valid"), "invalid").when(~cube.in_area(), "outside")
-    fields = raw.drop(*PICKUP, "pickup_date").columns
-    pickup = (F.when(fault.isNull(), F.col(name)).alias(name) for name in PICKUP)
-    records = as_table(judged.select(*fields, *pickup, fault.alias("status")))
-
-    usable = _with_kept_id(records.where("status IS NULL"))
-    kept = usable.where("kept_id = trip_id").drop("status", "kept_id", "raw_line")
+    if files.may_hold(spark, archive, lines.inputFiles()):
+        # The input is still being read while the archive is replaced.
+        lines = as_table(lines)
+    fields = list(TRIP_FIELDS)
+    records = _with_status(with_may_recur(with_trip_fields(lines, fields), fields), cube)
+    settled = F.expr("status IS NULL AND NOT may_recur")
+    doubtful = as_table(records.where(~settled).drop("may_recur"))
+    compared = as_table(with_kept_id(doubtful.where("status IS NULL"), "trip_id", fields))
+
+    firsts = compared.where("kept_id = trip_id").drop("kept_id")
+    kept = records.where(settled).drop("may_recur").unionByName(firsts).drop("status", "raw_line")
     by_day = gather(kept.withColumn("pickup_date", F.to_date("pickup_ts")), "pickup_date")
     archived = as_table(by_day, archive, ["pickup_date"])
     if not files.holds_parquet(spark, archive):
         by_day.limit(0).write.mode("append").parquet(archive)
 
-    resent = usable.where("kept_id < trip_id").withColumn("status", F.lit("resent"))
-    faulty = records.where("status IS NOT NULL")
+    resent = compared.where("kept_id < trip_id").withColumn("status", F.lit("resent"))
+    faulty = doubtful.where("status IS NOT NULL")
     set_aside = as_table(resent.unionByName(faulty, allowMissingColumns=True), quarantine)
     accounted = archived.selectExpr("trip_id", "'kept' AS status", "trip_id AS kept_id", *PICKUP)
     return accounted.union(set_aside.select(accounted.columns))
 
 
-def _with_kept_id(trips: DataFrame) -> DataFrame:
-    """Only the records that recur are looked up. As a struct, they compare null equal to null."""
-    keyed = trips.withColumn("record", F.struct(*TRIP_FIELDS))
-    equals = keyed.groupBy("record").agg(F.min("trip_id").alias("kept_id"), F.count("*").alias("n"))
-    marked = balanced_join(keyed, as_table(equals.where("n > 1").drop("n")), ["record"], "left")
-    return marked.select(*trips.columns, F.coalesce("kept_id", "trip_id").alias("kept_id"))
+def _with_status(raw: DataFrame, cube: Cube) -> DataFrame:
+    """Add the parsed pickup to the usable records, and a ``status`` to the others."""
+    judged = cube.with_place(judge_pickups(raw))
+    fault = F.when(~F.col("valid"), "invalid").when(~cube.in_area(), "outside")
+    fields = raw.drop(*PICKUP, "pickup_date").columns
+    pickup = (F.when(fault.isNull(), F.col(name)).alias(name) for name in PICKUP)
+    return judged.select(*fields, *pickup, fault.alias("status"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadrat import files
-from quadrat.operators import skew
+from quadrat.operators import repeats, skew
 from quadrat.operators.components import with_component
 from quadrat.operators.ordering import number_rows, top
 from quadrat.workspace import new_folder, shared_folder, small_frame
@@ -44,6 +44,14 @@ def test_every_hot_key_is_split_however_many_there_are(spark, as_if_large):
     assert skew.salted_join(left, right, ["key"], hot=hot).count() == 60_000 * 49
 
 
+def test_crowded_slots_miss_no_record_that_recurs(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SLOTS", 4)
+    marked = repeats.with_may_recur(spark.range(600).selectExpr("id", "id % 500 AS v"), ["v"])
+    kept = rows(repeats.with_kept_id(marked.where("may_recur"), "id", ["v"]), "id", "kept_id")
+    assert 200 < len(kept) < 600
+    assert [pair for pair in kept if pair[0] != pair[1]] == [(500 + i, i) for i in range(100)]
+
+
 def test_fewer_rows_than_wanted_are_still_ranked(spark, as_if_large):
     assert rows(top(spark.range(4), 5, [F.desc("id")])) == [(1, 3), (2, 2), (3, 1), (4, 0)]
 
