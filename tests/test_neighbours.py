@@ -5,8 +5,10 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrat.operators import encounters, nearest, proximity, search
+from tests.plans import recorded_plans
 from tests.samples import POINTS, awkward_points, gap, lowest_reachable, numbered, rows
 
 
@@ -123,3 +125,54 @@ def test_ten_times_the_density_costs_far_less_than_a_hundred_times_the_tests(spa
         return met.selectExpr("sum(1 + if(in_reach, coalesce(size(rim), 0), 0))").first()[0]
 
     assert tests_made(20_000) < 10**1.75 * tests_made(2_000)
+
+
+def station_crowd_and_loners(spark, size):
+    """So many events each: at one place, within one cell, and far from all others."""
+    return spark.range(3 * size).selectExpr(
+        "id",
+        f"array(2D, 42 + id / {size * 100}, 100D * id)[id DIV {size}] AS x",
+        "2D AS y",
+        "make_timestamp_ntz(2009, 1, 1, 0, 10, id % 60) AS ts",
+    )
+
+
+def test_encounters_pass_over_the_stored_events_four_times(spark, monkeypatch):
+    store, tables = encounters.as_table, []
+
+    def stored(events):
+        tables.append(store(events))
+        return tables[-1]
+
+    monkeypatch.setattr(encounters, "as_table", stored)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        with recorded_plans() as steps:
+            events = station_crowd_and_loners(spark, 600)
+            found = rows(encounters.count_encounters(events, "id", 1.0, 300))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert found == [(i, 599 if i < 1200 else 0) for i in range(1800)]
+    # For the sample, for the busy events, and for each side of the join.
+    assert steps.count_of(tables[0].inputFiles()[0].split("/")[-3]) == 4
+
+
+def test_the_visitors_of_a_station_are_spread_over_the_tasks(spark):
+    station = station_crowd_and_loners(spark, 200_000).where("id < 200000")
+    met = encounters.candidates(station, "id", 1.0, 300)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = rows(met.groupBy(F.spark_partition_id()).count())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and sum(size for _, size in tasks) == 200_000
+
+
+def test_encounters_of_repeated_ids_nulls_and_no_events(spark):
+    noon = datetime(2009, 1, 1, 12)
+    events = [(1, 0.5, 0.5, noon)] * 2 + [(2, 0.5, 0.6, noon), (None, 0.6, 0.5, noon)]
+    events += [(3, 0.5, 0.5, None), (4, 90.0, 0.5, noon)]
+    table = spark.createDataFrame(events, "id long, x double, y double, ts timestamp_ntz")
+    found = encounters.count_encounters(table, "id", 1.0, 60).collect()
+    assert dict(found) == {1: 7, 2: 3, None: 3, 4: 0} and len(found) == 4
+    assert encounters.count_encounters(table.limit(0), "id", 1.0, 60).isEmpty()
