Sum the blocks of fine_hourly_hot_spots in one shuffle

Symptom: fine_hourly_hot_spots shuffled 134 MB for about 80 MB of trips.
Evidence: 115 MB of that fed the self-join that sums each cell's 3x3x3 block. It shuffled every count once as a centre and 3.4 times as a neighbour, because a 4x4x4 brick is mostly border.
Fix: block_sums sends each count to bricks of 32x32x32 cells, about 1.2 times, and sums the blocks with sliding windows over one sort. There is no join and no broadcast, and a brick's size stays bounded.
Effect: at 1 GB of input CPU 291 -> 216 s, shuffle 1.29 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 604 -> 168 MB; at 6 GB of input CPU 844 -> 688 s, shuffle 5.05 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 9 -> 19 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 287 -> 255 s, shuffle 1.29 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 168 MB.

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.clock import days_since
@@ -21,7 +22,7 @@ from quadrat.functions.grid import grid_index, packed_sql
 from quadrat.operators.skew import spread
 
 CELL = ("cx", "cy", "cz")
-BRICK_BITS = 2
+BRICK_BITS = 5
 
 
 class Span(NamedTuple):
@@ -150,34 +151,53 @@ def block_sums(
 ) -> DataFrame:
     """Each cell with its ``n`` and the ``block_size`` and ``block_sum`` of its 3 x 3 x 3 block.
 
-    The cube is cut into bricks of 4 x 4 x 4 cells, and each count is sent to the bricks that it
-    lies in or borders on. That shuffles about four rows per cell instead of 27, and no key can
-    hold more than 216 rows.
+    The cube is cut into bricks of 32 x 32 x 32 cells, and each count is sent to the bricks that it
+    lies in or borders on. That shuffles about 1.2 rows per cell instead of 27, and no key can hold
+    more than 34 ** 3 counts. With a brick's cells numbered in order, a block is nine runs of three
+    numbers, which sliding windows sum after a single sort.
     """
     if by and empty_cells_too:
         raise ValueError("Empty cells can only be listed for a single cube")
-    cells = cube.cells(counts.sparkSession) if empty_cells_too else counts
-    own_brick = packed_sql(*(f"shiftright({index}, {BRICK_BITS})" for index in CELL))
-    centres = cells.selectExpr(*by, *CELL, f"{own_brick} AS brick")
-    near = [f"near_{name}" for name in (*CELL, "n")]
-    around = counts.select(*by, *CELL, "n").toDF(*by, *near)
-    for index in CELL:
-        ends = (f"shiftright(near_{index} + {step}, {BRICK_BITS})" for step in (-1, 1))
-        around = around.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS brick_{index}")
-    brick = packed_sql(*(f"brick_{index}" for index in CELL))
-    around = around.selectExpr(*by, *near, f"{brick} AS brick").hint("merge")
+    side = 2**BRICK_BITS + 2
+    number = F.expr(f"(cx * {side}L + cy) * {side} + cz")
+    in_order = Window.partitionBy(*by, "brick").orderBy(number)
+    middles = [(x * side + y) * side for x, y in product((-1, 0, 1), repeat=2)]
+    runs = {
+        f"run_{i}": F.sum("n").over(in_order.rangeBetween(middle - 1, middle + 1))
+        for i, middle in enumerate(middles)
+    }
 
-    steps = f"greatest({', '.join(f'abs({index} - near_{index})' for index in CELL)})"
+    own_brick = packed_sql(*(f"shiftright({index}, {BRICK_BITS})" for index in CELL))
+    rows, n, is_centre = _sent_to_bricks(counts, by), F.col("n"), f"brick = {own_brick}"
     if empty_cells_too:
-        neighbours = centres.join(around, "brick", "left")
-    else:
-        neighbours = centres.join(around, ["brick", *by]).where(f"{steps} <= 1")
-    sums = neighbours.groupBy("brick", *by, *CELL).agg(
-        F.expr(f"sum(if({steps} = 0, near_n, 0)) AS n"),
-        F.expr(f"sum(if({steps} <= 1, near_n, 0)) AS block_sum"),
+        centres = cube.cells(counts.sparkSession).selectExpr(
+            *CELL, "0L AS n", f"{own_brick} AS brick", "true AS is_centre"
+        )
+        rows = rows.unionByName(centres, allowMissingColumns=True)
+        n, is_centre = F.sum("n").over(in_order.rangeBetween(0, 0)), "is_centre"
+
+    # Shuffling ahead of the windows keeps the cell numbers out of the shuffle.
+    sums = rows.repartition(*by, "brick").withColumns({"n": n, **runs}).where(is_centre)
+    is_known = F.coalesce(*runs).isNotNull()
+    return with_evaluated(sums, block_size=cube.block_size()).select(
+        *by,
+        *CELL,
+        F.when(is_known, F.zeroifnull("n")).alias("n"),
+        "block_size",
+        F.when(is_known, sum(map(F.zeroifnull, runs))).alias("block_sum"),
     )
-    sized = with_evaluated(sums, block_size=cube.block_size())
-    return sized.select(*by, *CELL, "n", "block_size", "block_sum")
+
+
+def _sent_to_bricks(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each count with each ``brick`` that it lies in or borders on. Null groups have no cube."""
+    sent = counts.select(*by, *CELL, "n")
+    for name in by:
+        sent = sent.where(F.col(name).isNotNull())
+    for index in CELL:
+        ends = (f"shiftright({index} + {step}, {BRICK_BITS})" for step in (-1, 1))
+        sent = sent.selectExpr("*", f"explode(sequence({', '.join(ends)})) AS brick_{index}")
+    brick = packed_sql(*(f"brick_{index}" for index in CELL))
+    return sent.selectExpr(*by, *CELL, "n", f"{brick} AS brick")
 
 
 def time_series(counts: DataFrame, cube: Cube) -> DataFrame:

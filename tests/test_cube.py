@@ -10,13 +10,14 @@ import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quadrat.operators.bursts import scan_bursts
-from quadrat.operators.cube import Cube, Span, moments
+from quadrat.operators.cube import Cube, Span, block_sums, moments
 from quadrat.operators.hot_cells import hottest_cells, merge_hot_cells, score_cells
 from quadrat.operators.significance import permutation_test
 from quadrat.plans import plain_sql as sql
 from quadrat.plans.significance import hot_cell_permutation_test, space_time_scan
 from quadrat.workspace import small_frame
 from tests.comparison import fetch
+from tests.plans import recorded_plans
 from tests.samples import COUNTS, rows
 
 SMALL_CUBE = Cube(x=Span(0, 3), y=Span(0, 3), z=Span(1, 4))
@@ -41,6 +42,37 @@ def test_scores_count_empty_cells_and_clip_blocks(spark):
     np.testing.assert_allclose(rows(scored), expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("empty_cells_too", [False, True])
+def test_blocks_are_summed_across_bricks_in_one_shuffle(spark, empty_cells_too):
+    dense = np.random.default_rng(3).poisson(0.4, size=(37, 36, 38))
+    first = np.array([-34, -2, 29])
+    cube = Cube(0.01, *(Span(int(a), int(a + n - 1)) for a, n in zip(first, dense.shape)))
+    totals = sliding_window_view(np.pad(dense, 1), (3, 3, 3)).sum(axis=(3, 4, 5))
+
+    def table(is_listed, *values):
+        cells = np.argwhere(is_listed) + first
+        return list(map(tuple, np.column_stack([cells, *(v[is_listed] for v in values)]).tolist()))
+
+    counts = small_frame(spark, table(dense > 0, dense), COUNTS)
+    with recorded_plans() as steps:
+        found = rows(block_sums(counts, cube, empty_cells_too=empty_cells_too).drop("block_size"))
+    assert found == table((dense > 0) | empty_cells_too, dense, totals)
+    assert steps.count_of("Exchange") == 1 and not steps.count_of("Join")
+
+
+def test_blocks_with_null_groups_cells_and_counts(spark):
+    cells = [(0, 0, 1, 4, "a"), (0, 0, 2, None, "a"), (3, 3, 4, None, "a"), (0, 0, 1, 5, "b")]
+    cells += [(0, 1, 1, 7, None), (None, 0, 1, 9, "a")]
+    counts = small_frame(spark, cells, f"{COUNTS}, fleet string")
+    assert rows(block_sums(counts, SMALL_CUBE, ["fleet"])) == [
+        ("a", 0, 0, 1, 4, 8, 4),
+        ("a", 0, 0, 2, 0, 12, 4),
+        ("a", 3, 3, 4, None, 8, None),
+        ("b", 0, 0, 1, 5, 8, 5),
+    ]
+    assert rows(block_sums(counts.limit(0), SMALL_CUBE)) == []
+
+
 def test_an_even_cube_has_no_scores_and_ranks_by_cell(spark):
     hottest = hottest_cells(*sparse(spark, np.full((4, 4, 4), 2)), k=2)
     assert rows(hottest) == [(1, 0, 0, 0, 2, None), (2, 0, 0, 1, 2, None)]
